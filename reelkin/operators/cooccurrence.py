@@ -86,18 +86,21 @@ def pair_counts(
     return counts.where(F.col("item_a") != F.col("item_b"))
 
 
-def spread_over_tiles(entries: DataFrame, basket: Sequence[str], leads: Column, trails: Column) -> DataFrame:
+def spread_over_tiles(
+    entries: DataFrame, basket: Sequence[str], leads: Column, trails: Column, side: int | None = None
+) -> DataFrame:
     """Lay a grid over each basket's leaders and trailers, so that each two meet in exactly one tile.
 
     Adds ``tile_row``, ``tile_column``, ``leads`` and ``trails``: an entry leads in every tile of its
     row and trails in every tile of its column. Nearly all baskets fit into a single tile, and their
     entries aren't copied.
     """
+    side = side or TILE_SIDE
     grids = (
         entries.groupBy(*basket)
         .agg(
-            F.ceil(F.count_if(leads) / TILE_SIDE).cast("int").alias("n_rows"),
-            F.ceil(F.count_if(trails) / TILE_SIDE).cast("int").alias("n_columns"),
+            F.ceil(F.count_if(leads) / side).cast("int").alias("n_rows"),
+            F.ceil(F.count_if(trails) / side).cast("int").alias("n_columns"),
         )
         .where((F.col("n_rows") > 1) | (F.col("n_columns") > 1))
     )

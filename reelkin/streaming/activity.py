@@ -16,7 +16,6 @@ from reelkin.settings import BATCH_SECONDS
 from reelkin.sources.messages import parse_messages
 from reelkin.sources.store import KeyedTable
 from reelkin.streaming.job import TableUpdatingJob
-from reelkin.workspace import Scratch
 
 # A device's clock is believed if it is at most this far behind, or ahead of, the time of arrival.
 LATE_SECONDS = DAY_SECONDS
@@ -70,7 +69,7 @@ class FeedHealth(TableUpdatingJob):
             )
         )
 
-    def update(self, batch: DataFrame, label: str, scratch: Scratch) -> None:
+    def update(self, batch: DataFrame, label: str) -> None:
         self.intervals.apply(batch, label)
 
     def result(self) -> DataFrame:
@@ -101,7 +100,7 @@ class TrendingMovies(TableUpdatingJob):
             .select(F.col("window.start").alias("window_start"), "movie_id", "n_users")
         )
 
-    def update(self, batch: DataFrame, label: str, scratch: Scratch) -> None:
+    def update(self, batch: DataFrame, label: str) -> None:
         """Counts only grow, so a window's new chart comes from its old chart and its changed movies."""
         contenders = (
             batch.unionByName(self.charts.look_up(batch).drop("rank"))
@@ -133,7 +132,7 @@ class ViewingSessions(TableUpdatingJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return timely_events(stream).dropDuplicates(["event_id", "rating_time"]).select(*PAIR, "rated_at")
 
-    def update(self, batch: DataFrame, label: str, scratch: Scratch) -> None:
+    def update(self, batch: DataFrame, label: str) -> None:
         # Events within one gap-long slot always share a session, so a busy user shrinks to a row per slot.
         slots = batch.groupBy("user_id", floor_to(F.col("rated_at"), self.gap_seconds).alias("slot")).agg(
             F.min("rated_at").alias("first_at"),

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelkin.settings import BATCH_SECONDS
 from reelkin.sources.replay import Replay
-from reelkin.workspace import Scratch
+from reelkin.workspace import materialize, scratch_space
 
 
 class Running:
@@ -97,7 +97,7 @@ class TableUpdatingJob(StreamJob):
         """The streaming part of the job, which may keep state."""
 
     @abstractmethod
-    def update(self, batch: DataFrame, label: str, scratch: Scratch) -> None:
+    def update(self, batch: DataFrame, label: str) -> None:
         """Store one non-empty batch of the transformed stream.
 
         After a failure the batch comes again with the same ``label``. Reading tables as they were
@@ -108,11 +108,11 @@ class TableUpdatingJob(StreamJob):
         return {"tables": self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)}
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with Scratch(self.spark) as scratch:
+        with scratch_space(self.spark):
             # Written once, the batch runs its stateful steps once, and joins know its size.
-            rows = scratch.materialize(batch)
+            rows = materialize(batch)
             if not rows.isEmpty():
-                self.update(rows, f"{self.name}-{batch_id}", scratch)
+                self.update(rows, f"{self.name}-{batch_id}")
 
 
 @contextmanager

@@ -17,7 +17,6 @@ from reelkin.sources.models import ModelStore
 from reelkin.sources.store import Table
 from reelkin.sources.tables import LIVE_MESSAGES, LIVE_RATINGS, RATINGS
 from reelkin.streaming.job import StreamJob, TableUpdatingJob
-from reelkin.workspace import Scratch
 
 
 class _FolderJob(StreamJob):
@@ -95,7 +94,7 @@ class RetryFilter(TableUpdatingJob):
             .select("first.event_id", *PAIR, "rating", "rated_at", "first.received_at")
         )
 
-    def update(self, batch: DataFrame, label: str, scratch: Scratch) -> None:
+    def update(self, batch: DataFrame, label: str) -> None:
         self.kept.apply(batch, label)
 
     def result(self) -> DataFrame:
@@ -120,7 +119,7 @@ class InstantSimilar(TableUpdatingJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return accepted_messages(stream).select("msg_id", *PAIR)
 
-    def update(self, batch: DataFrame, label: str, scratch: Scratch) -> None:
+    def update(self, batch: DataFrame, label: str) -> None:
         model = self.models.current()
         links = presentable_links(model.links, model.movies).withColumnRenamed("movie_id", "neighbour_id")
         answers = batch.join(links, F.col("movie_id") == F.col("popular_id"))

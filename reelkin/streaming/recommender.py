@@ -16,7 +16,7 @@ from reelkin.sources.store import KeyedTable, Table
 from reelkin.sources.tables import LIVE_MESSAGES
 from reelkin.sources.users import UserStore
 from reelkin.streaming.job import Running, TableUpdatingJob
-from reelkin.workspace import Scratch, side_by_side
+from reelkin.workspace import materialize, side_by_side
 
 
 class LiveRecommender(TableUpdatingJob):
@@ -54,16 +54,16 @@ class LiveRecommender(TableUpdatingJob):
         payload = F.when(~F.col("accepted"), F.col("payload")).alias("payload")
         return parse_messages(stream).select("msg_id", "received_at", "accepted", *PAIR, payload)
 
-    def update(self, batch: DataFrame, label: str, scratch: Scratch) -> None:
+    def update(self, batch: DataFrame, label: str) -> None:
         model = self.models.current()
         join_type = "right" if self.admit_unknown else "inner"
         extended = extend_lists(self.users.look_up(batch), arrivals(batch, "msg_id"), join_type).drop("n_added")
         lists, _ = side_by_side(
             self.spark,
-            lambda: scratch.materialize(extended),
+            lambda: materialize(extended),
             lambda: self.quarantine.apply(rejected(batch), label),
         )
-        fresh = scratch.materialize(recommendation_lists(watched_movies(lists), model.links, model.movies, self.k))
+        fresh = materialize(recommendation_lists(watched_movies(lists), model.links, model.movies, self.k))
         self.users.apply(refresh_lists(lists, fresh, model.name).drop("outcome"), label)
         if self.shown_users:
             fresh.show(self.shown_users, truncate=False)
@@ -108,7 +108,7 @@ class WatchListKeeper(TableUpdatingJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return identified(stream).select(*PAIR, "received_at", "event_id")
 
-    def update(self, batch: DataFrame, label: str, scratch: Scratch) -> None:
+    def update(self, batch: DataFrame, label: str) -> None:
         extended = extend_lists(self.lists.look_up(batch), arrivals(batch, "event_id"), "right")
         self.lists.apply(extended.fillna({"created": True}).drop("n_added"), label)
 

@@ -14,7 +14,6 @@ from reelkin.operators.ratings import PAIR, identified, rating_counts
 from reelkin.settings import DEFAULT_RULES, SimilarityRules
 from reelkin.sources.store import KeyedTable
 from reelkin.streaming.job import TableUpdatingJob
-from reelkin.workspace import Scratch
 
 
 class LiveMeans(TableUpdatingJob):
@@ -35,7 +34,7 @@ class LiveMeans(TableUpdatingJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return _rating_sums(stream.select("event_id", "movie_id", "rating").dropDuplicates(["event_id"]), "live")
 
-    def update(self, batch: DataFrame, label: str, scratch: Scratch) -> None:
+    def update(self, batch: DataFrame, label: str) -> None:
         history = self.sums.look_up(batch).drop("n_live", "live_sum")
         self.sums.apply(batch.join(history, "movie_id", "left"), label)
 
@@ -67,7 +66,7 @@ class NewlyPopular(TableUpdatingJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return identified(stream).select("movie_id", "event_id", "received_at").dropDuplicates(["event_id"])
 
-    def update(self, batch: DataFrame, label: str, scratch: Scratch) -> None:
+    def update(self, batch: DataFrame, label: str) -> None:
         """Count up to the threshold and no further, so a movie's row is final once it is reported."""
         stored = self.counts.look_up(batch).select("movie_id", "start_count", "n_ratings")
         reached = F.col("n_ratings") + F.col("rank")
@@ -99,8 +98,8 @@ class LivePairCounts(TableUpdatingJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return identified(stream).select(*PAIR)
 
-    def update(self, batch: DataFrame, label: str, scratch: Scratch) -> None:
-        self.co_ratings.add(batch, label, scratch)
+    def update(self, batch: DataFrame, label: str) -> None:
+        self.co_ratings.add(batch, label)
 
     def result(self) -> DataFrame:
         return self.co_ratings.scored_pairs()

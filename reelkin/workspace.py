@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -17,6 +19,8 @@ from reelkin.sources.folders import Folders
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROWS = 500_000
 
+_scratch: ContextVar[tuple[SparkSession, str] | None] = ContextVar("scratch", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without naming one."""
@@ -43,7 +47,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     The result outlives any executor, has no lineage, and has a known size, from which Spark decides
     whether it may be broadcast.
     """
-    return _write_and_read(frame.sparkSession, frame, work_folder(frame.sparkSession, "step"))
+    spark, folder = _scratch.get() or (frame.sparkSession, None)
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else work_folder(spark, "step")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -53,27 +60,20 @@ def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFram
     return materialize(frame.observe(observation, *named)), observation.get
 
 
-class Scratch:
-    """Materializes frames for the length of a ``with`` block, so that an endless job doesn't fill storage."""
-
-    def __init__(self, spark: SparkSession) -> None:
-        self._spark = spark
-        self._folder = work_folder(spark, "scratch")
-
-    def __enter__(self) -> Scratch:
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        parent, name = self._folder.rsplit("/", 1)
-        Folders(self._spark, parent).remove(name)
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """What is materialized within the block is read by ``spark`` and removed at its end.
 
-    def materialize(self, frame: DataFrame) -> DataFrame:
-        return _write_and_read(self._spark, frame, f"{self._folder}/{uuid.uuid4().hex}")
-
-
-def _write_and_read(spark: SparkSession, frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    The block makes a fresh folder and removes that alone. It keeps an endless job from filling storage.
+    """
+    folder = work_folder(spark, "scratch")
+    token = _scratch.set((spark, folder))
+    try:
+        yield
+    finally:
+        _scratch.reset(token)
+        parent, name = folder.rsplit("/", 1)
+        Folders(spark, parent).remove(name)
 
 
 def broadcast_if_few(frame: DataFrame, n_rows: int) -> DataFrame:
@@ -89,5 +89,5 @@ def parallelism(spark: SparkSession) -> int:
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs at once, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
