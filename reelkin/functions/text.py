@@ -7,39 +7,45 @@ from pyspark.sql import functions as F
 
 INTEGER = r"[+-]?[0-9]+"
 DECIMAL = r"[+-]?[0-9]+(?:\.[0-9]+)?"
+PADDING = r"[ \t\r\n]*"
+# Free of commas and quotes, or quoted with inner quotes doubled. Possessive quantifiers keep the matcher's
+# stack flat however long the field is.
+CSV_TEXT = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
-def _convert(field: Column, pattern: str, to_type: str, quotable: bool) -> Column:
-    if quotable:
-        return F.when(field.rlike(rf'\A("?){pattern}\1\z'), F.btrim(field, F.lit('"')).try_cast(to_type))
-    return F.when(field.rlike(rf"\A{pattern}\z"), field.try_cast(to_type))
+def quotable(pattern: str) -> str:
+    """The pattern, with or without double quotes around it."""
+    return f'(?:{pattern}|"{pattern}")'
 
 
-def as_integer(field: Column, quotable: bool = False) -> Column:
-    """An optional sign and ASCII digits within 64 bits; if ``quotable``, perhaps in double quotes."""
-    return _convert(field, INTEGER, "bigint", quotable)
+def matches(text: Column, pattern: str) -> Column:
+    """Whether the whole text fits the pattern."""
+    return text.rlike(rf"\A{pattern}\z")
 
 
-def as_decimal(field: Column, quotable: bool = False) -> Column:
-    """An integer of any size, optionally followed by a point and digits, as a double."""
-    return _convert(field, DECIMAL, "double", quotable)
+def padded_integer(field: Column) -> Column:
+    """An optional sign and ASCII digits within 64 bits, with any spaces, tabs and line ends around them."""
+    return F.when(matches(field, PADDING + INTEGER + PADDING), field.try_cast("bigint"))
 
 
-def is_blank(field: Column) -> Column:
-    """Whether a CSV field is empty, with or without quotes."""
-    return field.isin("", '""')
+def padded_decimal(field: Column) -> Column:
+    """Like :func:`padded_integer`, but of any size and optionally followed by a point and digits."""
+    return F.when(matches(field, PADDING + DECIMAL + PADDING), field.try_cast("double"))
 
 
-def is_csv_text(field: Column) -> Column:
-    """Whether text is one CSV field: free of commas and quotes, or quoted with inner quotes doubled."""
-    # Possessive quantifiers keep the matcher's stack flat however long the field is.
-    return field.rlike(r'\A(?:[^",]*+|"(?:[^"]++|"")*+")\z')
+def csv_integer(field: Column) -> Column:
+    """An integer within 64 bits, perhaps in double quotes."""
+    return F.when(matches(field, quotable(INTEGER)), without_quotes(field).try_cast("bigint"))
 
 
-def unquoted(field: Column) -> Column:
+def csv_text(field: Column) -> Column:
     """The value of a well-formed CSV field; null if it is empty."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(is_blank(field), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+
+
+def without_quotes(text: Column) -> Column:
+    return F.replace(text, F.lit('"'), F.lit(""))
 
 
 def without_carriage_return(line: Column) -> Column:
@@ -47,11 +53,6 @@ def without_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
-def stripped(field: Column) -> Column:
-    """A field less the spaces, tabs and line ends around it."""
-    return F.btrim(field, F.lit(" \t\r\n"))
-
-
 def evaluated_once(*columns: Column | str) -> Column:
     """Select ``columns`` so that later filters use their values and don't repeat their parsing."""
     return F.inline(F.array(F.struct(*columns)))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators import deliveries, state
-from reelkin.operators.ratings import watched_pairs
+from reelkin.operators.ratings import PAIR, first_ratings
 from reelkin.operators.recommend import recommend, recommendation_lists
 from reelkin.settings import LIST_LENGTH
 from reelkin.sources.models import Model
@@ -31,7 +31,9 @@ def merge_catalog_delivery(stored: DataFrame, delivered: DataFrame, store: str)
 
 def enrol_viewers(stored: DataFrame, viewers: DataFrame, users: UserStore) -> DataFrame:
     """Give empty state to the viewers who have none, so that the live job stops ignoring them."""
-    return users.overwrite(state.enrol(stored, viewers))
+    enrolled = state.enrol(stored, viewers)
+    users.overwrite(enrolled.drop("seeded"))
+    return enrolled
 
 
 def merge_backlog(stored: DataFrame, events: DataFrame, users: UserStore) -> DataFrame:
@@ -42,12 +44,13 @@ def merge_backlog(stored: DataFrame, events: DataFrame, users: UserStore) -> Dat
 def refresh_recommendations(stored: DataFrame, model: Model, users: UserStore, k: int = LIST_LENGTH) -> DataFrame:
     """Make every stored recommendation list anew with a retrained model."""
     fresh = recommendation_lists(state.watched_movies(stored), model.links, model.movies, k)
-    return users.overwrite(state.refresh_lists(stored, fresh, model.name))
+    return users.overwrite(state.refresh_lists(stored, fresh, model.name).drop("recommendations"))
 
 
 def backfill(ratings: DataFrame, model: Model, users: UserStore, k: int = LIST_LENGTH) -> DataFrame:
     """Write first state for everyone in the history, and return their ranked recommendations."""
-    recommended = materialize(recommend(watched_pairs(ratings), model.links, model.movies, k))
-    lists = state.state_from_history(ratings, recommended)
+    firsts = materialize(first_ratings(ratings))
+    recommended = materialize(recommend(firsts.select(*PAIR), model.links, model.movies, k))
+    lists = state.state_from_history(firsts, recommended)
     users.overwrite(lists.withColumn("model", F.when(F.size("recommend_list") > 0, model.name)))
     return recommended

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.cooccurrence import pair_counts, spread_over_tiles
+from reelkin.operators.cooccurrence import PRODUCTS_PER_TASK, pair_counts
 from reelkin.operators.ratings import popular_movies, watched_pairs
+from reelkin.operators.tiles import spread_over_tiles
 from reelkin.settings import DEFAULT_RULES
-from reelkin.workspace import materialize, parallelism
+from reelkin.workspace import materialize, tasks_for
 
 BASKET = ["user_id", "family"]
-SIBLINGS_PER_ROW = 1024
+SETS_PER_ROW = 1024
 
 
 def corated_sets(
@@ -56,15 +57,16 @@ def _next_level(holders: DataFrame, sets: DataFrame, min_users: int) -> DataFram
 
 def _holders_of(sets: DataFrame, holders: DataFrame) -> DataFrame:
     """Who holds each of ``sets``: those who hold both its parent and its sibling on the level below."""
-    tile = [*BASKET, "tile_row", "tile_column"]
+    tile = [*BASKET, "tile"]
+    items = holders.selectExpr(*BASKET, "set_id AS item")
+    tiled = spread_over_tiles(items, BASKET, leads=F.lit(True), trails=F.lit(True), side=SETS_PER_ROW)
     held = (
-        spread_over_tiles(holders.select(*BASKET, F.col("set_id").alias("item")), BASKET, F.lit(True), F.lit(True))
-        .repartition(parallelism(sets.sparkSession), *tile)
+        tiled.rows.repartition(tasks_for(sets.sparkSession, tiled.n_meetings / PRODUCTS_PER_TASK), *tile)
         .groupBy(*tile)
         .agg(*(F.collect_list(F.when(F.col(role), F.col("item"))).alias(role) for role in ("leads", "trails")))
         .select("user_id", "trails", F.explode("leads").alias("parent"))
     )
-    siblings = sets.groupBy("parent", F.floor(F.col("set_id") / SIBLINGS_PER_ROW)).agg(
+    siblings = sets.groupBy("parent", F.floor(F.col("set_id") / SETS_PER_ROW)).agg(
         F.collect_list("sibling").alias("siblings")
     )
     return (

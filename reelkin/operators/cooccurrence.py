@@ -3,120 +3,115 @@
 This is a sparse matrix product by the method of stripes (Lin and Dyer, "Data-Intensive Text
 Processing with MapReduce", chapter 3). No basket is expanded into rows of pairs: tasks add up the
 products of many baskets and shuffle one array of partial sums per item. Only pairs with enough
-support ever become rows. Both kinds of hot key are split:
+support ever become rows. All three kinds of hot key are split:
 
+* a flood of equal rows is added up before it is shuffled;
 * a long basket is cut into tiles of bounded size, which different tasks multiply;
 * a frequent item's partners are cut into parts, which different tasks add up.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators import stripes
-from reelkin.workspace import parallelism
+from reelkin.operators.tiles import Groups, Tiled, measure_groups, spread_over_tiles
+from reelkin.workspace import materialize, tasks_for
 
-TILE_SIDE = 512
-BASKETS_PER_PART = 4096
+TILE_SIDE = 2048
+PRODUCTS_PER_TASK = 50_000_000
+PARTNERS_PER_PART = 1_000_000
+
+
+def measure_baskets(entries: DataFrame, key: Sequence[str]) -> Groups:
+    """Count each basket's rows, so that only the few that don't fit a tile need the extra shuffles of tiling."""
+    return measure_groups(entries, key, TILE_SIDE)
 
 
 def pair_sums(
     entries: DataFrame,
-    basket: Sequence[str],
+    baskets: Groups,
     item: str,
     sums: Mapping[str, tuple[Column, Column]],
-    frequency: Column,
+    size: Column,
     at_least: int = 1,
     two_sided: bool = False,
+    with_sizes: bool = False,
+    most_similar: int | None = None,
 ) -> DataFrame:
     """For items ``item_a <= item_b``, sum ``lead(item_a) * trail(item_b)`` over the baskets with both.
 
     An item also pairs with itself.
 
     Args:
-        entries: one row per basket and item; both are non-null integers.
+        entries: rows whose basket and item are non-null integers. The weights of a repeated item add up.
         sums: each output column's ``(lead, trail)`` weights. The first is a whole-number count, and an
             entry whose weight in it is 0 or null takes no part on that side. The others are doubles.
-        frequency: roughly how many baskets hold the item; the same on all of an item's rows.
+        size: in how many baskets the item stands; the same on all of its rows.
         at_least: the count that a pair needs to be returned.
         two_sided: also return the pairs with ``item_a > item_b``.
+        with_sizes: return ``size_a`` and ``size_b``, which saves joining the pairs to the items twice.
+        most_similar: leave out early pairs that can't be among so many with the highest Jaccard
+            similarity to ``item_a``. The caller makes the final cut. Needs ``with_sizes``.
     """
     names = list(sums)
     types = {name: "double" if place else "bigint" for place, name in enumerate(names)}
-    weighted = entries.select(
-        *basket,
-        F.col(item).cast("bigint").alias("item"),
-        F.greatest(F.ceil(frequency / BASKETS_PER_PART), F.lit(1)).cast("int").alias("parts"),
-        *(
-            F.coalesce(weight, F.lit(0)).cast(types[name]).alias(f"{side}_{name}")
-            for name, weights in sums.items()
-            for side, weight in zip(("lead", "trail"), weights)
-        ),
-    )
-    tile = [*basket, "tile_row", "tile_column"]
-    tasks = parallelism(entries.sparkSession)
-    columns = {"item_b": "bigint", **types}
-    return (
-        spread_over_tiles(weighted, basket, F.col(f"lead_{names[0]}") != 0, F.col(f"trail_{names[0]}") != 0)
-        .repartition(tasks, *tile)
-        .sortWithinPartitions(*tile, "item")
-        .withColumn("slot", F.hash("item").bitwiseAND(0x7FFFFFFF))
+    weights = {
+        f"{side}_{name}": F.zeroifnull(weight).cast(types[name])
+        for name in names
+        for side, weight in zip(("lead", "trail"), sums[name])
+    }
+    weighted = entries.withColumns({"item": F.col(item).cast("bigint"), "size": size.cast("bigint"), **weights})
+    tiled = _in_tiles(weighted.select(*baskets.key, "item", "size", *weights), baskets, names)
+
+    tile = [*baskets.key, "tile"] if baskets.any_large else baskets.key
+    tasks = tasks_for(entries.sparkSession, tiled.n_meetings / PRODUCTS_PER_TASK)
+    fewest_parts = math.ceil(tiled.most_trailers / PARTNERS_PER_PART)
+    of_partner = {"item_b": "bigint", **types, **({"size_b": "bigint"} if with_sizes else {})}
+    pairs = (
+        tiled.rows.repartition(tasks, *tile)
+        .sortWithinPartitions(*tile)
         .mapInArrow(
-            partial(stripes.multiply_tiles, tile=tile, sums=names, two_sided=two_sided),
-            "item_a bigint, part int, " + ", ".join(f"{name} array<{kind}>" for name, kind in columns.items()),
+            stripes.Multiply(tile, names, two_sided, with_sizes, fewest_parts),
+            "item_a bigint, size_a bigint, part bigint, " + _schema(of_partner, "array<{}>"),
         )
         .repartition(tasks, "item_a", "part")
         .sortWithinPartitions("item_a", "part")
-        .mapInArrow(
-            partial(stripes.add_stripes, sums=names, at_least=at_least),
-            "item_a bigint, " + ", ".join(f"{name} {kind}" for name, kind in columns.items()),
-        )
+        .mapInArrow(stripes.AddUp(names, at_least, most_similar), "item_a bigint, size_a bigint, " + _schema(of_partner))
     )
+    return pairs if with_sizes else pairs.drop("size_a")
 
 
-def pair_counts(
-    entries: DataFrame, basket: Sequence[str], item: str, frequency: Column, at_least: int = 1
-) -> DataFrame:
-    """``(item_a, item_b, n_common)``: how many baskets hold both of two different items, lower first."""
-    counts = pair_sums(entries, basket, item, {"n_common": (F.lit(1), F.lit(1))}, frequency, at_least)
-    return counts.where(F.col("item_a") != F.col("item_b"))
-
-
-def spread_over_tiles(
-    entries: DataFrame, basket: Sequence[str], leads: Column, trails: Column, side: int | None = None
-) -> DataFrame:
-    """Lay a grid over each basket's leaders and trailers, so that each two meet in exactly one tile.
+def pair_counts(entries: DataFrame, basket: Sequence[str], item: str, size: Column, at_least: int = 1) -> DataFrame:
+    """``(item_a, item_b, n_common)``: how many baskets hold both of two different items, lower first.
 
-    Adds ``tile_row``, ``tile_column``, ``leads`` and ``trails``: an entry leads in every tile of its
-    row and trails in every tile of its column. Nearly all baskets fit into a single tile, and their
-    entries aren't copied.
+    ``entries`` hold an item once per basket, and are read more than once.
     """
-    side = side or TILE_SIDE
-    grids = (
-        entries.groupBy(*basket)
-        .agg(
-            F.ceil(F.count_if(leads) / side).cast("int").alias("n_rows"),
-            F.ceil(F.count_if(trails) / side).cast("int").alias("n_columns"),
-        )
-        .where((F.col("n_rows") > 1) | (F.col("n_columns") > 1))
-    )
-    n_rows, n_columns = F.greatest("n_rows", F.lit(1)), F.greatest("n_columns", F.lit(1))
-    own_row, own_column = F.pmod(F.hash("item"), n_rows), F.pmod(F.hash("item"), n_columns)
-    # Positive moves go along the entry's row, negative ones along its column.
-    move = F.col("move")
-    return (
-        entries.join(grids, list(basket), "left")
-        .withColumn("move", F.explode(F.sequence(1 - n_rows, n_columns - 1)))
-        .select(
-            *entries.columns,
-            F.pmod(own_row + F.least(move, F.lit(0)), n_rows).alias("tile_row"),
-            F.pmod(own_column + F.greatest(move, F.lit(0)), n_columns).alias("tile_column"),
-            (leads & (move >= 0)).alias("leads"),
-            (trails & (move <= 0)).alias("trails"),
-        )
-        .where(F.col("leads") | F.col("trails"))
+    ones = {"n_common": (F.lit(1), F.lit(1))}
+    return pair_sums(entries, measure_baskets(entries, basket), item, ones, size, at_least).where("item_a != item_b")
+
+
+def _in_tiles(weighted: DataFrame, baskets: Groups, names: Sequence[str]) -> Tiled:
+    """The short baskets as they are, and the long ones added up per item and spread over tiles."""
+    if not baskets.any_large:
+        return Tiled(weighted, baskets.n_meetings, TILE_SIDE)
+    roles = {f"{side}_{name}": f"{side}s" for name in names for side in ("lead", "trail")}
+    cells = materialize(
+        baskets.large(weighted)
+        .groupBy(*baskets.key, "item", "size")
+        .agg(*(F.sum(weight).alias(weight) for weight in roles))
     )
+    leads, trails = F.col(f"lead_{names[0]}") != 0, F.col(f"trail_{names[0]}") != 0
+    long = spread_over_tiles(cells, baskets.key, leads, trails, TILE_SIDE)
+    masked = [f"if({role}, {weight}, 0) AS {weight}" for weight, role in roles.items()]
+    short = baskets.small(weighted).withColumn("tile", F.lit(0))
+    rows = short.unionByName(long.rows.selectExpr(*baskets.key, "tile", "item", "size", *masked))
+    return Tiled(rows, baskets.n_meetings + long.n_meetings, long.most_trailers)
+
+
+def _schema(types: Mapping[str, str], form: str = "{}") -> str:
+    return ", ".join(f"{name} {form.format(kind)}" for name, kind in types.items())

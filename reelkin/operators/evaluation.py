@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.lists import or_empty, ordered_set
 from reelkin.operators.catalog import listed_ids
-from reelkin.operators.ranking import with_rank, with_running_totals
+from reelkin.operators.ranking import with_rank, with_running_total
 from reelkin.operators.ratings import PAIR, identified, rating_counts, valid, watched_pairs
 from reelkin.operators.recommend import first_unseen, follow_links, recommend
 from reelkin.operators.similarity import neighbours
@@ -28,10 +28,10 @@ def exposure(recommended: DataFrame, movies: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_users"), F.count_if(F.col("best") == 1).alias("n_first"))
     )
     counts, total = materialize_measured(
-        listed_ids(movies).join(shown, "movie_id", "left").fillna(0), places=F.sum("n_users")
+        listed_ids(movies).join(shown, "movie_id", "left").fillna(0), places=F.expr("zeroifnull(sum(n_users))")
     )
-    ranked = with_running_totals(counts, [F.desc("n_users"), "movie_id"], rank=F.lit(1), places=F.col("n_users"))
-    return ranked.withColumn("cumulative_share", F.try_divide("places", F.lit(total["places"] or 0))).drop("places")
+    ranked = with_running_total(with_rank(counts, [F.desc("n_users"), "movie_id"]), ["rank"], "n_users", "places")
+    return ranked.withColumn("cumulative_share", F.try_divide("places", F.lit(total["places"]))).drop("places")
 
 
 def uptake(state: DataFrame, events: DataFrame) -> DataFrame:
@@ -69,14 +69,14 @@ def evaluate_holdout(
     history: DataFrame, later: DataFrame, links: DataFrame, means: DataFrame, k: int = LIST_LENGTH
 ) -> DataFrame:
     """Judge the recommender (``similar``) and a ``most_rated`` baseline by what known users rated later."""
-    by_ratings = [F.desc("n_ratings"), "movie_id"]
+    active = materialize(identified(later).select("user_id").distinct())
     watched, chart = side_by_side(
         history.sparkSession,
-        lambda: materialize(watched_pairs(history).join(identified(later).select("user_id").distinct(), "user_id")),
-        lambda: materialize(with_rank(rating_counts(history), by_ratings, "place").drop("n_ratings")),
+        lambda: materialize(watched_pairs(history.join(active, "user_id", "left_semi"))),
+        lambda: with_rank(rating_counts(history), [F.desc("n_ratings"), "movie_id"], "place").drop("n_ratings"),
     )
-    users = watched.select("user_id").distinct()
-    targets = materialize(watched_pairs(later).join(watched, PAIR, "left_anti").join(users, "user_id"))
+    users = materialize(watched.select("user_id").distinct())
+    targets = materialize(watched_pairs(later.join(users, "user_id", "left_semi")).join(watched, PAIR, "left_anti"))
     methods = {
         "similar": recommend(watched, links, means, k),
         "most_rated": first_unseen(users.withColumn("n_wanted", F.lit(k)), watched, chart, k),

@@ -7,6 +7,8 @@ same input gives the same pairs, and the only possible error is a missed pair.
 from __future__ import annotations
 
 import math
+import random
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +16,15 @@ from pyspark.sql import functions as F
 from reelkin.functions.scores import jaccard
 from reelkin.operators.cooccurrence import pair_counts
 from reelkin.operators.ratings import watched_pairs
-from reelkin.workspace import materialize, parallelism
+from reelkin.workspace import materialize, materialize_measured, tasks_for
 
 # Chance to miss a pair that lies exactly on the threshold. More similar pairs are missed less.
-MISS_CHANCE = 0.005
+MISS_CHANCE = 0.01
 # Minima per aggregation row; beyond about this many, Spark stops generating code for the stage.
 HASHES_PER_ROW = 32
+# A row's bands share its minima. With more than this many, another row does more for the same cost.
+BANDS_PER_ROW = 32
+MEMBERS_PER_TASK = 2_000_000
 
 
 def similar_movies(ratings: DataFrame, min_users: int = 20, threshold: float = 0.3) -> DataFrame:
@@ -41,14 +46,14 @@ def similar_sets(members: DataFrame, min_size: int, threshold: float, band_size:
     Equal sets are searched for once, through their lowest id, so a farm of copies crowds no bucket.
     A larger ``band_size`` costs more hashes and brings fewer false candidates.
     """
-    members = materialize(members)
+    members, measured = materialize_measured(members, n=F.count("*"))
+    tasks = tasks_for(members.sparkSession, measured["n"] / MEMBERS_PER_TASK)
     sets = materialize(_group_copies(members, min_size))
     originals = sets.where(F.col("set_id") == F.col("original"))
-    members = members.join(originals, "set_id", "left_semi")
-    candidates = _candidates(members, threshold, band_size)
-    close = _verify(candidates, originals, members, threshold)
+    # With a set's members side by side, its minima are complete before they are shuffled.
+    members = materialize(members.join(originals, "set_id", "left_semi").repartitionByRange(tasks, "set_id", "element"))
+    close = _verify(_candidates(members, threshold, band_size), originals, members, threshold)
 
-    tasks = parallelism(members.sparkSession)
     for side, other in (("a", "b"), ("b", "a")):
         copies = sets.select(F.col("original").alias(f"item_{side}"), F.col("set_id").alias("copy"))
         close = close.repartition(tasks, f"item_{side}", f"item_{other}").join(copies, f"item_{side}")
@@ -56,7 +61,7 @@ def similar_sets(members: DataFrame, min_size: int, threshold: float, band_size:
     near = close.select(F.least("item_a", "item_b"), F.greatest("item_a", "item_b"), "n_common", "jaccard")
 
     equal = (
-        pair_counts(sets.where(F.col("n_copies") > 1), ["original"], "set_id", frequency=F.lit(1))
+        pair_counts(sets.where(F.col("n_copies") > 1), ["original"], "set_id", size=F.lit(1))
         .join(sets.withColumnRenamed("set_id", "item_a"), "item_a")
         .select("item_a", "item_b", "size", F.lit(1.0))
     )
@@ -72,24 +77,44 @@ def _group_copies(members: DataFrame, min_size: int) -> DataFrame:
     return sets.join(groups, content).select("set_id", "size", "original", "n_copies")
 
 
+def banding(threshold: float, band_size: int) -> tuple[int, list[list[int]]]:
+    """How many rows of minima to take, and which of a row's minima make up each of its bands.
+
+    Bands are drawn from a row at random and overlap, so that a few minima give many bands. Two sets agree
+    in a binomial number of a row's minima, from which the chance that no band agrees follows.
+    """
+
+    def row_misses(n_bands: int) -> float:
+        return sum(
+            math.comb(HASHES_PER_ROW, agreeing)
+            * threshold**agreeing
+            * (1 - threshold) ** (HASHES_PER_ROW - agreeing)
+            * (1 - math.comb(agreeing, band_size) / math.comb(HASHES_PER_ROW, band_size)) ** n_bands
+            for agreeing in range(HASHES_PER_ROW + 1)
+        )
+
+    n_rows = next(n for n in count(1) if row_misses(BANDS_PER_ROW) ** n <= MISS_CHANCE)
+    n_bands = next(n for n in count(1) if row_misses(n) ** n_rows <= MISS_CHANCE)
+    draw = random.Random(0)
+    return n_rows, [draw.sample(range(HASHES_PER_ROW), band_size) for _ in range(n_bands)]
+
+
 def _candidates(members: DataFrame, threshold: float, band_size: int) -> DataFrame:
     """``(item_a, item_b)`` of the sets that agree in all minima of some band.
 
     Minima are plain aggregates, so a huge set is signed piecewise by many tasks.
     """
-    n_bands = math.log(MISS_CHANCE) / math.log1p(-min(threshold**band_size, 1 - MISS_CHANCE))
-    bands_per_row = max(HASHES_PER_ROW // band_size, 1)
-    n_rows = math.ceil(n_bands / bands_per_row)
-    minima = [f"min(xxhash64(seed, {number}))" for number in range(bands_per_row * band_size)]
-    bands = [f"xxhash64({', '.join(minima[start : start + band_size])})" for start in range(0, len(minima), band_size)]
-    buckets = (
-        members.withColumn("row", F.explode(F.sequence(F.lit(1), F.lit(n_rows))))
+    n_rows, bands = banding(threshold, band_size)
+    minima = ", ".join(f"min(xxhash64(seed, {place}))" for place in range(HASHES_PER_ROW))
+    signatures = materialize(
+        members.selectExpr("*", f"explode(sequence(1, {n_rows})) AS row")
         .withColumn("seed", F.xxhash64("row", "element"))
         .groupBy("set_id", "row")
-        .agg(F.array(*map(F.expr, bands)).alias("buckets"))
-        .select("set_id", F.explode("buckets").alias("bucket"))
+        .agg(F.expr(f"array({minima}) AS minima"))
     )
-    return pair_counts(buckets, ["bucket"], "set_id", frequency=F.lit(1)).drop("n_common")
+    hashes = ", ".join(f"xxhash64({', '.join(f'minima[{place}]' for place in band)})" for band in bands)
+    buckets = signatures.selectExpr("set_id", f"explode(array({hashes})) AS bucket")
+    return pair_counts(buckets, ["bucket"], "set_id", size=F.lit(1)).drop("n_common")
 
 
 def _verify(candidates: DataFrame, sets: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
@@ -98,12 +123,15 @@ def _verify(candidates: DataFrame, sets: DataFrame, members: DataFrame, threshol
         sized = sets.select(F.col("set_id").alias(f"item_{side}"), F.struct("size", "set_id").alias(side))
         candidates = candidates.join(sized, f"item_{side}")
     small, large = F.least("a", "b"), F.greatest("a", "b")
-    return (
+    pairs = materialize(
         candidates.select(small["set_id"], small["size"], large["set_id"], large["size"])
         .toDF("item_a", "n_a", "item_b", "n_b")
         .where(F.col("n_a") / F.col("n_b") >= threshold)
-        .join(members.withColumnRenamed("set_id", "item_a"), "item_a")
-        .join(members.withColumnRenamed("set_id", "item_b"), ["item_b", "element"], "left_semi")
+    )
+    in_large = members.toDF("item_b", "element").join(pairs.select("item_b").distinct(), "item_b", "left_semi")
+    return (
+        pairs.join(members.toDF("item_a", "element"), "item_a")
+        .join(in_large, ["item_b", "element"], "left_semi")
         .groupBy("item_a", "item_b", "n_a", "n_b")
         .agg(F.count("*").alias("n_common"))
         .select("item_a", "item_b", "n_common", jaccard().alias("jaccard"))

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelkin.workspace import materialize, parallelism
+from reelkin.workspace import materialize
 
 Order = Sequence[Column | str]
 
@@ -19,55 +19,51 @@ def top_k(rows: DataFrame, group: Sequence[str], order: Order, k: int, rank: str
     Spark cuts every group to ``k`` rows within each task before it shuffles, so hot groups cost nothing.
     """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn(rank, place).where(F.col(rank) <= k)
+    return rows.withColumn(rank, place).where(f"{rank} <= {k}")
 
 
-def _in_ranges(rows: DataFrame, order: Order) -> DataFrame:
-    """Cut the ordered table into consecutive ranges of like size, numbered in ``_range``.
+def with_rank(rows: DataFrame, order: Order, rank: str = "rank") -> DataFrame:
+    """Number all rows from 1 without gaps."""
+    return numbered(rows.repartitionByRange(*order).sortWithinPartitions(*order), rank)
+
 
-    Spark draws the bounds from a sample, so the result is stored to keep them fixed.
+def numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows from 1 in the order in which they lie. They are stored, so the numbers stay fixed.
+
+    Each task counts its own rows, and only the first and last count of each are gathered.
     """
-    ranged = rows.repartitionByRange(parallelism(rows.sparkSession), *order)
-    return materialize(ranged.withColumn("_range", F.spark_partition_id()))
+    counted = materialize(rows.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id"))
+    ranges = counted.groupBy("_range").agg(F.min("_id"), F.count("*")).collect()
+    first_ids = {number: first_id for number, first_id, _ in ranges}
+    starts = _totals_before({number: n_rows for number, _, n_rows in ranges})
+    shifts = [start + 1 - first_ids.get(number, 0) for number, start in enumerate(starts)]
+    return counted.withColumn(name, F.col("_id") + _of_range(shifts)).drop("_range", "_id")
 
 
-def with_running_totals(rows: DataFrame, order: Order, **amounts: Column) -> DataFrame:
-    """Add each named whole-number amount, summed over the whole table up to and including the row.
+def with_running_total(rows: DataFrame, order: Order, amount: str, total: str) -> DataFrame:
+    """Add ``total``: the whole-number column ``amount``, summed over the whole table up to and including the row.
 
-    Each range is summed by its own task. Only one subtotal per range is gathered.
+    The ordered table is cut into ranges, each of which is summed by its own task. Spark draws their bounds
+    from a sample, so the ranges are stored to keep them fixed. Only one subtotal per range is gathered.
     """
-    ranged = _in_ranges(rows.withColumns(amounts), order)
-    subtotals = ranged.groupBy("_range").agg(*(F.sum(name).alias(name) for name in amounts)).collect()
+    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    starts = _totals_before(dict(ranged.groupBy("_range").agg(F.sum(amount)).collect()))
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_range = ranged.repartitionById(len(starts), F.col("_range"))
+    return by_range.withColumn(total, _of_range(starts) + F.sum(amount).over(so_far)).drop("_range")
 
-    def running_total(name: str) -> Column:
-        by_range = {row["_range"]: row[name] for row in subtotals}
-        starts = accumulate((by_range.get(number, 0) for number in range(max(by_range, default=0))), initial=0)
-        return F.lit(list(starts))[F.col("_range")] + F.sum(name).over(so_far)
-
-    return ranged.withColumns({name: running_total(name) for name in amounts}).drop("_range")
 
+def with_next(rows: DataFrame, group: str, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add ``value`` of the group's next row as ``name``, null for its last row. A group may be of any size."""
+    placed = with_rank(rows, [group, *order], "_place")
+    following = placed.selectExpr(group, "_place - 1 AS _place", f"{value} AS {name}")
+    return placed.join(following, [group, "_place"], "left").select(*rows.columns, name)
 
-def with_rank(rows: DataFrame, order: Order, rank: str = "rank") -> DataFrame:
-    """Number all rows from 1 without gaps."""
-    return with_running_totals(rows, order, **{rank: F.lit(1)})
 
+def _totals_before(subtotals: dict[int, int]) -> list[int]:
+    """For each range up to the last one that has a subtotal, the sum of those before it."""
+    return list(accumulate((subtotals.get(number, 0) for number in range(max(subtotals, default=0))), initial=0))
 
-def with_next(rows: DataFrame, group: str, order: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add the non-null ``value`` of the group's next row as ``name``; null for the group's last row.
 
-    A large group spans several ranges. The last row of each looks at the first row of the next one.
-    """
-    ranged = _in_ranges(rows, [group, *order])
-    heads = top_k(ranged, ["_range"], [group, *order], 1)
-    tails = top_k(ranged, ["_range"], [F.desc(group)], 1).select("_range", group)
-    across = Window.partitionBy(group).orderBy("_range")
-    bridges = heads.join(tails, ["_range", group], "full").select(
-        "_range", group, F.lead(value).over(across).alias("_beyond")
-    )
-    within = Window.partitionBy("_range", group).orderBy(*order)
-    return (
-        ranged.withColumn(name, F.lead(value).over(within))
-        .join(bridges, ["_range", group], "left")
-        .select(*rows.columns, F.coalesce(name, "_beyond").alias(name))
-    )
+def _of_range(values: list[int]) -> Column:
+    return F.expr(f"array({', '.join(f'{value}L' for value in values)})[_range]")

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.functions.lists import collect_sorted
 from reelkin.functions.scores import within_scale
-from reelkin.operators.ranking import top_k, with_next, with_running_totals
+from reelkin.operators.ranking import top_k, with_next, with_running_total
+from reelkin.operators.tiles import measure_groups
 from reelkin.settings import DEFAULT_RULES
-from reelkin.workspace import materialize
+from reelkin.workspace import materialize, side_by_side
 
 PAIR = ["user_id", "movie_id"]
+# The most ratings of one user that a single task puts in order.
+ROWS_PER_SEQUENCE = 100_000
 
 
 def identified(ratings: DataFrame) -> DataFrame:
     """The rows that name both a user and a movie."""
-    return ratings.where(F.isnotnull("user_id") & F.isnotnull("movie_id"))
+    return ratings.where("user_id IS NOT NULL AND movie_id IS NOT NULL")
 
 
 def valid(ratings: DataFrame) -> DataFrame:
@@ -29,12 +32,6 @@ def watched_pairs(ratings: DataFrame) -> DataFrame:
     return identified(ratings).select(*PAIR).distinct()
 
 
-def rating_cells(ratings: DataFrame, count_repeats: bool = True) -> DataFrame:
-    """The user-by-movie matrix ``(user_id, movie_id, weight)``; a weight is a row count, or just 1."""
-    weight = F.count("*") if count_repeats else F.least(F.count("*"), F.lit(1))
-    return identified(ratings).groupBy(*PAIR).agg(weight.alias("weight"))
-
-
 def rating_counts(ratings: DataFrame) -> DataFrame:
     """``(movie_id, n_ratings)`` over the identified rows, repeats included."""
     return identified(ratings).groupBy("movie_id").agg(F.count("*").alias("n_ratings"))
@@ -69,46 +66,72 @@ def user_histories(ratings: DataFrame) -> DataFrame:
 def rater_blocks(ratings: DataFrame, block_size: int = 1000) -> DataFrame:
     """``(movie_id, block_no, n_ratings, raters)``: a movie's ratings by user, in blocks of bounded size.
 
-    Equal entries travel as one run with a count. A run's place among its movie's entries comes from a
-    running total, so a blockbuster is sorted by many tasks and no group outgrows a block.
+    No group outgrows a block. Most movies fit into one; the others are sorted by many tasks together.
     """
-    entry = ["movie_id", "user_id", "rating"]
-    runs = identified(ratings).groupBy(*entry).agg(F.count("*").alias("copies"))
-    runs = with_running_totals(runs, entry, end=F.col("copies"))
-    movies = with_running_totals(rating_counts(ratings), ["movie_id"], movie_end=F.col("n_ratings"))
-
-    end = F.col("end") - (F.col("movie_end") - F.col("n_ratings"))
-    start = end - F.col("copies")
-    block_start = F.col("block_no") * block_size
-    in_block = F.least(end, block_start + block_size) - F.greatest(start, block_start)
-    repeated = F.array_repeat(F.struct("user_id", "rating"), in_block.cast("int"))
+    movies = materialize(rating_counts(ratings))
+    entries = identified(ratings).select("movie_id", "user_id", "rating")
+    fits = F.col("n_ratings") <= block_size
+    whole = (
+        entries.join(movies.where(fits), "movie_id")
+        .groupBy("movie_id", F.lit(0).alias("block_no"), "n_ratings")
+        .agg(collect_sorted("user_id", "rating").alias("raters"))
+    )
+    return whole.unionByName(_cut_into_blocks(entries, movies.where(~fits), block_size))
+
+
+def _cut_into_blocks(entries: DataFrame, movies: DataFrame, block_size: int) -> DataFrame:
+    """Equal entries travel as one run with a count, and a running total tells each run's place in its movie."""
+    runs = entries.join(movies, "movie_id", "left_semi").groupBy(*entries.columns).count()
+    runs, movies = side_by_side(
+        entries.sparkSession,
+        lambda: with_running_total(runs, entries.columns, "count", "run_end"),
+        lambda: materialize(with_running_total(movies, ["movie_id"], "n_ratings", "movie_end")),
+    )
+    end = F.col("run_end") - (F.col("movie_end") - F.col("n_ratings"))
+    start = end - F.col("count")
+    block_start = F.col("block_no").cast("bigint") * block_size
+    copies = (F.least(end, block_start + block_size) - F.greatest(start, block_start)).cast("int").alias("copies")
+    blocks = F.sequence(F.floor(start / block_size), F.floor((end - 1) / block_size)).cast("array<int>")
+    raters = "flatten(transform(runs, run -> array_repeat(struct(run.user_id, run.rating), run.copies))) AS raters"
     return (
         runs.join(movies, "movie_id")
-        .withColumn("block_no", F.explode(F.sequence(F.floor(start / block_size), F.floor((end - 1) / block_size))))
+        .withColumn("block_no", F.explode(blocks))
         .groupBy("movie_id", "block_no", "n_ratings")
-        .agg(F.sort_array(F.flatten(F.collect_list(repeated))).alias("raters"))
-        .withColumn("block_no", F.col("block_no").cast("int"))
+        .agg(collect_sorted("user_id", "rating", copies).alias("runs"))
+        .selectExpr("movie_id", "block_no", "n_ratings", raters)
     )
 
 
+def first_ratings(ratings: DataFrame) -> DataFrame:
+    """``(user_id, movie_id, first_at)``: the distinct pairs with the time of their earliest rating."""
+    return identified(ratings).groupBy(*PAIR).agg(F.min("rated_at").alias("first_at"))
+
+
 def next_movies(ratings: DataFrame, min_users: int = 3, k: int = 3) -> DataFrame:
     """``(movie_id, rank, next_id, n_users, share)``: what users most often rate right after a movie.
 
     A user's sequence holds each movie once, at its earliest dated rating. ``share`` is taken over all
     transitions from the movie, rare ones included.
     """
-    dated = identified(ratings).where(F.col("rated_at") > 0)
-    firsts = dated.groupBy(*PAIR).agg(F.min("rated_at").alias("first_at"))
-    transitions = materialize(
-        with_next(firsts, "user_id", ["first_at", "movie_id"], "movie_id", "next_id")
-        .where(F.isnotnull("next_id"))
-        .groupBy("movie_id", "next_id")
-        .agg(F.count("*").alias("n_users"))
-    )
+    steps = _with_next_movie(identified(ratings).where("rated_at > 0")).where("next_id IS NOT NULL")
+    transitions = steps.groupBy("movie_id", "next_id").agg(F.count("*").alias("n_users"))
+    # Rare transitions only count towards the total, so they are merged into one row per movie.
+    common = F.when(F.col("n_users") >= min_users, F.col("next_id")).alias("next_id")
+    transitions = materialize(transitions.groupBy("movie_id", common).agg(F.sum("n_users").alias("n_users")))
     departures = transitions.groupBy("movie_id").agg(F.sum("n_users").alias("n_departures"))
-    common = transitions.where(F.col("n_users") >= min_users)
     return (
-        top_k(common, ["movie_id"], [F.desc("n_users"), "next_id"], k)
+        top_k(transitions.where("next_id IS NOT NULL"), ["movie_id"], [F.desc("n_users"), "next_id"], k)
         .join(departures, "movie_id")
-        .select("movie_id", "rank", "next_id", "n_users", (F.col("n_users") / F.col("n_departures")).alias("share"))
+        .selectExpr("movie_id", "rank", "next_id", "n_users", "n_users / n_departures AS share")
     )
+
+
+def _with_next_movie(dated: DataFrame) -> DataFrame:
+    """:func:`first_ratings` with ``next_id``. Ordinary users take one shuffle; very busy ones span many tasks."""
+    users = measure_groups(dated, ["user_id"], ROWS_PER_SEQUENCE)
+    order = ["first_at", "movie_id"]
+    following = F.lead("movie_id").over(Window.partitionBy("user_id").orderBy(*order))
+    steps = first_ratings(users.small(dated).repartition("user_id")).withColumn("next_id", following)
+    if users.any_large:
+        steps = steps.unionByName(with_next(first_ratings(users.large(dated)), "user_id", order, "movie_id", "next_id"))
+    return steps

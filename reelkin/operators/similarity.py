@@ -8,94 +8,96 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.scores import jaccard
-from reelkin.operators.cooccurrence import pair_sums
+from reelkin.operators.cooccurrence import measure_baskets, pair_sums
 from reelkin.operators.ranking import top_k
-from reelkin.operators.ratings import PAIR, identified, rating_cells, rating_counts, valid, watched_pairs
+from reelkin.operators.ratings import PAIR, identified, rating_counts, valid, watched_pairs
 from reelkin.settings import DEFAULT_RULES, SimilarityRules
-from reelkin.workspace import materialize
+from reelkin.workspace import materialize, side_by_side
 
 ITEM_PREFIX = "item_"
 
 
 def co_ratings(
-    cells: DataFrame, counts: DataFrame, rules: SimilarityRules, **more: tuple[Column, Column]
+    rows: DataFrame, rules: SimilarityRules, most_similar: int | None = None, **more: tuple[Column, Column]
 ) -> DataFrame:
-    """``(movie_a, movie_b, product)`` for popular ``movie_a``: the two weights multiplied, summed over users.
+    """``(movie_a, movie_b, n_a, n_b, product)`` for popular ``movie_a``: a user's rows on each, multiplied and summed.
 
-    ``more`` names further sums to take over the common users, as in :func:`pair_sums`.
+    ``rows`` have both ids, and should be cheap to read. ``most_similar`` and ``more``, which names further
+    sums over the common users, are as in :func:`pair_sums`.
     """
-    popular = counts.where(F.col("n_ratings") >= rules.min_ratings)
-    weight = F.col("weight")
+    counts, users = side_by_side(
+        rows.sparkSession, lambda: materialize(rating_counts(rows)), lambda: measure_baskets(rows, ["user_id"])
+    )
+    n_ratings = F.col("n_ratings")
     products = pair_sums(
-        cells.join(popular, "movie_id", "left"),
-        basket=["user_id"],
+        rows.join(counts, "movie_id"),
+        users,
         item="movie_id",
-        sums={"product": (F.when(F.isnotnull("n_ratings"), weight), weight), **more},
-        frequency=F.col("n_ratings"),
+        sums={"product": ((n_ratings >= rules.min_ratings).cast("int"), F.lit(1)), **more},
+        size=n_ratings,
         at_least=rules.min_common,
         two_sided=rules.two_sided,
+        with_sizes=True,
+        most_similar=most_similar,
     )
-    return products.withColumnsRenamed({"item_a": "movie_a", "item_b": "movie_b"})
+    return products.withColumnsRenamed({"item_a": "movie_a", "item_b": "movie_b", "size_a": "n_a", "size_b": "n_b"})
 
 
 def co_rating_growth(histories: DataFrame, two_sided: bool = False) -> DataFrame:
-    """What new ratings add to :func:`co_ratings`. Pairs of two unchanged ratings aren't visited.
+    """What new ratings add to the products of :func:`co_ratings`. Pairs of two unchanged ratings aren't visited.
 
     ``histories`` holds all movies of the users concerned, with their ``old`` and ``added`` weights. A
     movie that gets pairs has ``n_ratings``, and ``counted`` tells whether its old pairs are stored.
     The growth of ``a * b`` has two terms: ``(uncounted a) * (all b)`` and ``(counted a) * (added b)``.
     """
-    whole = F.col("old") + F.col("added")
-    counted = F.when(F.col("counted"), F.col("old")).otherwise(0)
-    first_term = F.col("term") == 1
-    lead = F.when(F.isnotnull("n_ratings"), F.when(first_term, whole - counted).otherwise(counted))
-    trail = F.when(first_term, whole).otherwise(F.col("added"))
+    entries = histories.selectExpr(
+        *PAIR,
+        "zeroifnull(n_ratings) AS n_ratings",
+        "stack(2, 1, if(counted, added, old + added), old + added, 2, if(counted, old, 0L), added) AS (term, a, b)",
+    )
+    entries = entries.withColumn("a", F.expr("if(n_ratings > 0, a, 0)")).where("a > 0 OR b > 0")
     growth = pair_sums(
-        histories.withColumn("term", F.explode(F.lit([1, 2]))),
-        basket=["user_id", "term"],
+        entries,
+        measure_baskets(entries, ["user_id", "term"]),
         item="movie_id",
-        sums={"product": (lead, trail)},
-        frequency=F.col("n_ratings"),
+        sums={"product": (F.col("a"), F.col("b"))},
+        size=F.col("n_ratings"),
         two_sided=two_sided,
     )
     return growth.toDF("movie_a", "movie_b", "product")
 
 
-def score_co_ratings(products: DataFrame, counts: DataFrame, min_common: int) -> DataFrame:
-    """``(movie_a, movie_b, n_a, n_b, n_common, jaccard)`` of the supported pairs among ``products``."""
+def score_co_ratings(products: DataFrame, min_common: int) -> DataFrame:
+    """``(movie_a, movie_b, n_a, n_b, n_common, jaccard)`` of the supported pairs among :func:`co_ratings`."""
     # On the diagonal the product is the sum of d*d, whereas d repeats make d*(d-1)/2 pairs.
-    with_itself = F.shiftright(F.col("product") - F.col("n_a"), 1)
-    n_common = F.when(F.col("movie_a") == F.col("movie_b"), with_itself).otherwise(F.col("product"))
+    n_common = "if(movie_a = movie_b, (product - n_a) div 2, product) AS n_common"
     return (
-        products.where(F.col("product") >= min_common)
-        .join(counts.select(F.col("movie_id").alias("movie_b"), F.col("n_ratings").alias("n_b")), "movie_b")
-        .join(counts.select(F.col("movie_id").alias("movie_a"), F.col("n_ratings").alias("n_a")), "movie_a")
-        .select("movie_a", "movie_b", "n_a", "n_b", n_common.alias("n_common"))
+        products.selectExpr("movie_a", "movie_b", "n_a", "n_b", n_common)
         .where(F.col("n_common") >= min_common)
         .withColumn("jaccard", jaccard())
     )
 
 
+def counted_rows(ratings: DataFrame, rules: SimilarityRules) -> DataFrame:
+    """The ``(user_id, movie_id)`` that count under ``rules``: all rows with both ids, or each pair once."""
+    return identified(ratings).select(*PAIR) if rules.count_repeats else materialize(watched_pairs(ratings))
+
+
 def scored_pairs(ratings: DataFrame, rules: SimilarityRules = DEFAULT_RULES) -> DataFrame:
     """``(movie_a, movie_b, n_a, n_b, n_common, jaccard)`` of every supported pair with a popular ``movie_a``."""
-    if rules.count_repeats:
-        cells, counts = rating_cells(ratings), materialize(rating_counts(ratings))
-    else:
-        cells = materialize(watched_pairs(ratings)).withColumn("weight", F.lit(1))
-        counts = materialize(rating_counts(cells))
-    return score_co_ratings(co_ratings(cells, counts, rules), counts, rules.min_common)
+    return score_co_ratings(co_ratings(counted_rows(ratings, rules), rules), rules.min_common)
 
 
 def best_neighbours(pairs: DataFrame, k: int) -> DataFrame:
     """``(popular_id, rank, movie_id, n_common, jaccard)``: the ``k`` best scored pairs of each ``movie_a``."""
-    return top_k(pairs, ["movie_a"], [F.desc("jaccard"), "movie_b"], k).select(
-        F.col("movie_a").alias("popular_id"), "rank", F.col("movie_b").alias("movie_id"), "n_common", "jaccard"
-    )
+    best = top_k(pairs, ["movie_a"], [F.desc("jaccard"), "movie_b"], k)
+    return best.selectExpr("movie_a AS popular_id", "rank", "movie_b AS movie_id", "n_common", "jaccard")
 
 
 def neighbours(ratings: DataFrame, rules: SimilarityRules = DEFAULT_RULES) -> DataFrame:
     """Each popular movie's most similar movies, one row per link; ties go to the lower id."""
-    return best_neighbours(scored_pairs(ratings, rules), rules.neighbours)
+    contenders = co_ratings(counted_rows(ratings, rules), rules, most_similar=rules.neighbours)
+    return best_neighbours(score_co_ratings(contenders, rules.min_common), rules.neighbours)
 
 
 def to_wide(links: DataFrame, k: int = DEFAULT_RULES.neighbours) -> DataFrame:
@@ -137,12 +139,10 @@ def rating_correlations(ratings: DataFrame, rules: SimilarityRules = DEFAULT_RUL
     The correlation is null where those users gave one of the two movies all the same rating.
     """
     latest = top_k(valid(ratings), PAIR, [F.desc_nulls_last("rated_at"), F.desc("rating")], 1)
-    cells = materialize(latest.select(*PAIR, "rating")).withColumn("weight", F.lit(1))
     # Measuring from the middle of the scale keeps the sums small, and exact for half steps.
     value, one = F.col("rating") - 3, F.lit(1)
     moments = co_ratings(
-        cells,
-        materialize(rating_counts(cells)),
+        materialize(latest.select(*PAIR, "rating")),
         rules,
         a=(value, one),
         b=(one, value),

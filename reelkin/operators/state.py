@@ -57,7 +57,7 @@ def extend_lists(state: DataFrame, arrived: DataFrame, how: str) -> DataFrame:
 
 
 def refresh_lists(state: DataFrame, fresh: DataFrame, model: str) -> DataFrame:
-    """Put fresh ``(user_id, recommendations)`` into the state, and name the ``model`` that made them.
+    """Join fresh ``(user_id, recommendations)`` to the state, store their ids, and name the ``model`` that made them.
 
     ``outcome`` is ``replaced``, ``emptied``, or ``kept`` for a user without a fresh list.
     """
@@ -68,12 +68,11 @@ def refresh_lists(state: DataFrame, fresh: DataFrame, model: str) -> DataFrame:
         "model": F.when(ids.isNull(), stored_model).otherwise(model),
         "outcome": F.when(ids.isNull(), "kept").when(F.size(ids) == 0, "emptied").otherwise("replaced"),
     }
-    return state.join(fresh, "user_id", "left").withColumns(changes).drop("recommendations")
+    return state.join(fresh, "user_id", "left").withColumns(changes)
 
 
-def state_from_history(ratings: DataFrame, recommended: DataFrame) -> DataFrame:
-    """State for everyone in a rating history: their movies by first rating, and their ranked recommendations."""
-    firsts = identified(ratings).groupBy(*PAIR).agg(F.min("rated_at").alias("first_at"))
+def state_from_history(firsts: DataFrame, recommended: DataFrame) -> DataFrame:
+    """State for everyone in ``firsts``: their movies in the order of ``first_at``, and their recommendations."""
     watched = firsts.groupBy("user_id").agg(collect_in_order(F.col("movie_id"), "first_at").alias("movie_list"))
     lists = recommended.groupBy("user_id").agg(collect_in_order(F.col("movie_id"), "rank").alias("recommend_list"))
     return watched.join(lists, "user_id", "left").withColumn("recommend_list", or_empty("recommend_list"))

@@ -1,71 +1,141 @@
 """The two in-task steps of :func:`reelkin.operators.cooccurrence.pair_sums`, on Arrow batches.
 
-A stripe is one row that holds an item's partners, and its partial sums with them, as arrays.
+A stripe is one row that holds some of an item's partners, and its partial sums with them, as arrays.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
 # These two bound a task's memory, whatever the size of its partition.
-BYTES_PER_CHUNK = 8 << 20
-PRODUCTS_PER_STEP = 1 << 19
+ENTRIES_PER_CHUNK = 1 << 20
+PRODUCTS_PER_STEP = 1 << 18
+# An item's partners are cut into one part for every so many baskets that hold it.
+BASKETS_PER_PART = 8192
 
 # The functions travel with the job, so executors needn't have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def multiply_tiles(
-    batches: Iterable[pa.RecordBatch], tile: Sequence[str], sums: Sequence[str], two_sided: bool
-) -> Iterator[pa.RecordBatch]:
-    """Turn entries, sorted by tile and item, into stripes that are summed across the task's tiles."""
-    for chunk, bounds in _whole_groups(batches, tile):
-        column = {name: chunk[name].to_numpy(zero_copy_only=False) for name in chunk.schema.names}
-        item, trails = column["item"], column["trails"]
-        code, n_codes = _codes(chunk["item"])
+@dataclass(frozen=True)
+class Multiply:
+    """Turns entries, sorted by the columns ``tile``, into stripes that are summed across the task's tiles."""
+
+    tile: Sequence[str]
+    sums: Sequence[str]
+    two_sided: bool
+    with_sizes: bool
+    fewest_parts: int
+
+    def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, bounds in _whole_groups(batches, self.tile):
+            yield from self._stripes(chunk, bounds)
+
+    def _stripes(self, chunk: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+        items, sizes, code = _coded(chunk["item"], chunk["size"])
+        bits = len(items).bit_length()
+        tile = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        weights = [chunk[f"{side}_{name}"].to_numpy() for side in ("lead", "trail") for name in self.sums]
+        cells, weights = _sum_by_key(tile << bits | code, weights)
+        tile, code = _unpacked(cells, bits)
+        leads, trails = weights[: len(self.sums)], weights[len(self.sums) :]
+        if int(leads[0].max()) * int(trails[0].max()) >= 1 << 62:
+            raise OverflowError("a pair's count doesn't fit into 64 bits; count distinct raters instead")
 
         # Each leader meets one run of the trailers: those of its tile, from its own item on if one-sided.
-        trailers, leaders = np.flatnonzero(trails), np.flatnonzero(column["leads"])
-        leaders = leaders[np.argsort(code[leaders])]
-        trailers_before = np.concatenate(([0], np.cumsum(trails)))
-        own_tile = np.searchsorted(bounds, leaders, side="right") - 1
-        first = trailers_before[bounds[own_tile] if two_sided else leaders]
-        length = trailers_before[bounds[own_tile + 1]] - first
-
-        steps = _run_bounds(np.cumsum(length) // PRODUCTS_PER_STEP)
-        for step in map(slice, steps[:-1], steps[1:]):
-            a = np.repeat(leaders[step], length[step])
-            if not len(a):
-                continue
-            shift = first[step] - (np.cumsum(length[step]) - length[step])
-            b = trailers[np.arange(len(a)) + np.repeat(shift, length[step])]
-            part = column["slot"][b] % column["parts"][a]
-            stripe = code[a] * int(column["parts"].max()) + part
-            terms = [_product(column[f"lead_{name}"][a], column[f"trail_{name}"][b]) for name in sums]
-            kept, totals = _sum_by_key(stripe * n_codes + code[b], terms)
-            offsets = _run_bounds(stripe[kept])
-            heads = kept[offsets[:-1]]
-            arrays = [pa.ListArray.from_arrays(offsets, values) for values in (item[b[kept]], *totals)]
-            yield pa.record_batch([item[a[heads]], part[heads], *arrays], ["item_a", "part", "item_b", *sums])
-
-
-def add_stripes(batches: Iterable[pa.RecordBatch], sums: Sequence[str], at_least: int) -> Iterator[pa.RecordBatch]:
-    """Add up stripes, sorted by item and part, into one row per pair whose first sum is ``at_least``."""
-    for chunk, bounds in _whole_groups(batches, ["item_a", "part"]):
-        partners = chunk["item_b"].flatten()
-        code, n_codes = _codes(partners)
-        sizes = np.add.reduceat(chunk["item_b"].value_lengths().to_numpy(), bounds[:-1])
-        head = np.repeat(bounds[:-1], sizes)
-        kept, totals = _sum_by_key(head * n_codes + code, [chunk[name].flatten().to_numpy() for name in sums])
-        supported = totals[0] >= at_least
-        kept = kept[supported]
-        pair = [chunk["item_a"].take(head[kept]), partners.take(kept)]
-        yield pa.record_batch([*pair, *(total[supported] for total in totals)], ["item_a", "item_b", *sums])
+        leaders, trailers = np.flatnonzero(leads[0]), np.flatnonzero(trails[0])
+        leaders = leaders[_sorted(code[leaders])[1]]
+        trailers_before = np.concatenate(([0], np.cumsum(trails[0] != 0)))
+        tile_start = _run_bounds(tile)
+        first = trailers_before[tile_start[tile[leaders]] if self.two_sided else leaders]
+        length = trailers_before[tile_start[tile[leaders] + 1]] - first
+
+        # Partners are sorted by a hash, of which each part takes a range, so a stripe is a run of them.
+        hashes = _hashed(items)
+        by_hash = np.argsort(hashes)
+        parts = np.maximum(sizes // BASKETS_PER_PART + 1, self.fewest_parts)
+        partner = np.argsort(by_hash)[code[trailers]]
+        trails = [trail[trailers] for trail in trails]
+
+        for step in _steps(length):
+            a, n = leaders[step], length[step]
+            b = np.arange(n.sum()) + np.repeat(first[step] - (np.cumsum(n) - n), n)
+            terms = [np.repeat(lead[a], n) * trail[b] for lead, trail in zip(leads, trails)]
+            pairs, totals = _sum_by_key(np.repeat(code[a] << bits, n) | partner[b], terms)
+            code_a, place_b = _unpacked(pairs, bits)
+            code_b = by_hash[place_b]
+            part = hashes[code_b] * parts[code_a] >> 31
+            offsets = _run_bounds(code_a, part)
+            heads = code_a[offsets[:-1]]
+            arrays = {"item_b": items[code_b], **dict(zip(self.sums, totals))}
+            if self.with_sizes:
+                arrays["size_b"] = sizes[code_b]
+            lists = {name: pa.ListArray.from_arrays(offsets, values) for name, values in arrays.items()}
+            yield pa.record_batch({"item_a": items[heads], "size_a": sizes[heads], "part": part[offsets[:-1]], **lists})
+
+
+@dataclass(frozen=True)
+class AddUp:
+    """Turns stripes, sorted by item and part, into one row per pair whose first sum is ``at_least``."""
+
+    sums: Sequence[str]
+    at_least: int
+    most_similar: int | None
+
+    def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last stripe of a step may go on in the next one. It waits there, already added up.
+        unfinished: list[pa.RecordBatch] = []
+        for batch in batches:
+            for step in _steps(batch["item_b"].value_lengths().to_numpy()):
+                stripes = self._added(pa.concat_batches([*unfinished, batch[step]]))
+                unfinished = [stripes[-1:]]
+                yield self._pairs(stripes[:-1])
+        yield from map(self._pairs, unfinished)
+
+    def _added(self, stripes: pa.RecordBatch) -> pa.RecordBatch:
+        """One stripe per item and part."""
+        flat = _flattened(stripes)
+        items, sizes, code = _coded(flat["item_b"], flat.get("size_b"))
+        bits = len(items).bit_length()
+        heads = _run_bounds(stripes["item_a"].to_numpy(), stripes["part"].to_numpy())[:-1]
+        lengths = np.add.reduceat(stripes["item_b"].value_lengths().to_numpy(), heads)
+        key = np.repeat(np.arange(len(heads)) << bits, lengths) | code
+        pairs, totals = _sum_by_key(key, [flat[name].to_numpy() for name in self.sums])
+        stripe, code = _unpacked(pairs, bits)
+        offsets = _run_bounds(stripe)
+        arrays = {"item_b": items[code], "size_b": sizes[code], **dict(zip(self.sums, totals))}
+        columns = [
+            pa.ListArray.from_arrays(offsets, arrays[name], column.type) if name in flat else column.take(heads)
+            for name, column in zip(stripes.schema.names, stripes.columns)
+        ]
+        return pa.record_batch(columns, schema=stripes.schema)
+
+    def _pairs(self, stripes: pa.RecordBatch) -> pa.RecordBatch:
+        flat = _flattened(stripes)
+        supported = np.flatnonzero(flat[self.sums[0]].to_numpy() >= self.at_least)
+        stripe = np.repeat(np.arange(len(stripes)), stripes["item_b"].value_lengths().to_numpy())[supported]
+        pairs = pa.record_batch(
+            {name: stripes[name].take(stripe) for name in ("item_a", "size_a")}
+            | {name: values.take(supported) for name, values in flat.items()}
+        )
+        return pairs.filter(self._may_rank(pairs)) if self.most_similar and len(pairs) else pairs
+
+    def _may_rank(self, pairs: pa.RecordBatch) -> np.ndarray:
+        """Marks each item's pair with itself, and its other pairs with the highest similarities, ties included."""
+        a, b, n_a, n_b, n = (pairs[name].to_numpy() for name in ("item_a", "item_b", "size_a", "size_b", self.sums[0]))
+        union = n_a + n_b - n
+        rest = np.where(a == b, -np.inf, np.divide(n, union, out=np.zeros(len(n)), where=union != 0))
+        bounds = _run_bounds(a)
+        for _ in range(self.most_similar):
+            rest[rest == np.repeat(np.maximum.reduceat(rest, bounds[:-1]), np.diff(bounds))] = -np.inf
+        return rest == -np.inf
 
 
 def _whole_groups(batches: Iterable[pa.RecordBatch], key: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -75,40 +145,71 @@ def _whole_groups(batches: Iterable[pa.RecordBatch], key: Sequence[str]) -> Iter
         chunk = pa.concat_batches(parts)
         return chunk, _run_bounds(*(chunk[name].to_numpy() for name in key))
 
-    waiting, fresh_bytes = [], 0
+    waiting, n_fresh = [], 0
     for batch in batches:
         waiting.append(batch)
-        fresh_bytes += batch.nbytes
-        if fresh_bytes >= BYTES_PER_CHUNK:
+        n_fresh += len(batch)
+        if n_fresh >= ENTRIES_PER_CHUNK:
             chunk, bounds = joined(waiting)
             last_group = bounds[-2]
             if last_group:
-                yield chunk.slice(0, last_group), bounds[:-1]
-            waiting, fresh_bytes = [chunk.slice(last_group)], 0
+                yield chunk[:last_group], bounds[:-1]
+            waiting, n_fresh = [chunk[last_group:]], 0
     if any(map(len, waiting)):
         yield joined(waiting)
 
 
+def _steps(lengths: np.ndarray) -> Iterator[slice]:
+    """Consecutive slices, in each of which the lengths add up to more than 0 and to about one step's worth."""
+    if len(lengths):
+        bounds = _run_bounds(np.cumsum(lengths) // PRODUCTS_PER_STEP)
+        yield from (slice(start, end) for start, end in pairwise(bounds) if lengths[start:end].any())
+
+
+def _flattened(stripes: pa.RecordBatch) -> dict[str, pa.Array]:
+    return {field.name: stripes[field.name].flatten() for field in stripes.schema if pa.types.is_list(field.type)}
+
+
+def _coded(ids: pa.Array, sizes: pa.Array | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ids in ascending order, their sizes, and each row's place among them as a short stand-in."""
+    encoded = ids.dictionary_encode()
+    distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    code = places[encoded.indices.to_numpy()]
+    size_of = np.zeros(len(distinct), np.int64)
+    if sizes is not None:
+        size_of[code] = sizes.to_numpy()
+    return distinct, size_of, code
+
+
+def _hashed(ids: np.ndarray) -> np.ndarray:
+    """31 well-mixed bits per id, by Fibonacci hashing."""
+    return (ids.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64)
+
+
+def _unpacked(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    return keys >> bits, keys & ((1 << bits) - 1)
+
+
 def _run_bounds(*keys: np.ndarray) -> np.ndarray:
     """Where each run of equal keys starts, followed by the length."""
     changes = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
     return np.flatnonzero(np.concatenate(([True], changes, [True])))
 
 
-def _codes(ids: pa.Array) -> tuple[np.ndarray, int]:
-    """Small dense stand-ins for 64-bit ids, so that several fit into one sort key."""
-    encoded = ids.dictionary_encode()
-    return encoded.indices.to_numpy().astype(np.int64), len(encoded.dictionary)
-
+def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The non-negative keys in order, and where they came from.
 
-def _product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    if left.dtype.kind == "i" and int(left.max()) * int(right.max()) >= 1 << 62:
-        raise OverflowError("a pair's count doesn't fit into 64 bits; count distinct raters instead")
-    return left * right
+    Sorting them with their positions in the low bits is several times faster than ``argsort``.
+    """
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        order = np.argsort(keys)
+        return keys[order], order
+    return _unpacked(np.sort(keys << bits | np.arange(len(keys))), bits)
 
 
-def _sum_by_key(key: np.ndarray, terms: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """One position of each distinct key, in key order, and the sums of each term for that key."""
-    order = np.argsort(key, kind="stable")
-    starts = _run_bounds(key[order])[:-1]
-    return order[starts], [np.add.reduceat(term[order], starts) for term in terms]
+def _sum_by_key(keys: np.ndarray, terms: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct keys in order, and the sums of each term for them."""
+    keys, order = _sorted(keys)
+    starts = _run_bounds(keys)[:-1]
+    return keys[starts], [np.add.reduceat(term[order], starts) for term in terms]

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,39 +20,31 @@ from reelkin.functions import text
 from reelkin.sources import tables
 from reelkin.workspace import work_folder
 
+# The fields of a ratings line: user, movie, and a rating and a time that may be empty.
+RATING_LINE = ",".join(map(text.quotable, (text.INTEGER, text.INTEGER, f"(?:{text.DECIMAL})?", f"(?:{text.INTEGER})?")))
 
-def _check_rating_lines(lines: DataFrame) -> DataFrame:
-    user, movie, rating, time = (F.get("fields", place) for place in range(4))
-    typed = lines.withColumn("fields", F.split("line", ",", 5)).withColumns(
-        {
-            "user_id": text.as_integer(user, quotable=True),
-            "movie_id": text.as_integer(movie, quotable=True),
-            "rating": text.as_decimal(rating, quotable=True),
-            "rated_at": text.as_integer(time, quotable=True),
-        }
-    )
-    return typed.withColumn(
-        "reason",
-        F.when(F.col("line") == "", "empty")
-        .when(F.size("fields") != 4, "field_count")
-        .when(F.isnull("user_id") | F.isnull("movie_id"), "bad_id")
-        .when(F.isnull("rating") & ~text.is_blank(rating), "bad_value")
-        .when(F.isnull("rated_at") & ~text.is_blank(time), "bad_value"),
+
+def _parse_ratings(lines: DataFrame) -> DataFrame:
+    """One match decides on a line's form, after which the casts can only fail on a number beyond 64 bits."""
+    line = F.col("line")
+    fields = F.when(text.matches(line, RATING_LINE), F.split(text.without_quotes(line), ","))
+    typed = lines.withColumn("fields", fields).selectExpr(
+        "*",
+        "try_cast(fields[0] AS bigint) AS user_id",
+        "try_cast(fields[1] AS bigint) AS movie_id",
+        "try_cast(fields[2] AS double) AS rating",
+        "try_cast(fields[3] AS bigint) AS rated_at",
     )
+    complete = "user_id IS NOT NULL AND movie_id IS NOT NULL AND (rated_at IS NOT NULL OR fields[3] = '')"
+    return typed.withColumn("accepted", F.expr(complete))
 
 
-def _check_movie_lines(lines: DataFrame) -> DataFrame:
+def _parse_movies(lines: DataFrame) -> DataFrame:
     movie, title = (F.get("fields", place) for place in range(2))
     typed = lines.withColumn("fields", F.split("line", ",", 2)).withColumns(
-        {"movie_id": text.as_integer(movie, quotable=True), "title": text.unquoted(title)}
-    )
-    return typed.withColumn(
-        "reason",
-        F.when(F.col("line") == "", "empty")
-        .when(title.isNull(), "field_count")
-        .when(F.isnull("movie_id"), "bad_id")
-        .when(~text.is_csv_text(title), "bad_value"),
+        {"movie_id": text.csv_integer(movie), "title": text.csv_text(title)}
     )
+    return typed.withColumn("accepted", F.isnotnull("movie_id") & title.isNotNull() & text.matches(title, text.CSV_TEXT))
 
 
 @dataclass(frozen=True)
@@ -60,13 +54,20 @@ class CsvLayout:
     Attributes:
         header: the line that opens each file.
         schema: the typed columns of an accepted line.
-        check: adds those columns and ``reason`` to a frame with a ``line`` column. The reason is null
-            for an accepted line, else ``empty``, ``field_count``, ``bad_id`` or ``bad_value``.
+        n_ids: how many of the first fields are ids.
+        ends_in_text: whether the last field is text, which may hold commas.
+        parse: adds the typed columns and ``accepted`` to a frame with a ``line`` column.
     """
 
     header: str
     schema: str
-    check: Callable[[DataFrame], DataFrame]
+    n_ids: int
+    ends_in_text: bool
+    parse: Callable[[DataFrame], DataFrame]
+
+    @property
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Typed rows of the files under ``path``, without headers and malformed lines."""
@@ -74,21 +75,32 @@ class CsvLayout:
 
     def accepted(self, lines: DataFrame) -> DataFrame:
         """Typed rows of the well-formed lines in column ``raw_line``."""
-        names = StructType.fromDDL(self.schema).names
-        checked = self._checked(lines).select(text.evaluated_once(*names, "reason"))
-        return checked.where(F.isnull("reason")).select(*names)
+        return self._parsed(lines, self.columns).where("accepted").drop("accepted")
 
     def rejected(self, lines: DataFrame) -> DataFrame:
-        """The malformed lines, unchanged, with their ``reason``. A header is no fault."""
-        checked = self._checked(lines).where(F.col("line") != self.header)
-        return checked.select(text.evaluated_once(*lines.columns, "reason")).where(F.isnotnull("reason"))
-
-    def _checked(self, lines: DataFrame) -> DataFrame:
-        return self.check(lines.withColumn("line", text.without_carriage_return(F.col("raw_line"))))
-
-
-RATINGS_CSV = CsvLayout("userId,movieId,rating,timestamp", tables.RATINGS, _check_rating_lines)
-MOVIES_CSV = CsvLayout("movieId,title", tables.MOVIES, _check_movie_lines)
+        """The malformed lines, unchanged, with a ``reason``. A header is no fault.
+
+        The reason is the first that applies of ``empty``, ``field_count``, ``bad_id`` and ``bad_value``.
+        """
+        line, n_fields = F.col("line"), len(self.columns)
+        fields = F.split(line, ",", n_fields if self.ends_in_text else -1)
+        bad_ids = [text.csv_integer(F.get(fields, place)).isNull() for place in range(self.n_ids)]
+        reason = (
+            F.when(line == "", "empty")
+            .when(F.size(fields) != n_fields, "field_count")
+            .when(reduce(or_, bad_ids), "bad_id")
+            .otherwise("bad_value")
+        )
+        dropped = self._parsed(lines, [*lines.columns, "line"]).where(~F.col("accepted") & (line != self.header))
+        return dropped.select(*lines.columns, reason.alias("reason"))
+
+    def _parsed(self, lines: DataFrame, columns: list[str]) -> DataFrame:
+        parsed = self.parse(lines.withColumn("line", text.without_carriage_return(F.col("raw_line"))))
+        return parsed.select(text.evaluated_once(*columns, "accepted"))
+
+
+RATINGS_CSV = CsvLayout("userId,movieId,rating,timestamp", tables.RATINGS, 2, False, _parse_ratings)
+MOVIES_CSV = CsvLayout("movieId,title", tables.MOVIES, 1, True, _parse_movies)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -4,28 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-NUMBERED = "[0-9]*-*-*"
-
 
 class Folders:
     """The subfolders of one folder."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._root = root
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def numbered(self) -> list[str]:
-        """Names of the numbered subfolders."""
-        return [found.getPath().getName() for found in self._matching(NUMBERED)]
+    def names(self, pattern: str) -> list[str]:
+        """The subfolders that match a glob pattern."""
+        return [found.getPath().getName() for found in self._matching(pattern)]
 
-    def complete(self) -> list[str]:
-        """Names of the numbered subfolders that hold a finished Spark write."""
-        return [found.getPath().getParent().getName() for found in self._matching(f"{NUMBERED}/_SUCCESS")]
+    def complete(self, pattern: str) -> list[str]:
+        """The subfolders that match a glob pattern and hold a finished Spark write."""
+        return [found.getPath().getParent().getName() for found in self._matching(f"{pattern}/_SUCCESS")]
 
-    def exists(self, name: str) -> bool:
+    def exists(self, name: str = "") -> bool:
         return self._files.exists(self._child(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of all files in a subfolder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def create(self, name: str) -> None:
         self._files.mkdirs(self._child(name))
 

@@ -62,17 +62,17 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     A message is accepted if its first two fields are integers; otherwise both ids are null. The other
     fields are optional, and null where they can't be read.
     """
-    user, movie, rating, time = (text.stripped(F.get("fields", place)) for place in range(4))
+    user, movie, rating, time = (F.get("fields", place) for place in range(4))
     split = messages.withColumn("fields", F.split("payload", ",", 5))
-    ids = text.evaluated_once(text.as_integer(user).alias("user"), text.as_integer(movie).alias("movie"))
+    ids = text.evaluated_once(text.padded_integer(user).alias("user"), text.padded_integer(movie).alias("movie"))
     accepted = F.isnotnull("user") & F.isnotnull("movie")
     return split.select("*", ids).select(
         *messages.columns,
         accepted.alias("accepted"),
         F.when(accepted, F.col("user")).alias("user_id"),
         F.when(accepted, F.col("movie")).alias("movie_id"),
-        text.as_decimal(rating).alias("rating"),
-        text.as_integer(time).alias("rated_at"),
+        text.padded_decimal(rating).alias("rating"),
+        text.padded_integer(time).alias("rated_at"),
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,7 @@ MOVIE_MEANS = "movie_id bigint, rating_avg double, title string"
 FIRST_MODEL = "first"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Model:
     """The two tables of one training run."""
 
@@ -24,7 +25,7 @@ class Model:
     movies: DataFrame
     similar: DataFrame
 
-    @property
+    @cached_property
     def links(self) -> DataFrame:
         """``similar`` with one row per neighbour."""
         return from_wide(self.similar)
@@ -38,6 +39,7 @@ class ModelStore:
         self.path = path
         self.movies = Table(spark, f"{path}/movies", MOVIE_MEANS)
         self.similar = Table(spark, f"{path}/similar")
+        self._opened: dict[tuple[Commit, Commit], Model] = {}
 
     def publish(self, movies: DataFrame, similar: DataFrame, name: str | None = None) -> Model:
         """Overwrite both tables. ``name`` defaults to the time of publishing."""
@@ -63,8 +65,11 @@ class ModelStore:
         commits = self._newest_pair()
         if not commits:
             raise FileNotFoundError(f"no model has been published to {self.path}")
-        movies, similar = commits
-        return Model(similar.label.rsplit(".", 1)[0], self.movies.read_commits(movies), self.similar.read_commits(similar))
+        if commits not in self._opened:
+            movies, similar = commits
+            name = similar.label.rsplit(".", 1)[0]
+            self._opened = {commits: Model(name, self.movies.read_commits(movies), self.similar.read_commits(similar))}
+        return self._opened[commits]
 
     def _newest_pair(self) -> tuple[Commit, Commit] | None:
         movies = {commit.label: commit for commit in self.movies.commits()}

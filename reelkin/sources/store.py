@@ -7,20 +7,23 @@ readers never see half a write and a failed job leaves the table as it was. A ta
 
 from __future__ import annotations
 
+import math
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from functools import reduce
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.operators.ranking import top_k
 from reelkin.sources.folders import Folders
 
 FULL, CHANGE = "full", "change"
+NUMBERED = "[0-9]*-*-*"
 CHANGES_PER_FULL_COPY = 24
+BYTES_PER_BUCKET = 64 << 20
 
 
 class Commit(NamedTuple):
@@ -52,37 +55,32 @@ class Table:
 
     def commits(self) -> list[Commit]:
         """The complete writes, oldest first."""
-        return sorted(map(Commit.from_folder, self._folders.complete()))
-
-    def exists(self) -> bool:
-        return bool(self.commits())
+        return sorted(map(Commit.from_folder, self._folders.complete(NUMBERED)))
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the write labelled ``before``.
 
         A batch that passes its own label sees the same rows however often it is repeated.
         """
-        live = self._live(before)
-        return self._merge(live) if len(live) > 1 else self.read_commits(*live)
+        return self.read_commits(*self._live(before))
 
     def read_commits(self, *commits: Commit) -> DataFrame:
         """The rows of the given writes as they are, unmerged."""
         if not commits:
             if self.schema is None:
                 raise FileNotFoundError(f"no table has been written to {self.path}")
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return empty_frame(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
         return reader.parquet(*(f"{self.path}/{commit.folder}" for commit in commits))
 
     def overwrite(self, rows: DataFrame, label: str = "overwrite") -> DataFrame:
         """Replace all rows at once, and return them as read back, with any columns beyond the schema."""
-        commit = self._write(rows, FULL, label)
-        return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{commit.folder}")
+        return self._read_back(self._write(rows, FULL, label), rows)
 
-    def apply(self, change: DataFrame, label: str) -> None:
-        """Store a change, unless one with this label is stored already."""
-        if all(commit.label != label for commit in self.commits()):
-            self._write(change, CHANGE, label)
+    def apply(self, change: DataFrame, label: str) -> DataFrame:
+        """Store a change, unless one with this label is stored already, and return it as read back."""
+        stored = [commit for commit in self.commits() if commit.label == label]
+        return self._read_back(stored[0] if stored else self._write(change, CHANGE, label), change)
 
     def _live(self, before: str | None = None) -> list[Commit]:
         """The last full copy and the changes since."""
@@ -90,73 +88,137 @@ class Table:
         start = max((place for place, commit in enumerate(commits) if commit.kind == FULL), default=0)
         return commits[start:]
 
-    def _merge(self, live: list[Commit]) -> DataFrame:
-        return self.read_commits(*live)
-
-    def _write(self, rows: DataFrame, kind: str, label: str) -> Commit:
+    def _write(self, rows: DataFrame, kind: str, label: str, partition_by: str | None = None) -> Commit:
         if not re.fullmatch(r"[\w.-]+", label):
             raise ValueError(f"a label may hold letters, digits, '_', '.' and '-' only, got {label!r}")
         # Abandoned writes keep their numbers, so a retry never meets their files.
-        taken = [Commit.from_folder(folder).number for folder in self._folders.numbered()]
+        taken = [Commit.from_folder(folder).number for folder in self._folders.names(NUMBERED)]
         commit = Commit(max(taken, default=0) + 1, kind, label)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{commit.folder}")
+        writer.parquet(f"{self.path}/{commit.folder}", partitionBy=partition_by)
         self._own_commits.append(commit)
         return commit
 
+    def _read_back(self, commit: Commit, written: DataFrame) -> DataFrame:
+        return self.spark.read.schema(written.schema).parquet(f"{self.path}/{commit.folder}")
 
-class _MergedTable(Table):
-    """A table with one row per key, which folds its changes into a full copy now and then."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str | None,
-        key: Sequence[str],
-        changes_per_full_copy: int = CHANGES_PER_FULL_COPY,
-    ) -> None:
-        super().__init__(spark, path, schema)
-        self.key = list(key)
-        self.changes_per_full_copy = changes_per_full_copy
+class _MergedTable(Table, ABC):
+    """A table with one row per key, which folds its changes into a full copy now and then.
 
-    def apply(self, change: DataFrame, label: str) -> None:
-        super().apply(change, label)
-        live = self._live()
-        if sum(commit.kind == CHANGE for commit in live) >= self.changes_per_full_copy:
-            self.overwrite(self.read(), "compacted")
-            # Readers may still be on the writes just folded in; only this object's older ones go.
-            while self._own_commits[0].number < live[0].number:
-                self._folders.remove(self._own_commits.pop(0).folder)
+    A large copy is split into folders by a hash of the first key column, so that looking a few keys up
+    reads only their folders.
+    """
 
+    def __init__(self, spark: SparkSession, path: str, schema: str | None, key: Sequence[str]) -> None:
+        super().__init__(spark, path, schema)
+        self.key = list(key)
+        self._opened: dict[Commit, DataFrame] = {}
 
-class KeyedTable(_MergedTable):
-    """A table whose changes are upserts: a key's newest row is its current one."""
+    def read(self, before: str | None = None) -> DataFrame:
+        return self.look_up(None, before)
 
-    def look_up(self, wanted: DataFrame) -> DataFrame:
-        """The current rows whose first key column has a value in ``wanted``.
+    def look_up(self, wanted: DataFrame | None, before: str | None = None) -> DataFrame:
+        """The rows of :meth:`read` whose first key column has a value in ``wanted``.
 
         The stored rows are filtered where they lie, and only the matches move on.
         """
-        return self.read().join(wanted.select(self.key[0]).distinct(), self.key[0], "left_semi")
+        oldest, later = self._parts(wanted, before)
+        return oldest if later is None else self._merged(oldest, later)
+
+    def apply(self, change: DataFrame, label: str) -> DataFrame:
+        stored = super().apply(change, label)
+        if sum(commit.kind == CHANGE for commit in self._live()) >= CHANGES_PER_FULL_COPY:
+            self.compact()
+        return stored
+
+    def compact(self) -> None:
+        """Write the current rows as a full copy."""
+        live, rows = self._live(), self.read()
+        n_buckets = math.ceil(sum(self._folders.size(commit.folder) for commit in live) / BYTES_PER_BUCKET)
+        if n_buckets > 1 and not rows.isEmpty():
+            bucketed = rows.withColumn("_bucket", self._bucket(n_buckets)).hint("rebalance", "_bucket")
+            self._write(bucketed, FULL, f"buckets-{n_buckets}", partition_by="_bucket")
+        else:
+            self._write(rows, FULL, "compacted")
+        # Readers may still be on the writes just folded in; only this object's older ones go.
+        while live and self._own_commits[0].number < live[0].number:
+            self._folders.remove(self._own_commits.pop(0).folder)
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.key[0]), F.lit(n_buckets))
+
+    def _parts(self, wanted: DataFrame | None, before: str | None) -> tuple[DataFrame, DataFrame | None]:
+        """The wanted rows of the first live write, and of any later ones with a ``_file`` that sorts by age."""
+        live = self._live(before)
+        values = None if wanted is None else wanted.select(self.key[0]).distinct()
+
+        def filtered(rows: DataFrame) -> DataFrame:
+            return rows if values is None else rows.join(values, self.key[0], "left_semi")
+
+        oldest = filtered(self._buckets_of(live[0], values)) if live else self.read_commits()
+        if len(live) <= 1:
+            return oldest, None
+        return oldest, filtered(self.read_commits(*live[1:]).selectExpr("*", "_metadata.file_path AS _file"))
+
+    def _buckets_of(self, commit: Commit, values: DataFrame | None) -> DataFrame:
+        """The rows of a write; if it is split into buckets, only of those in which ``values`` fall."""
+        if commit not in self._opened:
+            self._opened = {commit: self.read_commits(commit)}
+        rows = self._opened[commit]
+        if "_bucket" not in rows.columns:
+            return rows
+        if values is not None:
+            touched = values.select(self._bucket(int(commit.label.removeprefix("buckets-")))).distinct().collect()
+            rows = rows.where(f"_bucket IN ({', '.join(str(bucket) for (bucket,) in touched) or 'NULL'})")
+        return rows.drop("_bucket")
+
+    @abstractmethod
+    def _merged(self, oldest: DataFrame, later: DataFrame) -> DataFrame:
+        """One row per key."""
 
-    def _merge(self, live: list[Commit]) -> DataFrame:
-        oldest, *later = (self.read_commits(commit).withColumn("_commit", F.lit(commit.number)) for commit in live)
-        changed = reduce(DataFrame.unionByName, later)
-        untouched = oldest.join(changed, self.key, "left_anti")
-        if len(later) > 1:
-            changed = top_k(changed, self.key, [F.desc("_commit")], 1, rank="_age").drop("_age")
-        return changed.unionByName(untouched).drop("_commit")
+
+class KeyedTable(_MergedTable):
+    """A table whose changes are upserts: a key's newest row is its current one."""
+
+    def _merged(self, oldest: DataFrame, later: DataFrame) -> DataFrame:
+        newest = top_k(later, self.key, [F.desc("_file")], 1, rank="_age").drop("_age", "_file")
+        return newest.unionByName(oldest.join(later, self.key, "left_anti"))
 
 
 class CounterTable(_MergedTable):
     """A table whose changes are increments: all columns outside the key add up."""
 
-    def increments(self, before: str | None = None) -> DataFrame:
-        """Like :meth:`read`, but not yet added up, so that a caller can filter without a shuffle."""
-        return self.read_commits(*self._live(before))
+    def increments(self, wanted: DataFrame | None = None, before: str | None = None) -> DataFrame:
+        """Like :meth:`look_up`, but not yet added up, which spares a caller who groups anyway a shuffle."""
+        oldest, later = self._parts(wanted, before)
+        return oldest if later is None else oldest.unionByName(later.drop("_file"))
+
+    def _merged(self, oldest: DataFrame, later: DataFrame) -> DataFrame:
+        counters = [F.sum(name).alias(name) for name in oldest.columns if name not in self.key]
+        return oldest.unionByName(later.drop("_file")).groupBy(*self.key).agg(*counters)
+
+
+class BatchFolders:
+    """The output of a stream, one folder per batch. A repeated batch replaces its own folder.
+
+    Writing costs the same however many batches came before, and any Parquet reader can read the whole.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+
+    def write(self, rows: DataFrame, label: str) -> None:
+        rows.write.parquet(f"{self.path}/{label}", mode="overwrite")
+
+    def read(self) -> DataFrame:
+        if not Folders(self.spark, self.path).exists():
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+
 
-    def _merge(self, live: list[Commit]) -> DataFrame:
-        rows = self.read_commits(*live)
-        counters = [name for name in rows.columns if name not in self.key]
-        return rows.groupBy(*self.key).agg(*(F.sum(name).alias(name) for name in counters))
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows, in a form that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)

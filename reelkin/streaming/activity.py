@@ -14,8 +14,9 @@ from reelkin.operators.ranking import top_k
 from reelkin.operators.ratings import PAIR, identified
 from reelkin.settings import BATCH_SECONDS
 from reelkin.sources.messages import parse_messages
-from reelkin.sources.store import KeyedTable
-from reelkin.streaming.job import TableUpdatingJob
+from reelkin.sources.store import CounterTable, KeyedTable
+from reelkin.streaming.job import BatchWritingJob, TableUpdatingJob
+from reelkin.streaming.novelty import first_seen
 
 # A device's clock is believed if it is at most this far behind, or ahead of, the time of arrival.
 LATE_SECONDS = DAY_SECONDS
@@ -35,42 +36,40 @@ def timely_events(events: DataFrame) -> DataFrame:
     )
 
 
-class FeedHealth(TableUpdatingJob):
+class FeedHealth(BatchWritingJob):
     """Per interval of arrival time, how many messages were rejected, ignored as unknown, and applied."""
 
     name = "feed_health"
     output_mode = "update"
-    counters = ("n_messages", "n_rejected", "n_unknown", "n_applied", "n_users")
+    counters = {
+        "n_messages": "sum(n)",
+        "n_rejected": "sum(if(user_id IS NULL, n, 0))",
+        "n_unknown": "sum(if(user_id IS NOT NULL AND registered IS NULL, n, 0))",
+        "n_applied": "sum(if(registered, n, 0))",
+        "n_users": "count_if(registered AND is_new)",
+    }
 
     def __init__(self, spark: SparkSession, store: str, viewers: DataFrame, seconds: int = BATCH_SECONDS) -> None:
         super().__init__(spark, store)
-        self.viewers = viewers.select("user_id", F.lit(True).alias("registered"))
+        self.viewers = viewers.selectExpr("user_id", "true AS registered")
         self.seconds = seconds
         schema = "batch_start timestamp, " + ", ".join(f"{name} bigint" for name in self.counters)
-        self.intervals = KeyedTable(spark, f"{store}/{self.name}", schema, ["batch_start"])
+        self.intervals = CounterTable(spark, f"{store}/{self.name}", schema, ["batch_start"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        messages = (
-            parse_messages(stream)
-            .join(self.viewers, "user_id", "left")
-            .withColumn("batch_start", interval_start("received_at", self.seconds))
-            .withWatermark("batch_start", f"{self.seconds + DISORDER_SECONDS} seconds")
-        )
-        fate = F.when(~F.col("accepted"), "rejected").when(F.col("registered"), "applied").otherwise("unknown")
-        # A stream can't count distinct values, so each user's first message of an interval is added again.
-        users = messages.where("registered").select("batch_start", "user_id").dropDuplicates()
-        return (
-            messages.select("batch_start", fate.alias("counts_as"))
-            .union(users.select("batch_start", F.lit("users")))
-            .groupBy("batch_start")
-            .agg(
-                F.count_if(F.col("counts_as") != "users").alias("n_messages"),
-                *(F.count_if(F.col("counts_as") == name.removeprefix("n_")).alias(name) for name in self.counters[1:]),
-            )
+        """A row per message, and one more when a user first shows in an interval: distinct users can't be added up."""
+        messages = parse_messages(stream).select(interval_start("received_at", self.seconds).alias("batch_start"), "user_id")
+        recent = messages.withWatermark("batch_start", f"{self.seconds + DISORDER_SECONDS} seconds")
+        senders = first_seen(recent, ["batch_start", "user_id"])
+        return messages.withColumn("is_new", F.lit(False)).union(senders.withColumn("is_new", F.lit(True)))
+
+    def write(self, batch: DataFrame, label: str) -> None:
+        # A busy sender, or all rejected messages of an interval, reach the join as one row.
+        senders = batch.groupBy("batch_start", "user_id").agg(
+            F.expr("count_if(NOT is_new) AS n"), F.expr("bool_or(is_new) AS is_new")
         )
-
-    def update(self, batch: DataFrame, label: str) -> None:
-        self.intervals.apply(batch, label)
+        counts = (F.expr(expression).alias(name) for name, expression in self.counters.items())
+        self.intervals.apply(senders.join(self.viewers, "user_id", "left").groupBy("batch_start").agg(*counts), label)
 
     def result(self) -> DataFrame:
         return self.intervals.read()
@@ -103,7 +102,7 @@ class TrendingMovies(TableUpdatingJob):
     def update(self, batch: DataFrame, label: str) -> None:
         """Counts only grow, so a window's new chart comes from its old chart and its changed movies."""
         contenders = (
-            batch.unionByName(self.charts.look_up(batch).drop("rank"))
+            batch.unionByName(self.charts.look_up(batch, before=label).drop("rank"))
             .groupBy("window_start", "movie_id")
             .agg(F.max("n_users").alias("n_users"))
         )
@@ -122,6 +121,7 @@ class ViewingSessions(TableUpdatingJob):
     """
 
     name = "sessions"
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, store: str, gap_seconds: int = 1800) -> None:
         super().__init__(spark, store)
@@ -130,7 +130,7 @@ class ViewingSessions(TableUpdatingJob):
         self.sessions = KeyedTable(spark, f"{store}/{self.name}", schema, ["user_id", "first_at"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return timely_events(stream).dropDuplicates(["event_id", "rating_time"]).select(*PAIR, "rated_at")
+        return first_seen(timely_events(stream), ["event_id", *PAIR, "rated_at", "rating_time"]).select(*PAIR, "rated_at")
 
     def update(self, batch: DataFrame, label: str) -> None:
         # Events within one gap-long slot always share a session, so a busy user shrinks to a row per slot.
@@ -142,7 +142,7 @@ class ViewingSessions(TableUpdatingJob):
         )
         reach = batch.groupBy("user_id").agg((F.min("rated_at") - self.gap_seconds).alias("reach"))
         stored = (
-            self.sessions.read()
+            self.sessions.look_up(batch, before=label)
             .join(reach, "user_id")
             .where((F.col("n_events") > 0) & (F.col("last_at") >= F.col("reach")))
             .withColumn("stored_at", F.col("first_at"))

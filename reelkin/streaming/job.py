@@ -7,11 +7,12 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelkin.settings import BATCH_SECONDS
 from reelkin.sources.replay import Replay
-from reelkin.workspace import materialize, scratch_space
+from reelkin.workspace import materialize_measured, scratch_space
 
 
 class Running:
@@ -87,8 +88,8 @@ class StreamJob(ABC):
         return self.result()
 
 
-class TableUpdatingJob(StreamJob):
-    """A job that folds each batch into stored tables."""
+class BatchWritingJob(StreamJob):
+    """A job that hands each batch to ordinary DataFrame code."""
 
     output_mode = "append"
 
@@ -97,8 +98,8 @@ class TableUpdatingJob(StreamJob):
         """The streaming part of the job, which may keep state."""
 
     @abstractmethod
-    def update(self, batch: DataFrame, label: str) -> None:
-        """Store one non-empty batch of the transformed stream.
+    def write(self, batch: DataFrame, label: str) -> None:
+        """Store one batch of the transformed stream, reading it only once.
 
         After a failure the batch comes again with the same ``label``. Reading tables as they were
         before that label, and writing under it, makes the batch count exactly once.
@@ -108,11 +109,24 @@ class TableUpdatingJob(StreamJob):
         return {"tables": self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)}
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # Batches are numbered anew if the saved progress is lost, but then the query has a new id too.
+        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        self.write(batch, f"{self.name}-{query_id[:8]}-{batch_id}")
+
+
+class TableUpdatingJob(BatchWritingJob):
+    """A job that joins each batch with stored tables to change them."""
+
+    @abstractmethod
+    def update(self, batch: DataFrame, label: str) -> None:
+        """Like :meth:`write`, for a non-empty batch that may be read any number of times."""
+
+    def write(self, batch: DataFrame, label: str) -> None:
         with scratch_space(self.spark):
             # Written once, the batch runs its stateful steps once, and joins know its size.
-            rows = materialize(batch)
-            if not rows.isEmpty():
-                self.update(rows, f"{self.name}-{batch_id}")
+            rows, measured = materialize_measured(batch, n_rows=F.count("*"))
+            if measured["n_rows"]:
+                self.update(rows, label)
 
 
 @contextmanager

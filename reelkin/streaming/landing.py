@@ -13,10 +13,12 @@ from reelkin.functions.clock import utc_date
 from reelkin.operators.catalog import presentable_links
 from reelkin.operators.ratings import PAIR, identified
 from reelkin.sources.messages import accepted_messages, parse_messages, rejected
-from reelkin.sources.models import ModelStore
-from reelkin.sources.store import Table
+from reelkin.sources.models import Model, ModelStore
+from reelkin.sources.store import BatchFolders
 from reelkin.sources.tables import LIVE_MESSAGES, LIVE_RATINGS, RATINGS
-from reelkin.streaming.job import StreamJob, TableUpdatingJob
+from reelkin.streaming.job import BatchWritingJob, StreamJob
+from reelkin.streaming.novelty import first_seen
+from reelkin.workspace import materialize
 
 
 class _FolderJob(StreamJob):
@@ -65,11 +67,10 @@ class MessageArchiver(_QuarantiningJob):
         return {"rows": self._append(ratings).partitionBy("received_date"), "quarantine": self._quarantine(parsed)}
 
 
-class RetryFilter(TableUpdatingJob):
+class RetryFilter(BatchWritingJob):
     """Passes on only the first of the events that agree in user, movie, rating and rating time.
 
-    ``dropDuplicates`` would keep any one of a batch's copies. An aggregate keeps the first by arrival,
-    and merges a flood of copies before the shuffle. Copies may come at any time, so state never expires.
+    Copies may come at any later time, so the state never expires.
     """
 
     name = "distinct_ratings"
@@ -77,53 +78,48 @@ class RetryFilter(TableUpdatingJob):
 
     def __init__(self, spark: SparkSession, store: str) -> None:
         super().__init__(spark, store)
-        self.kept = Table(spark, f"{store}/{self.name}", LIVE_RATINGS)
+        self.kept = BatchFolders(spark, f"{store}/{self.name}", LIVE_RATINGS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # In a stream the current timestamp is that of the batch, and a repeated batch keeps it. A group
-        # that changes is new exactly if all its events carry the same one.
-        return (
-            identified(stream)
-            .withColumn("batch", F.current_timestamp())
-            .groupBy(*PAIR, "rating", "rated_at")
-            .agg(
-                F.min(F.struct("received_at", "event_id")).alias("first"),
-                (F.min("batch") == F.max("batch")).alias("is_new"),
-            )
-            .where("is_new")
-            .select("first.event_id", *PAIR, "rating", "rated_at", "first.received_at")
-        )
-
-    def update(self, batch: DataFrame, label: str) -> None:
-        self.kept.apply(batch, label)
+        content = [*PAIR, "rating", "rated_at"]
+        firsts = first_seen(identified(stream), content, first=F.min(F.struct("received_at", "event_id")))
+        return firsts.select("first.event_id", *content, "first.received_at")
+
+    def write(self, batch: DataFrame, label: str) -> None:
+        self.kept.write(batch, label)
 
     def result(self) -> DataFrame:
         return self.kept.read()
 
 
-class InstantSimilar(TableUpdatingJob):
-    """Answers each message with the published neighbours of its movie, without any user state."""
+class InstantSimilar(BatchWritingJob):
+    """Answers each message with the newest published neighbours of its movie, without any user state."""
 
     name = "answers"
+    schema = (
+        "msg_id bigint, rank int, user_id bigint, movie_id bigint, neighbour_id bigint, title string, rating_avg double"
+    )
 
     def __init__(self, spark: SparkSession, store: str) -> None:
         super().__init__(spark, store)
         self.models = ModelStore(spark, store)
-        self.answers = Table(
-            spark,
-            f"{store}/{self.name}",
-            "msg_id bigint, rank int, user_id bigint, movie_id bigint, "
-            "neighbour_id bigint, title string, rating_avg double",
-        )
+        self.answers = BatchFolders(spark, f"{store}/{self.name}", self.schema)
+        self._links_of: dict[Model, DataFrame] = {}
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return accepted_messages(stream).select("msg_id", *PAIR)
 
-    def update(self, batch: DataFrame, label: str) -> None:
-        model = self.models.current()
-        links = presentable_links(model.links, model.movies).withColumnRenamed("movie_id", "neighbour_id")
-        answers = batch.join(links, F.col("movie_id") == F.col("popular_id"))
-        self.answers.apply(answers.select("msg_id", "rank", *PAIR, "neighbour_id", "title", "rating_avg"), label)
+    def write(self, batch: DataFrame, label: str) -> None:
+        answers = batch.join(self._links(), F.col("movie_id") == F.col("popular_id"))
+        self.answers.write(answers.select(*StructType.fromDDL(self.schema).names), label)
 
     def result(self) -> DataFrame:
         return self.answers.read()
+
+    def _links(self) -> DataFrame:
+        """The current model's links with their titles, joined once per model."""
+        model = self.models.current()
+        if model not in self._links_of:
+            links = presentable_links(model.links, model.movies).withColumnRenamed("movie_id", "neighbour_id")
+            self._links_of = {model: materialize(links)}
+        return self._links_of[model]

@@ -12,7 +12,7 @@ from reelkin.operators.state import arrivals, empty_state, extend_lists, refresh
 from reelkin.settings import BATCH_SECONDS, LIST_LENGTH, SHOWN_USERS
 from reelkin.sources.messages import parse_messages, rejected
 from reelkin.sources.models import ModelStore
-from reelkin.sources.store import KeyedTable, Table
+from reelkin.sources.store import BatchFolders, KeyedTable
 from reelkin.sources.tables import LIVE_MESSAGES
 from reelkin.sources.users import UserStore
 from reelkin.streaming.job import Running, TableUpdatingJob
@@ -44,7 +44,7 @@ class LiveRecommender(TableUpdatingJob):
         self.admit_unknown = admit_unknown
         self.models = ModelStore(spark, store)
         self.users = UserStore(spark, store)
-        self.quarantine = Table(spark, f"{store}/quarantine/messages", LIVE_MESSAGES)
+        self.quarantine = BatchFolders(spark, f"{store}/quarantine/messages", LIVE_MESSAGES)
 
     def seed(self, viewers: DataFrame) -> None:
         """Wipe all state and give every viewer two empty lists. Consumed messages stay consumed."""
@@ -57,16 +57,17 @@ class LiveRecommender(TableUpdatingJob):
     def update(self, batch: DataFrame, label: str) -> None:
         model = self.models.current()
         join_type = "right" if self.admit_unknown else "inner"
-        extended = extend_lists(self.users.look_up(batch), arrivals(batch, "msg_id"), join_type).drop("n_added")
+        extended = extend_lists(self.users.look_up(batch, before=label), arrivals(batch, "msg_id"), join_type)
         lists, _ = side_by_side(
             self.spark,
-            lambda: materialize(extended),
-            lambda: self.quarantine.apply(rejected(batch), label),
+            lambda: materialize(extended.drop("n_added")),
+            lambda: self.quarantine.write(rejected(batch), label),
         )
-        fresh = materialize(recommendation_lists(watched_movies(lists), model.links, model.movies, self.k))
-        self.users.apply(refresh_lists(lists, fresh, model.name).drop("outcome"), label)
+        fresh = recommendation_lists(watched_movies(lists), model.links, model.movies, self.k)
+        served = self.users.apply(refresh_lists(lists, fresh, model.name).drop("outcome"), label)
         if self.shown_users:
-            fresh.show(self.shown_users, truncate=False)
+            shown = served.where("recommendations IS NOT NULL").select("user_id", "recommendations")
+            shown.show(self.shown_users, truncate=False)
 
     def result(self) -> DataFrame:
         return self.users.read()
@@ -109,7 +110,7 @@ class WatchListKeeper(TableUpdatingJob):
         return identified(stream).select(*PAIR, "received_at", "event_id")
 
     def update(self, batch: DataFrame, label: str) -> None:
-        extended = extend_lists(self.lists.look_up(batch), arrivals(batch, "event_id"), "right")
+        extended = extend_lists(self.lists.look_up(batch, before=label), arrivals(batch, "event_id"), "right")
         self.lists.apply(extended.fillna({"created": True}).drop("n_added"), label)
 
     def result(self) -> DataFrame:

@@ -14,6 +14,7 @@ from reelkin.operators.ratings import PAIR, identified, rating_counts
 from reelkin.settings import DEFAULT_RULES, SimilarityRules
 from reelkin.sources.store import KeyedTable
 from reelkin.streaming.job import TableUpdatingJob
+from reelkin.streaming.novelty import first_seen
 
 
 class LiveMeans(TableUpdatingJob):
@@ -24,35 +25,38 @@ class LiveMeans(TableUpdatingJob):
 
     def __init__(self, spark: SparkSession, store: str) -> None:
         super().__init__(spark, store)
-        schema = "movie_id bigint, n_history bigint, history_sum double, n_live bigint, live_sum double"
+        schema = "movie_id bigint, n_rated bigint, n_live bigint, total double"
         self.sums = KeyedTable(spark, f"{store}/{self.name}", schema, ["movie_id"])
 
     def seed(self, ratings: DataFrame) -> None:
-        history = _rating_sums(ratings, "history").withColumns({"n_live": F.lit(0).cast("bigint"), "live_sum": F.lit(0.0)})
-        self.sums.overwrite(history, "seed")
+        self.sums.overwrite(_added_up(_as_sums(ratings, live=False)), "seed")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return _rating_sums(stream.select("event_id", "movie_id", "rating").dropDuplicates(["event_id"]), "live")
+        return _as_sums(first_seen(stream, ["event_id", "movie_id", "rating"]), live=True)
 
     def update(self, batch: DataFrame, label: str) -> None:
-        history = self.sums.look_up(batch).drop("n_live", "live_sum")
-        self.sums.apply(batch.join(history, "movie_id", "left"), label)
+        self.sums.apply(_added_up(batch.unionByName(self.sums.look_up(batch, before=label))), label)
 
     def result(self) -> DataFrame:
-        n_rated = F.zeroifnull("n_history") + F.col("n_live")
-        mean = F.try_divide(F.zeroifnull("history_sum") + F.col("live_sum"), n_rated)
-        return self.sums.read().select("movie_id", n_rated.alias("n_rated"), "n_live", mean.alias("rating_avg"))
+        return self.sums.read().withColumn("rating_avg", F.try_divide("total", "n_rated")).drop("total")
 
 
-def _rating_sums(ratings: DataFrame, side: str) -> DataFrame:
-    by_movie = ratings.where(F.isnotnull("movie_id")).groupBy("movie_id")
-    return by_movie.agg(F.count("rating").alias(f"n_{side}"), F.zeroifnull(F.sum("rating")).alias(f"{side}_sum"))
+def _as_sums(ratings: DataFrame, live: bool) -> DataFrame:
+    rated = F.isnotnull("rating").cast("bigint")
+    return ratings.where("movie_id IS NOT NULL").select(
+        "movie_id", rated.alias("n_rated"), (rated * int(live)).alias("n_live"), F.zeroifnull("rating").alias("total")
+    )
+
+
+def _added_up(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("movie_id").agg(*(F.sum(name).alias(name) for name in ("n_rated", "n_live", "total")))
 
 
 class NewlyPopular(TableUpdatingJob):
     """Reports the event with which a movie reaches ``min_ratings`` and becomes due for neighbours."""
 
     name = "newly_popular"
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, store: str, min_ratings: int = DEFAULT_RULES.min_ratings) -> None:
         super().__init__(spark, store)
@@ -64,13 +68,14 @@ class NewlyPopular(TableUpdatingJob):
         self.counts.overwrite(rating_counts(ratings).withColumn("start_count", F.col("n_ratings")), "seed")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return identified(stream).select("movie_id", "event_id", "received_at").dropDuplicates(["event_id"])
+        return first_seen(identified(stream), ["event_id", "movie_id", "received_at"])
 
     def update(self, batch: DataFrame, label: str) -> None:
         """Count up to the threshold and no further, so a movie's row is final once it is reported."""
-        stored = self.counts.look_up(batch).select("movie_id", "start_count", "n_ratings")
+        stored = self.counts.look_up(batch, before=label).select("movie_id", "start_count", "n_ratings")
         reached = F.col("n_ratings") + F.col("rank")
-        crossing = [F.max(F.when(reached == self.min_ratings, F.col(name))).alias(name) for name in ("event_id", "received_at")]
+        crosses = reached == self.min_ratings
+        crossing = [F.max(F.when(crosses, F.col(name))).alias(name) for name in ("event_id", "received_at")]
         counted = (
             top_k(batch, ["movie_id"], ["received_at", "event_id"], self.min_ratings)
             .join(stored, "movie_id", "left")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -18,6 +19,7 @@ from reelkin.sources.folders import Folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROWS = 500_000
+MOST_WAVES = 50
 
 _scratch: ContextVar[tuple[SparkSession, str] | None] = ContextVar("scratch", default=None)
 
@@ -53,11 +55,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize a frame, and take the named aggregates of it in the same pass."""
+def materialize_measured(
+    frame: DataFrame, where: Column | None = None, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize a frame, or its rows that meet ``where``, and take the named aggregates of all in the same pass."""
     observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(frame.observe(observation, *named)), observation.get
+    observed = frame.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
+    return materialize(observed if where is None else observed.where(where)), observation.get
 
 
 @contextmanager
@@ -81,6 +85,12 @@ def broadcast_if_few(frame: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(frame) if n_rows <= BROADCAST_ROWS else frame
 
 
+def tasks_for(spark: SparkSession, taskfuls: float) -> int:
+    """Partitions for a step whose work is known and which Spark would misjudge by its bytes: whole waves of cores."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * min(max(math.ceil(taskfuls / cores), 1), MOST_WAVES)
+
+
 def parallelism(spark: SparkSession) -> int:
     """Partitions for a step that is heavy in computation, however few bytes it reads."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
