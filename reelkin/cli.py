@@ -1,0 +1,166 @@
+"""The command line: ``reelkin <command>``, or ``python -m reelkin <command>``."""
+
+from __future__ import annotations
+
+import argparse
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelkin.jobs import maintenance, training
+from reelkin.plans.registry import QUERIES
+from reelkin.session import build_session
+from reelkin.settings import BATCH_SECONDS, DEFAULT_RULES, LIST_LENGTH, SHOWN_USERS, SimilarityRules
+from reelkin.sources import published
+from reelkin.sources.csv_files import read_lines
+from reelkin.sources.messages import open_messages
+from reelkin.sources.models import ModelStore
+from reelkin.sources.users import UserStore
+from reelkin.streaming import recommender
+from reelkin.workspace import scratch_space
+
+Command = Callable[[SparkSession, argparse.Namespace], None]
+
+
+def train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train on CSV files and publish the tables movies and similar."""
+    rules = SimilarityRules(args.min_ratings, args.min_common, args.neighbours, not args.distinct_raters, args.two_sided)
+    model = training.train_from_csv(spark, args.ratings, args.movies, args.store, rules, args.name)
+    if args.quarantine:
+        training.quarantine_lines(read_lines(spark, args.ratings), read_lines(spark, args.movies), args.store)
+    print(f"published model {model.name} to {args.store}")
+
+
+def serve(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep the table recommend current from a stream of rating messages."""
+    running = recommender.serve(
+        open_messages(spark, args.source, **dict(args.option)),
+        args.store,
+        batch_seconds=None if args.once else args.batch_seconds,
+        seed_viewers=_viewers(spark, args),
+        k=args.list_length,
+        shown_users=args.show,
+        admit_unknown=args.admit_unknown,
+    )
+    with running:
+        running.wait()
+
+
+def enrol(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give empty state to the viewers who have none. Stop serving first."""
+    users = UserStore(spark, args.store)
+    maintenance.enrol_viewers(users.read(), _viewers(spark, args), users)
+
+
+def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make all stored recommendations anew with the newest model. Stop serving first."""
+    users, model = UserStore(spark, args.store), ModelStore(spark, args.store).current()
+    maintenance.refresh_recommendations(users.read(), model, users, args.list_length).groupBy("outcome").count().show()
+
+
+def sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a SQL statement over the tables movies, similar and recommend."""
+    published.register_views(spark, args.store)
+    _deliver(spark.sql(args.statement), args)
+
+
+def export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy one of those tables to another Spark data source."""
+    published.export_table(spark, args.store, args.table, args.format, args.mode, **dict(args.option))
+
+
+def query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query over a folder of input tables."""
+    _deliver(QUERIES[args.name](spark, args.data), args)
+
+
+def _viewers(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    if args.viewers is not None:
+        return spark.read.parquet(args.viewers).selectExpr("bigint(user_id) AS user_id").dropna().distinct()
+    return None if args.users is None else spark.range(args.users).toDF("user_id")
+
+
+def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        rows.show(truncate=60)
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
+    return key, value
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="reelkin", description="Item-to-item movie recommendations on Spark.")
+    parser.add_argument("--master", help="Spark master, unless spark-submit names it")
+    commands = parser.add_subparsers(title="commands", required=True)
+    commands.add_parser("list", help="List the ready-made queries.").set_defaults(run=None)
+
+    def command(run: Command, store: bool = True) -> argparse.ArgumentParser:
+        added = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        if store:
+            added.add_argument("--store", required=True, help="folder of the published tables and the user state")
+        return added
+
+    training_args = command(train)
+    training_args.add_argument("--ratings", required=True, help="CSV files with userId,movieId,rating,timestamp")
+    training_args.add_argument("--movies", required=True, help="CSV files with movieId,title")
+    training_args.add_argument("--min-ratings", type=int, default=DEFAULT_RULES.min_ratings, help="to be popular")
+    training_args.add_argument("--min-common", type=int, default=DEFAULT_RULES.min_common, help="to be scored")
+    training_args.add_argument("--neighbours", type=int, default=DEFAULT_RULES.neighbours, help="per popular movie")
+    training_args.add_argument("--distinct-raters", action="store_true", help="count repeated ratings once")
+    training_args.add_argument("--two-sided", action="store_true", help="allow neighbours with lower ids")
+    training_args.add_argument("--quarantine", action="store_true", help="keep the dropped lines, with reasons")
+    training_args.add_argument("--name", help="of the model; by default the time of publishing")
+
+    serving_args = command(serve)
+    serving_args.add_argument("--source", required=True, help="kafka://BROKERS[/TOPIC], text:FOLDER or parquet:FOLDER")
+    serving_args.add_argument("--batch-seconds", type=float, default=BATCH_SECONDS)
+    serving_args.add_argument("--once", action="store_true", help="process the waiting messages and stop")
+    serving_args.add_argument("--admit-unknown", action="store_true", help="create state for unknown users")
+    serving_args.add_argument("--show", type=int, default=SHOWN_USERS, help="users to print per batch")
+    seeding = serving_args.add_mutually_exclusive_group()
+    seeding.add_argument("--seed-viewers", dest="viewers", help="wipe all state and start with this Parquet table's user_id")
+    seeding.add_argument("--seed-users", dest="users", type=int, help="likewise, with the ids from 0 to USERS - 1")
+
+    enrolling = command(enrol).add_mutually_exclusive_group(required=True)
+    enrolling.add_argument("--viewers", help="Parquet table with a user_id column")
+    enrolling.add_argument("--users", type=int, help="the ids from 0 to USERS - 1")
+
+    refreshing_args = command(refresh)
+
+    sql_args = command(sql)
+    sql_args.add_argument("statement")
+
+    export_args = command(export)
+    export_args.add_argument("table", choices=published.TABLES)
+    export_args.add_argument("--format", required=True, help="name of the data source")
+    export_args.add_argument("--mode", default="error", choices=("error", "append", "overwrite"))
+
+    query_args = command(query, store=False)
+    query_args.add_argument("name", choices=QUERIES, metavar="NAME", help="see the command list")
+    query_args.add_argument("--data", required=True, help="folder of the input tables")
+
+    for args in (serving_args, refreshing_args):
+        args.add_argument("--list-length", type=int, default=LIST_LENGTH, help="recommendations per user")
+    for args in (serving_args, export_args):
+        args.add_argument("--option", type=_setting, action="append", default=[], help="KEY=VALUE for the data source")
+    for args in (sql_args, query_args):
+        args.add_argument("--output", help="new folder for the result as Parquet; by default its first rows are shown")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(argv)
+    if args.run is None:
+        for name, function in QUERIES.items():
+            print(f"{name:30}{function.__doc__}")
+        return
+    spark = build_session(master=args.master)
+    with scratch_space(spark):
+        args.run(spark, args)

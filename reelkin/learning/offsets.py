@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.ratings import PAIR, valid
-from reelkin.workspace import broadcast_if_few, materialize_measured, parallelism, side_by_side
+from reelkin.learning.histories import Histories
+from reelkin.operators.ratings import valid
+from reelkin.workspace import broadcast_if_few, materialize, materialize_measured
 
 MOST_STEPS = 1000
 
+# All that a step of conjugate gradients needs to know about the movies, taken while they are written.
+STEP_MEASURES = {
+    "worst": "zeroifnull(max(abs(residual)))",
+    "dp": "sum(direction * product)",
+    "rr": "sum(residual * residual / diagonal)",
+    "rp": "sum(residual * product / diagonal)",
+    "pp": "sum(product * product / diagonal)",
+}
+
 
 def rating_offsets(ratings: DataFrame, penalty: float = 5.0, tolerance: float = 1e-7) -> DataFrame:
     """``(kind, member_id, n_ratings, adjusted_avg)``: the overall mean plus each user's and movie's offset.
@@ -19,84 +29,67 @@ def rating_offsets(ratings: DataFrame, penalty: float = 5.0, tolerance: float =
     so only the movies' are solved for, by conjugate gradients: a fraction of the passes that updating the
     two sides in turn would take, and little more when one user and one movie hold most rows.
     """
-    system = _MovieSystem(valid(ratings), penalty)
-    movies = system.solve(tolerance)
-    users = system.users.join(system.user_sums(movies, "offset"), "user_id")
-    users = users.withColumn("offset", (F.col("surplus") - F.col("sum")) / F.col("diagonal"))
-
-    def report(members: DataFrame, kind: str) -> DataFrame:
-        adjusted = (F.lit(system.mean) + F.col("offset")).alias("adjusted_avg")
-        return members.select(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("member_id"), "n_ratings", adjusted)
-
-    return report(users, "user").unionByName(report(movies, "movie"))
+    with Histories(valid(ratings), total="sum(rating)") as histories:
+        system = _MovieSystem(histories, penalty)
+        movies = system.solve(tolerance).withColumn("adjusted_avg", system.mean + F.col("offset"))
+        levels = broadcast_if_few(movies.select("movie_id", "adjusted_avg"), system.n_movies)
+        surpluses = materialize(histories.user_sums(levels, {"surplus": "total - copies * adjusted_avg"}))
+    users = surpluses.withColumn("adjusted_avg", system.mean + F.col("surplus") / (F.col("user_ratings") + penalty))
+    return users.selectExpr("'user' AS kind", "user_id AS member_id", "user_ratings AS n_ratings", "adjusted_avg").union(
+        movies.selectExpr("'movie'", "movie_id", "n_ratings", "adjusted_avg")
+    )
 
 
 class _MovieSystem:
     """The normal equations of the movie offsets, with the user offsets eliminated."""
 
-    def __init__(self, ratings: DataFrame, penalty: float) -> None:
-        spark = ratings.sparkSession
+    def __init__(self, histories: Histories, penalty: float) -> None:
+        self.histories = histories
         self.penalty = penalty
-        cells = ratings.groupBy(*PAIR).agg(F.count("*").alias("copies"), F.sum("rating").alias("total"))
-        # With a user's cells side by side, each pass sums them before its shuffle.
-        cells = cells.repartitionByRange(parallelism(spark), *PAIR).sortWithinPartitions("user_id")
-        self.cells, overall = materialize_measured(cells, mean=F.try_divide(F.sum("total"), F.sum("copies")))
-        self.mean = overall["mean"] or 0.0
-        (self.users, n_users), (self.movies, n_movies) = side_by_side(
-            spark, lambda: self._members("user_id"), lambda: self._members("movie_id")
+        # The part of a user's sums that one of their cells passes on to its movie.
+        self.share = F.col("copies") / (F.col("user_ratings") + penalty)
+        sums, overall = materialize_measured(
+            histories.with_user_sums(None, {"user_total": "total"})
+            .groupBy("movie_id")
+            .agg(
+                F.sum("copies").alias("n_ratings"),
+                F.sum("total").alias("total"),
+                F.sum(F.col("total") - self.share * F.col("user_total")).alias("own_total"),
+                F.sum(self.share * penalty).alias("own_count"),
+            ),
+            n_movies=F.count("*"),
+            mean=F.expr("zeroifnull(try_divide(sum(total), sum(n_ratings)))"),
         )
-        self.n_members = {"user_id": n_users["n"], "movie_id": n_movies["n"]}
-
-    def _members(self, key: str) -> tuple[DataFrame, dict[str, int]]:
-        n_ratings = F.sum("copies")
-        members = self.cells.groupBy(key).agg(
-            n_ratings.alias("n_ratings"),
-            (n_ratings + self.penalty).alias("diagonal"),
-            (F.sum("total") - n_ratings * self.mean).alias("surplus"),
-        )
-        return materialize_measured(members, n=F.count("*"))
-
-    def _sums(self, values: DataFrame, value: Column, source: str, target: str) -> DataFrame:
-        """Per ``target``: ``sum``, a value of the ``source`` summed over the ratings, and their ``count``."""
-        values = broadcast_if_few(values.select(source, value.alias("value")), self.n_members[source])
-        return (
-            self.cells.join(values, source)
-            .groupBy(target)
-            .agg(F.sum(F.col("copies") * F.col("value")).alias("sum"), F.sum("copies").alias("count"))
+        self.n_movies, self.mean = overall["n_movies"], overall["mean"]
+        self.movies = sums.select(
+            "movie_id",
+            "n_ratings",
+            (F.col("n_ratings") + penalty).alias("diagonal"),
+            (F.col("own_total") - self.mean * F.col("own_count")).alias("residual"),
         )
 
-    def user_sums(self, movies: DataFrame, column: str) -> DataFrame:
-        return self._sums(movies, F.col(column), "movie_id", "user_id")
-
-    def _movie_sums(self, users: DataFrame, value: Column) -> DataFrame:
-        return self._sums(users, value, "user_id", "movie_id").drop("count")
-
     def solve(self, tolerance: float) -> DataFrame:
-        """The movies with their ``offset``. One job per step gives the product and all inner products."""
-        offset, residual, direction, product, diagonal = map(
-            F.col, ("offset", "residual", "direction", "product", "diagonal")
-        )
-        state = (
-            self.movies.join(self._movie_sums(self.users, F.col("surplus") / diagonal), "movie_id")
-            .withColumns({"offset": F.lit(0.0), "residual": F.col("surplus") - F.col("sum")})
-            .select("movie_id", "n_ratings", diagonal, offset, residual, F.lit(0.0).alias("direction"))
-            .withColumn("product", F.lit(0.0))
-        )
-        inner_products = {
-            "dp": F.sum(direction * product),
-            "rr": F.sum(residual * residual / diagonal),
-            "rp": F.sum(residual * product / diagonal),
-            "pp": F.sum(product * product / diagonal),
-        }
+        """The movies with their ``offset``. Each step is one pass over the histories."""
+        offset, residual, direction, product = map(F.col, ("offset", "residual", "direction", "product"))
+        measures = {name: F.expr(sql) for name, sql in STEP_MEASURES.items()}
+        state = self.movies.selectExpr("*", "0D AS offset", "residual / diagonal AS direction")
         for _ in range(MOST_STEPS):
-            state, sums = materialize_measured(state, worst=F.max(F.abs(residual)), **inner_products)
+            state, sums = materialize_measured(self._with_product(state), **measures)
             step = sums["rr"] / sums["dp"] if sums["dp"] else 0.0
             state = state.withColumns({"offset": offset + step * direction, "residual": residual - step * product})
             # Each diagonal entry exceeds the rest of its row by the penalty, which bounds the error.
-            if (sums["worst"] or 0.0) <= tolerance * self.penalty:
+            if sums["worst"] <= tolerance * self.penalty:
                 return state
             carried = max(1 - step * (2 * sums["rp"] - step * sums["pp"]) / sums["rr"], 0.0)
-            state = state.withColumn("direction", residual / diagonal + carried * direction)
-            echo = self._movie_sums(self.user_sums(state, "direction"), F.col("sum") / (F.col("count") + self.penalty))
-            state = state.join(echo, "movie_id").withColumn("product", diagonal * direction - F.col("sum")).drop("sum")
+            state = state.withColumn("direction", residual / F.col("diagonal") + carried * direction)
         raise ArithmeticError(f"the offsets didn't settle within {MOST_STEPS} steps")
+
+    def _with_product(self, state: DataFrame) -> DataFrame:
+        """Set ``product`` to the system's matrix times ``direction``."""
+        directions = broadcast_if_few(state.select("movie_id", "direction"), self.n_movies)
+        echoes = (
+            self.histories.with_user_sums(directions, {"user_direction": "copies * direction"})
+            .groupBy("movie_id")
+            .agg(F.sum(self.share * F.col("user_direction")).alias("echo"))
+        )
+        return state.join(echoes, "movie_id").withColumn("product", F.expr("diagonal * direction - echo")).drop("echo")

@@ -8,15 +8,19 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.vectors import vector_of
-from reelkin.operators.ratings import popular_movies, watched_pairs
-from reelkin.workspace import materialize, materialize_measured
-
-# Dot products are summed in fixed point, so equal vectors get equal results in any order of rows.
-FIXED_POINT = 2**40
+from reelkin.learning.histories import Histories
+from reelkin.operators.ratings import identified, popular_movies
+from reelkin.settings import DEFAULT_RULES
+from reelkin.workspace import broadcast_if_few, materialize, materialize_measured
+
+# Distances are summed in fixed point, so equal vectors get equal results in any order of rows.
+FIXED_POINT = 2**52
+# Stands in for the squared length of an empty segment's centre; no two real vectors are that far apart.
+FAR_AWAY = 9.0
 MOST_PASSES = 100
 
 
@@ -27,82 +31,117 @@ class Segments(NamedTuple):
     centres: DataFrame
 
 
-def taste_segments(ratings: DataFrame, popular: DataFrame | None = None, k: int = 8, unsettled: float = 0.02) -> Segments:
+def taste_segments(
+    ratings: DataFrame, k: int = 8, unsettled: float = 0.02, min_ratings: int = DEFAULT_RULES.min_ratings
+) -> Segments:
     """Cluster users until at most the share ``unsettled`` of them has a nearer centre than their own.
 
-    The most common vectors are the seeds. The centres returned are the exact means of the segments.
+    The most common vectors are the seeds, and the farthest ones refill segments that run empty. The centres
+    returned are the exact means of the segments. There are fewer than ``k`` only if there are fewer vectors.
     """
-    popular = popular_movies(ratings) if popular is None else popular
-    entries = materialize(watched_pairs(ratings.join(materialize(popular), "movie_id", "left_semi")))
-    digest = F.bit_xor(F.xxhash64("movie_id")).alias("digest")
-    users = materialize(entries.groupBy("user_id").agg(F.count("*").alias("n_popular"), digest))
-    seeds = [row["digest"] for row in users.groupBy("digest").count().orderBy(F.desc("count"), "digest").take(k)]
-    k = max(len(seeds), 1)
-    users = _move(users.withColumn("segment", F.lit(None).cast("int")), seeds, range(k))
-
-    for _ in range(MOST_PASSES):
-        centres, squared_lengths = _centres(entries, users, k)
-        users, counts = materialize_measured(
-            _distances(entries, users, centres, squared_lengths),
-            users=F.count("*"),
-            movers=F.count_if(~F.col("segment").eqNullSafe(F.col("nearest"))),
-        )
-        empty = [segment for segment, squared in enumerate(squared_lengths) if not squared]
-        if not counts["users"] or (not empty and counts["movers"] <= unsettled * counts["users"] and _all_placed(users)):
-            weights = centres.select("movie_id", F.posexplode("centre").alias("segment", "weight"))
-            return Segments(
-                users.select("user_id", "n_popular", "segment", "distance"),
-                weights.where(F.col("weight") > 0).select("segment", "movie_id", "weight"),
-            )
-        users = users.withColumn("segment", F.col("nearest"))
-        if empty:
-            outliers = users.groupBy("digest").agg(F.max("distance").alias("distance"))
-            farthest = outliers.orderBy(F.desc("distance"), "digest").take(len(empty))
-            users = _move(users, [row["digest"] for row in farthest], empty)
+    popular = materialize(popular_movies(ratings, min_ratings))
+    with Histories(identified(ratings).join(popular, "movie_id", "left_semi")) as histories:
+        seeds = _distinct_vectors(histories.cells, F.count("*"), k)
+        k = max(len(seeds), 1)
+        clustering = _Clustering(histories, k)
+        clustering.reseed(dict(enumerate(seeds)))
+        for _ in range(MOST_PASSES):
+            if not seeds or clustering.step(unsettled):
+                return clustering.segments()
+            if clustering.empty:
+                cells = histories.cells.join(clustering.segments().users, "user_id")
+                farthest = _distinct_vectors(cells, F.max("distance"), len(clustering.empty), "distance")
+                clustering.reseed(dict(zip(clustering.empty, farthest)))
     raise ArithmeticError(f"the segments didn't settle within {MOST_PASSES} passes")
 
 
-def _all_placed(users: DataFrame) -> bool:
-    return users.where(F.isnull("segment")).isEmpty()
-
-
-def _move(users: DataFrame, digests: list[int], segments: range | list[int]) -> DataFrame:
-    """Put all users with the n-th of the given vectors into the n-th of the given segments."""
-    moved = (F.when(F.col("digest") == digest, segment) for digest, segment in zip(digests, segments))
-    return users.withColumn("segment", F.coalesce(*moved, "segment"))
-
-
-def _centres(entries: DataFrame, users: DataFrame, k: int) -> tuple[DataFrame, list[float]]:
-    """``(movie_id, centre)`` with one weight per segment, and each centre's squared length."""
-    sums, totals = materialize_measured(
-        entries.join(users, "user_id")
-        .groupBy("movie_id")
-        .agg(
-            vector_of("sum(if(segment = {i}, 1 / sqrt(n_popular), 0))", k).alias("total"),
-            vector_of("sum(if(segment = {i}, 1 / n_popular, 0))", k).alias("share_of_users"),
-        ),
-        sizes=vector_of("greatest(sum(share_of_users[{i}]), 1)", k),
-        squares=vector_of("zeroifnull(sum(total[{i}] * total[{i}]))", k),
-    )
-    centre = F.array(*(F.col("total")[segment] / size for segment, size in enumerate(totals["sizes"])))
-    squared_lengths = [square / size**2 for square, size in zip(totals["squares"], totals["sizes"])]
-    return sums.select("movie_id", centre.alias("centre")), squared_lengths
-
-
-def _distances(entries: DataFrame, users: DataFrame, centres: DataFrame, squared_lengths: list[float]) -> DataFrame:
-    """The users with the ``distance`` to their own centre, and the ``nearest`` segment, their own in a tie."""
-    k = len(squared_lengths)
-    dots = (
-        entries.join(centres, "movie_id")
-        .groupBy("user_id")
-        .agg(vector_of(f"sum(bigint(centre[{{i}}] * {FIXED_POINT})) / {FIXED_POINT}", k).alias("dots"))
-    )
-    distances = vector_of("sqrt(greatest(1 + squared[{i}] - 2 * dots[{i}] / sqrt(n_popular), 0))", k)
-    own, least = F.get("distances", "segment"), F.array_min("distances")
-    nearest = F.when(own <= least, F.col("segment")).otherwise(F.array_position("distances", least).cast("int") - 1)
-    return (
-        users.join(dots, "user_id")
-        .withColumn("squared", F.lit([squared or float("inf") for squared in squared_lengths]))
-        .withColumn("distances", distances)
-        .select("user_id", "n_popular", "digest", "segment", own.alias("distance"), nearest.alias("nearest"))
-    )
+def _distinct_vectors(cells: DataFrame, merit: Column, n: int, *of_user: str) -> list[int]:
+    """One user for each of the ``n`` vectors whose users have the highest ``merit``."""
+    users = cells.groupBy("user_id", *of_user).agg(F.bit_xor(F.xxhash64("movie_id")).alias("digest"))
+    vectors = users.groupBy("digest").agg(merit.alias("merit"), F.min("user_id").alias("user_id"))
+    return [row["user_id"] for row in vectors.orderBy(F.desc("merit"), "digest").take(n)]
+
+
+class _Clustering:
+    """The centres of two passes in a row: users are placed by the ``old`` ones, whose means are the ``new`` ones."""
+
+    def __init__(self, histories: Histories, k: int) -> None:
+        self.histories = histories
+        self.k = k
+        zeros = vector_of("0D", k)
+        self.centres, measured = materialize_measured(
+            histories.cells.select("movie_id").distinct().withColumns({"old": zeros, "new": zeros}), n=F.count("*")
+        )
+        self.n_movies = measured["n"]
+        self.squares = {"old": [FAR_AWAY] * k, "new": [FAR_AWAY] * k}
+        self.are_means = False
+
+    @property
+    def empty(self) -> list[int]:
+        return [segment for segment, square in enumerate(self.squares["new"]) if square == FAR_AWAY]
+
+    def reseed(self, users: dict[int, int]) -> None:
+        """Put the centres of the given empty segments on the vectors of the given users."""
+        weight = 1 / F.sqrt("user_movies")
+        weights = [F.when(F.col("user_id") == users.get(segment), weight) for segment in range(self.k)]
+        seeded = self.histories.cells.where(F.col("user_id").isin(list(users.values()))).groupBy("movie_id")
+        seeded = seeded.agg(F.array(*map(F.max, weights)).alias("seed"))
+        new = vector_of("coalesce(seed[{i}], new[{i}])", self.k)
+        self.centres = materialize(self.centres.join(seeded, "movie_id", "left").withColumn("new", new).drop("seed"))
+        self.squares["new"] = [1.0 if segment in users else square for segment, square in enumerate(self.squares["new"])]
+        self.are_means = False
+
+    def step(self, unsettled: float) -> bool:
+        """Move the users to their nearest centres, unless at most the share ``unsettled`` would; then return true."""
+        k = self.k
+        sums, totals = materialize_measured(
+            self._placed(self.histories.with_user_sums(self._lookup(), self._distance_terms()))
+            .groupBy("movie_id")
+            .agg(
+                vector_of("sum(if(nearest = {i}, 1 / sqrt(user_movies), 0))", k).alias("total"),
+                vector_of("sum(if(nearest = {i}, 1 / user_movies, 0))", k).alias("users"),
+                F.expr("sum(if(new[segment] > new[nearest], 1 / user_movies, 0)) AS movers"),
+            ),
+            sizes=vector_of("round(sum(users[{i}]))", k),
+            squares=vector_of("sum(total[{i}] * total[{i}])", k),
+            movers=F.sum("movers"),
+        )
+        if self.are_means and totals["movers"] <= unsettled * sum(totals["sizes"]):
+            return True
+        means = F.array(*(F.col("total")[segment] / max(size, 1) for segment, size in enumerate(totals["sizes"])))
+        moved = self.centres.join(sums, "movie_id").select("movie_id", F.col("new").alias("old"), means.alias("new"))
+        squares = [square / size**2 if size else FAR_AWAY for square, size in zip(totals["squares"], totals["sizes"])]
+        self.centres, self.squares = materialize(moved), {"old": self.squares["new"], "new": squares}
+        self.are_means = True
+        return False
+
+    def segments(self) -> Segments:
+        users = self._placed(self.histories.user_sums(self._lookup(), self._distance_terms())).selectExpr(
+            "user_id",
+            "user_movies AS n_popular",
+            "segment",
+            f"sqrt(greatest(1 + new[segment] / {FIXED_POINT}, 0)) AS distance",
+        )
+        weights = self.centres.select("movie_id", F.posexplode("new").alias("segment", "weight"))
+        return Segments(materialize(users), weights.where("weight > 0").select("segment", "movie_id", "weight"))
+
+    def _lookup(self) -> DataFrame:
+        """The centres with their squared lengths. As data and not as constants, they leave a pass's code unchanged."""
+        lengths = {f"{age}_square": F.lit(squares) for age, squares in self.squares.items()}
+        return broadcast_if_few(self.centres.withColumns(lengths), self.n_movies, width=4 * self.k)
+
+    def _distance_terms(self) -> dict[str, str]:
+        """Over a user's movies, these add up to the squared distance from each centre, less 1."""
+        return {
+            f"{age}_{i}": f"bigint(({age}_square[{i}] / user_movies - 2 * {age}[{i}] / sqrt(user_movies)) * {FIXED_POINT})"
+            for age in self.squares
+            for i in range(self.k)
+        }
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """Add the ``segment`` with the closest old centre, the ``nearest`` new one, and the ``new`` distances."""
+        distances = {age: vector_of(f"{age}_{{i}}", self.k) for age in self.squares}
+        closest = "int(array_position({0}, array_min({0}))) - 1"
+        return rows.withColumns(distances).selectExpr(
+            "*", f"{closest.format('old')} AS segment", f"{closest.format('new')} AS nearest"
+        )

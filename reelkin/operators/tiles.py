@@ -12,11 +12,12 @@ from reelkin.workspace import materialize_measured
 
 
 class Groups(NamedTuple):
-    """The groups of some rows by ``key``: which ones are large, and how often two rows meet in the others."""
+    """The groups of some rows by ``key``: which are large; and in the others, the rows and how often two meet."""
 
     key: list[str]
     large_keys: DataFrame
     any_large: bool
+    n_rows: int
     n_meetings: float
 
     def small(self, rows: DataFrame) -> DataFrame:
@@ -33,6 +34,7 @@ def measure_groups(rows: DataFrame, key: Sequence[str], limit: int) -> Groups:
         rows.groupBy(*key).count(),
         where=F.expr(f"count > {limit}"),
         any_large=F.expr(f"count_if(count > {limit}) > 0"),
+        n_rows=F.expr(f"zeroifnull(sum(if(count > {limit}, 0, count)))"),
         n_meetings=F.expr(f"zeroifnull(sum(if(count > {limit}, 0, pow(count, 2))))"),
     )
     return Groups(list(key), large.drop("count"), **measured)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reelkin.sources.folders import Folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-BROADCAST_ROWS = 500_000
+BROADCAST_NUMBERS = 2_000_000
 MOST_WAVES = 50
 
 _scratch: ContextVar[tuple[SparkSession, str] | None] = ContextVar("scratch", default=None)
@@ -80,9 +80,9 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         Folders(spark, parent).remove(name)
 
 
-def broadcast_if_few(frame: DataFrame, n_rows: int) -> DataFrame:
-    """Broadcast a narrow frame if its counted rows are few; otherwise its join shuffles as usual."""
-    return F.broadcast(frame) if n_rows <= BROADCAST_ROWS else frame
+def broadcast_if_few(frame: DataFrame, n_rows: int, width: int = 2) -> DataFrame:
+    """Broadcast a frame of counted rows, with ``width`` numbers each, if it is small; else its join shuffles."""
+    return F.broadcast(frame) if n_rows * width <= BROADCAST_NUMBERS else frame
 
 
 def tasks_for(spark: SparkSession, taskfuls: float) -> int:
@@ -91,11 +91,6 @@ def tasks_for(spark: SparkSession, taskfuls: float) -> int:
     return cores * min(max(math.ceil(taskfuls / cores), 1), MOST_WAVES)
 
 
-def parallelism(spark: SparkSession) -> int:
-    """Partitions for a step that is heavy in computation, however few bytes it reads."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs at once, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor(len(steps)) as pool:

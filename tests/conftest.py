@@ -8,16 +8,41 @@ from pyspark.sql import SparkSession
 
 from reelkin.session import build_session
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "6g",
+    # Far from UTC and off the full hour, so that a result that depends on the time zone shows.
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "6g"}
-    session = build_session("reelkin-tests", "local[*]", settings)
+    session = build_session("reelkin-tests", "local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
 
+@pytest.fixture
+def configure(spark) -> Iterator:
+    """A function that changes session settings until the end of the test."""
+    before: dict[str, str | None] = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
 @pytest.fixture(scope="session")
 def tiny_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
