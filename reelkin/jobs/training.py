@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelkin.operators.catalog import movie_means
 from reelkin.operators.similarity import neighbours, to_wide
 from reelkin.settings import DEFAULT_RULES, SimilarityRules
-from reelkin.sources.csv_files import MOVIES_CSV, RATINGS_CSV, rejected_lines
+from reelkin.sources.csv_files import MOVIES_CSV, RATINGS_CSV, CsvLayout, rejected_lines
 from reelkin.sources.models import Model, ModelStore
 from reelkin.sources.store import Table
 from reelkin.workspace import materialize
@@ -28,12 +28,22 @@ def train_from_csv(
     store: str,
     rules: SimilarityRules = DEFAULT_RULES,
     name: str | None = None,
+    catalog: CsvLayout = MOVIES_CSV,
+    archived: DataFrame | None = None,
 ) -> Model:
-    """Train on CSV files without their malformed lines. The ratings are parsed once, for both tables."""
+    """Train on CSV files without their malformed lines, and on any ``archived`` live ratings.
+
+    The ratings are parsed once, for both tables.
+    """
     ratings = materialize(RATINGS_CSV.read(spark, ratings_path).drop("rated_at"))
-    return train(ratings, MOVIES_CSV.read(spark, movies_path), store, rules, name)
+    if archived is not None:
+        ratings = ratings.union(archived.select(*ratings.columns))
+    return train(ratings, catalog.read(spark, movies_path), store, rules, name)
 
 
-def quarantine_lines(rating_lines: DataFrame, movie_lines: DataFrame, store: str) -> DataFrame:
+def quarantine_lines(
+    rating_lines: DataFrame, movie_lines: DataFrame, store: str, catalog: CsvLayout = MOVIES_CSV
+) -> DataFrame:
     """Overwrite ``quarantine/csv`` with the lines that training drops, each with the reason."""
-    return Table(rating_lines.sparkSession, f"{store}/quarantine/csv").overwrite(rejected_lines(rating_lines, movie_lines))
+    quarantine = Table(rating_lines.sparkSession, f"{store}/quarantine/csv")
+    return quarantine.overwrite(rejected_lines(rating_lines, movie_lines, catalog))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +20,13 @@ from reelkin.functions import text
 from reelkin.sources import tables
 from reelkin.workspace import work_folder
 
+# The lines that open the two kinds of file.
+RATINGS_HEADER = "userId,movieId,rating,timestamp"
+MOVIES_HEADER = "movieId,title"
+
 # The fields of a ratings line: user, movie, and a rating and a time that may be empty.
-RATING_LINE = ",".join(map(text.quotable, (text.INTEGER, text.INTEGER, f"(?:{text.DECIMAL})?", f"(?:{text.INTEGER})?")))
+RATING_FIELDS = (text.INTEGER, text.INTEGER, f"(?:{text.DECIMAL})?", f"(?:{text.INTEGER})?")
+RATING_LINE = ",".join(map(text.quotable, RATING_FIELDS))
 
 
 def _parse_ratings(lines: DataFrame) -> DataFrame:
@@ -39,12 +44,15 @@ def _parse_ratings(lines: DataFrame) -> DataFrame:
     return typed.withColumn("accepted", F.expr(complete))
 
 
-def _parse_movies(lines: DataFrame) -> DataFrame:
-    movie, title = (F.get("fields", place) for place in range(2))
-    typed = lines.withColumn("fields", F.split("line", ",", 2)).withColumns(
-        {"movie_id": text.csv_integer(movie), "title": text.csv_text(title)}
+def _parse_movies(lines: DataFrame, n_ignored: int) -> DataFrame:
+    """An id, a title, and ``n_ignored`` further text fields that only need to be well-formed."""
+    movie, rest = (F.get("fields", place) for place in range(2))
+    well_formed = rest.isNotNull() & text.matches(rest, ",".join([text.CSV_TEXT] * (1 + n_ignored)))
+    return (
+        lines.withColumn("fields", F.split("line", ",", 2))
+        .withColumns({"movie_id": text.csv_integer(movie), "title": F.regexp_extract(rest, text.CSV_TEXT, 0)})
+        .withColumns({"title": text.csv_text(F.col("title")), "accepted": F.isnotnull("movie_id") & well_formed})
     )
-    return typed.withColumn("accepted", F.isnotnull("movie_id") & title.isNotNull() & text.matches(title, text.CSV_TEXT))
 
 
 @dataclass(frozen=True)
@@ -99,8 +107,14 @@ class CsvLayout:
         return parsed.select(text.evaluated_once(*columns, "accepted"))
 
 
-RATINGS_CSV = CsvLayout("userId,movieId,rating,timestamp", tables.RATINGS, 2, False, _parse_ratings)
-MOVIES_CSV = CsvLayout("movieId,title", tables.MOVIES, 1, True, _parse_movies)
+def catalog_layout(*ignored: str) -> CsvLayout:
+    """The layout of catalog files in which the named columns, such as ``genres``, follow the title."""
+    parse = partial(_parse_movies, n_ignored=len(ignored))
+    return CsvLayout(",".join((MOVIES_HEADER, *ignored)), tables.MOVIES, n_ids=1, ends_in_text=True, parse=parse)
+
+
+RATINGS_CSV = CsvLayout(RATINGS_HEADER, tables.RATINGS, n_ids=2, ends_in_text=False, parse=_parse_ratings)
+MOVIES_CSV = catalog_layout()
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -109,10 +123,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return files.select(F.col("_metadata.file_name"), F.col("value").alias("raw_line"))
 
 
-def rejected_lines(rating_lines: DataFrame, movie_lines: DataFrame) -> DataFrame:
+def rejected_lines(rating_lines: DataFrame, movie_lines: DataFrame, catalog: CsvLayout = MOVIES_CSV) -> DataFrame:
     """The malformed lines of a delivery, with ``source`` set to ``ratings`` or ``movies``."""
     ratings = RATINGS_CSV.rejected(rating_lines).select(F.lit("ratings").alias("source"), "*")
-    movies = MOVIES_CSV.rejected(movie_lines).select(F.lit("movies").alias("source"), "*")
+    movies = catalog.rejected(movie_lines).select(F.lit("movies").alias("source"), "*")
     return ratings.unionByName(movies)
 
 

@@ -6,6 +6,8 @@ A payload is the headerless text ``user_id,movie_id,rating,timestamp``.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,14 +16,14 @@ from reelkin.settings import RATINGS_TOPIC
 from reelkin.sources.tables import LIVE_MESSAGES
 
 
-def open_messages(spark: SparkSession, source: str, **options: str) -> DataFrame:
+def open_messages(spark: SparkSession, source: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Open a message stream; ``options`` go to Spark's reader.
 
     ``source`` is ``kafka://<brokers>[/<topic>]``, which needs Spark's Kafka package; ``text:<folder>``
     for small files with one payload per line; or ``parquet:<folder>`` for files of logged messages.
     """
     kind, _, location = source.partition(":")
-    reader = spark.readStream.options(**options)
+    reader = spark.readStream.options(**(options or {}))
     if kind == "kafka":
         return from_kafka_records(reader.format("kafka").options(**kafka_options(location)).load())
     if kind == "text":
@@ -81,6 +83,11 @@ def accepted_messages(messages: DataFrame) -> DataFrame:
     return parse_messages(messages).where("accepted").drop("accepted", "payload")
 
 
+def as_events(messages: DataFrame) -> DataFrame:
+    """The accepted messages in the form of the decoded feed."""
+    return accepted_messages(messages).withColumnRenamed("msg_id", "event_id")
+
+
 def rejected(parsed: DataFrame) -> DataFrame:
     """The parsed messages that weren't accepted, as they came."""
     return parsed.where(~F.col("accepted")).select("msg_id", "received_at", "payload")

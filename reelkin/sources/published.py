@@ -1,10 +1,16 @@
-"""The three tables that applications read from a store, as SQL views or copied to another system."""
+"""The three tables that applications read from a store: as SQL views, and to and from other systems."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from reelkin.sources.models import ModelStore
+from reelkin.operators.similarity import ITEM_PREFIX
+from reelkin.sources.models import MOVIE_MEANS, Model, ModelStore
+from reelkin.sources.tables import WATCH_STATE
 from reelkin.sources.users import UserStore
 
 TABLES = ("movies", "similar", "recommend")
@@ -22,6 +28,38 @@ def register_views(spark: SparkSession, store: str) -> None:
         rows.createOrReplaceTempView(name)
 
 
-def export_table(spark: SparkSession, store: str, table: str, target: str, mode: str = "error", **options: str) -> None:
-    """Copy a table to any Spark data source, such as ``json``, ``jdbc`` or a document store's connector."""
-    published_tables(spark, store)[table].write.format(target).options(**options).mode(mode).save()
+def export_table(
+    spark: SparkSession, store: str, table: str, data_source: str, options: Mapping[str, str], append: bool = False
+) -> None:
+    """Copy a table to any Spark data source, such as ``json`` or a document store's connector.
+
+    What the target holds is never removed: unless ``append`` is set, an existing target is an error.
+    """
+    mode = "append" if append else "error"
+    published_tables(spark, store)[table].write.format(data_source).options(**options).mode(mode).save()
+
+
+def import_model(movies: DataFrame, similar: DataFrame, store: str, name: str | None = None) -> Model:
+    """Publish tables that were trained elsewhere. Further columns, such as a document's id, are left out."""
+    items = [_as_item(similar, column) for column in similar.columns if column.startswith(ITEM_PREFIX)]
+    if not items:
+        raise ValueError(f"the table similar needs columns {ITEM_PREFIX}1 and so on, got {similar.columns}")
+    similar = similar.selectExpr("bigint(popular_id) AS popular_id", *items)
+    return ModelStore(movies.sparkSession, store).publish(_cast(movies, MOVIE_MEANS), similar, name)
+
+
+def import_state(state: DataFrame, store: str) -> None:
+    """Replace the table ``recommend`` by lists that were kept elsewhere, one row per user."""
+    UserStore(state.sparkSession, store).overwrite(_cast(state, WATCH_STATE), "import")
+
+
+def _as_item(similar: DataFrame, column: str) -> str:
+    """An item has the fields ``movie_id`` and ``jaccard``, or two of other names in that order."""
+    fields = similar.schema[column].dataType.names
+    movie, score = ("movie_id", "jaccard") if "movie_id" in fields else fields
+    item = f"struct(bigint({column}.`{movie}`) AS movie_id, double({column}.`{score}`) AS jaccard)"
+    return f"if({column} IS NULL, NULL, {item}) AS {column}"
+
+
+def _cast(rows: DataFrame, schema: str) -> DataFrame:
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from reelkin import cli
 from reelkin.plans.registry import QUERIES
+from reelkin.sources.models import ModelStore
 from reelkin.sources.users import UserStore
 from tests.comparison import assert_same_rows
 
@@ -22,22 +25,34 @@ def same_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
 
 
-def test_train_serve_retrain_and_export(spark, tmp_path, store, capsys):
+@pytest.fixture
+def run(tmp_path, store, capsys):
+    """A function that runs a command on the store, beside the two CSV files, and returns what it printed."""
     (tmp_path / "ratings.csv").write_text(RATINGS)
     (tmp_path / "movies.csv").write_text(MOVIES)
-    inbox = tmp_path / "inbox"
-    inbox.mkdir()
 
-    def run(line: str, *more: str) -> str:
+    def run_command(line: str, *more: str) -> str:
         cli.main([*line.split(), *more, "--store", store])
         return capsys.readouterr().out
 
+    return run_command
+
+
+@pytest.fixture
+def inbox(tmp_path):
+    folder = tmp_path / "inbox"
+    folder.mkdir()
+    return folder
+
+
+def test_train_serve_retrain_and_export(spark, tmp_path, store, run, inbox):
     train = f"train --ratings {tmp_path}/ratings.csv --movies {tmp_path}/movies.csv --min-ratings 3 --min-common 2"
     serve = f"serve --source text:{inbox} --once --list-length 2"
     run(f"{train} --neighbours 2 --name first --quarantine")
     assert [row.reason for row in spark.read.parquet(f"{store}/quarantine/csv/*").collect()] == ["bad_id"]
 
-    (inbox / "1.csv").write_bytes(b"1,10,3.5,9\r\n2,20,1,9\r\n2,10\r\n2,20\r\n3,50\r\n4,10\r\n4,20\r\n4,30\r\n4,40\r\n9,10\r\n")
+    payloads = "1,10,3.5,9\n2,20,1,9\n2,10\n2,20\n3,50\n4,10\n4,20\n4,30\n4,40\n9,10\n"
+    (inbox / "1.csv").write_text(payloads, newline="\r\n")
     assert "{30, C, The}" in run(f"{serve} --seed-users 5")
     (inbox / "2.csv").write_text("1,20,5,9\nbad\n3,50,5,9")
     run(serve)
@@ -55,12 +70,64 @@ def test_train_serve_retrain_and_export(spark, tmp_path, store, capsys):
     assert_same_rows(users.read(), [*expected, (5, [], [], None)])
     run(f"{train} --neighbours 1 --name second")
     assert "replaced" in run("refresh")
-    statement = "SELECT user_id, title FROM recommend JOIN movies ON movie_id = get(recommend_list, 0) WHERE model = 'second'"
-    run(f"sql --output {tmp_path}/titles", statement)
+    statement = "SELECT user_id, title FROM recommend JOIN movies ON movie_id = get(recommend_list, 0)"
+    run(f"sql --output {tmp_path}/titles", f"{statement} WHERE model = 'second'")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/titles"), [(1, "C, The"), (2, "C, The")])
 
     run(f"export similar --format json --option path={tmp_path}/similar")
-    assert_same_rows(spark.read.json(f"{tmp_path}/similar").select("popular_id", "item_1.movie_id"), [(10, 30), (20, 30)])
+    exported = spark.read.json(f"{tmp_path}/similar")
+    assert_same_rows(exported.select("popular_id", "item_1.movie_id"), [(10, 30), (20, 30)])
+
+
+def test_streamed_ratings_reach_the_model_by_retraining_or_by_an_update(spark, tmp_path, store, run, inbox):
+    rules, history = "--min-ratings 3 --min-common 2 --neighbours 1", f"{tmp_path}/ratings.csv"
+    expected = [(10, 1, 30, 0.8), (20, 1, 30, 0.6), (40, 1, 50, 0.4)]
+    (inbox / "1.csv").write_text("7,40,1,9\n7,50,5,9\n8,40,1,9\n8,50,3,9\n")
+    run(f"stream archive --source text:{inbox} --once")
+    run(f"train --ratings {history} --movies {tmp_path}/movies.csv --with-archive {rules}")
+    assert_same_rows(ModelStore(spark, store).current().links, expected)
+
+    run(f"update --build-from {history} {rules}")
+    assert_same_rows(ModelStore(spark, store).current().links, expected[:2])
+    run(f"stream distinct_ratings --source text:{inbox} --once")
+    run(f"update --add monday {store}/distinct_ratings {rules}")
+    assert_same_rows(ModelStore(spark, store).current().links, expected)
+
+    run(f"backfill --ratings {history}")
+    assert_same_rows(UserStore(spark, store).read().where("user_id = 3").drop("model"), [(3, [10, 20, 40], [50, 30])])
+
+
+def test_a_streaming_job_starts_from_a_history_only_if_it_takes_one(spark, tmp_path, run, inbox):
+    (inbox / "1.csv").write_text("1,50,2,9\n")
+    seeded = f"--source text:{inbox} --once --seed-ratings {tmp_path}/ratings.csv"
+    run(f"stream live_means {seeded} --output {tmp_path}/means")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/means").where("movie_id = 50"), [(50, 2, 1, 3.0)])
+    with pytest.raises(SystemExit, match="no history"):
+        run(f"stream trending {seeded}")
+
+
+def test_serving_goes_on_from_the_documents_of_another_system(spark, tmp_path, store, run, inbox):
+    documents = {
+        "movies": [{"movie_id": 2, "rating_avg": 3, "title": "B"}, {"movie_id": 3, "rating_avg": 4, "title": "C"}],
+        "similar": [
+            {"_id": {"oid": "a"}, "popular_id": 1, "item_1": {"_1": 2, "_2": 0.5}, "item_2": {"_1": 4, "_2": 0.2}},
+            {"_id": {"oid": "b"}, "popular_id": 7, "item_1": {"_1": 3, "_2": 0.5}},
+        ],
+        "recommend": [{"_id": {"oid": "c"}, "user_id": 5, "movie_list": [1], "recommend_list": [2]}],
+    }
+    for table, rows in documents.items():
+        (tmp_path / f"{table}.json").write_text("\n".join(map(json.dumps, rows)))
+    for part in ("model", "state"):
+        run(f"adopt {part} --format json --option path={tmp_path}/{{table}}.json")
+    (inbox / "1.csv").write_text("5,7\n")
+    run(f"serve --source text:{inbox} --once")
+    assert_same_rows(UserStore(spark, store).read().drop("model"), [(5, [1, 7], [3, 2])])
+
+
+def test_serving_runs_every_five_seconds_unless_asked_to_run_once():
+    line = ["serve", "--source", "text:inbox", "--store", "store"]
+    assert cli.build_parser().parse_args(line).batch_seconds == 5
+    assert cli.build_parser().parse_args([*line, "--once"]).batch_seconds is None
 
 
 def test_serving_without_a_model_fails_before_it_wipes_any_state(spark, tmp_path, store):

@@ -6,7 +6,7 @@ import pytest
 
 from reelkin.operators.deliveries import merge_catalog, merge_ratings
 from reelkin.sources import messages
-from reelkin.sources.csv_files import MOVIES_CSV, RATINGS_CSV, read_lines
+from reelkin.sources.csv_files import MOVIES_CSV, RATINGS_CSV, catalog_layout, read_lines
 from tests.builders import at, messages_of, movies_of, ratings_of
 from tests.comparison import assert_same_rows
 
@@ -57,8 +57,19 @@ MOVIE_LINES = {
     '13,"a",b': "bad_value",
 }
 
+LINES_WITH_GENRES = {
+    "1,Plain,Drama|War": (1, "Plain"),
+    '2,"One, ""Two""","a, b"': (2, 'One, "Two"'),
+    "3,,": (3, None),
+    "4,No genres": "bad_value",
+    "5,One, Two,Drama": "bad_value",
+}
+
 
-@pytest.mark.parametrize(("layout", "lines"), [(RATINGS_CSV, RATING_LINES), (MOVIES_CSV, MOVIE_LINES)])
+@pytest.mark.parametrize(
+    ("layout", "lines"),
+    [(RATINGS_CSV, RATING_LINES), (MOVIES_CSV, MOVIE_LINES), (catalog_layout("genres"), LINES_WITH_GENRES)],
+)
 def test_every_line_is_accepted_or_rejected_with_its_reason(spark, tmp_path, layout, lines):
     (tmp_path / "part.csv").write_text("\n".join([layout.header + "\r", *lines, layout.header]), "utf-8", newline="")
     rows = layout.read(spark, str(tmp_path))
@@ -118,5 +129,6 @@ def test_delivered_titles_replace_all_stored_ones(spark):
     stored = movies_of(spark, [(1, "a"), (1, "b"), (2, None), (2, None), (3, "c"), (None, "d")])
     delivered = movies_of(spark, [(1, "a"), (2, None), (4, "e"), (4, "e")])
     assert_same_rows(
-        merge_catalog(stored, delivered), [(1, "a", "updated"), (2, None, "unchanged"), (3, "c", "kept"), (4, "e", "inserted")]
+        merge_catalog(stored, delivered),
+        [(1, "a", "updated"), (2, None, "unchanged"), (3, "c", "kept"), (4, "e", "inserted")],
     )
