@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators import deliveries, state
-from reelkin.operators.ratings import PAIR, first_ratings
 from reelkin.operators.recommend import recommend, recommendation_lists
 from reelkin.settings import LIST_LENGTH
 from reelkin.sources.models import Model
 from reelkin.sources.store import Table
 from reelkin.sources.users import UserStore
-from reelkin.workspace import materialize
+from reelkin.workspace import materialize, spread_by
 
 
 def merge_ratings_delivery(stored: DataFrame, delivered: DataFrame, store: str) -> DataFrame:
@@ -43,14 +42,15 @@ def merge_backlog(stored: DataFrame, events: DataFrame, users: UserStore) -> Dat
 
 def refresh_recommendations(stored: DataFrame, model: Model, users: UserStore, k: int = LIST_LENGTH) -> DataFrame:
     """Make every stored recommendation list anew with a retrained model."""
+    stored = spread_by(stored, "user_id")
     fresh = recommendation_lists(state.watched_movies(stored), model.links, model.movies, k)
     return users.overwrite(state.refresh_lists(stored, fresh, model.name).drop("recommendations"))
 
 
 def backfill(ratings: DataFrame, model: Model, users: UserStore, k: int = LIST_LENGTH) -> DataFrame:
     """Write first state for everyone in the history, and return their ranked recommendations."""
-    firsts = materialize(first_ratings(ratings))
-    recommended = materialize(recommend(firsts.select(*PAIR), model.links, model.movies, k))
-    lists = state.state_from_history(firsts, recommended)
+    lists = spread_by(materialize(state.lists_from_history(ratings)), "user_id")
+    recommended = materialize(recommend(state.watched_movies(lists), model.links, model.movies, k))
+    lists = state.with_recommend_lists(lists, recommended)
     users.overwrite(lists.withColumn("model", F.when(F.size("recommend_list") > 0, model.name)))
     return recommended

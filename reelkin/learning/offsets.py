@@ -35,9 +35,8 @@ def rating_offsets(ratings: DataFrame, penalty: float = 5.0, tolerance: float =
         levels = broadcast_if_few(movies.select("movie_id", "adjusted_avg"), system.n_movies)
         surpluses = materialize(histories.user_sums(levels, {"surplus": "total - copies * adjusted_avg"}))
     users = surpluses.withColumn("adjusted_avg", system.mean + F.col("surplus") / (F.col("user_ratings") + penalty))
-    return users.selectExpr("'user' AS kind", "user_id AS member_id", "user_ratings AS n_ratings", "adjusted_avg").union(
-        movies.selectExpr("'movie'", "movie_id", "n_ratings", "adjusted_avg")
-    )
+    users = users.selectExpr("'user' AS kind", "user_id AS member_id", "user_ratings AS n_ratings", "adjusted_avg")
+    return users.union(movies.selectExpr("'movie'", "movie_id", "n_ratings", "adjusted_avg"))
 
 
 class _MovieSystem:

@@ -6,6 +6,7 @@ and centres stay a table keyed by movie, so nothing has to hold the whole catalo
 
 from __future__ import annotations
 
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -88,7 +89,7 @@ class _Clustering:
         seeded = seeded.agg(F.array(*map(F.max, weights)).alias("seed"))
         new = vector_of("coalesce(seed[{i}], new[{i}])", self.k)
         self.centres = materialize(self.centres.join(seeded, "movie_id", "left").withColumn("new", new).drop("seed"))
-        self.squares["new"] = [1.0 if segment in users else square for segment, square in enumerate(self.squares["new"])]
+        self.squares["new"] = [1.0 if i in users else square for i, square in enumerate(self.squares["new"])]
         self.are_means = False
 
     def step(self, unsettled: float) -> bool:
@@ -132,11 +133,9 @@ class _Clustering:
 
     def _distance_terms(self) -> dict[str, str]:
         """Over a user's movies, these add up to the squared distance from each centre, less 1."""
-        return {
-            f"{age}_{i}": f"bigint(({age}_square[{i}] / user_movies - 2 * {age}[{i}] / sqrt(user_movies)) * {FIXED_POINT})"
-            for age in self.squares
-            for i in range(self.k)
-        }
+        term = "bigint(({age}_square[{i}] / user_movies - 2 * {age}[{i}] / sqrt(user_movies)) * {unit})"
+        centres = product(self.squares, range(self.k))
+        return {f"{age}_{i}": term.format(age=age, i=i, unit=FIXED_POINT) for age, i in centres}
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         """Add the ``segment`` with the closest old centre, the ``nearest`` new one, and the ``new`` distances."""

@@ -8,13 +8,14 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.lists import or_empty, ordered_set
-from reelkin.functions.scores import is_scale_step
+from reelkin.functions.clock import utc_date
+from reelkin.functions.lists import collect_in_order, or_empty, ordered_set
+from reelkin.functions.scores import comparable, is_scale_step
 from reelkin.operators.catalog import listed_ids
 from reelkin.operators.ranking import top_k
-from reelkin.operators.ratings import PAIR, rating_counts
+from reelkin.operators.ratings import PAIR, rating_counts, valid
 from reelkin.operators.similarity import scored_pairs
-from reelkin.settings import DEFAULT_RULES, SimilarityRules
+from reelkin.settings import DEFAULT_RULES, RATING_STEP, SimilarityRules
 from reelkin.workspace import materialize
 
 
@@ -189,3 +190,55 @@ def sweep_thresholds(
         .join(n_links, setting, "left")
         .fillna(0)
     )
+
+
+def compare_lists(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per user with ranked recommendations from either model, both lists and how the new one differs.
+
+    ``status`` is ``gained`` or ``lost`` if only one model has a list, else ``same``, ``reordered`` or ``changed``.
+    """
+    both = old.withColumn("age", F.lit("old")).unionByName(new.withColumn("age", F.lit("new")))
+
+    def list_of(age: str) -> Column:
+        movie = F.when(F.col("age") == age, F.col("movie_id"))
+        return F.array_compact(collect_in_order(movie, "rank")).alias(f"{age}_list")
+
+    status = (
+        F.when(F.size("old_list") == 0, "gained")
+        .when(F.size("new_list") == 0, "lost")
+        .when(F.col("old_list") == F.col("new_list"), "same")
+        .when(F.col("n_added") + F.col("n_dropped") == 0, "reordered")
+        .otherwise("changed")
+    )
+    return (
+        both.groupBy("user_id")
+        .agg(list_of("old"), list_of("new"))
+        .withColumn("n_added", F.size(F.array_except("new_list", "old_list")))
+        .withColumn("n_dropped", F.size(F.array_except("old_list", "new_list")))
+        .withColumn("status", status)
+    )
+
+
+def rating_shifts(ratings: DataFrame, events: DataFrame, min_users: int = 10, alert_at: float = 3.0) -> DataFrame:
+    """Per movie and UTC day of arrival, how far the live ratings depart from the history: a sign of a campaign.
+
+    Mean ratings order every list, so check this before training on the feed. Each user has one voice on either
+    side, and a side needs ``min_users``. ``z_score`` is the gap between the two means in standard errors, taking
+    the spread from the history, but as one step of the scale at least.
+    """
+
+    def voices(rows: DataFrame, *group: str) -> DataFrame:
+        opinions = rows.groupBy("user_id", *group).agg(F.avg("rating").alias("opinion"))
+        moments = F.count("*").alias("n"), F.avg("opinion").alias("mean"), F.stddev_pop("opinion").alias("spread")
+        return opinions.groupBy(*group).agg(*moments).where(F.col("n") >= min_users)
+
+    dated = valid(events).select("event_id", *PAIR, "rating", utc_date("received_at").alias("day")).distinct()
+    live = voices(dated, "movie_id", "day").selectExpr("movie_id", "day", "n AS n_users", "mean AS live_avg")
+    history = voices(valid(ratings), "movie_id").withColumnRenamed("mean", "history_avg")
+    error = F.greatest("spread", F.lit(RATING_STEP)) * F.sqrt(1 / F.col("n_users") + 1 / F.col("n"))
+    return (
+        live.join(history, "movie_id")
+        .withColumn("z_score", (F.col("live_avg") - F.col("history_avg")) / error)
+        .withColumn("alert", F.abs(comparable("z_score")) >= alert_at)
+        .drop("n", "spread")
+    )

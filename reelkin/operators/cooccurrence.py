@@ -72,16 +72,15 @@ def pair_sums(
     tasks = tasks_for(entries.sparkSession, tiled.n_meetings / PRODUCTS_PER_TASK)
     fewest_parts = math.ceil(tiled.most_trailers / PARTNERS_PER_PART)
     of_partner = {"item_b": "bigint", **types, **({"size_b": "bigint"} if with_sizes else {})}
+    stripe_schema = "item_a bigint, size_a bigint, part bigint, " + _schema(of_partner, "array<{}>")
+    pair_schema = "item_a bigint, size_a bigint, " + _schema(of_partner)
     pairs = (
         tiled.rows.repartition(tasks, *tile)
         .sortWithinPartitions(*tile)
-        .mapInArrow(
-            stripes.Multiply(tile, names, two_sided, with_sizes, fewest_parts),
-            "item_a bigint, size_a bigint, part bigint, " + _schema(of_partner, "array<{}>"),
-        )
+        .mapInArrow(stripes.Multiply(tile, names, two_sided, with_sizes, fewest_parts), stripe_schema)
         .repartition(tasks, "item_a", "part")
         .sortWithinPartitions("item_a", "part")
-        .mapInArrow(stripes.AddUp(names, at_least, most_similar), "item_a bigint, size_a bigint, " + _schema(of_partner))
+        .mapInArrow(stripes.AddUp(names, at_least, most_similar), pair_schema)
     )
     return pairs if with_sizes else pairs.drop("size_a")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.lists import or_empty, ordered_set
 from reelkin.operators.catalog import listed_ids
-from reelkin.operators.ranking import with_rank, with_running_total
+from reelkin.operators.ranking import with_rank, with_running_totals
 from reelkin.operators.ratings import PAIR, identified, rating_counts, valid, watched_pairs
 from reelkin.operators.recommend import first_unseen, follow_links, recommend
 from reelkin.operators.similarity import neighbours
@@ -30,7 +30,7 @@ def exposure(recommended: DataFrame, movies: DataFrame) -> DataFrame:
     counts, total = materialize_measured(
         listed_ids(movies).join(shown, "movie_id", "left").fillna(0), places=F.expr("zeroifnull(sum(n_users))")
     )
-    ranked = with_running_total(with_rank(counts, [F.desc("n_users"), "movie_id"]), ["rank"], "n_users", "places")
+    ranked = with_running_totals(counts, [F.desc("n_users"), "movie_id"], rank=F.lit(1), places="n_users")
     return ranked.withColumn("cumulative_share", F.try_divide("places", F.lit(total["places"]))).drop("places")
 
 

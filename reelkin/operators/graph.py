@@ -9,7 +9,7 @@ from __future__ import annotations
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.operators.catalog import one_title_each
@@ -27,13 +27,23 @@ def both_ways(one: str, other: str) -> Column:
     return F.inline(F.array(*(F.struct(F.col(a).alias("node"), F.col(b).alias("partner")) for a, b in ends)))
 
 
+def _nodes(edges: DataFrame) -> DataFrame:
+    """The distinct ends of edges that have two columns."""
+    return edges.select(F.explode(F.array(*edges.columns)).alias("node")).distinct()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
-    """``(movie_id, component_id, n_movies)``, where a component is named after its lowest id.
+    """``(movie_id, component_id, n_movies)``: the :func:`components` of the neighbour table."""
+    return components(links.select("popular_id", "movie_id")).toDF("movie_id", "component_id", "n_movies")
+
+
+def components(pairs: DataFrame) -> DataFrame:
+    """``(node, component, size)`` from a frame of two id columns. A component is named after its lowest id.
 
     Large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond")
     flatten every component into a star, in a number of passes logarithmic in its size.
     """
-    edges = links.select(F.greatest("popular_id", "movie_id").alias("high"), F.least("popular_id", "movie_id").alias("low"))
+    edges = pairs.select(F.greatest(*pairs.columns).alias("high"), F.least(*pairs.columns).alias("low"))
     edges = edges.where(F.col("high") != F.col("low"))
     while True:
         nodes, shape = materialize_measured(
@@ -49,14 +59,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         moved = F.when(F.col("lowest") == F.col("low"), F.col("high")).otherwise(F.col("lowest"))
         edges = materialize(lowered.join(roots, "high").select(moved.alias("high"), "low").distinct())
 
-    members = (
-        links.select(F.explode(F.array("popular_id", "movie_id")).alias("node"))
-        .distinct()
-        .join(nodes, "node", "left")
-        .select(F.col("node").alias("movie_id"), F.coalesce("lowest", "node").alias("component_id"))
-    )
-    sizes = members.groupBy("component_id").agg(F.count("*").alias("n_movies"))
-    return members.join(sizes, "component_id").select("movie_id", "component_id", "n_movies")
+    members = _nodes(pairs).join(nodes, "node", "left").selectExpr("node", "coalesce(lowest, node) AS component")
+    sizes = members.groupBy("component").agg(F.count("*").alias("size"))
+    return members.join(sizes, "component").select("node", "component", "size")
 
 
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
@@ -66,34 +71,38 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
     start once from every movie and fade by ``damping`` per hop. That needs no global sum between hops.
     One-sided links only lead to higher ids, so the walks die out and the result is exact.
     """
-    outward = F.when(F.col("popular_id") != F.col("movie_id"), F.col("movie_id"))
-    ends = links.select(F.col("popular_id").alias("node"), outward.alias("target"), F.lit(False).alias("inward")).union(
-        links.select("movie_id", F.lit(None), outward.isNotNull())
-    )
-    walks = ends.groupBy("node").agg(
-        F.collect_list("target").alias("targets"),
-        F.count_if("inward").alias("n_in"),
-        F.lit(1.0).alias("visits"),
-        F.lit(1.0).alias("moving"),
-    )
+    moves = materialize(_moves(links, damping))
+    walks = moves.where("node = target").selectExpr("node", "1D AS visits", "1D AS moving")
     while True:
         for _ in range(PAGERANK_HOPS_PER_PASS):
-            walks = _hop(walks, damping)
+            walks = _hop(walks, moves)
         walks, totals = materialize_measured(walks, moving=F.max("moving"), visits=F.sum("visits"))
         if (totals["moving"] or 0.0) < tolerance:
             score = F.col("visits") / F.lit(totals["visits"])
             return walks.select(F.col("node").alias("movie_id"), "n_in", score.alias("score"))
 
 
-def _hop(walks: DataFrame, damping: float) -> DataFrame:
-    """Move the walks one link on, in one shuffle: a node sends its own row to itself and a share to each target."""
-    stays = F.col("place") == 0
-    arriving = F.coalesce(F.sum(F.when(~stays, damping * F.col("moving") / F.size("targets"))), F.lit(0.0))
-    targets, n_in, visits = (F.max(F.when(stays, F.col(name))) for name in ("targets", "n_in", "visits"))
+def _moves(links: DataFrame, damping: float) -> DataFrame:
+    """``(node, target, share)`` per link. A move to itself with a share of 0 keeps every movie in the walks."""
+    edges = links.selectExpr("popular_id AS node", "movie_id AS target")
+    shares = edges.where("node != target").withColumn("share", damping / F.count("*").over(Window.partitionBy("node")))
+    return shares.union(_nodes(edges).selectExpr("node", "node", "0D"))
+
+
+def _hop(walks: DataFrame, moves: DataFrame) -> DataFrame:
+    """Lengthen the walks by one link; ``moving`` is what the longest of them add to ``visits``.
+
+    Both sides of the join are already partitioned by node, so a hop is one shuffle of partial sums.
+    """
     return (
-        walks.select("*", F.posexplode(F.concat(F.array("node"), "targets")).alias("place", "to"))
-        .groupBy(F.col("to").alias("node"))
-        .agg(targets.alias("targets"), n_in.alias("n_in"), (visits + arriving).alias("visits"), arriving.alias("moving"))
+        walks.hint("merge")
+        .join(moves, "node")
+        .groupBy(F.col("target").alias("node"))
+        .agg(
+            F.expr("1 + sum(visits * share) AS visits"),
+            F.expr("sum(moving * share) AS moving"),
+            F.expr("count(*) - 1 AS n_in"),
+        )
     )
 
 
@@ -135,14 +144,14 @@ def dense_core(ratings: DataFrame, min_movies: int = 5, min_users: int = 20) ->
     The edges are written once. A pass only subtracts the edges of the members that just fell out.
     """
     edges = materialize(watched_pairs(ratings))
-    ends = edges.selectExpr("stack(2, true, user_id, movie_id, false, movie_id, user_id) AS (is_user, member_id, partner)")
     member = ["is_user", "member_id"]
+    ends = edges.selectExpr("stack(2, true, user_id, movie_id, false, movie_id, user_id)").toDF(*member, "partner")
     too_thin = F.col("degree") < F.when(F.col("is_user"), min_movies).otherwise(min_users)
     members = ends.groupBy(*member).agg(F.count("*").alias("degree"))
     while True:
         members, fallen = materialize_measured(members, n=F.count_if(too_thin))
         if not fallen["n"]:
-            return members.select(F.when(F.col("is_user"), "user").otherwise("movie").alias("kind"), "member_id", "degree")
+            return members.selectExpr("if(is_user, 'user', 'movie') AS kind", "member_id", "degree")
         losses = (
             ends.join(broadcast_if_few(members.where(too_thin).select(*member), fallen["n"]), member, "left_semi")
             .groupBy((~F.col("is_user")).alias("is_user"), F.col("partner").alias("member_id"))

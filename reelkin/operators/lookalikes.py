@@ -9,12 +9,14 @@ from __future__ import annotations
 import math
 import random
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.scores import jaccard
 from reelkin.operators.cooccurrence import pair_counts
+from reelkin.operators.graph import components
 from reelkin.operators.ratings import watched_pairs
 from reelkin.workspace import materialize, materialize_measured, tasks_for
 
@@ -25,35 +27,46 @@ HASHES_PER_ROW = 32
 # A row's bands share its minima. With more than this many, another row does more for the same cost.
 BANDS_PER_ROW = 32
 MEMBERS_PER_TASK = 2_000_000
+# Minima per band. More cost more hashes and bring fewer false candidates; a high threshold affords more.
+MOVIE_BAND_SIZE = 3
+USER_BAND_SIZE = 8
+
+
+class _Search(NamedTuple):
+    """The sets with their ``original``, the verified pairs of originals, and the tasks that their size calls for."""
+
+    sets: DataFrame
+    close: DataFrame
+    tasks: int
 
 
 def similar_movies(ratings: DataFrame, min_users: int = 20, threshold: float = 0.3) -> DataFrame:
     """``(movie_a, movie_b, jaccard_estimate)`` of movies with much the same audience, popular or not."""
     members = watched_pairs(ratings).select(F.col("movie_id").alias("set_id"), F.col("user_id").alias("element"))
-    pairs = similar_sets(members, min_users, threshold, band_size=3)
+    pairs = similar_sets(members, min_users, threshold, MOVIE_BAND_SIZE)
     return pairs.drop("n_common").toDF("movie_a", "movie_b", "jaccard_estimate")
 
 
 def lookalike_users(ratings: DataFrame, min_movies: int = 10, threshold: float = 0.8) -> DataFrame:
     """``(user_a, user_b, n_common, jaccard)`` of accounts that rated nearly the same movies."""
     members = watched_pairs(ratings).toDF("set_id", "element")
-    return similar_sets(members, min_movies, threshold, band_size=8).toDF("user_a", "user_b", "n_common", "jaccard")
+    return similar_sets(members, min_movies, threshold, USER_BAND_SIZE).toDF("user_a", "user_b", "n_common", "jaccard")
 
 
-def similar_sets(members: DataFrame, min_size: int, threshold: float, band_size: int) -> DataFrame:
-    """``(set_a, set_b, n_common, jaccard)``, lower id first, from distinct ``(set_id, element)`` rows.
+def account_rings(ratings: DataFrame, min_movies: int = 10, threshold: float = 0.8) -> DataFrame:
+    """``(user_id, ring_id, n_accounts)``: the groups that :func:`lookalike_users` connect, named by their lowest id.
 
-    Equal sets are searched for once, through their lowest id, so a farm of copies crowds no bucket.
-    A larger ``band_size`` costs more hashes and brings fewer false candidates.
+    Keeping one account per ring undoes a farm's effect on the model. Copies aren't paired with each other, so
+    the work stays linear in the size of a farm.
     """
-    members, measured = materialize_measured(members, n=F.count("*"))
-    tasks = tasks_for(members.sparkSession, measured["n"] / MEMBERS_PER_TASK)
-    sets = materialize(_group_copies(members, min_size))
-    originals = sets.where(F.col("set_id") == F.col("original"))
-    # With a set's members side by side, its minima are complete before they are shuffled.
-    members = materialize(members.join(originals, "set_id", "left_semi").repartitionByRange(tasks, "set_id", "element"))
-    close = _verify(_candidates(members, threshold, band_size), originals, members, threshold)
+    sets, close, _ = _search(watched_pairs(ratings).toDF("set_id", "element"), min_movies, threshold, USER_BAND_SIZE)
+    edges = sets.where("set_id != original").select("set_id", "original").union(close.select("item_a", "item_b"))
+    return components(materialize(edges)).toDF("user_id", "ring_id", "n_accounts")
 
+
+def similar_sets(members: DataFrame, min_size: int, threshold: float, band_size: int) -> DataFrame:
+    """``(set_a, set_b, n_common, jaccard)``, lower id first, from distinct ``(set_id, element)`` rows."""
+    sets, close, tasks = _search(members, min_size, threshold, band_size)
     for side, other in (("a", "b"), ("b", "a")):
         copies = sets.select(F.col("original").alias(f"item_{side}"), F.col("set_id").alias("copy"))
         close = close.repartition(tasks, f"item_{side}", f"item_{other}").join(copies, f"item_{side}")
@@ -68,6 +81,17 @@ def similar_sets(members: DataFrame, min_size: int, threshold: float, band_size:
     return near.union(equal).toDF("set_a", "set_b", "n_common", "jaccard")
 
 
+def _search(members: DataFrame, min_size: int, threshold: float, band_size: int) -> _Search:
+    """Equal sets are searched for once, through their lowest id, so a farm of copies crowds no bucket."""
+    members, measured = materialize_measured(members, n=F.count("*"))
+    tasks = tasks_for(members.sparkSession, measured["n"] / MEMBERS_PER_TASK)
+    sets = materialize(_group_copies(members, min_size))
+    originals = sets.where(F.col("set_id") == F.col("original"))
+    # With a set's members side by side, its minima are complete before they are shuffled.
+    members = materialize(members.join(originals, "set_id", "left_semi").repartitionByRange(tasks, "set_id", "element"))
+    return _Search(sets, _verify(_candidates(members, threshold, band_size), originals, members, threshold), tasks)
+
+
 def _group_copies(members: DataFrame, min_size: int) -> DataFrame:
     """``(set_id, size, original, n_copies)`` of the sets that take part; a 128-bit digest tells equal ones."""
     digests = [F.bit_xor(F.xxhash64(F.lit(half), "element")).alias(half) for half in ("digest_1", "digest_2")]

@@ -32,7 +32,7 @@ def numbered(rows: DataFrame, name: str) -> DataFrame:
 
     Each task counts its own rows, and only the first and last count of each are gathered.
     """
-    counted = materialize(rows.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id"))
+    counted = materialize(rows.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
     ranges = counted.groupBy("_range").agg(F.min("_id"), F.count("*")).collect()
     first_ids = {number: first_id for number, first_id, _ in ranges}
     starts = _totals_before({number: n_rows for number, _, n_rows in ranges})
@@ -40,17 +40,20 @@ def numbered(rows: DataFrame, name: str) -> DataFrame:
     return counted.withColumn(name, F.col("_id") + _of_range(shifts)).drop("_range", "_id")
 
 
-def with_running_total(rows: DataFrame, order: Order, amount: str, total: str) -> DataFrame:
-    """Add ``total``: the whole-number column ``amount``, summed over the whole table up to and including the row.
+def with_running_totals(rows: DataFrame, order: Order, **amounts: Column | str) -> DataFrame:
+    """Add a column for each whole-number amount: its sum over the whole table up to and including the row.
 
     The ordered table is cut into ranges, each of which is summed by its own task. Spark draws their bounds
-    from a sample, so the ranges are stored to keep them fixed. Only one subtotal per range is gathered.
+    from a sample, so the ranges are stored to keep them fixed. Only the subtotals of the ranges are gathered.
     """
     ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    starts = _totals_before(dict(ranged.groupBy("_range").agg(F.sum(amount)).collect()))
+    subtotals = ranged.groupBy("_range").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items())).collect()
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    by_range = ranged.repartitionById(len(starts), F.col("_range"))
-    return by_range.withColumn(total, _of_range(starts) + F.sum(amount).over(so_far)).drop("_range")
+    totals = {
+        name: _of_range(_totals_before({row["_range"]: row[name] for row in subtotals})) + F.sum(amount).over(so_far)
+        for name, amount in amounts.items()
+    }
+    return ranged.repartitionById(max(len(subtotals), 1), F.col("_range")).withColumns(totals).drop("_range")
 
 
 def with_next(rows: DataFrame, group: str, order: Sequence[str], value: str, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.lists import collect_sorted
 from reelkin.functions.scores import within_scale
-from reelkin.operators.ranking import top_k, with_next, with_running_total
+from reelkin.operators.ranking import top_k, with_next, with_running_totals
 from reelkin.operators.tiles import measure_groups
 from reelkin.settings import DEFAULT_RULES
 from reelkin.workspace import materialize, side_by_side
@@ -84,8 +84,8 @@ def _cut_into_blocks(entries: DataFrame, movies: DataFrame, block_size: int) ->
     runs = entries.join(movies, "movie_id", "left_semi").groupBy(*entries.columns).count()
     runs, movies = side_by_side(
         entries.sparkSession,
-        lambda: with_running_total(runs, entries.columns, "count", "run_end"),
-        lambda: materialize(with_running_total(movies, ["movie_id"], "n_ratings", "movie_end")),
+        lambda: with_running_totals(runs, entries.columns, run_end="count"),
+        lambda: materialize(with_running_totals(movies, ["movie_id"], movie_end="n_ratings")),
     )
     end = F.col("run_end") - (F.col("movie_end") - F.col("n_ratings"))
     start = end - F.col("count")

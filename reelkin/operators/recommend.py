@@ -89,6 +89,16 @@ def recommend_by_similarity(watched: DataFrame, links: DataFrame, movies: DataFr
     return best.select("user_id", "rank", "movie_id", "score", "n_sources")
 
 
+def prospects(watched: DataFrame, links: DataFrame, k: int = 100) -> DataFrame:
+    """``(movie_id, rank, user_id, score, n_sources)``: whom to tell about a movie.
+
+    These are the ``k`` users who haven't seen it and whose watched movies have the highest summed similarity to it.
+    """
+    unseen = candidates(watched, links).where(~F.col("watched"))
+    best = top_k(unseen, ["movie_id"], [comparable("score").desc(), "user_id"], k)
+    return best.select("movie_id", "rank", "user_id", "score", "n_sources")
+
+
 def reasons(watched: DataFrame, links: DataFrame, means: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """For each recommended movie, the watched movie most similar to it: "because you watched ..."."""
     titles = one_title_each(means).select(F.col("movie_id").alias("because_id"), F.col("title").alias("because_title"))

@@ -16,6 +16,7 @@ from reelkin.workspace import materialize
 # 2**13 registers give a standard error of about 1.2% in at most 8 KiB.
 SKETCH_BITS = 13
 QUANTILE_ACCURACY = 10_000
+QUANTILES_PER_MILLE = (250, 500, 750, 900, 990, 999, 1000)
 
 
 def audience_sketches(sources: Mapping[str, DataFrame]) -> DataFrame:
@@ -38,7 +39,7 @@ def audience_estimates(sketches: DataFrame, sources: Sequence[str]) -> DataFrame
     return sketches.groupBy("movie_id").agg(*estimates)
 
 
-def activity_quantiles(ratings: DataFrame, per_mille: Sequence[int] = (250, 500, 750, 900, 990, 999, 1000)) -> DataFrame:
+def activity_quantiles(ratings: DataFrame, per_mille: Sequence[int] = QUANTILES_PER_MILLE) -> DataFrame:
     """``(kind, per_mille, n_members, n_ratings)``: quantiles of ratings per user and per movie.
 
     A quantile's position is off by at most one ten-thousandth of the members; the maximum is exact.

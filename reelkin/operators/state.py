@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.lists import collect_in_order, empty_list, or_empty, ordered_set
 from reelkin.operators.ranking import top_k
-from reelkin.operators.ratings import PAIR, identified
+from reelkin.operators.ratings import PAIR, first_ratings, identified
 from reelkin.operators.recommend import best_rated_first
 from reelkin.settings import LIST_LENGTH
 
@@ -26,7 +26,10 @@ def enrol(state: DataFrame, viewers: DataFrame) -> DataFrame:
 
 
 def watched_movies(state: DataFrame) -> DataFrame:
-    """The distinct non-null ``(user_id, movie_id)`` of the watch lists."""
+    """The distinct non-null ``(user_id, movie_id)`` of the watch lists.
+
+    Partition ``state`` by user first: then recommending with a broadcast model needs no further shuffle.
+    """
     return state.select("user_id", F.explode(ordered_set("movie_list")).alias("movie_id"))
 
 
@@ -71,11 +74,16 @@ def refresh_lists(state: DataFrame, fresh: DataFrame, model: str) -> DataFrame:
     return state.join(fresh, "user_id", "left").withColumns(changes)
 
 
-def state_from_history(firsts: DataFrame, recommended: DataFrame) -> DataFrame:
-    """State for everyone in ``firsts``: their movies in the order of ``first_at``, and their recommendations."""
-    watched = firsts.groupBy("user_id").agg(collect_in_order(F.col("movie_id"), "first_at").alias("movie_list"))
-    lists = recommended.groupBy("user_id").agg(collect_in_order(F.col("movie_id"), "rank").alias("recommend_list"))
-    return watched.join(lists, "user_id", "left").withColumn("recommend_list", or_empty("recommend_list"))
+def lists_from_history(ratings: DataFrame) -> DataFrame:
+    """``(user_id, movie_list)``: each user's distinct movies, in the order of their earliest ratings."""
+    movies = collect_in_order(F.col("movie_id"), "first_at")
+    return first_ratings(ratings).groupBy("user_id").agg(movies.alias("movie_list"))
+
+
+def with_recommend_lists(lists: DataFrame, recommended: DataFrame) -> DataFrame:
+    """Add ``recommend_list``, the ids of a user's ranked rows; it is empty if they have none."""
+    ids = recommended.groupBy("user_id").agg(collect_in_order(F.col("movie_id"), "rank").alias("recommend_list"))
+    return lists.join(ids, "user_id", "left").withColumn("recommend_list", or_empty("recommend_list"))
 
 
 def titled_recommendations(state: DataFrame, means: DataFrame, k: int = LIST_LENGTH) -> DataFrame:

@@ -35,3 +35,8 @@ def approx_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_lookalike_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that rated nearly the same movies."""
     return lookalikes.lookalike_users(read_table(spark, data_dir, "ratings"))
+
+
+def lookalike_account_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of accounts that copy each other, so that all but one of each can be kept out of training."""
+    return lookalikes.account_rings(read_table(spark, data_dir, "ratings"))

@@ -16,7 +16,8 @@ _TIMELY = f"""(
     WHERE rated_at BETWEEN floor(epoch(received_at)) - 86400 AND floor(epoch(received_at)) + 600)"""
 
 LIVE_MESSAGE_PARSE = f"""
-SELECT msg_id, accepted, CASE WHEN accepted THEN user_id END AS user_id, CASE WHEN accepted THEN movie_id END AS movie_id
+SELECT msg_id, accepted, CASE WHEN accepted THEN user_id END AS user_id,
+    CASE WHEN accepted THEN movie_id END AS movie_id
 FROM {PARSED_MESSAGES}
 """
 

@@ -47,3 +47,8 @@ def ratings_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which movies vanish from the mean-rating table or stand in it twice, and why."""
     return audits.audit_catalog_join(*read_tables(spark, data_dir, "ratings", "movies"))
+
+
+def rating_shift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each movie's live ratings of a day depart from its history."""
+    return audits.rating_shifts(*read_tables(spark, data_dir, "ratings", "live_ratings"))

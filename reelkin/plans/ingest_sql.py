@@ -5,8 +5,10 @@ from reelkin.plans.inputs_sql import (
     CHECKED_RATING_LINES,
     CSV_MOVIES,
     CSV_RATINGS,
+    EVENTS,
     IDENTIFIED,
     LISTED,
+    VALID,
     WATCHED_PAIRS,
 )
 
@@ -69,3 +71,16 @@ SELECT movie_id, n_ratings, catalog_rows, n_titles, CASE
     WHEN n_titles > 1 THEN 'many_titles' WHEN title IS NULL THEN 'no_title' ELSE 'ok' END AS status
 FROM counted
 """
+
+RATING_SHIFT_ALERTS = f"""
+WITH history AS (
+    SELECT movie_id, count(*) AS n, avg(opinion) AS history_avg, greatest(stddev_pop(opinion), 0.5) AS spread
+    FROM (SELECT movie_id, avg(rating) AS opinion FROM {VALID} GROUP BY user_id, movie_id) GROUP BY movie_id),
+dated AS (SELECT *, make_timestamp(epoch_us(received_at))::DATE AS day FROM {EVENTS} WHERE rating BETWEEN 0.5 AND 5),
+live AS (
+    SELECT movie_id, day, count(*) AS n_users, avg(opinion) AS live_avg
+    FROM (SELECT movie_id, day, avg(rating) AS opinion FROM dated GROUP BY user_id, movie_id, day) GROUP BY ALL)
+SELECT live.*, history_avg, (live_avg - history_avg) / spread / sqrt(1 / n_users + 1 / n) AS z_score,
+    abs(round(z_score, 9)) >= 3 AS alert
+FROM live JOIN history USING (movie_id) WHERE n_users >= 10 AND n >= 10
+"""

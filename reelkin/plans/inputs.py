@@ -9,10 +9,11 @@ from reelkin.operators.similarity import neighbours
 from reelkin.operators.state import watched_movies
 from reelkin.sources.csv_files import restore_files
 from reelkin.sources.tables import read_table, read_tables
-from reelkin.workspace import materialize, side_by_side, work_folder
+from reelkin.workspace import materialize, side_by_side, spread_by, work_folder
 
 
 def new_store(spark: SparkSession) -> str:
+    """A fresh folder for the tables that one run of a query stores."""
     return work_folder(spark, "store")
 
 
@@ -22,7 +23,8 @@ def csv_folder(spark: SparkSession, data_dir: str, lines_table: str) -> str:
 
 
 def stored_watched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return watched_movies(read_table(spark, data_dir, "watch_state"))
+    """The ``(user_id, movie_id)`` of the stored watch lists."""
+    return watched_movies(spread_by(read_table(spark, data_dir, "watch_state"), "user_id"))
 
 
 def trained_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,8 @@ CSV_MOVIES = f"(SELECT movie_id, title FROM {CHECKED_MOVIE_LINES} WHERE reason I
 
 PARSED_MESSAGES = f"""(
     WITH split AS (
-        SELECT *, list_transform(string_split(payload, ','), lambda x: trim(x, ' ' || chr(9) || chr(10) || chr(13))) AS f
+        SELECT *,
+            list_transform(string_split(payload, ','), lambda x: trim(x, ' ' || chr(9) || chr(10) || chr(13))) AS f
         FROM live_messages),
     typed AS (
         SELECT msg_id, received_at, to_timestamp(floor(epoch(received_at) / 5) * 5) AS batch_start,

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelkin.operators import evaluation, recommend
-from reelkin.operators.ratings import PAIR, popular_movies
+from reelkin.jobs.training import train
+from reelkin.operators import audits, evaluation, recommend
+from reelkin.operators.ratings import PAIR, popular_movies, with_live_events
 from reelkin.operators.similarity import from_wide
 from reelkin.operators.timeline import recommendation_timeline
-from reelkin.plans.inputs import links_and_means, stored_watched, trained_links
+from reelkin.plans.inputs import links_and_means, new_store, stored_watched, trained_links
 from reelkin.plans.offline import similar_table_publish
 from reelkin.sources.messages import accepted_messages
 from reelkin.sources.tables import read_table, read_tables
+from reelkin.workspace import side_by_side
 
 
 def recommendation_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +73,20 @@ def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbour_rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live ratings as predicted from each user's own ratings of similar movies."""
     return evaluation.predict_from_neighbours(*read_tables(spark, data_dir, "ratings", "live_ratings"))
+
+
+def movie_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each movie, the hundred stored users who haven't seen it and are most likely to want to."""
+    return recommend.prospects(stored_watched(spark, data_dir), trained_links(spark, data_dir))
+
+
+def recommendation_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each stored user's list would change if the model were retrained with the live ratings."""
+    ratings, live, movies = read_tables(spark, data_dir, "ratings", "live_ratings", "movies")
+    models = side_by_side(
+        spark,
+        lambda: train(ratings, movies, new_store(spark)),
+        lambda: train(with_live_events(ratings, live), movies, new_store(spark)),
+    )
+    watched = stored_watched(spark, data_dir)
+    return audits.compare_lists(*(recommend.recommend(watched, model.links, model.movies) for model in models))

@@ -11,8 +11,10 @@ from reelkin.plans.inputs_sql import (
     STORED_WATCHED,
     VALID,
     WATCHED_PAIRS,
+    WITH_LIVE_EVENTS,
     fresh_lists,
     links,
+    model,
     recommended,
     watched,
 )
@@ -123,3 +125,28 @@ FROM (SELECT DISTINCT user_id, movie_id FROM {EVENTS}) a
     LEFT JOIN general g ON g.movie_id = a.movie_id
 GROUP BY a.user_id, a.movie_id
 """
+
+MOVIE_PROSPECTS = f"""
+WITH {_STORED}, scored AS (
+    SELECT user_id, movie_id, sum(jaccard) AS score, count(*) AS n_sources
+    FROM suggested ANTI JOIN seen USING (user_id, movie_id) GROUP BY user_id, movie_id)
+SELECT movie_id, row_number() OVER (PARTITION BY movie_id ORDER BY round(score, 9) DESC, user_id)::INT AS rank,
+    user_id, score, n_sources
+FROM scored QUALIFY rank <= 100
+"""
+
+RECOMMENDATION_CHANGE_REPORT = f"""
+WITH seen AS MATERIALIZED {STORED_WATCHED},
+old_lists AS (WITH {MODEL} SELECT user_id, ids FROM {fresh_lists("seen")} WHERE ids <> []),
+new_lists AS (WITH {model(WITH_LIVE_EVENTS)} SELECT user_id, ids FROM {fresh_lists("seen")} WHERE ids <> []),
+paired AS (
+    SELECT user_id, coalesce(o.ids, []) AS old_list, coalesce(n.ids, []) AS new_list
+    FROM old_lists o FULL JOIN new_lists n USING (user_id)),
+compared AS (
+    SELECT *, list_unique(list_filter(new_list, lambda id: NOT list_contains(old_list, id)))::INT AS n_added,
+        list_unique(list_filter(old_list, lambda id: NOT list_contains(new_list, id)))::INT AS n_dropped
+    FROM paired)
+SELECT *, CASE WHEN old_list = [] THEN 'gained' WHEN new_list = [] THEN 'lost' WHEN old_list = new_list THEN 'same'
+    WHEN n_added + n_dropped = 0 THEN 'reordered' ELSE 'changed' END AS status
+FROM compared
+"""

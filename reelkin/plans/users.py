@@ -36,7 +36,8 @@ def recommend_list_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored recommendation list after retraining: replaced, emptied or kept."""
     state, ratings, movies = read_tables(spark, data_dir, "watch_state", "ratings", "movies")
     store = new_store(spark)
-    return maintenance.refresh_recommendations(state, train(ratings, movies, store), UserStore(spark, store)).drop("model")
+    model = train(ratings, movies, store)
+    return maintenance.refresh_recommendations(state, model, UserStore(spark, store)).drop("model")
 
 
 def recommend_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

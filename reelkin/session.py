@@ -13,6 +13,10 @@ SESSION_DEFAULTS = {
     # Joins on movie_id meet blockbusters. Split their partitions even if that costs another shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Batches and passes repeat their plans. Keep their compiled code, and let all streams share it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -58,7 +58,8 @@ class FeedHealth(BatchWritingJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """A row per message, and one more when a user first shows in an interval: distinct users can't be added up."""
-        messages = parse_messages(stream).select(interval_start("received_at", self.seconds).alias("batch_start"), "user_id")
+        interval = interval_start("received_at", self.seconds).alias("batch_start")
+        messages = parse_messages(stream).select(interval, "user_id")
         recent = messages.withWatermark("batch_start", f"{self.seconds + DISORDER_SECONDS} seconds")
         senders = first_seen(recent, ["batch_start", "user_id"])
         return messages.withColumn("is_new", F.lit(False)).union(senders.withColumn("is_new", F.lit(True)))
@@ -75,7 +76,7 @@ class FeedHealth(BatchWritingJob):
         return self.intervals.read()
 
 
-class TrendingMovies(TableUpdatingJob):
+class TrendingMovies(BatchWritingJob):
     """The ``k`` movies with the most distinct users in each sliding window of rating time."""
 
     name = "trending"
@@ -86,27 +87,29 @@ class TrendingMovies(TableUpdatingJob):
     ) -> None:
         super().__init__(spark, store)
         self.length, self.slide, self.k = length, slide, k
-        schema = "window_start timestamp, rank int, movie_id bigint, n_users bigint"
-        self.charts = KeyedTable(spark, f"{store}/{self.name}", schema, ["window_start", "rank"])
+        self.audiences = CounterTable(
+            spark,
+            f"{store}/{self.name}/audiences",
+            "window_start timestamp, movie_id bigint, n_users bigint",
+            ["window_start", "movie_id"],
+        )
+        self.charts = KeyedTable(
+            spark,
+            f"{store}/{self.name}/charts",
+            "window_start timestamp, rank int, movie_id bigint, n_users bigint",
+            ["window_start", "rank"],
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            timely_events(stream)
-            .select(F.window("rating_time", self.length, self.slide), *PAIR)
-            .dropDuplicates()
-            .groupBy("window", "movie_id")
-            .agg(F.count("*").alias("n_users"))
-            .select(F.col("window.start").alias("window_start"), "movie_id", "n_users")
-        )
+        """A row whenever a movie gains a user in a window."""
+        in_windows = timely_events(stream).select(F.window("rating_time", self.length, self.slide), *PAIR)
+        return first_seen(in_windows, ["window", *PAIR]).selectExpr("window.start AS window_start", "movie_id")
 
-    def update(self, batch: DataFrame, label: str) -> None:
-        """Counts only grow, so a window's new chart comes from its old chart and its changed movies."""
-        contenders = (
-            batch.unionByName(self.charts.look_up(batch, before=label).drop("rank"))
-            .groupBy("window_start", "movie_id")
-            .agg(F.max("n_users").alias("n_users"))
-        )
-        self.charts.apply(top_k(contenders, ["window_start"], [F.desc("n_users"), "movie_id"], self.k), label)
+    def write(self, batch: DataFrame, label: str) -> None:
+        """Add the new users to the stored audiences, and chart the windows that gained any."""
+        gains = self.audiences.apply(batch.groupBy(*self.audiences.key).agg(F.count("*").alias("n_users")), label)
+        audiences = self.audiences.look_up(gains)
+        self.charts.apply(top_k(audiences, ["window_start"], [F.desc("n_users"), "movie_id"], self.k), label)
 
     def result(self) -> DataFrame:
         return self.charts.read()
@@ -130,7 +133,8 @@ class ViewingSessions(TableUpdatingJob):
         self.sessions = KeyedTable(spark, f"{store}/{self.name}", schema, ["user_id", "first_at"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return first_seen(timely_events(stream), ["event_id", *PAIR, "rated_at", "rating_time"]).select(*PAIR, "rated_at")
+        events = first_seen(timely_events(stream), ["event_id", *PAIR, "rated_at", "rating_time"])
+        return events.select(*PAIR, "rated_at")
 
     def update(self, batch: DataFrame, label: str) -> None:
         # Events within one gap-long slot always share a session, so a busy user shrinks to a row per slot.

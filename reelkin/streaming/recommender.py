@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,10 @@ from reelkin.sources.store import BatchFolders, KeyedTable
 from reelkin.sources.tables import LIVE_MESSAGES
 from reelkin.sources.users import UserStore
 from reelkin.streaming.job import Running, TableUpdatingJob
-from reelkin.workspace import materialize, side_by_side
+from reelkin.workspace import materialize_measured, side_by_side
+
+# Watch list entries per task: few enough for a task to end well within a batch interval.
+ENTRIES_PER_TASK = 50_000
 
 
 class LiveRecommender(TableUpdatingJob):
@@ -56,11 +61,9 @@ class LiveRecommender(TableUpdatingJob):
 
     def update(self, batch: DataFrame, label: str) -> None:
         model = self.models.current()
-        join_type = "right" if self.admit_unknown else "inner"
-        extended = extend_lists(self.users.look_up(batch, before=label), arrivals(batch, "msg_id"), join_type)
         lists, _ = side_by_side(
             self.spark,
-            lambda: materialize(extended.drop("n_added")),
+            lambda: self._extended_lists(batch, label),
             lambda: self.quarantine.write(rejected(batch), label),
         )
         fresh = recommendation_lists(watched_movies(lists), model.links, model.movies, self.k)
@@ -72,6 +75,13 @@ class LiveRecommender(TableUpdatingJob):
     def result(self) -> DataFrame:
         return self.users.read()
 
+    def _extended_lists(self, batch: DataFrame, label: str) -> DataFrame:
+        """The state of the batch's users with their new movies, partitioned by user."""
+        stored = self.users.look_up(batch, before=label)
+        extended = extend_lists(stored, arrivals(batch, "msg_id"), "right" if self.admit_unknown else "inner")
+        lists, measured = materialize_measured(extended.drop("n_added"), n_entries=F.sum(F.size("movie_list")))
+        return lists.repartition(math.ceil((measured["n_entries"] or 1) / ENTRIES_PER_TASK), "user_id")
+
 
 def serve(
     messages: DataFrame,

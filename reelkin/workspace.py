@@ -91,6 +91,13 @@ def tasks_for(spark: SparkSession, taskfuls: float) -> int:
     return cores * min(max(math.ceil(taskfuls / cores), 1), MOST_WAVES)
 
 
+def spread_by(frame: DataFrame, *key: str) -> DataFrame:
+    """Shuffle compact rows that are about to multiply. Spark doesn't merge these partitions for being small."""
+    spark = frame.sparkSession
+    partitions = spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism
+    return frame.repartition(int(partitions), *key)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs at once, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor(len(steps)) as pool:

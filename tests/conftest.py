@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "6g",
+    # The tables are too small for the JVM's optimizing compiler to pay off.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     # Far from UTC and off the full hour, so that a result that depends on the time zone shows.
     "spark.sql.session.timeZone": "Asia/Kathmandu",
 }

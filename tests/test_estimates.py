@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from reelkin.operators.lookalikes import similar_sets
+from reelkin.operators.lookalikes import account_rings, similar_sets
 from reelkin.operators.sketches import activity_quantiles, audience_estimates, audience_sketches, heavy_pairs
 from reelkin.plans import estimates
 from reelkin.plans.inputs_sql import EVENTS, IDENTIFIED, WATCHED_PAIRS
@@ -41,7 +41,8 @@ def test_lookalike_users_are_found(spark, small_tables):
 
 def test_copies_pair_with_each_other_and_with_near_copies(spark):
     base = set(range(20))
-    sets = {-5: base, 3: base, 2**40: base, 7: base | {99}, 1: base | {99}, 8: set(range(50, 70)), 9: {1, 2}, 10: {1, 2}}
+    sets = {-5: base, 3: base, 2**40: base, 7: base | {99}, 1: base | {99}}
+    sets |= {8: set(range(50, 70)), 9: {1, 2}, 10: {1, 2}}
     members = spark.createDataFrame([(i, e) for i, s in sets.items() for e in s], "set_id bigint, element bigint")
     expected = [
         (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
@@ -50,6 +51,21 @@ def test_copies_pair_with_each_other_and_with_near_copies(spark):
     assert_same_rows(similar_sets(members, min_size=10, threshold=0.8, band_size=8), expected)
 
 
+def test_a_ring_holds_copies_and_chains_of_near_copies(spark):
+    histories = {5: range(20), 2**40: range(20), -3: range(1, 21), 8: range(2, 22), 9: range(3, 23)}
+    histories |= {20: range(50, 60), 21: [*range(50, 60), 50], 22: range(55, 65), 30: [1, 2], 31: [1, 2]}
+    rows = [(user, movie) for user, movies in histories.items() for movie in movies] + [(None, 1), (22, None)]
+    expected = [(user, -3, 5) for user in (5, 2**40, -3, 8, 9)] + [(20, 20, 2), (21, 20, 2)]
+    assert_same_rows(account_rings(ratings_of(spark, rows)), expected)
+
+
+def test_rings_join_the_lookalike_accounts_and_no_others(spark, small_tables):
+    truth = exact_similar_sets(small_tables, "user_id", "movie_id", 10, 0.8)
+    ring_of = {user: ring for user, ring, _ in estimates.lookalike_account_rings(spark, small_tables).collect()}
+    assert set(ring_of) <= {user for pair in truth for user in pair}
+    assert sum(ring_of.get(a, a) == ring_of.get(b, b) for a, b in truth) >= 0.97 * len(truth) > 0
+
+
 def test_heavy_pairs_are_exact(spark, small_tables):
     expected = connect(small_tables).sql(f"""
         SELECT a.movie_id, b.movie_id, count(*)
@@ -67,7 +83,9 @@ def test_audience_estimates_are_close(spark, small_tables):
     exact = connect(small_tables).sql(f"""
         SELECT movie_id, count(DISTINCT user_id) FILTER (NOT live), count(DISTINCT user_id) FILTER (live),
             count(DISTINCT user_id)
-        FROM (SELECT user_id, movie_id, false AS live FROM {IDENTIFIED} UNION ALL SELECT user_id, movie_id, true FROM {EVENTS})
+        FROM (
+            SELECT user_id, movie_id, false AS live FROM {IDENTIFIED}
+            UNION ALL SELECT user_id, movie_id, true FROM {EVENTS})
         GROUP BY movie_id ORDER BY movie_id""")
     truth = np.array(exact.fetchall())
     found = np.array(sorted(estimates.approx_distinct_raters(spark, small_tables).collect()))
@@ -76,7 +94,10 @@ def test_audience_estimates_are_close(spark, small_tables):
 
 
 def test_a_user_of_both_sources_counts_once_in_the_union(spark):
-    sources = {"old": ratings_of(spark, [(1, 5), (1, 5), (2, 5), (None, 6)]), "new": ratings_of(spark, [(2, 5), (0, 7)])}
+    sources = {
+        "old": ratings_of(spark, [(1, 5), (1, 5), (2, 5), (None, 6)]),
+        "new": ratings_of(spark, [(2, 5), (0, 7)]),
+    }
     assert_same_rows(audience_estimates(audience_sketches(sources), list(sources)), [(5, 2, 1, 2), (7, 0, 1, 1)])
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelkin.operators import ratings
-from reelkin.operators.ranking import with_rank, with_running_total
+from reelkin.operators.ranking import with_rank, with_running_totals
 from reelkin.operators.tiles import spread_over_tiles
 from tests.builders import ratings_of
 from tests.comparison import assert_same_rows
@@ -28,7 +28,7 @@ def test_ranks_and_running_totals_span_all_ranges(spark, n_rows):
     assert_same_rows(with_rank(rows, [F.desc("id")]), [(i, i % 7, n_rows - i) for i in ids])
     totals = accumulate(i % 7 for i in ids)
     expected = [(i, i % 7, total) for i, total in zip(ids, totals)]
-    assert_same_rows(with_running_total(rows, [F.desc("id")], "amount", "total"), expected)
+    assert_same_rows(with_running_totals(rows, [F.desc("id")], total="amount"), expected)
 
 
 def test_rater_blocks_cut_through_runs_of_equal_entries(spark):

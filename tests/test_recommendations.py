@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import random
+import re
 
 from reelkin.operators import recommend, state
 from reelkin.operators.catalog import movie_means
 from reelkin.operators.evaluation import exposure, hit_measures
 from reelkin.operators.timeline import recommendation_timeline
+from reelkin.workspace import materialize, spread_by
 from tests.builders import at, events_of, links_of, means_of, movies_of, ratings_of, state_of, viewers_of, watched_of
 from tests.comparison import assert_same_rows
 
+RANKED = "user_id bigint, rank int, movie_id bigint"
 LINKS = {10: [30, 20], 20: [30, 40], 60: [99]}
 MEANS = [(10, 4.0, "A"), (20, 3.5, "B"), (30, 3.625, "C"), (40, 2.75, "D"), (50, 4.0, "E")]
 
@@ -28,7 +33,8 @@ def test_the_cut_comes_after_watched_movies_are_removed(spark):
 
 
 def test_ties_and_missing_values_have_a_fixed_order(spark):
-    means = means_of(spark, [(2, None, "a"), (3, 1.0, None), (3, 1.0, "é"), (3, 1.0, "Z"), (4, 1.0, "a"), (5, 2.0, "z")])
+    titles = [(3, 1.0, None), (3, 1.0, "é"), (3, 1.0, "Z")]
+    means = means_of(spark, [(2, None, "a"), *titles, (4, 1.0, "a"), (5, 2.0, "z")])
     found = recommend.recommend(watched_of(spark, {1: [1]}), links_of(spark, {1: [2, 3, 4, 5, 6]}), means, k=9)
     ranked = [(row.movie_id, row.title) for row in found.orderBy("rank").collect()]
     assert ranked == [(5, "z"), (3, "Z"), (3, "é"), (3, None), (4, "a"), (2, "a")]
@@ -73,7 +79,7 @@ def test_enrolling_leaves_existing_state_alone(spark):
 def test_the_chart_fills_lists_however_much_of_it_was_watched(spark):
     chart = spark.createDataFrame([(100 + place, place) for place in range(1, 31)], "movie_id bigint, place bigint")
     watched = watched_of(spark, {1: range(101, 128), 2: range(101, 130), 3: [102]})
-    own = spark.createDataFrame([(3, 1, 101), (3, 2, 101)], "user_id bigint, rank int, movie_id bigint")
+    own = spark.createDataFrame([(3, 1, 101), (3, 2, 101)], RANKED)
     filled = recommend.fill_from_chart(viewers_of(spark, [1, 2, 3]), own, watched, chart)
     assert_same_rows(
         filled,
@@ -101,12 +107,28 @@ def test_the_timeline_equals_recommending_after_every_batch(spark):
 
 
 def test_hit_measures_count_users_without_recommendations(spark):
-    given = spark.createDataFrame([(1, 2, 5), (1, 3, 5), (1, 1, 9), (4, 1, 5)], "user_id bigint, rank int, movie_id bigint")
+    given = spark.createDataFrame([(1, 2, 5), (1, 3, 5), (1, 1, 9), (4, 1, 5)], RANKED)
     assert_same_rows(hit_measures(given, watched_of(spark, {1: [5, 6], 2: [5, 7]})), [(2, 1, 0.5, 1 / 6, 0.25, 0.25)])
     assert_same_rows(hit_measures(given, watched_of(spark, {})), [(0, 0, None, None, None, None)])
 
 
 def test_exposure_has_no_shares_if_nothing_is_recommended(spark):
-    nothing = spark.createDataFrame([], "user_id bigint, rank int, movie_id bigint")
+    nothing = spark.createDataFrame([], RANKED)
     movies = movies_of(spark, [(2, "a"), (2, "b"), (1, None), (None, "c")])
     assert_same_rows(exposure(nothing, movies), [(1, 0, 0, 1, None), (2, 0, 0, 2, None)])
+
+
+def test_prospects_have_not_seen_the_movie_and_rank_by_summed_similarity(spark):
+    watched = watched_of(spark, {1: [10], 2: [10, 20], 3: [10, 30], 4: [20]})
+    found = recommend.prospects(watched, links_of(spark, LINKS), k=2).where("movie_id = 30")
+    assert_same_rows(found, [(30, 1, 2, 1.0, 2), (30, 2, 1, 0.5, 1)])
+
+
+def test_lists_that_are_partitioned_by_user_are_not_shuffled_again(spark):
+    stored = spread_by(state_of(spark, [(1, [10], None), (2, [10, 20, 30], None)]), "user_id")
+    links, means = materialize(links_of(spark, LINKS)), materialize(means_of(spark, MEANS))
+    found = recommend.recommend(state.watched_movies(stored), links, means, k=1)
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        found.explain()
+    assert not re.search(r"Exchange hashpartitioning\(user_id.*ENSURE_REQUIREMENTS", plan.getvalue())
+    assert_same_rows(found, [(1, 1, 30, "C", 3.625), (2, 1, 40, "D", 2.75)])

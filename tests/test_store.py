@@ -64,7 +64,7 @@ def test_a_look_up_in_a_large_table_reads_only_the_buckets_it_needs(spark, store
     assert table.look_up(rows_of(spark)).isEmpty()
 
     buckets = list(Path(store).glob("*-buckets-*/_bucket=*"))
-    holders = {row[0] for row in spark.read.parquet(str(buckets[0].parent)).where("id IN (5, 7)").select("_bucket").collect()}
+    holders = {row["_bucket"] for row in spark.read.parquet(str(buckets[0].parent)).where("id IN (5, 7)").collect()}
     assert len(buckets) > len(holders) + 2
     for bucket in buckets:
         if int(bucket.name.partition("=")[2]) not in holders:

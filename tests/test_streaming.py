@@ -159,7 +159,7 @@ def test_a_late_event_joins_two_sessions(spark, store):
     events = events_of(spark, [(n, user, movie, 1.0, *times) for n, (user, movie, *times) in enumerate(rated)])
     sessions = consume_failing_once(ViewingSessions(spark, store), in_batches(events.union(events), 2 * HOUR))
     expected = [(1, 0, HOUR, 3, 2), (2, -10, 0, 2, 2), (2, 1801, 1801, 1, 1)]
-    assert_same_rows(sessions, [(user, START_SECONDS + a, START_SECONDS + b, *counts) for user, a, b, *counts in expected])
+    assert_same_rows(sessions, [(user, START_SECONDS + a, START_SECONDS + b, *n) for user, a, b, *n in expected])
 
 
 @pytest.mark.parametrize("rules", [SimilarityRules(9, 2), SimilarityRules(7, 2, count_repeats=False, two_sided=True)])
