@@ -12,6 +12,7 @@ from reelkin.streaming.activity import FeedHealth, TrendingMovies, ViewingSessio
 from reelkin.streaming.landing import InstantSimilar, MessageArchiver, MessageDecoder, RetryFilter
 from reelkin.streaming.recommender import WatchListKeeper
 from reelkin.streaming.statistics import LiveMeans, LivePairCounts, NewlyPopular
+from reelkin.workspace import side_by_side
 
 
 def _messages(spark: SparkSession, data_dir: str) -> Replay:
@@ -22,6 +23,12 @@ def _ratings(spark: SparkSession, data_dir: str) -> Replay:
     return Replay.evenly(read_table(spark, data_dir, "live_ratings"))
 
 
+def _seed_and_consume(job: WatchListKeeper | LiveMeans | NewlyPopular, data_dir: str, seed_table: str) -> DataFrame:
+    seed = read_table(job.spark, data_dir, seed_table)
+    _, replay = side_by_side(job.spark, lambda: job.seed(seed), lambda: _ratings(job.spark, data_dir))
+    return job.consume(replay)
+
+
 def live_message_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message decoded into its two ids, or marked as rejected."""
     return MessageDecoder(spark, new_store(spark)).consume(_messages(spark, data_dir))
@@ -40,9 +47,10 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_instant_similar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message answered with the published neighbours of its movie."""
+    ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
     store = new_store(spark)
-    train(*read_tables(spark, data_dir, "ratings", "movies"), store)
-    return InstantSimilar(spark, store).consume(_messages(spark, data_dir))
+    _, replay = side_by_side(spark, lambda: train(ratings, movies, store), lambda: _messages(spark, data_dir))
+    return InstantSimilar(spark, store).consume(replay)
 
 
 def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,23 +60,17 @@ def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_watch_list_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch lists kept current from the stream, with new state for unknown users."""
-    job = WatchListKeeper(spark, new_store(spark))
-    job.seed(read_table(spark, data_dir, "watch_state"))
-    return job.consume(_ratings(spark, data_dir))
+    return _seed_and_consume(WatchListKeeper(spark, new_store(spark)), data_dir, "watch_state")
 
 
 def stream_movie_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's mean over the history and the live ratings."""
-    job = LiveMeans(spark, new_store(spark))
-    job.seed(read_table(spark, data_dir, "ratings"))
-    return job.consume(_ratings(spark, data_dir))
+    return _seed_and_consume(LiveMeans(spark, new_store(spark)), data_dir, "ratings")
 
 
 def stream_newly_popular(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live rating with which each movie became popular."""
-    job = NewlyPopular(spark, new_store(spark))
-    job.seed(read_table(spark, data_dir, "ratings"))
-    return job.consume(_ratings(spark, data_dir))
+    return _seed_and_consume(NewlyPopular(spark, new_store(spark)), data_dir, "ratings")
 
 
 def stream_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:

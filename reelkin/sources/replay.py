@@ -40,7 +40,8 @@ class Replay:
         n_deliveries = max(at_least, math.ceil(n_rows / capacity))
         if not n_rows:
             return cls(log, F.lit(0), n_deliveries)
-        return cls(log, F.floor((moment - first) / ((last - first) // n_deliveries + 1)), n_deliveries)
+        span = (last - first) // n_deliveries + 1
+        return cls(log, F.expr(f"(unix_micros(received_at) - {first}) div {span}"), n_deliveries)
 
     @classmethod
     def cut_at(cls, log: DataFrame, instants: Sequence[datetime]) -> Replay:

@@ -15,7 +15,7 @@ from reelkin.operators.ratings import PAIR, identified
 from reelkin.settings import BATCH_SECONDS
 from reelkin.sources.messages import parse_messages
 from reelkin.sources.store import CounterTable, KeyedTable
-from reelkin.streaming.job import BatchWritingJob, TableUpdatingJob
+from reelkin.streaming.job import TableUpdatingJob
 from reelkin.streaming.novelty import first_seen
 
 # A device's clock is believed if it is at most this far behind, or ahead of, the time of arrival.
@@ -36,7 +36,7 @@ def timely_events(events: DataFrame) -> DataFrame:
     )
 
 
-class FeedHealth(BatchWritingJob):
+class FeedHealth(TableUpdatingJob):
     """Per interval of arrival time, how many messages were rejected, ignored as unknown, and applied."""
 
     name = "feed_health"
@@ -64,19 +64,22 @@ class FeedHealth(BatchWritingJob):
         senders = first_seen(recent, ["batch_start", "user_id"])
         return messages.withColumn("is_new", F.lit(False)).union(senders.withColumn("is_new", F.lit(True)))
 
-    def write(self, batch: DataFrame, label: str) -> None:
+    def condense(self, batch: DataFrame) -> DataFrame:
         # A busy sender, or all rejected messages of an interval, reach the join as one row.
         senders = batch.groupBy("batch_start", "user_id").agg(
             F.expr("count_if(NOT is_new) AS n"), F.expr("bool_or(is_new) AS is_new")
         )
         counts = (F.expr(expression).alias(name) for name, expression in self.counters.items())
-        self.intervals.apply(senders.join(self.viewers, "user_id", "left").groupBy("batch_start").agg(*counts), label)
+        return senders.join(self.viewers, "user_id", "left").groupBy("batch_start").agg(*counts)
+
+    def update(self, batch: DataFrame, label: str) -> None:
+        self.intervals.apply(batch, label)
 
     def result(self) -> DataFrame:
         return self.intervals.read()
 
 
-class TrendingMovies(BatchWritingJob):
+class TrendingMovies(TableUpdatingJob):
     """The ``k`` movies with the most distinct users in each sliding window of rating time."""
 
     name = "trending"
@@ -105,10 +108,13 @@ class TrendingMovies(BatchWritingJob):
         in_windows = timely_events(stream).select(F.window("rating_time", self.length, self.slide), *PAIR)
         return first_seen(in_windows, ["window", *PAIR]).selectExpr("window.start AS window_start", "movie_id")
 
-    def write(self, batch: DataFrame, label: str) -> None:
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return batch.groupBy("window_start", "movie_id").agg(F.count("*").alias("n_users"))
+
+    def update(self, batch: DataFrame, label: str) -> None:
         """Add the new users to the stored audiences, and chart the windows that gained any."""
-        gains = self.audiences.apply(batch.groupBy(*self.audiences.key).agg(F.count("*").alias("n_users")), label)
-        audiences = self.audiences.look_up(gains)
+        self.audiences.apply(batch, label)
+        audiences = self.audiences.look_up(batch)
         self.charts.apply(top_k(audiences, ["window_start"], [F.desc("n_users"), "movie_id"], self.k), label)
 
     def result(self) -> DataFrame:

@@ -99,10 +99,10 @@ class BatchWritingJob(StreamJob):
 
     @abstractmethod
     def write(self, batch: DataFrame, label: str) -> None:
-        """Store one batch of the transformed stream, reading it only once.
+        """Store one batch of the transformed stream, reading it exactly once: that is what saves Spark's state.
 
-        After a failure the batch comes again with the same ``label``. Reading tables as they were
-        before that label, and writing under it, makes the batch count exactly once.
+        After a failure the batch comes again with the same ``label``, and must be read again. Reading tables
+        as they were before that label, and writing under it, makes the batch count only once.
         """
 
     def writers(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
@@ -117,14 +117,18 @@ class BatchWritingJob(StreamJob):
 class TableUpdatingJob(BatchWritingJob):
     """A job that joins each batch with stored tables to change them."""
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        """What :meth:`update` needs of a batch; by default all of it."""
+        return batch
+
     @abstractmethod
     def update(self, batch: DataFrame, label: str) -> None:
-        """Like :meth:`write`, for a non-empty batch that may be read any number of times."""
+        """Like :meth:`write`, for a condensed, non-empty batch that may be read any number of times."""
 
     def write(self, batch: DataFrame, label: str) -> None:
         with scratch_space(self.spark):
             # Written once, the batch runs its stateful steps once, and joins know its size.
-            rows, measured = materialize_measured(batch, n_rows=F.count("*"))
+            rows, measured = materialize_measured(self.condense(batch), n_rows=F.count("*"))
             if measured["n_rows"]:
                 self.update(rows, label)
 

@@ -15,7 +15,7 @@ from reelkin.sources.models import ModelStore
 from reelkin.sources.replay import Replay
 from reelkin.streaming.activity import FeedHealth, TrendingMovies, ViewingSessions
 from reelkin.streaming.job import BatchWritingJob
-from reelkin.streaming.landing import InstantSimilar, MessageArchiver, RetryFilter
+from reelkin.streaming.landing import InstantSimilar, MessageArchiver, MessageDecoder, RetryFilter
 from reelkin.streaming.recommender import LiveRecommender
 from reelkin.streaming.statistics import LiveMeans, LivePairCounts, NewlyPopular
 from tests.builders import START, START_SECONDS, at, events_of, links_of, means_of, messages_of, ratings_of, viewers_of
@@ -59,6 +59,12 @@ def publish(spark, store: str, links: dict, name: str) -> None:
     ModelStore(spark, store).publish(means, to_wide(links_of(spark, links)), name)
 
 
+def test_a_replay_delivers_every_row_however_far_apart_the_times_are(spark, store):
+    log = messages_of(spark, [(-60 * 365 * DAY, "1,1"), (0, "1,2"), (7000 * 365 * DAY, "1,3")])
+    decoded = MessageDecoder(spark, store).consume(Replay.evenly(log))
+    assert_same_rows(decoded.select("movie_id"), [(1,), (2,), (3,)])
+
+
 def test_the_live_job_survives_odd_batches_and_a_repeated_one(spark, store):
     publish(spark, store, {10: [20, 30], 20: [40, 99]}, "m")
     job = LiveRecommender(spark, store, shown_users=0)
