@@ -1,0 +1,64 @@
+"""Alternating least squares on who watched what (Hu, Koren and Volinsky, 2008), as joins and sums.
+
+A member's normal equations are a sum over its partners, so many tasks can build them together, and a
+stream can add to them.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelkin.functions.vectors import vector_of
+from reelkin.learning.factorization import Factors
+from reelkin.learning.histories import Histories
+from reelkin.learning.linear import gram_matrix, solution
+from reelkin.workspace import broadcast_if_few, materialize, materialize_measured
+
+FACTOR_SIZE = 12
+FACTOR_PENALTY = 0.1
+CONFIDENCE = 30.0
+SWEEPS = 5
+UPPER_TRIANGLE = [(row, column) for row in range(FACTOR_SIZE) for column in range(row, FACTOR_SIZE)]
+
+
+def alternate(watched: DataFrame) -> Factors:
+    """Fit factors to ``(user_id, movie_id)`` pairs, however many of them one user or movie holds."""
+    start = vector_of("xxhash64(user_id, {i}) / pow(2, 64)", FACTOR_SIZE)
+    with Histories(watched) as histories:
+        pairs = histories.cells
+        users = materialize(pairs.select("user_id").distinct().withColumn("factor", start))
+        for _ in range(SWEEPS):
+            movies, counted = materialize_measured(fitted(pairs, users, "movie_id", "user_id"), n=F.count("*"))
+            partners = broadcast_if_few(movies, counted["n"], width=FACTOR_SIZE)
+            users = materialize(fitted(pairs, partners, "user_id", "movie_id"))
+    return Factors(users, movies)
+
+
+def fitted(pairs: DataFrame, partners: DataFrame, key: str, partner_key: str) -> DataFrame:
+    """``(key, n_ratings, factor)``: the best factors of one side, given those of all its possible ``partners``."""
+    return solved(equations(pairs, partners, key, partner_key), gram_matrix(partners, "factor", FACTOR_SIZE))
+
+
+def equations(pairs: DataFrame, partners: DataFrame, key: str, partner_key: str) -> DataFrame:
+    """``(key, n_ratings, matrix, target)``: what the given pairs add to each member's normal equations."""
+    entries = (
+        f"{CONFIDENCE}D * sum(f{row} * f{column}) + {FACTOR_PENALTY * (row == column)}D * count(*)"
+        for row, column in UPPER_TRIANGLE
+    )
+    return (
+        pairs.join(partners.select(partner_key, "factor"), partner_key)
+        .selectExpr(key, *(f"factor[{place}] AS f{place}" for place in range(FACTOR_SIZE)))
+        .groupBy(key)
+        .agg(
+            F.count("*").alias("n_ratings"),
+            F.expr(f"array({', '.join(entries)})").alias("matrix"),
+            vector_of(f"{1 + CONFIDENCE}D * sum(f{{i}})", FACTOR_SIZE).alias("target"),
+        )
+    )
+
+
+def solved(members: DataFrame, shared: np.ndarray) -> DataFrame:
+    """Replace :func:`equations` by their solution ``factor``; ``shared`` is the Gram matrix of all partners."""
+    return members.withColumn("factor", solution(F.col("matrix"), F.col("target"), shared)).drop("matrix", "target")

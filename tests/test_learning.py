@@ -80,7 +80,7 @@ def test_the_tiered_search_equals_scoring_every_movie(spark, monkeypatch, first_
     assert_same_rows(tastes.recommend_by_taste(factors, watched_of(spark, seen), k=4), expected)
 
 
-def test_sharded_factors_learn_tastes_and_the_stream_places_newcomers(spark, store, monkeypatch):
+def test_tastes_are_learned_from_busy_movies_and_the_stream_places_newcomers(spark, store, monkeypatch):
     monkeypatch.setattr(factorization, "RATINGS_PER_SHARD", 20)
     genres = [[2**40 + movie for movie in range(6)], [-movie for movie in range(1, 7)]]
     watched = watched_of(spark, {user: set(genres[user % 2]) - {genres[user % 2][user // 2 % 6]} for user in range(72)})
