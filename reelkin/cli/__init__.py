@@ -26,6 +26,7 @@ COMMANDS = (
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand for each of ``COMMANDS``, and ``list``, which needs no Spark session."""
     parser = argparse.ArgumentParser(prog="reelkin", description="Item-to-item movie recommendations on Spark.")
     parser.add_argument("--master", help="Spark master, unless spark-submit names it")
     parsers = parser.add_subparsers(title="commands", required=True, metavar="COMMAND")
@@ -39,6 +40,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and remove its intermediate results afterwards."""
     args = build_parser().parse_args(argv)
     if args.run is None:
         for name, function in QUERIES.items():

@@ -22,14 +22,18 @@ class Command(NamedTuple):
 
 
 def command(*arguments: Argument) -> Callable[[Action], Command]:
+    """Decorate a function to make it a command with these arguments."""
     return lambda run: Command(run, arguments)
 
 
 def argument(name: str, **settings: Any) -> Argument:
+    """An argument with the settings of ``ArgumentParser.add_argument``."""
     return lambda parser: parser.add_argument(name, **settings)
 
 
 def one_of(*arguments: Argument, required: bool = False) -> Argument:
+    """Arguments that exclude each other."""
+
     def add_group(parser: ArgumentParser) -> None:
         group = parser.add_mutually_exclusive_group(required=required)
         for add_to in arguments:
@@ -59,6 +63,7 @@ RULES = (
 
 
 def rules_of(args: Namespace) -> SimilarityRules:
+    """The rules that the arguments ``RULES`` describe."""
     return SimilarityRules(args.min_ratings, args.min_common, args.neighbours, not args.distinct_raters, args.two_sided)
 
 
@@ -70,6 +75,7 @@ def viewers_of(spark: SparkSession, args: Namespace) -> DataFrame | None:
 
 
 def deliver(rows: DataFrame, args: Namespace) -> None:
+    """Write or show a result, as the argument ``OUTPUT`` says."""
     if args.output:
         rows.write.parquet(args.output)
     else:

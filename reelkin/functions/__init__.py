@@ -1 +1 @@
-"""Column expressions: text fields, lists, scores and time."""
+"""Column expressions for text fields, lists, scores, vectors and time, and array helpers for tasks."""

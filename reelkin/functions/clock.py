@@ -19,4 +19,5 @@ def interval_start(moment: str, seconds: int) -> Column:
 
 
 def utc_date(moment: str) -> Column:
+    """The date of a timestamp in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / DAY_SECONDS).cast("int"))

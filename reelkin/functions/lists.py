@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 
 def empty_list() -> Column:
+    """A list of ids without entries."""
     return F.array().cast("array<bigint>")
 
 
 def or_empty(ids: Column | str) -> Column:
+    """The list, or an empty one in place of null."""
     return F.coalesce(ids, empty_list())
 
 

@@ -20,6 +20,7 @@ def comparable(score: str) -> Column:
 
 
 def within_scale(rating: Column) -> Column:
+    """Whether a rating lies between the ends of the scale, both included."""
     return rating.between(LOWEST_RATING, HIGHEST_RATING)
 
 
@@ -29,4 +30,5 @@ def is_scale_step(rating: Column) -> Column:
 
 
 def clipped_to_scale(rating: Column) -> Column:
+    """A value beyond the scale becomes its nearer end."""
     return F.least(F.greatest(rating, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))

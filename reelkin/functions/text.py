@@ -45,6 +45,7 @@ def csv_text(field: Column) -> Column:
 
 
 def without_quotes(text: Column) -> Column:
+    """The text less all its double quotes."""
     return F.replace(text, F.lit('"'), F.lit(""))
 
 

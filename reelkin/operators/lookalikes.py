@@ -129,16 +129,21 @@ def _candidates(members: DataFrame, threshold: float, band_size: int) -> DataFra
     Minima are plain aggregates, so a huge set is signed piecewise by many tasks.
     """
     n_rows, bands = banding(threshold, band_size)
-    minima = ", ".join(f"min(xxhash64(seed, {place}))" for place in range(HASHES_PER_ROW))
-    signatures = materialize(
+    minima = [F.expr(f"min(xxhash64(seed, {place})) AS minimum_{place}") for place in range(HASHES_PER_ROW)]
+    signatures = (
         members.selectExpr("*", f"explode(sequence(1, {n_rows})) AS row")
         .withColumn("seed", F.xxhash64("row", "element"))
         .groupBy("set_id", "row")
-        .agg(F.expr(f"array({minima}) AS minima"))
+        .agg(*minima)
     )
-    hashes = ", ".join(f"xxhash64({', '.join(f'minima[{place}]' for place in band)})" for band in bands)
-    buckets = signatures.selectExpr("set_id", f"explode(array({hashes})) AS bucket")
-    return pair_counts(buckets, ["bucket"], "set_id", size=F.lit(1)).drop("n_common")
+    # The minima are hashes themselves, so their exclusive or identifies a band's values.
+    keys = ", ".join(" ^ ".join(f"minimum_{place}" for place in band) for band in bands)
+    signatures = materialize(signatures.selectExpr("set_id", f"array({keys}) AS buckets"))
+    buckets = signatures.select("set_id", F.explode("buckets").alias("bucket"))
+    # Nearly all buckets hold a single set.
+    shared = materialize(buckets.groupBy("bucket").count().where("count > 1").drop("count"))
+    colliding = materialize(buckets.join(shared, "bucket", "left_semi"))
+    return pair_counts(colliding, ["bucket"], "set_id", size=F.lit(1)).drop("n_common")
 
 
 def _verify(candidates: DataFrame, sets: DataFrame, members: DataFrame, threshold: float) -> DataFrame:

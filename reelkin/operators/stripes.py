@@ -1,6 +1,13 @@
 """The two in-task steps of :func:`reelkin.operators.cooccurrence.pair_sums`, on Arrow batches.
 
 A stripe is one row that holds some of an item's partners, and its partial sums with them, as arrays.
+Say one task has the baskets {1, 2} and {1, 2, 3}, and another has {1, 3}. For item 1::
+
+    Multiply, in the first task     item_b [1, 2, 3], count [2, 2, 1]
+    Multiply, in the second task    item_b [1, 3], count [1, 1]
+    AddUp, after the shuffle        the rows (1, 1, 3), (1, 2, 2) and (1, 3, 2)
+
+Within a task, items go by short codes, so that two of them pack into one sortable integer.
 """
 
 from __future__ import annotations
@@ -8,22 +15,50 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
+from reelkin.functions.runs import (
+    ranges,
+    run_bounds,
+    slices_of_total,
+    sorted_with_order,
+    sum_by_key,
+    unpacked,
+    whole_groups,
+)
+
 # These two bound a task's memory, whatever the size of its partition.
 ENTRIES_PER_CHUNK = 1 << 20
 PRODUCTS_PER_STEP = 1 << 18
 # An item's partners are cut into one part for every so many baskets that hold it.
 BASKETS_PER_PART = 8192
+HASH_BITS = 31
 
 # The functions travel with the job, so executors needn't have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+class _Items(NamedTuple):
+    """The distinct items at hand, by ascending id. An item's code is its place here, and fits into ``bits``."""
+
+    ids: np.ndarray
+    sizes: np.ndarray
+    bits: int
+
+
+class _Cells(NamedTuple):
+    """One entry per tile and item, sorted by both, with the ``leads`` and ``trails`` weights of every sum."""
+
+    tile: np.ndarray
+    code: np.ndarray
+    leads: list[np.ndarray]
+    trails: list[np.ndarray]
+
+
 @dataclass(frozen=True)
 class Multiply:
     """Turns entries, sorted by the columns ``tile``, into stripes that are summed across the task's tiles."""
@@ -35,50 +70,60 @@ class Multiply:
     fewest_parts: int
 
     def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, bounds in _whole_groups(batches, self.tile):
-            yield from self._stripes(chunk, bounds)
+        for chunk, tile_bounds in whole_groups(batches, self.tile, ENTRIES_PER_CHUNK):
+            yield from self._stripes(*self._cells(chunk, tile_bounds))
 
-    def _stripes(self, chunk: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
-        items, sizes, code = _coded(chunk["item"], chunk["size"])
-        bits = len(items).bit_length()
-        tile = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    def _cells(self, chunk: pa.RecordBatch, tile_bounds: np.ndarray) -> tuple[_Items, _Cells]:
+        """Add up the weights of an item that repeats within a tile."""
+        items, code = _coded(chunk["item"], chunk["size"])
+        tile = np.repeat(np.arange(len(tile_bounds) - 1), np.diff(tile_bounds))
         weights = [chunk[f"{side}_{name}"].to_numpy() for side in ("lead", "trail") for name in self.sums]
-        cells, weights = _sum_by_key(tile << bits | code, weights)
-        tile, code = _unpacked(cells, bits)
+        keys, weights = sum_by_key(tile << items.bits | code, weights)
         leads, trails = weights[: len(self.sums)], weights[len(self.sums) :]
         if int(leads[0].max()) * int(trails[0].max()) >= 1 << 62:
             raise OverflowError("a pair's count doesn't fit into 64 bits; count distinct raters instead")
-
-        # Each leader meets one run of the trailers: those of its tile, from its own item on if one-sided.
-        leaders, trailers = np.flatnonzero(leads[0]), np.flatnonzero(trails[0])
-        leaders = leaders[_sorted(code[leaders])[1]]
-        trailers_before = np.concatenate(([0], np.cumsum(trails[0] != 0)))
-        tile_start = _run_bounds(tile)
-        first = trailers_before[tile_start[tile[leaders]] if self.two_sided else leaders]
-        length = trailers_before[tile_start[tile[leaders] + 1]] - first
-
-        # Partners are sorted by a hash, of which each part takes a range, so a stripe is a run of them.
-        hashes = _hashed(items)
+        return items, _Cells(*unpacked(keys, items.bits), leads, trails)
+
+    def _meetings(self, cells: _Cells) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The places of the leading and the trailing cell of every product, a bounded number at a time.
+
+        A leader meets the trailers of its tile: all of them, or if one-sided, those from its own item on.
+        Leaders are taken item by item, so that the products of a pair come together and can be summed.
+        """
+        leaders, trailers = np.flatnonzero(cells.leads[0]), np.flatnonzero(cells.trails[0])
+        leaders = leaders[sorted_with_order(cells.code[leaders])[1]]
+        trailers_before = np.concatenate(([0], np.cumsum(cells.trails[0] != 0)))
+        tile_start, tile = run_bounds(cells.tile), cells.tile[leaders]
+        first_met = trailers_before[tile_start[tile] if self.two_sided else leaders]
+        n_met = trailers_before[tile_start[tile + 1]] - first_met
+        for step in slices_of_total(n_met, PRODUCTS_PER_STEP):
+            yield np.repeat(leaders[step], n_met[step]), trailers[ranges(first_met[step], n_met[step])]
+
+    def _stripes(self, items: _Items, cells: _Cells) -> Iterator[pa.RecordBatch]:
+        """Partners are sorted by a hash, of which each part takes a range, so a stripe is a run of them."""
+        hashes = _hashed(items.ids)
         by_hash = np.argsort(hashes)
-        parts = np.maximum(sizes // BASKETS_PER_PART + 1, self.fewest_parts)
-        partner = np.argsort(by_hash)[code[trailers]]
-        trails = [trail[trailers] for trail in trails]
-
-        for step in _steps(length):
-            a, n = leaders[step], length[step]
-            b = np.arange(n.sum()) + np.repeat(first[step] - (np.cumsum(n) - n), n)
-            terms = [np.repeat(lead[a], n) * trail[b] for lead, trail in zip(leads, trails)]
-            pairs, totals = _sum_by_key(np.repeat(code[a] << bits, n) | partner[b], terms)
-            code_a, place_b = _unpacked(pairs, bits)
+        place_by_hash = np.argsort(by_hash)[cells.code]
+        n_parts = np.maximum(items.sizes // BASKETS_PER_PART + 1, self.fewest_parts)
+        for leader, trailer in self._meetings(cells):
+            products = [lead[leader] * trail[trailer] for lead, trail in zip(cells.leads, cells.trails)]
+            pairs, totals = sum_by_key(cells.code[leader] << items.bits | place_by_hash[trailer], products)
+            code_a, place_b = unpacked(pairs, items.bits)
             code_b = by_hash[place_b]
-            part = hashes[code_b] * parts[code_a] >> 31
-            offsets = _run_bounds(code_a, part)
-            heads = code_a[offsets[:-1]]
-            arrays = {"item_b": items[code_b], **dict(zip(self.sums, totals))}
-            if self.with_sizes:
-                arrays["size_b"] = sizes[code_b]
-            lists = {name: pa.ListArray.from_arrays(offsets, values) for name, values in arrays.items()}
-            yield pa.record_batch({"item_a": items[heads], "size_a": sizes[heads], "part": part[offsets[:-1]], **lists})
+            part = hashes[code_b] * n_parts[code_a] >> HASH_BITS
+            yield self._as_batch(items, code_a, part, code_b, totals)
+
+    def _as_batch(
+        self, items: _Items, code_a: np.ndarray, part: np.ndarray, code_b: np.ndarray, totals: list[np.ndarray]
+    ) -> pa.RecordBatch:
+        """One row for each run of pairs with the same first item and part."""
+        bounds = run_bounds(code_a, part)
+        owners = code_a[bounds[:-1]]
+        heads = {"item_a": items.ids[owners], "size_a": items.sizes[owners], "part": part[bounds[:-1]]}
+        arrays = {"item_b": items.ids[code_b], **dict(zip(self.sums, totals))}
+        if self.with_sizes:
+            arrays["size_b"] = items.sizes[code_b]
+        return pa.record_batch(heads | {name: pa.ListArray.from_arrays(bounds, flat) for name, flat in arrays.items()})
 
 
 @dataclass(frozen=True)
@@ -93,7 +138,7 @@ class AddUp:
         # The last stripe of a step may go on in the next one. It waits there, already added up.
         unfinished: list[pa.RecordBatch] = []
         for batch in batches:
-            for step in _steps(batch["item_b"].value_lengths().to_numpy()):
+            for step in slices_of_total(batch["item_b"].value_lengths().to_numpy(), PRODUCTS_PER_STEP):
                 stripes = self._added(pa.concat_batches([*unfinished, batch[step]]))
                 unfinished = [stripes[-1:]]
                 yield self._pairs(stripes[:-1])
@@ -102,15 +147,14 @@ class AddUp:
     def _added(self, stripes: pa.RecordBatch) -> pa.RecordBatch:
         """One stripe per item and part."""
         flat = _flattened(stripes)
-        items, sizes, code = _coded(flat["item_b"], flat.get("size_b"))
-        bits = len(items).bit_length()
-        heads = _run_bounds(stripes["item_a"].to_numpy(), stripes["part"].to_numpy())[:-1]
+        items, code = _coded(flat["item_b"], flat.get("size_b"))
+        heads = run_bounds(stripes["item_a"].to_numpy(), stripes["part"].to_numpy())[:-1]
         lengths = np.add.reduceat(stripes["item_b"].value_lengths().to_numpy(), heads)
-        key = np.repeat(np.arange(len(heads)) << bits, lengths) | code
-        pairs, totals = _sum_by_key(key, [flat[name].to_numpy() for name in self.sums])
-        stripe, code = _unpacked(pairs, bits)
-        offsets = _run_bounds(stripe)
-        arrays = {"item_b": items[code], "size_b": sizes[code], **dict(zip(self.sums, totals))}
+        key = np.repeat(np.arange(len(heads)) << items.bits, lengths) | code
+        pairs, totals = sum_by_key(key, [flat[name].to_numpy() for name in self.sums])
+        stripe, code = unpacked(pairs, items.bits)
+        offsets = run_bounds(stripe)
+        arrays = {"item_b": items.ids[code], "size_b": items.sizes[code], **dict(zip(self.sums, totals))}
         columns = [
             pa.ListArray.from_arrays(offsets, arrays[name], column.type) if name in flat else column.take(heads)
             for name, column in zip(stripes.schema.names, stripes.columns)
@@ -118,6 +162,7 @@ class AddUp:
         return pa.record_batch(columns, schema=stripes.schema)
 
     def _pairs(self, stripes: pa.RecordBatch) -> pa.RecordBatch:
+        """The supported pairs of finished stripes, as rows."""
         flat = _flattened(stripes)
         supported = np.flatnonzero(flat[self.sums[0]].to_numpy() >= self.at_least)
         stripe = np.repeat(np.arange(len(stripes)), stripes["item_b"].value_lengths().to_numpy())[supported]
@@ -132,84 +177,27 @@ class AddUp:
         a, b, n_a, n_b, n = (pairs[name].to_numpy() for name in ("item_a", "item_b", "size_a", "size_b", self.sums[0]))
         union = n_a + n_b - n
         rest = np.where(a == b, -np.inf, np.divide(n, union, out=np.zeros(len(n)), where=union != 0))
-        bounds = _run_bounds(a)
+        bounds = run_bounds(a)
         for _ in range(self.most_similar):
             rest[rest == np.repeat(np.maximum.reduceat(rest, bounds[:-1]), np.diff(bounds))] = -np.inf
         return rest == -np.inf
 
 
-def _whole_groups(batches: Iterable[pa.RecordBatch], key: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Recut sorted batches into chunks that split no group, each with the bounds of its groups."""
-
-    def joined(parts: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, np.ndarray]:
-        chunk = pa.concat_batches(parts)
-        return chunk, _run_bounds(*(chunk[name].to_numpy() for name in key))
-
-    waiting, n_fresh = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        n_fresh += len(batch)
-        if n_fresh >= ENTRIES_PER_CHUNK:
-            chunk, bounds = joined(waiting)
-            last_group = bounds[-2]
-            if last_group:
-                yield chunk[:last_group], bounds[:-1]
-            waiting, n_fresh = [chunk[last_group:]], 0
-    if any(map(len, waiting)):
-        yield joined(waiting)
-
-
-def _steps(lengths: np.ndarray) -> Iterator[slice]:
-    """Consecutive slices, in each of which the lengths add up to more than 0 and to about one step's worth."""
-    if len(lengths):
-        bounds = _run_bounds(np.cumsum(lengths) // PRODUCTS_PER_STEP)
-        yield from (slice(start, end) for start, end in pairwise(bounds) if lengths[start:end].any())
-
-
 def _flattened(stripes: pa.RecordBatch) -> dict[str, pa.Array]:
     return {field.name: stripes[field.name].flatten() for field in stripes.schema if pa.types.is_list(field.type)}
 
 
-def _coded(ids: pa.Array, sizes: pa.Array | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct ids in ascending order, their sizes, and each row's place among them as a short stand-in."""
+def _coded(ids: pa.Array, sizes: pa.Array | None) -> tuple[_Items, np.ndarray]:
+    """The items of some rows, and each row's code."""
     encoded = ids.dictionary_encode()
     distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
     code = places[encoded.indices.to_numpy()]
     size_of = np.zeros(len(distinct), np.int64)
     if sizes is not None:
         size_of[code] = sizes.to_numpy()
-    return distinct, size_of, code
+    return _Items(distinct, size_of, len(distinct).bit_length()), code
 
 
 def _hashed(ids: np.ndarray) -> np.ndarray:
-    """31 well-mixed bits per id, by Fibonacci hashing."""
-    return (ids.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64)
-
-
-def _unpacked(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    return keys >> bits, keys & ((1 << bits) - 1)
-
-
-def _run_bounds(*keys: np.ndarray) -> np.ndarray:
-    """Where each run of equal keys starts, followed by the length."""
-    changes = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
-    return np.flatnonzero(np.concatenate(([True], changes, [True])))
-
-
-def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The non-negative keys in order, and where they came from.
-
-    Sorting them with their positions in the low bits is several times faster than ``argsort``.
-    """
-    bits = len(keys).bit_length()
-    if int(keys.max(initial=0)).bit_length() + bits > 63:
-        order = np.argsort(keys)
-        return keys[order], order
-    return _unpacked(np.sort(keys << bits | np.arange(len(keys))), bits)
-
-
-def _sum_by_key(keys: np.ndarray, terms: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The distinct keys in order, and the sums of each term for them."""
-    keys, order = _sorted(keys)
-    starts = _run_bounds(keys)[:-1]
-    return keys[starts], [np.add.reduceat(term[order], starts) for term in terms]
+    """``HASH_BITS`` well-mixed bits per id, by Fibonacci hashing."""
+    return (ids.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - HASH_BITS)).astype(np.int64)

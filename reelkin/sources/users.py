@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from reelkin.sources.store import KeyedTable
 from reelkin.sources.tables import WATCH_STATE
@@ -12,5 +12,7 @@ USER_STATE = f"{WATCH_STATE}, model string"
 
 
 class UserStore(KeyedTable):
+    """The table ``recommend`` of a store, with one current row per user."""
+
     def __init__(self, spark: SparkSession, store: str) -> None:
         super().__init__(spark, f"{store}/recommend", USER_STATE, ["user_id"])

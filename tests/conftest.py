@@ -10,7 +10,9 @@ from reelkin.session import build_session
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    "spark.default.parallelism": "3",
     "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.driver.memory": "6g",
     # The tables are too small for the JVM's optimizing compiler to pay off.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
