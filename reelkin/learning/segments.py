@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.vectors import vector_of
 from reelkin.learning.histories import Histories
+from reelkin.operators.lookups import CountedMovies
 from reelkin.operators.ratings import identified, popular_movies
 from reelkin.settings import DEFAULT_RULES
 from reelkin.workspace import broadcast_if_few, materialize, materialize_measured
@@ -40,8 +41,8 @@ def taste_segments(
     The most common vectors are the seeds, and the farthest ones refill segments that run empty. The centres
     returned are the exact means of the segments. There are fewer than ``k`` only if there are fewer vectors.
     """
-    popular = materialize(popular_movies(ratings, min_ratings))
-    with Histories(identified(ratings).join(popular, "movie_id", "left_semi")) as histories:
+    popular = CountedMovies(popular_movies(ratings, min_ratings))
+    with Histories(popular.attach_to(identified(ratings))) as histories:
         seeds = _distinct_vectors(histories.cells, F.count("*"), k)
         k = max(len(seeds), 1)
         clustering = _Clustering(histories, k)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.cooccurrence import PRODUCTS_PER_TASK, pair_counts
-from reelkin.operators.ratings import popular_movies, watched_pairs
+from reelkin.operators.lookups import CountedMovies
+from reelkin.operators.ratings import identified, popular_movies
 from reelkin.operators.tiles import spread_over_tiles
 from reelkin.settings import DEFAULT_RULES
 from reelkin.workspace import materialize, tasks_for
@@ -27,10 +28,10 @@ def corated_sets(
     """
     if size < 2:
         raise ValueError(f"a set holds at least two movies, got {size}")
-    popular = materialize(popular_movies(ratings, min_ratings)).toDF("set_id", "n_users")
-    sets = popular.withColumn("movie_ids", F.array("set_id"))
-    on_popular = ratings.join(popular, ratings["movie_id"] == popular["set_id"], "left_semi")
-    holders = watched_pairs(on_popular).toDF("user_id", "set_id").join(popular, "set_id").withColumn("family", F.lit(0))
+    popular = CountedMovies(popular_movies(ratings, min_ratings))
+    sets = popular.table.selectExpr("movie_id AS set_id", "n_ratings AS n_users", "array(movie_id) AS movie_ids")
+    on_popular = popular.attach_to(identified(ratings))
+    holders = on_popular.selectExpr("user_id", "0 AS family", "movie_id AS set_id", "n_ratings AS n_users").distinct()
     for level in range(2, size + 1):
         holders = materialize(holders)
         sets = _next_level(holders, sets, min_users)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.lists import collect_sorted
 from reelkin.functions.scores import within_scale
+from reelkin.operators.lookups import CountedMovies
 from reelkin.operators.ranking import top_k, with_next, with_running_totals
 from reelkin.operators.tiles import measure_groups
 from reelkin.settings import DEFAULT_RULES
@@ -56,8 +57,8 @@ def latest_per_user(ratings: DataFrame, limit: int) -> DataFrame:
 def user_histories(ratings: DataFrame) -> DataFrame:
     """``(user_id, n_entries, history)``: every rating of a user, with its movie's rating count."""
     return (
-        identified(ratings)
-        .join(materialize(rating_counts(ratings)), "movie_id")
+        CountedMovies(rating_counts(ratings))
+        .attach_to(identified(ratings))
         .groupBy("user_id")
         .agg(F.count("*").alias("n_entries"), collect_sorted("movie_id", "rating", "n_ratings").alias("history"))
     )
@@ -68,20 +69,21 @@ def rater_blocks(ratings: DataFrame, block_size: int = 1000) -> DataFrame:
 
     No group outgrows a block. Most movies fit into one; the others are sorted by many tasks together.
     """
-    movies = materialize(rating_counts(ratings))
-    entries = identified(ratings).select("movie_id", "user_id", "rating")
+    movies = CountedMovies(rating_counts(ratings))
+    entries = movies.attach_to(identified(ratings).select("movie_id", "user_id", "rating"))
     fits = F.col("n_ratings") <= block_size
     whole = (
-        entries.join(movies.where(fits), "movie_id")
+        entries.where(fits)
         .groupBy("movie_id", F.lit(0).alias("block_no"), "n_ratings")
         .agg(collect_sorted("user_id", "rating").alias("raters"))
     )
-    return whole.unionByName(_cut_into_blocks(entries, movies.where(~fits), block_size))
+    cut = _cut_into_blocks(entries.where(~fits).drop("n_ratings"), movies.table.where(~fits), block_size)
+    return whole.unionByName(cut)
 
 
 def _cut_into_blocks(entries: DataFrame, movies: DataFrame, block_size: int) -> DataFrame:
     """Equal entries travel as one run with a count, and a running total tells each run's place in its movie."""
-    runs = entries.join(movies, "movie_id", "left_semi").groupBy(*entries.columns).count()
+    runs = entries.groupBy(*entries.columns).count()
     runs, movies = side_by_side(
         entries.sparkSession,
         lambda: with_running_totals(runs, entries.columns, run_end="count"),

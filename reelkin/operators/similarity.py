@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.scores import jaccard
 from reelkin.operators.cooccurrence import measure_baskets, pair_sums
+from reelkin.operators.lookups import CountedMovies
 from reelkin.operators.ranking import top_k
 from reelkin.operators.ratings import PAIR, identified, rating_counts, valid, watched_pairs
 from reelkin.settings import DEFAULT_RULES, SimilarityRules
@@ -26,11 +27,11 @@ def co_ratings(
     sums over the common users, are as in :func:`pair_sums`.
     """
     counts, users = side_by_side(
-        rows.sparkSession, lambda: materialize(rating_counts(rows)), lambda: measure_baskets(rows, ["user_id"])
+        rows.sparkSession, lambda: CountedMovies(rating_counts(rows)), lambda: measure_baskets(rows, ["user_id"])
     )
     n_ratings = F.col("n_ratings")
     products = pair_sums(
-        rows.join(counts, "movie_id"),
+        counts.attach_to(rows),
         users,
         item="movie_id",
         sums={"product": ((n_ratings >= rules.min_ratings).cast("int"), F.lit(1)), **more},

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.cooccurrence import pair_counts
+from reelkin.operators.lookups import CountedMovies
 from reelkin.operators.ratings import identified, rating_counts, watched_pairs
 from reelkin.workspace import materialize
 
@@ -65,6 +66,6 @@ def heavy_pairs(ratings: DataFrame, min_share: float = 0.002) -> DataFrame:
     """
     watched = materialize(watched_pairs(ratings))
     min_users = max(math.ceil(min_share * watched.select("user_id").distinct().count() - 1e-9), 1)
-    heavy = materialize(rating_counts(watched).where(F.col("n_ratings") >= min_users))
-    pairs = pair_counts(watched.join(heavy, "movie_id"), ["user_id"], "movie_id", F.col("n_ratings"), min_users)
+    heavy = CountedMovies(rating_counts(watched).where(F.col("n_ratings") >= min_users))
+    pairs = pair_counts(heavy.attach_to(watched), ["user_id"], "movie_id", F.col("n_ratings"), min_users)
     return pairs.toDF("movie_a", "movie_b", "users_estimate")

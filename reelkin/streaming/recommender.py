@@ -64,7 +64,7 @@ class LiveRecommender(TableUpdatingJob):
         lists, _ = side_by_side(
             self.spark,
             lambda: self._extended_lists(batch, label),
-            lambda: self.quarantine.write(rejected(batch), label),
+            lambda: self._set_aside(rejected(batch), label),
         )
         fresh = recommendation_lists(watched_movies(lists), model.links, model.movies, self.k)
         served = self.users.apply(refresh_lists(lists, fresh, model.name).drop("outcome"), label)
@@ -75,6 +75,10 @@ class LiveRecommender(TableUpdatingJob):
     def result(self) -> DataFrame:
         return self.users.read()
 
+    def _set_aside(self, messages: DataFrame, label: str) -> None:
+        if not messages.isEmpty():
+            self.quarantine.write(messages, label)
+
     def _extended_lists(self, batch: DataFrame, label: str) -> DataFrame:
         """The state of the batch's users with their new movies, partitioned by user."""
         stored = self.users.look_up(batch, before=label)

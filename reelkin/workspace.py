@@ -80,9 +80,14 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         Folders(spark, parent).remove(name)
 
 
+def fits_broadcast(n_rows: int, width: int = 2) -> bool:
+    """Whether every executor can afford a copy of so many rows, with ``width`` numbers each."""
+    return n_rows * width <= BROADCAST_NUMBERS
+
+
 def broadcast_if_few(frame: DataFrame, n_rows: int, width: int = 2) -> DataFrame:
-    """Broadcast a frame of counted rows, with ``width`` numbers each, if it is small; else its join shuffles."""
-    return F.broadcast(frame) if n_rows * width <= BROADCAST_NUMBERS else frame
+    """Broadcast a frame of counted rows if it :func:`fits_broadcast`; else its join shuffles."""
+    return F.broadcast(frame) if fits_broadcast(n_rows, width) else frame
 
 
 def tasks_for(spark: SparkSession, taskfuls: float) -> int:

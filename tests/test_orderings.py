@@ -9,7 +9,8 @@ from itertools import accumulate, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from reelkin.operators import ratings
+from reelkin import workspace
+from reelkin.operators import lookups, ratings
 from reelkin.operators.ranking import with_rank, with_running_totals
 from reelkin.operators.tiles import spread_over_tiles
 from tests.builders import ratings_of
@@ -74,3 +75,14 @@ def test_every_leader_meets_every_trailer_in_exactly_one_small_tile(spark):
     expected = [(a, b) for a in range(0, 300, 3) for b in range(0, 300, 2) if (a < 290) == (b < 290)]
     assert sorted(met) == expected and tiled.n_meetings == len(expected)
     assert max(map(len, tiles.values())) <= 3 * 16
+
+
+def test_a_blockbuster_stays_spread_out_when_the_counts_are_too_many_to_broadcast(spark, monkeypatch, configure):
+    monkeypatch.setattr(workspace, "BROADCAST_NUMBERS", 0)
+    monkeypatch.setattr(lookups, "MOST_RATED", 3)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.enabled": "false"})
+    rows = spark.range(0, 3000, 1, 8).selectExpr("id AS user_id", "if(id % 3 = 0, -1, id div 3) AS movie_id")
+    sized = lookups.CountedMovies(ratings.rating_counts(rows)).attach_to(rows)
+    found = sized.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter((row.movie_id < 0, row.n_ratings) for row in found) == {(True, 1000): 1000, (False, 2): 2000}
+    assert max(Counter(row.task for row in found).values()) < 400

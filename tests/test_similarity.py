@@ -12,8 +12,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelkin import SimilarityRules
-from reelkin.operators import cooccurrence, stripes
+from reelkin import SimilarityRules, workspace
+from reelkin.operators import cooccurrence, lookups, stripes
 from reelkin.operators.bundles import corated_sets
 from reelkin.operators.similarity import from_wide, neighbours, rating_correlations, scored_pairs, to_wide
 from tests.builders import ratings_of
@@ -94,6 +94,8 @@ def test_without_a_popular_movie_there_are_no_neighbours(spark, rows):
     ],
 )
 def test_splitting_hot_keys_changes_no_result(spark, monkeypatch, configure, rules):
+    monkeypatch.setattr(workspace, "BROADCAST_NUMBERS", 0)
+    monkeypatch.setattr(lookups, "MOST_RATED", 5)
     monkeypatch.setattr(cooccurrence, "TILE_SIDE", 6)
     monkeypatch.setattr(cooccurrence, "PARTNERS_PER_PART", 20)
     for name, tiny in {"ENTRIES_PER_CHUNK": 25, "PRODUCTS_PER_STEP": 16, "BASKETS_PER_PART": 30}.items():
