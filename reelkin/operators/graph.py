@@ -16,7 +16,7 @@ from reelkin.operators.catalog import one_title_each
 from reelkin.operators.ranking import top_k
 from reelkin.operators.ratings import PAIR, watched_pairs
 from reelkin.operators.recommend import follow_links
-from reelkin.workspace import broadcast_if_few, materialize, materialize_measured
+from reelkin.workspace import broadcast_if_few, lookup_table, materialize, materialize_measured, release
 
 PAGERANK_HOPS_PER_PASS = 8
 
@@ -38,7 +38,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def components(pairs: DataFrame) -> DataFrame:
-    """``(node, component, size)`` from a frame of two id columns. A component is named after its lowest id.
+    """``(node, component, size)`` from a frame of two id columns. A component is named after its lowest id."""
+    linked = lowest_reachable(pairs)
+    members = _nodes(pairs).join(linked, "node", "left").selectExpr("node", "coalesce(lowest, node) AS component")
+    sizes = lookup_table(linked.groupBy(F.col("lowest").alias("component")).agg(F.count("*").alias("size")))
+    return members.join(sizes, "component", "left").selectExpr("node", "component", "coalesce(size, 1L) AS size")
+
+
+def lowest_reachable(pairs: DataFrame) -> DataFrame:
+    """``(node, lowest)`` for every id that a frame of two id columns links with another.
 
     Large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond")
     flatten every component into a star, in a number of passes logarithmic in its size.
@@ -49,19 +57,17 @@ def components(pairs: DataFrame) -> DataFrame:
         nodes, shape = materialize_measured(
             edges.select(both_ways("high", "low"))
             .groupBy("node")
-            .agg(F.least("node", F.min("partner")).alias("lowest"), F.count("*").alias("degree")),
-            unsettled=F.count_if((F.col("lowest") < F.col("node")) & (F.col("degree") > 1)),
+            .agg(F.least("node", F.min("partner")).alias("lowest"), F.max("partner").alias("highest")),
+            unsettled=F.expr("count_if(lowest < node AND lowest < highest)"),
         )
         if not shape["unsettled"]:
-            break
+            release(edges)
+            return nodes.select("node", "lowest")
         lowered = edges.join(nodes.withColumnRenamed("node", "low"), "low").select("high", "lowest")
-        roots = lowered.groupBy("high").agg(F.min("lowest").alias("low"))
+        roots = lookup_table(lowered.groupBy("high").agg(F.min("lowest").alias("low")))
         moved = F.when(F.col("lowest") == F.col("low"), F.col("high")).otherwise(F.col("lowest"))
-        edges = materialize(lowered.join(roots, "high").select(moved.alias("high"), "low").distinct())
-
-    members = _nodes(pairs).join(nodes, "node", "left").selectExpr("node", "coalesce(lowest, node) AS component")
-    sizes = members.groupBy("component").agg(F.count("*").alias("size"))
-    return members.join(sizes, "component").select("node", "component", "size")
+        earlier, edges = edges, materialize(lowered.join(roots, "high").select(moved.alias("high"), "low").distinct())
+        release(earlier, nodes, roots)
 
 
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelkin.workspace import materialize
+from reelkin.workspace import materialize, materialize_measured
 
 Order = Sequence[Column | str]
 
@@ -30,30 +31,39 @@ def with_rank(rows: DataFrame, order: Order, rank: str = "rank") -> DataFrame:
 def numbered(rows: DataFrame, name: str) -> DataFrame:
     """Number the rows from 1 in the order in which they lie. They are stored, so the numbers stay fixed.
 
-    Each task counts its own rows, and only the first and last count of each are gathered.
+    Each task counts its own rows. Only one row per task is brought together, to add up the counts before it.
     """
     counted = materialize(rows.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
-    ranges = counted.groupBy("_range").agg(F.min("_id"), F.count("*")).collect()
-    first_ids = {number: first_id for number, first_id, _ in ranges}
-    starts = _totals_before({number: n_rows for number, _, n_rows in ranges})
-    shifts = [start + 1 - first_ids.get(number, 0) for number, start in enumerate(starts)]
-    return counted.withColumn(name, F.col("_id") + _of_range(shifts)).drop("_range", "_id")
+    ranges = counted.groupBy("_range").agg(F.min("_id").alias("_first"), F.count("*").alias("_rows"))
+    shifts = ranges.select("_range", (_sum_before("_rows", ()) + 1 - F.col("_first")).alias("_shift"))
+    return counted.join(F.broadcast(shifts), "_range").select(*rows.columns, F.expr("_id + _shift").alias(name))
 
 
-def with_running_totals(rows: DataFrame, order: Order, **amounts: Column | str) -> DataFrame:
-    """Add a column for each whole-number amount: its sum over the whole table up to and including the row.
+def with_running_totals(rows: DataFrame, order: Order, group: Sequence[str] = (), **amounts: Column | str) -> DataFrame:
+    """Add a column for each amount: its sum over the group, or the whole table, up to and including the row.
 
-    The ordered table is cut into ranges, each of which is summed by its own task. Spark draws their bounds
-    from a sample, so the ranges are stored to keep them fixed. Only the subtotals of the ranges are gathered.
+    The ordered table is cut into ranges, each of which is summed by its own task, so a group may be of any size.
+    Spark draws their bounds from a sample, so the ranges are stored to keep them fixed. Only the first group of
+    a range can carry a total over from earlier ranges, so what is broadcast has at most one row per range.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    subtotals = ranged.groupBy("_range").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items())).collect()
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranged, measured = materialize_measured(
+        rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()),
+        n_ranges=F.expr("zeroifnull(max(_range)) + 1"),
+    )
+    subtotals = ranged.groupBy(*group, "_range").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    carried = subtotals.select(
+        "_range",
+        F.struct(*group, *(_sum_before(name, group).alias(name) for name in amounts)).alias("_carried"),
+        _sum_before(F.lit(1), group).alias("_earlier"),
+    ).where("_earlier > 0")
+    continues = reduce(and_, (F.col(key).eqNullSafe(F.col("_carried")[key]) for key in group), F.lit(True))
+    so_far = Window.partitionBy("_range", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = {
-        name: _of_range(_totals_before({row["_range"]: row[name] for row in subtotals})) + F.sum(amount).over(so_far)
+        name: F.sum(amount).over(so_far) + F.zeroifnull(F.when(continues, F.col("_carried")[name]))
         for name, amount in amounts.items()
     }
-    return ranged.repartitionById(max(len(subtotals), 1), F.col("_range")).withColumns(totals).drop("_range")
+    dealt = ranged.repartitionById(measured["n_ranges"], F.col("_range"))
+    return dealt.join(F.broadcast(carried), "_range", "left").withColumns(totals).drop("_range", "_carried", "_earlier")
 
 
 def with_next(rows: DataFrame, group: str, order: Sequence[str], value: str, name: str) -> DataFrame:
@@ -63,10 +73,7 @@ def with_next(rows: DataFrame, group: str, order: Sequence[str], value: str, nam
     return placed.join(following, [group, "_place"], "left").select(*rows.columns, name)
 
 
-def _totals_before(subtotals: dict[int, int]) -> list[int]:
-    """For each range up to the last one that has a subtotal, the sum of those before it."""
-    return list(accumulate((subtotals.get(number, 0) for number in range(max(subtotals, default=0))), initial=0))
-
-
-def _of_range(values: list[int]) -> Column:
-    return F.expr(f"array({', '.join(f'{value}L' for value in values)})[_range]")
+def _sum_before(amount: Column | str, group: Sequence[str]) -> Column:
+    """The sum of a subtotal over the group's earlier ranges."""
+    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    return F.zeroifnull(F.sum(amount).over(earlier))

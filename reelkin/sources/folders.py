@@ -13,6 +13,10 @@ class Folders:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def uri(self) -> str:
+        """The folder's full address, with the scheme of the file system that Spark takes it to be on."""
+        return self._files.makeQualified(self._path(self._root)).toUri().toASCIIString()
+
     def names(self, pattern: str) -> list[str]:
         """The subfolders that match a glob pattern."""
         return [found.getPath().getName() for found in self._matching(pattern)]

@@ -10,6 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,9 +20,9 @@ from reelkin.sources.folders import Folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_NUMBERS = 2_000_000
-MOST_WAVES = 50
 
 _scratch: ContextVar[tuple[SparkSession, str] | None] = ContextVar("scratch", default=None)
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -52,7 +53,21 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark, folder = _scratch.get() or (frame.sparkSession, None)
     path = f"{folder}/{uuid.uuid4().hex}" if folder else work_folder(spark, "step")
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    _written[stored] = path
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the folders that :func:`materialize` made for these frames. Any other frame is left alone."""
+    for frame in frames:
+        if path := _written.pop(frame, None):
+            _remove(frame.sparkSession, path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    parent, name = path.rsplit("/", 1)
+    Folders(spark, parent).remove(name)
 
 
 def materialize_measured(
@@ -76,8 +91,14 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scratch.reset(token)
-        parent, name = folder.rsplit("/", 1)
-        Folders(spark, parent).remove(name)
+        _remove(spark, folder)
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove all that it materialized on the way."""
+    outside = copy_context()
+    with scratch_space(spark):
+        return outside.run(materialize, build())
 
 
 def fits_broadcast(n_rows: int, width: int = 2) -> bool:
@@ -90,10 +111,22 @@ def broadcast_if_few(frame: DataFrame, n_rows: int, width: int = 2) -> DataFrame
     return F.broadcast(frame) if fits_broadcast(n_rows, width) else frame
 
 
+def lookup_table(frame: DataFrame, width: int | None = None) -> DataFrame:
+    """Store the narrow side of a join whose other side may have hot keys. ``width`` defaults to its columns.
+
+    If its counted rows are few, it is broadcast. Otherwise both sides come straight from a shuffle, which
+    Spark requires for splitting a skewed join: an aggregate or a window in between prevents it.
+    """
+    stored, measured = materialize_measured(frame, n_rows=F.count("*"))
+    table = broadcast_if_few(stored, measured["n_rows"], width or len(frame.columns))
+    _written[table] = _written.pop(stored)
+    return table
+
+
 def tasks_for(spark: SparkSession, taskfuls: float) -> int:
     """Partitions for a step whose work is known and which Spark would misjudge by its bytes: whole waves of cores."""
     cores = spark.sparkContext.defaultParallelism
-    return cores * min(max(math.ceil(taskfuls / cores), 1), MOST_WAVES)
+    return cores * max(math.ceil(taskfuls / cores), 1)
 
 
 def spread_by(frame: DataFrame, *key: str) -> DataFrame:
