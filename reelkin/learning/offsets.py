@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelkin.learning.histories import Histories
 from reelkin.operators.ratings import valid
-from reelkin.workspace import broadcast_if_few, materialize, materialize_measured
+from reelkin.workspace import Passes, broadcast_if_few, materialize, materialize_measured
 
 MOST_STEPS = 1000
 
@@ -71,9 +71,9 @@ class _MovieSystem:
         """The movies with their ``offset``. Each step is one pass over the histories."""
         offset, residual, direction, product = map(F.col, ("offset", "residual", "direction", "product"))
         measures = {name: F.expr(sql) for name, sql in STEP_MEASURES.items()}
-        state = self.movies.selectExpr("*", "0D AS offset", "residual / diagonal AS direction")
+        state, passes = self.movies.selectExpr("*", "0D AS offset", "residual / diagonal AS direction"), Passes()
         for _ in range(MOST_STEPS):
-            state, sums = materialize_measured(self._with_product(state), **measures)
+            state, sums = passes.advance(self._with_product(state), **measures)
             step = sums["rr"] / sums["dp"] if sums["dp"] else 0.0
             state = state.withColumns({"offset": offset + step * direction, "residual": residual - step * product})
             # Each diagonal entry exceeds the rest of its row by the penalty, which bounds the error.

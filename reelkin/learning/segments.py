@@ -17,7 +17,7 @@ from reelkin.learning.histories import Histories
 from reelkin.operators.lookups import CountedMovies
 from reelkin.operators.ratings import identified, popular_movies
 from reelkin.settings import DEFAULT_RULES
-from reelkin.workspace import broadcast_if_few, materialize, materialize_measured
+from reelkin.workspace import broadcast_if_few, materialize, materialize_measured, release
 
 # Distances are summed in fixed point, so equal vectors get equal results in any order of rows.
 FIXED_POINT = 2**52
@@ -113,7 +113,9 @@ class _Clustering:
         means = F.array(*(F.col("total")[segment] / max(size, 1) for segment, size in enumerate(totals["sizes"])))
         moved = self.centres.join(sums, "movie_id").select("movie_id", F.col("new").alias("old"), means.alias("new"))
         squares = [square / size**2 if size else FAR_AWAY for square, size in zip(totals["squares"], totals["sizes"])]
-        self.centres, self.squares = materialize(moved), {"old": self.squares["new"], "new": squares}
+        earlier, self.centres = self.centres, materialize(moved)
+        release(earlier, sums)
+        self.squares = {"old": self.squares["new"], "new": squares}
         self.are_means = True
         return False
 

@@ -16,9 +16,11 @@ from reelkin.operators.catalog import one_title_each
 from reelkin.operators.ranking import top_k
 from reelkin.operators.ratings import PAIR, watched_pairs
 from reelkin.operators.recommend import follow_links
-from reelkin.workspace import broadcast_if_few, lookup_table, materialize, materialize_measured, release
+from reelkin.workspace import Passes, broadcast_if_few, lookup_table, materialize, materialize_measured, release
 
 PAGERANK_HOPS_PER_PASS = 8
+# Edges are written anew once no more than this share of the stored ones survives.
+SURVIVING_SHARE = 0.8
 
 
 def both_ways(one: str, other: str) -> Column:
@@ -79,10 +81,11 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
     """
     moves = materialize(_moves(links, damping))
     walks = moves.where("node = target").selectExpr("node", "1D AS visits", "1D AS moving")
+    passes = Passes()
     while True:
         for _ in range(PAGERANK_HOPS_PER_PASS):
             walks = _hop(walks, moves)
-        walks, totals = materialize_measured(walks, moving=F.max("moving"), visits=F.sum("visits"))
+        walks, totals = passes.advance(walks, moving=F.max("moving"), visits=F.sum("visits"))
         if (totals["moving"] or 0.0) < tolerance:
             score = F.col("visits") / F.lit(totals["visits"])
             return walks.select(F.col("node").alias("movie_id"), "n_in", score.alias("score"))
@@ -121,10 +124,10 @@ def recommend_by_hops(watched: DataFrame, links: DataFrame, means: DataFrame, k:
     listed = one_title_each(means).select("movie_id", "rating_avg", F.lit(True).alias("listed"))
     links = materialize(links.select("popular_id", "movie_id").join(listed, "movie_id", "left"))
     reached = watched.withColumn("hops", F.lit(0))
-    found = []
+    found, passes = [], Passes()
     for hops in count(1):
         frontier = reached.where(F.col("hops") == hops - 1).select(*PAIR)
-        reached, progress = materialize_measured(
+        reached, progress = passes.advance(
             follow_links(frontier, links)
             .withColumn("hops", F.lit(hops))
             .unionByName(reached, allowMissingColumns=True)
@@ -132,7 +135,7 @@ def recommend_by_hops(watched: DataFrame, links: DataFrame, means: DataFrame, k:
             .agg(F.min("hops").alias("hops"), F.max("listed").alias("listed"), F.max("rating_avg").alias("rating_avg")),
             new=F.count_if(F.col("hops") == hops),
         )
-        found.append(reached.where((F.col("hops") == hops) & F.col("listed")))
+        found.append(materialize(reached.where((F.col("hops") == hops) & F.col("listed"))))
         if not progress["new"]:
             break
         unfinished = (F.max("hops") == hops) & (F.count_if((F.col("hops") > 0) & F.col("listed")) < k)
@@ -147,19 +150,28 @@ def recommend_by_hops(watched: DataFrame, links: DataFrame, means: DataFrame, k:
 def dense_core(ratings: DataFrame, min_movies: int = 5, min_users: int = 20) -> DataFrame:
     """``(kind, member_id, degree)``: the largest set whose users and movies all have enough partners in it.
 
-    The edges are written once. A pass only subtracts the edges of the members that just fell out.
+    A pass only subtracts the edges of the members that just fell out, and the stored edges shrink with the core.
     """
-    edges = materialize(watched_pairs(ratings))
-    member = ["is_user", "member_id"]
-    ends = edges.selectExpr("stack(2, true, user_id, movie_id, false, movie_id, user_id)").toDF(*member, "partner")
+    member, passes, edge_passes = ["is_user", "member_id"], Passes(), Passes()
+    edges, stored = edge_passes.advance(watched_pairs(ratings), n=F.count("*"))
+
+    def ends() -> DataFrame:
+        return edges.selectExpr("stack(2, true, user_id, movie_id, false, movie_id, user_id)").toDF(*member, "partner")
+
     too_thin = F.col("degree") < F.when(F.col("is_user"), min_movies).otherwise(min_users)
-    members = ends.groupBy(*member).agg(F.count("*").alias("degree"))
+    members = ends().groupBy(*member).agg(F.count("*").alias("degree"))
     while True:
-        members, fallen = materialize_measured(members, n=F.count_if(too_thin))
-        if not fallen["n"]:
+        members, counted = passes.advance(members, fallen=F.count_if(too_thin), edges=F.sum("degree") / 2)
+        if not counted["fallen"]:
             return members.selectExpr("if(is_user, 'user', 'movie') AS kind", "member_id", "degree")
+        if counted["edges"] <= SURVIVING_SHARE * stored["n"]:
+            for key, side in zip(PAIR, (F.col("is_user"), ~F.col("is_user"))):
+                edges = edges.join(members.where(side).select(F.col("member_id").alias(key)), key, "left_semi")
+            edges, stored = edge_passes.advance(edges, n=F.count("*"))
+        fallen = broadcast_if_few(members.where(too_thin).select(*member), counted["fallen"])
         losses = (
-            ends.join(broadcast_if_few(members.where(too_thin).select(*member), fallen["n"]), member, "left_semi")
+            ends()
+            .join(fallen, member, "left_semi")
             .groupBy((~F.col("is_user")).alias("is_user"), F.col("partner").alias("member_id"))
             .agg(F.count("*").alias("lost"))
         )

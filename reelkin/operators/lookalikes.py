@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.scores import jaccard
-from reelkin.operators.cooccurrence import pair_counts
-from reelkin.operators.graph import components
+from reelkin.operators.cooccurrence import measure_baskets, pair_counts, pair_sums
+from reelkin.operators.graph import components, lowest_reachable
 from reelkin.operators.ratings import watched_pairs
-from reelkin.workspace import materialize, materialize_measured, tasks_for
+from reelkin.workspace import lookup_table, materialize, materialize_measured, tasks_for
 
 # Chance to miss a pair that lies exactly on the threshold. More similar pairs are missed less.
 MISS_CHANCE = 0.01
@@ -33,10 +33,11 @@ USER_BAND_SIZE = 8
 
 
 class _Search(NamedTuple):
-    """The sets with their ``original``, the verified pairs of originals, and the tasks that their size calls for."""
+    """The sets with their ``original``; the originals' members and shared buckets; the tasks that their size needs."""
 
     sets: DataFrame
-    close: DataFrame
+    members: DataFrame
+    buckets: DataFrame
     tasks: int
 
 
@@ -56,17 +57,39 @@ def lookalike_users(ratings: DataFrame, min_movies: int = 10, threshold: float =
 def account_rings(ratings: DataFrame, min_movies: int = 10, threshold: float = 0.8) -> DataFrame:
     """``(user_id, ring_id, n_accounts)``: the groups that :func:`lookalike_users` connect, named by their lowest id.
 
-    Keeping one account per ring undoes a farm's effect on the model. Copies aren't paired with each other, so
-    the work stays linear in the size of a farm.
+    Keeping one account per ring undoes a farm's effect on the model. A bucket's accounts are first verified against
+    one of them, and after that only against those not yet in their ring, so the work is linear in a farm's size.
     """
-    sets, close, _ = _search(watched_pairs(ratings).toDF("set_id", "element"), min_movies, threshold, USER_BAND_SIZE)
-    edges = sets.where("set_id != original").select("set_id", "original").union(close.select("item_a", "item_b"))
-    return components(materialize(edges)).toDF("user_id", "ring_id", "n_accounts")
+    search = _search(watched_pairs(ratings).toDF("set_id", "element"), min_movies, threshold, USER_BAND_SIZE)
+
+    def close(candidates: DataFrame) -> DataFrame:
+        return _verify(candidates, search, threshold).select("item_a", "item_b")
+
+    pivots = lookup_table(search.buckets.groupBy("bucket").agg(F.min("set_id").alias("item_a")))
+    spokes = search.buckets.join(pivots, "bucket").selectExpr("item_a", "set_id AS item_b").where("item_a < item_b")
+    first = materialize(close(spokes.distinct()))
+    rest = close(_across_rings(search.buckets, lowest_reachable(first).toDF("set_id", "ring")))
+    copies = search.sets.where("set_id != original").select("set_id", "original")
+    return components(materialize(copies.union(first).union(rest))).toDF("user_id", "ring_id", "n_accounts")
+
+
+def _across_rings(buckets: DataFrame, rings: DataFrame) -> DataFrame:
+    """``(item_a, item_b)`` that share a bucket but no ring. Pairs within a bucket's largest ring are never formed."""
+    placed = materialize(buckets.join(rings, "set_id", "left").withColumn("ring", F.coalesce("ring", "set_id")))
+    largest = placed.groupBy("bucket", "ring").count().groupBy("bucket").agg(F.max(F.struct("count", "ring")).alias("top"))
+    entries = placed.join(lookup_table(largest.selectExpr("bucket", "top.ring AS largest")), "bucket")
+    leads = {"n": ((F.col("ring") != F.col("largest")).cast("int"), F.lit(1))}
+    pairs = pair_sums(entries, measure_baskets(placed, ["bucket"]), "set_id", leads, F.lit(1), two_sided=True)
+    for side in ("a", "b"):
+        pairs = pairs.join(rings.toDF(f"item_{side}", f"ring_{side}"), f"item_{side}", "left")
+    apart = pairs.where("coalesce(ring_a, item_a) != coalesce(ring_b, item_b)")
+    return apart.selectExpr("least(item_a, item_b) AS item_a", "greatest(item_a, item_b) AS item_b").distinct()
 
 
 def similar_sets(members: DataFrame, min_size: int, threshold: float, band_size: int) -> DataFrame:
     """``(set_a, set_b, n_common, jaccard)``, lower id first, from distinct ``(set_id, element)`` rows."""
-    sets, close, tasks = _search(members, min_size, threshold, band_size)
+    search = sets, _, buckets, tasks = _search(members, min_size, threshold, band_size)
+    close = _verify(pair_counts(buckets, ["bucket"], "set_id", size=F.lit(1)).drop("n_common"), search, threshold)
     for side, other in (("a", "b"), ("b", "a")):
         copies = sets.select(F.col("original").alias(f"item_{side}"), F.col("set_id").alias("copy"))
         close = close.repartition(tasks, f"item_{side}", f"item_{other}").join(copies, f"item_{side}")
@@ -89,15 +112,15 @@ def _search(members: DataFrame, min_size: int, threshold: float, band_size: int)
     originals = sets.where(F.col("set_id") == F.col("original"))
     # With a set's members side by side, its minima are complete before they are shuffled.
     members = materialize(members.join(originals, "set_id", "left_semi").repartitionByRange(tasks, "set_id", "element"))
-    return _Search(sets, _verify(_candidates(members, threshold, band_size), originals, members, threshold), tasks)
+    return _Search(sets, members, _shared_buckets(members, threshold, band_size), tasks)
 
 
 def _group_copies(members: DataFrame, min_size: int) -> DataFrame:
     """``(set_id, size, original, n_copies)`` of the sets that take part; a 128-bit digest tells equal ones."""
     digests = [F.bit_xor(F.xxhash64(F.lit(half), "element")).alias(half) for half in ("digest_1", "digest_2")]
     sets = members.groupBy("set_id").agg(F.count("*").alias("size"), *digests).where(F.col("size") >= min_size)
-    content = ["size", "digest_1", "digest_2"]
-    groups = sets.groupBy(*content).agg(F.min("set_id").alias("original"), F.count("*").alias("n_copies"))
+    sets, content = materialize(sets), ["size", "digest_1", "digest_2"]
+    groups = lookup_table(sets.groupBy(*content).agg(F.min("set_id").alias("original"), F.count("*").alias("n_copies")))
     return sets.join(groups, content).select("set_id", "size", "original", "n_copies")
 
 
@@ -123,8 +146,8 @@ def banding(threshold: float, band_size: int) -> tuple[int, list[list[int]]]:
     return n_rows, [draw.sample(range(HASHES_PER_ROW), band_size) for _ in range(n_bands)]
 
 
-def _candidates(members: DataFrame, threshold: float, band_size: int) -> DataFrame:
-    """``(item_a, item_b)`` of the sets that agree in all minima of some band.
+def _shared_buckets(members: DataFrame, threshold: float, band_size: int) -> DataFrame:
+    """``(bucket, set_id)`` for each band in which a set agrees with another in all minima.
 
     Minima are plain aggregates, so a huge set is signed piecewise by many tasks.
     """
@@ -142,12 +165,12 @@ def _candidates(members: DataFrame, threshold: float, band_size: int) -> DataFra
     buckets = signatures.select("set_id", F.explode("buckets").alias("bucket"))
     # Nearly all buckets hold a single set.
     shared = materialize(buckets.groupBy("bucket").count().where("count > 1").drop("count"))
-    colliding = materialize(buckets.join(shared, "bucket", "left_semi"))
-    return pair_counts(colliding, ["bucket"], "set_id", size=F.lit(1)).drop("n_common")
+    return materialize(buckets.join(shared, "bucket", "left_semi"))
 
 
-def _verify(candidates: DataFrame, sets: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+def _verify(candidates: DataFrame, search: _Search, threshold: float) -> DataFrame:
     """Count each candidate's common elements by looking up those of the smaller set in the larger."""
+    sets, members = search.sets, search.members
     for side in ("a", "b"):
         sized = sets.select(F.col("set_id").alias(f"item_{side}"), F.struct("size", "set_id").alias(side))
         candidates = candidates.join(sized, f"item_{side}")

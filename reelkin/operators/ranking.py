@@ -24,19 +24,15 @@ def top_k(rows: DataFrame, group: Sequence[str], order: Order, k: int, rank: str
 
 
 def with_rank(rows: DataFrame, order: Order, rank: str = "rank") -> DataFrame:
-    """Number all rows from 1 without gaps."""
-    return numbered(rows.repartitionByRange(*order).sortWithinPartitions(*order), rank)
+    """Number all rows from 1 without gaps. They are stored, so the numbers stay fixed.
 
-
-def numbered(rows: DataFrame, name: str) -> DataFrame:
-    """Number the rows from 1 in the order in which they lie. They are stored, so the numbers stay fixed.
-
-    Each task counts its own rows. Only one row per task is brought together, to add up the counts before it.
+    Each task counts its own range. Only one row per task is brought together, to add up the counts before it.
     """
-    counted = materialize(rows.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_range", F.spark_partition_id())
+    counted = materialize(ranged.withColumn("_id", F.monotonically_increasing_id()))
     ranges = counted.groupBy("_range").agg(F.min("_id").alias("_first"), F.count("*").alias("_rows"))
     shifts = ranges.select("_range", (_sum_before("_rows", ()) + 1 - F.col("_first")).alias("_shift"))
-    return counted.join(F.broadcast(shifts), "_range").select(*rows.columns, F.expr("_id + _shift").alias(name))
+    return counted.join(F.broadcast(shifts), "_range").select(*rows.columns, F.expr("_id + _shift").alias(rank))
 
 
 def with_running_totals(rows: DataFrame, order: Order, group: Sequence[str] = (), **amounts: Column | str) -> DataFrame:

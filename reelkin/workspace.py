@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from reelkin.sources.folders import Folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SKEW_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 BROADCAST_NUMBERS = 2_000_000
 
 _scratch: ContextVar[tuple[SparkSession, str] | None] = ContextVar("scratch", default=None)
@@ -51,6 +52,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     whether it may be broadcast.
     """
     spark, folder = _scratch.get() or (frame.sparkSession, None)
+    _split_hot_joins(frame.sparkSession)
     path = f"{folder}/{uuid.uuid4().hex}" if folder else work_folder(spark, "step")
     frame.write.parquet(path)
     stored = spark.read.schema(frame.schema).parquet(path)
@@ -58,6 +60,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return stored
 
 
+def _split_hot_joins(spark: SparkSession) -> None:
+    """Unless the session says otherwise, let it split a skewed join even where that costs another shuffle."""
+    if spark.conf.get(SKEW_SETTING, None) is None:
+        spark.conf.set(SKEW_SETTING, "true")
+
+
 def release(*frames: DataFrame) -> None:
     """Remove the folders that :func:`materialize` made for these frames. Any other frame is left alone."""
     for frame in frames:
@@ -79,6 +87,20 @@ def materialize_measured(
     return materialize(observed if where is None else observed.where(where)), observation.get
 
 
+class Passes:
+    """The changing result of a loop. Only the latest pass is kept."""
+
+    def __init__(self) -> None:
+        self._kept: list[DataFrame] = []
+
+    def advance(self, frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """:func:`materialize_measured` a frame that may read the pass before, and then release that one."""
+        stored, measured = materialize_measured(frame, **measures)
+        release(*self._kept)
+        self._kept = [stored]
+        return stored, measured
+
+
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[None]:
     """What is materialized within the block is read by ``spark`` and removed at its end.

@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from reelkin.operators import lookalikes
 from reelkin.operators.lookalikes import account_rings, similar_sets
 from reelkin.operators.sketches import activity_quantiles, audience_estimates, audience_sketches, heavy_pairs
 from reelkin.plans import estimates
@@ -59,6 +60,14 @@ def test_a_ring_holds_copies_and_chains_of_near_copies(spark):
     assert_same_rows(account_rings(ratings_of(spark, rows)), expected)
 
 
+def test_a_farm_of_near_copies_is_one_ring_after_linear_work(spark, monkeypatch):
+    verified, verify = [], lookalikes._verify
+    monkeypatch.setattr(lookalikes, "_verify", lambda some, *rest: verified.append(some.count()) or verify(some, *rest))
+    farm = spark.range(5_000).selectExpr("id AS user_id", "explode(array_append(sequence(1L, 20L), id + 99)) AS movie_id")
+    assert_same_rows(account_rings(farm).groupBy("ring_id", "n_accounts").count(), [(0, 5_000, 5_000)])
+    assert sum(verified) <= 6 * 5_000
+
+
 def test_rings_join_the_lookalike_accounts_and_no_others(spark, small_tables):
     truth = exact_similar_sets(small_tables, "user_id", "movie_id", 10, 0.8)
     ring_of = {user: ring for user, ring, _ in estimates.lookalike_account_rings(spark, small_tables).collect()}
