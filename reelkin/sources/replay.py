@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 
@@ -12,11 +11,9 @@ from pyspark.sql import functions as F
 from reelkin.sources.folders import Folders
 from reelkin.workspace import work_folder
 
-ROWS_PER_CORE_AND_DELIVERY = 2_000_000
-
 
 class Replay:
-    """A log with a ``received_at`` column, cut into deliveries that follow each other in time.
+    """A log with a ``received_at`` column, cut into deliveries by the number that ``delivery`` gives a row.
 
     Iterating over it releases the deliveries to ``stream`` one by one. Every row is delivered once
     and unchanged.
@@ -32,13 +29,11 @@ class Replay:
         self.stream = spark.readStream.schema(log.schema).parquet(f"{root}/released", recursiveFileLookup=True)
 
     @classmethod
-    def evenly(cls, log: DataFrame, at_least: int = 2) -> Replay:
-        """Cut the log into equal spans of time, into more of them the larger it is for the cluster."""
+    def evenly(cls, log: DataFrame, n_deliveries: int = 2) -> Replay:
+        """Cut the log into equal spans of time."""
         moment = F.unix_micros("received_at")
-        n_rows, first, last = log.agg(F.count("*"), F.min(moment), F.max(moment)).first()
-        capacity = ROWS_PER_CORE_AND_DELIVERY * log.sparkSession.sparkContext.defaultParallelism
-        n_deliveries = max(at_least, math.ceil(n_rows / capacity))
-        if not n_rows:
+        first, last = log.agg(F.min(moment), F.max(moment)).first()
+        if first is None:
             return cls(log, F.lit(0), n_deliveries)
         span = (last - first) // n_deliveries + 1
         return cls(log, F.expr(f"(unix_micros(received_at) - {first}) div {span}"), n_deliveries)

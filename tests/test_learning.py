@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 
 from reelkin import workspace
-from reelkin.learning import factorization, histories, linear, tastes
-from reelkin.learning.factorization import Factors
+from reelkin.learning import embeddings, histories, linear, tastes
+from reelkin.learning.factorization import Factors, LeastSquares
 from reelkin.learning.offsets import rating_offsets
 from reelkin.learning.segments import taste_segments
 from reelkin.sources.replay import Replay
@@ -80,8 +80,63 @@ def test_the_tiered_search_equals_scoring_every_movie(spark, monkeypatch, first_
     assert_same_rows(tastes.recommend_by_taste(factors, watched_of(spark, seen), k=4), expected)
 
 
-def test_tastes_are_learned_from_busy_movies_and_the_stream_places_newcomers(spark, store, monkeypatch):
-    monkeypatch.setattr(factorization, "RATINGS_PER_SHARD", 20)
+@pytest.mark.parametrize("confidence", [None, 5.0])
+def test_busy_members_get_their_exact_least_squares_factors(spark, request, confidence):
+    draw, model = np.random.default_rng(0), LeastSquares(size=3, penalty=0.1, sweeps=2, confidence=confidence)
+    values, given = draw.normal(size=(40, 15)), draw.random((40, 15)) < 0.3
+    given[0] = given[:, 0] = True
+    rows = [(user + 2**40, movie, float(values[user, movie])) for user, movie in np.argwhere(given).tolist()]
+    cells = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, value double")
+
+    def fit() -> list[np.ndarray]:
+        return [np.array([row["factor"] for row in sorted(side.collect())]) for side in model.fit(cells)]
+
+    users, movies = fit()
+    weights, targets = (1 + confidence * given, given) if confidence else (given, values)
+    gradient = (weights * (users @ movies.T - targets)) @ movies + 0.1 * given.sum(axis=1)[:, None] * users
+    assert np.abs(gradient).max() < 1e-9
+    request.getfixturevalue("busy_users_and_no_broadcasts")
+    assert np.vstack(fit()) == pytest.approx(np.vstack([users, movies]), abs=1e-9)
+
+
+def test_the_share_of_pairs_scored_for_neighbours_falls_as_the_catalog_grows(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "MOVIES_PER_CELL", 32)
+    monkeypatch.setattr(embeddings, "CELLS_PER_CELL", 12)
+    tilings, tile = [], linear.spread_over_tiles
+    monkeypatch.setattr(linear, "spread_over_tiles", lambda *given: tilings.append(tile(*given)) or tilings[-1])
+    shares = []
+    for n_movies in (350, 5_000):
+        vectors = np.random.default_rng(0).normal(size=(n_movies, 6))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        movies = spark.createDataFrame(list(enumerate(vectors.tolist())), "movie_id bigint, embedding array<double>")
+        found = embeddings.with_nearest(workspace.materialize(movies)).collect()
+        truth = np.argsort(-vectors @ vectors.T, axis=1)[:, 1:11]
+        assert all(len(set(row["nearest"])) == 10 for row in found)
+        assert np.mean([np.isin(row["nearest"], truth[row["movie_id"]]) for row in found]) >= 0.9
+        shares.append(sum(tiling.n_meetings for tiling in tilings) / n_movies**2)
+        tilings.clear()
+    assert shares[1] < shares[0] / 3
+
+
+def test_the_stream_counts_every_pair_however_it_is_cut(spark, tmp_path):
+    history = watched_of(spark, {user: [user % 4, user % 3 + 4] for user in range(24)})
+    factors = tastes.fit_tastes(history)
+    watches = [(100 + user, movie, second) for second, movie in enumerate((50, 1)) for user in range(25)]
+    watches += [(200, 60, 0), (3, 50, 1)]
+    events = events_of(spark, [(n, user, movie, 1.0, 0, second) for n, (user, movie, second) in enumerate(watches)])
+    pairs = history.union(events.select("user_id", "movie_id"))
+    for n_deliveries in (1, 2):
+        job = LiveTastes(spark, str(tmp_path / str(n_deliveries)), k=2, min_users=5)
+        job.seed(history, factors)
+        job.consume(Replay.evenly(events, n_deliveries))
+        users, movies = job.factors.read()
+        assert_same_rows(movies.drop("factor"), pairs.groupBy("movie_id").count())
+        assert_same_rows(users.drop("factor"), pairs.groupBy("user_id").count())
+        exact = tastes.TASTES.fitted(pairs, users, "movie_id")
+        assert_same_rows(movies.where("movie_id IN (1, 50)"), exact.where("movie_id IN (1, 50)"), tolerance=1e-6)
+
+
+def test_the_stream_places_newcomers_among_learned_tastes(spark, store):
     genres = [[2**40 + movie for movie in range(6)], [-movie for movie in range(1, 7)]]
     watched = watched_of(spark, {user: set(genres[user % 2]) - {genres[user % 2][user // 2 % 6]} for user in range(72)})
     job = LiveTastes(spark, store, k=3, min_users=5)
