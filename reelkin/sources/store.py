@@ -1,8 +1,8 @@
-"""Parquet tables that one job changes while others read them.
+"""Tables of files that one job changes while others read them.
 
-A table is a folder of numbered Spark writes. Each is either a ``full`` copy or a ``change`` to what
-came before, and counts only once Spark has marked it complete. Nothing is rewritten in place, so
-readers never see half a write and a failed job leaves the table as it was. A table has one writer.
+A table is a folder of numbered Spark writes. Each is a ``full`` copy, a ``change`` to what came before, or all
+changes since the full copy ``merged``, and counts only once Spark has marked it complete. Nothing is rewritten in
+place, so readers never see half a write and a failed job leaves the table as it was. A table has one writer.
 """
 
 from __future__ import annotations
@@ -11,19 +11,28 @@ import math
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import reduce
 from itertools import takewhile
 from typing import NamedTuple
+from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelkin.operators.ranking import top_k
 from reelkin.sources.folders import Folders
+from reelkin.sources.point_reads import fetch_rows
 
-FULL, CHANGE = "full", "change"
+CHANGE, FULL, MERGED = "change", "full", "merged"
 NUMBERED = "[0-9]*-*-*"
-CHANGES_PER_FULL_COPY = 24
-BYTES_PER_BUCKET = 64 << 20
+CHANGES_PER_COMPACTION = 24
+# The full copy is written anew once the changes take this share of its bytes; until then only they are merged.
+REWRITE_SHARE = 0.5
+BYTES_PER_BUCKET = 32 << 20
+BYTES_PER_ROW_GROUP = 128 << 10
 
 
 class Commit(NamedTuple):
@@ -37,6 +46,19 @@ class Commit(NamedTuple):
     def folder(self) -> str:
         return f"{self.number:010d}-{self.kind}-{self.label}"
 
+    @property
+    def n_buckets(self) -> int:
+        """Into how many folders a compaction has split the rows; 0 if they aren't split."""
+        return int(found[1]) if (found := re.match(r"~buckets-(\d+)", self.label)) else 0
+
+    @property
+    def is_compaction(self) -> bool:
+        return self.label.startswith("~")
+
+    def age(self) -> tuple[int, bool]:
+        """What writes are ordered by. A compaction follows the write whose number it has."""
+        return self.number, self.is_compaction
+
     @classmethod
     def from_folder(cls, folder: str) -> Commit:
         number, kind, label = folder.split("-", 2)
@@ -46,16 +68,17 @@ class Commit(NamedTuple):
 class Table:
     """A table whose changes add rows. Without ``schema``, it is taken from the stored files."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, file_format: str = "parquet") -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.file_format = file_format
         self._folders = Folders(spark, path)
         self._own_commits: list[Commit] = []
 
     def commits(self) -> list[Commit]:
         """The complete writes, oldest first."""
-        return sorted(map(Commit.from_folder, self._folders.complete(NUMBERED)))
+        return sorted(map(Commit.from_folder, self._folders.complete(NUMBERED)), key=Commit.age)
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the write labelled ``before``.
@@ -70,108 +93,163 @@ class Table:
             if self.schema is None:
                 raise FileNotFoundError(f"no table has been written to {self.path}")
             return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(*(f"{self.path}/{commit.folder}" for commit in commits))
+        return self._load(commits, self.schema)
 
     def overwrite(self, rows: DataFrame, label: str = "overwrite") -> DataFrame:
         """Replace all rows at once, and return them as read back, with any columns beyond the schema."""
-        return self._read_back(self._write(rows, FULL, label), rows)
+        return self._load([self._write(rows, self._next(FULL, label))], rows.schema)
 
     def apply(self, change: DataFrame, label: str) -> DataFrame:
         """Store a change, unless one with this label is stored already, and return it as read back."""
-        stored = [commit for commit in self.commits() if commit.label == label]
-        return self._read_back(stored[0] if stored else self._write(change, CHANGE, label), change)
+        return self._load([self.labelled(label) or self._write(change, self._next(CHANGE, label))], change.schema)
 
-    def _live(self, before: str | None = None) -> list[Commit]:
-        """The last full copy and the changes since."""
-        commits = list(takewhile(lambda commit: commit.label != before, self.commits()))
-        start = max((place for place, commit in enumerate(commits) if commit.kind == FULL), default=0)
-        return commits[start:]
+    def labelled(self, label: str) -> Commit | None:
+        """The newest write with this label."""
+        return next((commit for commit in reversed(self.commits()) if commit.label == label), None)
 
-    def _write(self, rows: DataFrame, kind: str, label: str, partition_by: str | None = None) -> Commit:
+    def purge(self) -> list[str]:
+        """Delete the superseded and failed writes of this object, and return the folders of those of others."""
+        live = self._live()
+        self._remove_own(keep=live)
+        superseded = set(self._folders.names(NUMBERED)) - {commit.folder for commit in live}
+        return [f"{self.path}/{folder}" for folder in sorted(superseded)]
+
+    def _live(self, before: str | None = None) -> list[Commit]:
+        """The last full copy and the changes since, merged as far as they are."""
+        live: list[Commit] = []
+        for commit in takewhile(lambda commit: commit.label != before, self.commits()):
+            still_needed = {FULL: (), MERGED: (FULL,), CHANGE: (FULL, MERGED, CHANGE)}[commit.kind]
+            live = [*(earlier for earlier in live if earlier.kind in still_needed), commit]
+        return live
+
+    def _next(self, kind: str, label: str) -> Commit:
         if not re.fullmatch(r"[\w.-]+", label):
             raise ValueError(f"a label may hold letters, digits, '_', '.' and '-' only, got {label!r}")
         # Abandoned writes keep their numbers, so a retry never meets their files.
         taken = [Commit.from_folder(folder).number for folder in self._folders.names(NUMBERED)]
-        commit = Commit(max(taken, default=0) + 1, kind, label)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{commit.folder}", partitionBy=partition_by)
+        return Commit(max(taken, default=0) + 1, kind, label)
+
+    def _write(self, rows: DataFrame, commit: Commit) -> Commit:
         self._own_commits.append(commit)
+        writer = rows.write.format(self.file_format).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        if commit.n_buckets:
+            writer = writer.partitionBy("_bucket").option("parquet.block.size", BYTES_PER_ROW_GROUP)
+        writer.save(f"{self.path}/{commit.folder}")
         return commit
 
-    def _read_back(self, commit: Commit, written: DataFrame) -> DataFrame:
-        return self.spark.read.schema(written.schema).parquet(f"{self.path}/{commit.folder}")
+    def _load(self, commits: Sequence[Commit], schema: StructType | str | None) -> DataFrame:
+        return self.spark.read.load([f"{self.path}/{commit.folder}" for commit in commits], self.file_format, schema)
+
+    def _remove_own(self, keep: list[Commit]) -> None:
+        for commit in [own for own in self._own_commits if keep and own.age() < keep[-1].age() and own not in keep]:
+            self._own_commits.remove(commit)
+            self._folders.remove(commit.folder)
 
 
 class _MergedTable(Table, ABC):
-    """A table with one row per key, which folds its changes into a full copy now and then.
+    """A table with one row per key, in which looking keys up and changing them costs what those keys cost.
 
-    A large copy is split into folders by a hash of the first key column, so that looking a few keys up
-    reads only their folders.
+    Compaction runs beside the batches and never holds one up. It splits much data into folders by a hash of the
+    first key column and sorts it, so that a look-up reads about one small row group per key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None, key: Sequence[str]) -> None:
-        super().__init__(spark, path, schema)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | None, key: Sequence[str], file_format: str = "parquet"
+    ) -> None:
+        super().__init__(spark, path, schema, file_format)
         self.key = list(key)
-        self._opened: dict[Commit, DataFrame] = {}
+        self._files: dict[Commit, tuple[DataFrame, StructType]] = {}
+        self._background = ThreadPoolExecutor(1)
+        self._compaction: Future | None = None
 
     def read(self, before: str | None = None) -> DataFrame:
         return self.look_up(None, before)
 
     def look_up(self, wanted: DataFrame | None, before: str | None = None) -> DataFrame:
-        """The rows of :meth:`read` whose first key column has a value in ``wanted``.
-
-        The stored rows are filtered where they lie, and only the matches move on.
-        """
+        """The rows of :meth:`read` whose first key column has a value in ``wanted``."""
         oldest, later = self._parts(wanted, before)
         return oldest if later is None else self._merged(oldest, later)
 
+    def overwrite(self, rows: DataFrame, label: str = "overwrite") -> DataFrame:
+        self.settle()
+        stored = super().overwrite(rows, label)
+        if self._folders.size(self._own_commits[-1].folder) > BYTES_PER_BUCKET:
+            self._fold(self._live())
+        return stored
+
     def apply(self, change: DataFrame, label: str) -> DataFrame:
         stored = super().apply(change, label)
-        if sum(commit.kind == CHANGE for commit in self._live()) >= CHANGES_PER_FULL_COPY:
-            self.compact()
+        if self._compaction and self._compaction.done():
+            self.settle()
+        if not self._compaction and sum(commit.kind == CHANGE for commit in self._live()) >= CHANGES_PER_COMPACTION:
+            self._compaction = self._background.submit(self.compact)
         return stored
 
+    def purge(self) -> list[str]:
+        self.settle()
+        return super().purge()
+
+    def settle(self) -> None:
+        """Wait for a running compaction, and raise its error if it failed."""
+        compaction, self._compaction = self._compaction, None
+        if compaction:
+            compaction.result()
+
     def compact(self) -> None:
-        """Write the current rows as a full copy."""
-        live, rows = self._live(), self.read()
-        n_buckets = math.ceil(sum(self._folders.size(commit.folder) for commit in live) / BYTES_PER_BUCKET)
+        """Fold the live writes. Readers may still be on those, so only this object's older ones are deleted."""
+        live = self._live()
+        if live and not live[-1].is_compaction:
+            self._fold(live)
+            self._remove_own(keep=live)
+
+    def _fold(self, live: list[Commit]) -> None:
+        """Write the changes as one, and the full copy with them if they are large beside it.
+
+        The result takes the number of the last write that it covers, so changes that come meanwhile stay on top.
+        """
+        sizes = [self._folders.size(commit.folder) for commit in live]
+        keeps_copy = len(live) > 1 and live[0].kind == FULL and sum(sizes[1:]) < REWRITE_SHARE * sizes[0]
+        oldest, later = self._rows_of(live[keeps_copy:], None)
+        rows = oldest if later is None else self._merged(oldest, later)
+        n_buckets, label = math.ceil(sum(sizes[keeps_copy:]) / BYTES_PER_BUCKET), "compacted"
         if n_buckets > 1 and not rows.isEmpty():
-            bucketed = rows.withColumn("_bucket", self._bucket(n_buckets)).hint("rebalance", "_bucket")
-            self._write(bucketed, FULL, f"buckets-{n_buckets}", partition_by="_bucket")
-        else:
-            self._write(rows, FULL, "compacted")
-        # Readers may still be on the writes just folded in; only this object's older ones go.
-        while live and self._own_commits[0].number < live[0].number:
-            self._folders.remove(self._own_commits.pop(0).folder)
+            rows, label = rows.withColumn("_bucket", self._bucket(n_buckets)), f"buckets-{n_buckets}"
+            rows = rows.hint("rebalance", "_bucket").sortWithinPartitions("_bucket", *self.key)
+        self._write(rows, Commit(live[-1].number, MERGED if keeps_copy else FULL, f"~{label}.{uuid4().hex[:8]}"))
 
     def _bucket(self, n_buckets: int) -> Column:
         return F.pmod(F.xxhash64(self.key[0]), F.lit(n_buckets))
 
     def _parts(self, wanted: DataFrame | None, before: str | None) -> tuple[DataFrame, DataFrame | None]:
-        """The wanted rows of the first live write, and of any later ones with a ``_file`` that sorts by age."""
         live = self._live(before)
-        values = None if wanted is None else wanted.select(self.key[0]).distinct()
-
-        def filtered(rows: DataFrame) -> DataFrame:
-            return rows if values is None else rows.join(values, self.key[0], "left_semi")
-
-        oldest = filtered(self._buckets_of(live[0], values)) if live else self.read_commits()
-        if len(live) <= 1:
-            return oldest, None
-        return oldest, filtered(self.read_commits(*live[1:]).selectExpr("*", "_metadata.file_path AS _file"))
-
-    def _buckets_of(self, commit: Commit, values: DataFrame | None) -> DataFrame:
-        """The rows of a write; if it is split into buckets, only of those in which ``values`` fall."""
-        if commit not in self._opened:
-            self._opened = {commit: self.read_commits(commit)}
-        rows = self._opened[commit]
-        if "_bucket" not in rows.columns:
-            return rows
-        if values is not None:
-            touched = values.select(self._bucket(int(commit.label.removeprefix("buckets-")))).distinct().collect()
-            rows = rows.where(f"_bucket IN ({', '.join(str(bucket) for (bucket,) in touched) or 'NULL'})")
-        return rows.drop("_bucket")
+        self._files = {commit: files for commit, files in self._files.items() if commit in live}
+        return self._rows_of(live, None if wanted is None else wanted.select(self.key[0]).distinct())
+
+    def _rows_of(self, commits: list[Commit], values: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+        """The rows with these values in the first write, and in any later ones with a ``_file`` that sorts by age."""
+
+        def rows(*some: Commit) -> DataFrame:
+            if values is not None and some[0].n_buckets:
+                return self._fetched(some[0], values).withColumn("_file", F.lit(""))
+            scanned = self.read_commits(*some).selectExpr("*", "_metadata.file_path AS _file").drop("_bucket")
+            return scanned if values is None else scanned.join(values, self.key[0], "left_semi")
+
+        if not commits:
+            return self.read_commits(), None
+        plain = [commit for commit in commits[1:] if not commit.n_buckets]
+        later = [rows(commit) for commit in commits[1:] if commit.n_buckets] + ([rows(*plain)] if plain else [])
+        return rows(commits[0]).drop("_file"), reduce(DataFrame.unionByName, later) if later else None
+
+    def _fetched(self, commit: Commit, values: DataFrame) -> DataFrame:
+        if not (opened := self._files.get(commit)):
+            rows = self.read_commits(commit)
+            paths = rows.inputFiles()
+            buckets = [int(re.search(r"_bucket=(\d+)/[^/]+$", path)[1]) for path in paths]
+            files = self.spark.createDataFrame(pa.table({"_bucket": buckets, "file": paths}))
+            opened = self._files[commit] = files, rows.drop("_bucket").schema
+        (files, schema), key = opened, self.key[0]
+        typed = values.select(F.col(key).cast(schema[key].dataType))
+        return fetch_rows(typed.join(files, self._bucket(commit.n_buckets) == F.col("_bucket")), key, schema)
 
     @abstractmethod
     def _merged(self, oldest: DataFrame, later: DataFrame) -> DataFrame:

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from pathlib import Path
+from threading import Event
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from reelkin import workspace
+from reelkin.operators import graph
 from reelkin.operators.similarity import to_wide
 from reelkin.sources import store as store_module
 from reelkin.sources.models import ModelStore
 from reelkin.sources.store import BatchFolders, CounterTable, KeyedTable, Table
-from tests.builders import links_of, means_of
+from tests.builders import links_of, means_of, ratings_of
 from tests.comparison import assert_same_rows
 
 SCHEMA = "id bigint, n bigint"
@@ -44,33 +47,58 @@ def test_a_repeated_change_counts_once_and_sees_the_same_past(spark, store):
 
 
 def test_compaction_keeps_the_rows_and_removes_only_its_own_old_writes(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "CHANGES_PER_FULL_COPY", 2)
+    monkeypatch.setattr(store_module, "CHANGES_PER_COMPACTION", 2)
     KeyedTable(spark, store, SCHEMA, ["id"]).overwrite(rows_of(spark, (0, 0), (9, 9)), "earlier")
     table = KeyedTable(spark, store, SCHEMA, ["id"])
     for batch in range(1, 6):
         table.apply(rows_of(spark, (0, batch), (batch, batch)), f"batch-{batch}")
+        table.settle()
     assert_same_rows(table.read(), [(0, 5), (1, 1), (2, 2), (3, 3), (4, 4), (5, 5), (9, 9)])
-    labels = [commit.label for commit in table.commits()]
-    assert labels == ["earlier", "compacted", "batch-3", "batch-4", "compacted", "batch-5"]
-
-
-def test_a_look_up_in_a_large_table_reads_only_the_buckets_it_needs(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "BYTES_PER_BUCKET", 2000)
-    table = KeyedTable(spark, store, SCHEMA, ["id"])
-    table.overwrite(spark.range(0, 2000, 1, 1).withColumn("n", F.col("id")))
+    labels = [commit.label.partition(".")[0] for commit in table.commits()]
+    assert labels == ["earlier", "~compacted", "batch-3", "batch-4", "~compacted", "batch-5"]
+
+
+@pytest.mark.parametrize(("kind", "latest"), [(KeyedTable, 4), (CounterTable, 7 + 1 + 2 + 3 + 4)])
+def test_small_changes_are_merged_beside_the_batches_and_leave_the_copy_alone(spark, store, monkeypatch, kind, latest):
+    monkeypatch.setattr(store_module, "CHANGES_PER_COMPACTION", 2)
+    table, started, may_go_on = kind(spark, store, SCHEMA, ["id"]), Event(), Event()
+    table.overwrite(spark.range(0, 5_000, 1, 1).withColumn("n", F.col("id")))
+    fold = table._fold
+    monkeypatch.setattr(table, "_fold", lambda live: started.set() or (may_go_on.wait(60) and fold(live)))
+    for batch in range(1, 5):
+        table.apply(rows_of(spark, (7, batch)), f"batch-{batch}")
+        assert batch < 2 or started.wait(60)
+    assert [commit.kind for commit in table.commits()] == ["full"] + ["change"] * 4
+    may_go_on.set()
+    table.settle()
+    assert [commit.kind for commit in table.commits()] == ["full", "change", "change", "merged", "change", "change"]
+    assert_same_rows(table.look_up(rows_of(spark, (7, 0), (8, 0))), [(7, latest), (8, 8)])
+
+
+def test_a_look_up_in_a_large_table_reads_only_the_row_groups_it_needs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "BYTES_PER_BUCKET", 30_000)
+    monkeypatch.setattr(store_module, "BYTES_PER_ROW_GROUP", 2_000)
+    table = KeyedTable(spark, str(tmp_path / "a store"), SCHEMA, ["id"])
+    table.overwrite(spark.range(0, 20_000, 1, 1).withColumn("n", F.col("id")))
+    table.apply(spark.range(0, 5_000, 1, 1).withColumn("n", 2 * F.col("id")), "many")
     table.compact()
-    table.apply(rows_of(spark, (5, -5), (6, -6)), "change")
-    assert_same_rows(table.read().agg(F.count("*"), F.sum("n")), [(2000, sum(range(2000)) - 22)])
+    table.apply(rows_of(spark, (5, -5), (6, -6)), "few")
+    assert_same_rows(table.read().agg(F.count("*"), F.sum("n")), [(20_000, sum(range(20_000)) + sum(range(5_000)) - 33)])
     assert table.look_up(rows_of(spark)).isEmpty()
 
-    buckets = list(Path(store).glob("*-buckets-*/_bucket=*"))
-    holders = {row["_bucket"] for row in spark.read.parquet(str(buckets[0].parent)).where("id IN (5, 7)").collect()}
-    assert len(buckets) > len(holders) + 2
-    for bucket in buckets:
-        if int(bucket.name.partition("=")[2]) not in holders:
-            for file in bucket.glob("*.parquet"):
-                file.write_text("damaged for the test, so that reading it fails")
-    assert_same_rows(table.look_up(rows_of(spark, (5, 0), (7, 0), (7, 1))), [(5, -5), (7, 7)])
+    wanted, spared = {5: -5, 7: 14, **{key: key for key in range(9_000, 19_000, 500)}}, []
+    for path in tmp_path.glob("*/*buckets*/*/*.parquet"):
+        layout, n_buckets = pq.read_metadata(path), len(list(path.parents[1].glob("_bucket=*")))
+        placed = rows_of(spark, *wanted.items()).withColumn("_bucket", F.expr(f"pmod(xxhash64(id), {n_buckets})"))
+        keys = [row["id"] for row in placed.where(path.parent.name).collect()]
+        with path.open("r+b") as file:
+            for ids in (layout.row_group(number).column(0) for number in range(layout.num_row_groups)):
+                spared.append(any(ids.statistics.min <= key <= ids.statistics.max for key in keys))
+                if not spared[-1]:
+                    file.seek(ids.data_page_offset)
+                    file.write(b"damaged for the test, so that reading it fails")
+    assert sum(spared) < len(spared) / 4
+    assert_same_rows(table.look_up(rows_of(spark, *wanted.items(), (7, 1))), wanted.items())
 
 
 def test_a_repeated_batch_replaces_its_own_folder(spark, store):
@@ -103,3 +131,14 @@ def test_intermediate_results_go_to_the_shared_folder_and_scratch_is_removed(spa
     assert kept and passing and all(urlparse(shared).path in file for file in kept + passing)
     assert all(Path(urlparse(file).path).exists() for file in kept)
     assert not any(Path(urlparse(file).path).exists() for file in passing)
+
+
+def test_a_loop_keeps_as_many_folders_however_many_passes_it_takes(spark):
+    folder, left = Path(urlparse(workspace.work_folder(spark, "any")).path).parent, []
+    for length in (3, 9):
+        before = set(folder.glob("step-*"))
+        chain = ratings_of(spark, [(user, user + step) for user in range(length) for step in (0, 1)])
+        graph.dense_core(chain, min_movies=2, min_users=2)
+        graph.components(chain.select("user_id", "movie_id"))
+        left.append(len(set(folder.glob("step-*")) - before))
+    assert left[0] == left[1]
