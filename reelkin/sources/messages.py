@@ -6,12 +6,15 @@ A payload is the headerless text ``user_id,movie_id,rating,timestamp``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.functions import text
+from reelkin.functions.runs import ranges, run_bounds
 from reelkin.settings import RATINGS_TOPIC
 from reelkin.sources.tables import LIVE_MESSAGES
 
@@ -20,14 +23,14 @@ def open_messages(spark: SparkSession, source: str, options: Mapping[str, str] |
     """Open a message stream; ``options`` go to Spark's reader.
 
     ``source`` is ``kafka://<brokers>[/<topic>]``, which needs Spark's Kafka package; ``text:<folder>``
-    for small files with one payload per line; or ``parquet:<folder>`` for files of logged messages.
+    for files with one payload per line; or ``parquet:<folder>`` for files of logged messages.
     """
     kind, _, location = source.partition(":")
     reader = spark.readStream.options(**(options or {}))
     if kind == "kafka":
         return from_kafka_records(reader.format("kafka").options(**kafka_options(location)).load())
     if kind == "text":
-        return _from_text_files(reader.text(location, wholetext=True))
+        return _from_text_files(reader.text(location, lineSep="\n"))
     if kind == "parquet":
         return reader.schema(LIVE_MESSAGES).parquet(location)
     raise ValueError(f"a message source starts with 'kafka://', 'text:' or 'parquet:', got {source!r}")
@@ -48,14 +51,27 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _from_text_files(files: DataFrame) -> DataFrame:
-    """Messages from dropped files. They arrive when their file was written, in the order of its lines."""
-    lines = F.when(F.col("value") != "", F.split(F.regexp_replace("value", r"\n\z", ""), "\n"))
-    return files.select("_metadata", F.posexplode(lines).alias("line_no", "payload")).select(
-        (F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 2) + F.col("line_no")).alias("msg_id"),
+def _from_text_files(lines: DataFrame) -> DataFrame:
+    """Messages from dropped files. They arrive when their file was written, in the order of its lines.
+
+    Any number of tasks may read a file. Each counts its lines on from the place of its stretch in the file, which
+    a stream can't do in SQL. Ids thus rise with the lines, with gaps between the stretches.
+    """
+
+    def count_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        next_ids: dict[int, int] = {}
+        for batch in filter(len, batches):
+            first_ids = batch["msg_id"].to_numpy()
+            bounds = run_bounds(first_ids)
+            ids = ranges(np.array([next_ids.get(first, first) for first in first_ids[bounds[:-1]]]), np.diff(bounds))
+            next_ids = {first_ids[-1]: ids[-1] + 1}
+            yield batch.set_column(0, "msg_id", pa.array(ids))
+
+    return lines.select(
+        F.expr("shiftrightunsigned(xxhash64(_metadata.file_path), 2) + 2 * _metadata.file_block_start AS msg_id"),
         F.col("_metadata.file_modification_time").alias("received_at"),
-        "payload",
-    )
+        F.col("value").alias("payload"),
+    ).mapInArrow(count_on, LIVE_MESSAGES)
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:

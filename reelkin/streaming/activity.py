@@ -1,12 +1,12 @@
 """Jobs over time windows of the feed: its health, trending movies and viewing sessions.
 
-They store their open windows as well as the closed ones. Watermarks only evict state, and are wide
-enough to drop nothing as long as batches follow the order of arrival within ``DISORDER_SECONDS``.
+They store their open windows as well as the closed ones. A row counts whenever it is delivered, also from a lagging
+partition or a backfilled file, so there is no watermark and the state that drops copies never expires.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelkin.functions.clock import DAY_SECONDS, floor_to, interval_start
@@ -17,23 +17,17 @@ from reelkin.sources.messages import parse_messages
 from reelkin.sources.store import CounterTable, KeyedTable
 from reelkin.streaming.job import TableUpdatingJob
 from reelkin.streaming.novelty import first_seen
+from reelkin.workspace import materialize, side_by_side
 
 # A device's clock is believed if it is at most this far behind, or ahead of, the time of arrival.
 LATE_SECONDS = DAY_SECONDS
 EARLY_SECONDS = 600
-# How far one partition of the queue may lag behind the others.
-DISORDER_SECONDS = 3600
 
 
 def timely_events(events: DataFrame) -> DataFrame:
-    """The identified events with a believable ``rated_at``, watermarked on it as ``rating_time``."""
+    """The identified events with a believable ``rated_at``."""
     arrival = F.unix_seconds("received_at")
-    return (
-        identified(events)
-        .where(F.col("rated_at").between(arrival - LATE_SECONDS, arrival + EARLY_SECONDS))
-        .withColumn("rating_time", F.timestamp_seconds("rated_at"))
-        .withWatermark("rating_time", f"{LATE_SECONDS + EARLY_SECONDS + DISORDER_SECONDS} seconds")
-    )
+    return identified(events).where(F.col("rated_at").between(arrival - LATE_SECONDS, arrival + EARLY_SECONDS))
 
 
 class FeedHealth(TableUpdatingJob):
@@ -60,20 +54,20 @@ class FeedHealth(TableUpdatingJob):
         """A row per message, and one more when a user first shows in an interval: distinct users can't be added up."""
         interval = interval_start("received_at", self.seconds).alias("batch_start")
         messages = parse_messages(stream).select(interval, "user_id")
-        recent = messages.withWatermark("batch_start", f"{self.seconds + DISORDER_SECONDS} seconds")
-        senders = first_seen(recent, ["batch_start", "user_id"])
+        senders = first_seen(messages, ["batch_start", "user_id"])
         return messages.withColumn("is_new", F.lit(False)).union(senders.withColumn("is_new", F.lit(True)))
 
     def condense(self, batch: DataFrame) -> DataFrame:
         # A busy sender, or all rejected messages of an interval, reach the join as one row.
-        senders = batch.groupBy("batch_start", "user_id").agg(
+        return batch.groupBy("batch_start", "user_id").agg(
             F.expr("count_if(NOT is_new) AS n"), F.expr("bool_or(is_new) AS is_new")
         )
-        counts = (F.expr(expression).alias(name) for name, expression in self.counters.items())
-        return senders.join(self.viewers, "user_id", "left").groupBy("batch_start").agg(*counts)
 
     def update(self, batch: DataFrame, label: str) -> None:
-        self.intervals.apply(batch, label)
+        """The viewers are filtered by the batch's senders where they lie, so only those move."""
+        known = self.viewers.join(batch.select("user_id"), "user_id", "left_semi")
+        counts = (F.expr(expression).alias(name) for name, expression in self.counters.items())
+        self.intervals.apply(batch.join(known, "user_id", "left").groupBy("batch_start").agg(*counts), label)
 
     def result(self) -> DataFrame:
         return self.intervals.read()
@@ -105,7 +99,8 @@ class TrendingMovies(TableUpdatingJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """A row whenever a movie gains a user in a window."""
-        in_windows = timely_events(stream).select(F.window("rating_time", self.length, self.slide), *PAIR)
+        windows = F.window(F.timestamp_seconds("rated_at"), self.length, self.slide)
+        in_windows = timely_events(stream).select(windows, *PAIR)
         return first_seen(in_windows, ["window", *PAIR]).selectExpr("window.start AS window_start", "movie_id")
 
     def condense(self, batch: DataFrame) -> DataFrame:
@@ -126,7 +121,8 @@ class ViewingSessions(TableUpdatingJob):
 
     Spark's session windows give out a session only once it is closed, a day later here, so sessions are
     kept in a table. A late event may extend a stored session backwards or join two; the session that
-    it absorbs stays behind as a row with no events.
+    it absorbs stays behind as a row with no events. Events within one gap-long slot always share a
+    session, so a session's movies are the stored ``viewings`` of its slots, a row each.
     """
 
     name = "sessions"
@@ -135,20 +131,37 @@ class ViewingSessions(TableUpdatingJob):
     def __init__(self, spark: SparkSession, store: str, gap_seconds: int = 1800) -> None:
         super().__init__(spark, store)
         self.gap_seconds = gap_seconds
-        schema = "user_id bigint, first_at bigint, last_at bigint, n_events bigint, movies array<bigint>"
+        schema = "user_id bigint, first_at bigint, last_at bigint, n_events bigint, n_movies bigint"
         self.sessions = KeyedTable(spark, f"{store}/{self.name}", schema, ["user_id", "first_at"])
+        schema = "user_id bigint, slot bigint, movie_id bigint, n_events bigint"
+        self.viewings = CounterTable(spark, f"{store}/{self.name}_viewings", schema, ["user_id", "slot", "movie_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        events = first_seen(timely_events(stream), ["event_id", *PAIR, "rated_at", "rating_time"])
-        return events.select(*PAIR, "rated_at")
+        events = first_seen(timely_events(stream), ["event_id", *PAIR, "rated_at"])
+        return events.select(*PAIR, "rated_at", self._slot("rated_at").alias("slot"))
 
     def update(self, batch: DataFrame, label: str) -> None:
-        # Events within one gap-long slot always share a session, so a busy user shrinks to a row per slot.
-        slots = batch.groupBy("user_id", floor_to(F.col("rated_at"), self.gap_seconds).alias("slot")).agg(
-            F.min("rated_at").alias("first_at"),
-            F.max("rated_at").alias("last_at"),
-            F.count("*").alias("n_events"),
-            F.collect_set("movie_id").alias("movies"),
+        viewings = batch.groupBy(*self.viewings.key).agg(F.count("*").alias("n_events"))
+        sessions, _ = side_by_side(
+            self.spark, lambda: materialize(self._changed(batch, label)), lambda: self.viewings.apply(viewings, label)
+        )
+        slots = F.sequence(self._slot("first_at"), self._slot("last_at"), F.lit(self.gap_seconds))
+        counted = (
+            sessions.where("n_events > 0")
+            .withColumn("slot", F.explode(slots))
+            .join(self.viewings.increments(batch).drop("n_events"), ["user_id", "slot"])
+            .groupBy(*sessions.columns)
+            .agg(F.count_distinct("movie_id").alias("n_movies"))
+        )
+        self.sessions.apply(counted.union(sessions.where("n_events = 0").withColumn("n_movies", F.lit(0))), label)
+
+    def _slot(self, seconds: str) -> Column:
+        return floor_to(F.col(seconds), self.gap_seconds)
+
+    def _changed(self, batch: DataFrame, label: str) -> DataFrame:
+        """The sessions that the batch can reach. A busy user has shrunk to a row per slot before any window."""
+        slots = batch.groupBy("user_id", "slot").agg(
+            F.min("rated_at").alias("first_at"), F.max("rated_at").alias("last_at"), F.count("*").alias("n_events")
         )
         reach = batch.groupBy("user_id").agg((F.min("rated_at") - self.gap_seconds).alias("reach"))
         stored = (
@@ -157,7 +170,7 @@ class ViewingSessions(TableUpdatingJob):
             .where((F.col("n_events") > 0) & (F.col("last_at") >= F.col("reach")))
             .withColumn("stored_at", F.col("first_at"))
         )
-        self.sessions.apply(self._merged(slots.unionByName(stored, allowMissingColumns=True)), label)
+        return self._merged(slots.unionByName(stored, allowMissingColumns=True))
 
     def _merged(self, pieces: DataFrame) -> DataFrame:
         """The sessions that the pieces form, and an empty row for each stored session absorbed by one."""
@@ -172,19 +185,11 @@ class ViewingSessions(TableUpdatingJob):
             .agg(
                 F.max("last_at").alias("last_at"),
                 F.sum("n_events").alias("n_events"),
-                F.array_distinct(F.flatten(F.collect_list("movies"))).alias("movies"),
                 F.collect_list("stored_at").alias("stored_at"),
             )
             .withColumn("first_at", F.explode(F.array_union(F.array("start"), "stored_at")))
-            .select(
-                "user_id",
-                "first_at",
-                "last_at",
-                F.when(survives, F.col("n_events")).otherwise(0).alias("n_events"),
-                F.when(survives, F.col("movies")).alias("movies"),
-            )
+            .select("user_id", "first_at", "last_at", (F.col("n_events") * survives.cast("int")).alias("n_events"))
         )
 
     def result(self) -> DataFrame:
-        sessions = self.sessions.read().where(F.col("n_events") > 0)
-        return sessions.withColumn("n_movies", F.size("movies").cast("bigint")).drop("movies")
+        return self.sessions.read().where(F.col("n_events") > 0)

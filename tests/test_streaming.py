@@ -7,19 +7,23 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from reelkin import SimilarityRules
 from reelkin.jobs.incremental import IncrementalTrainer
 from reelkin.operators.similarity import to_wide
+from reelkin.sources import store as store_module
+from reelkin.sources.messages import open_messages
 from reelkin.sources.models import ModelStore
 from reelkin.sources.replay import Replay
+from reelkin.sources.tables import read_tables
 from reelkin.streaming.activity import FeedHealth, TrendingMovies, ViewingSessions
 from reelkin.streaming.job import BatchWritingJob
 from reelkin.streaming.landing import InstantSimilar, MessageArchiver, MessageDecoder, RetryFilter
 from reelkin.streaming.recommender import LiveRecommender
 from reelkin.streaming.statistics import LiveMeans, LivePairCounts, NewlyPopular
 from tests.builders import START, START_SECONDS, at, events_of, links_of, means_of, messages_of, ratings_of, viewers_of
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, statement_of
 from tests.test_similarity import listed_neighbours
 
 HOUR, DAY = 3600, 86_400
@@ -168,6 +172,46 @@ def test_a_late_event_joins_two_sessions(spark, store):
     assert_same_rows(sessions, [(user, START_SECONDS + a, START_SECONDS + b, *n) for user, a, b, *n in expected])
 
 
+@pytest.mark.parametrize("query", ["stream_feed_health", "stream_sessions", "stream_trending_movies"])
+def test_windows_lose_nothing_when_the_deliveries_come_in_reverse(spark, tiny_tables, store, monkeypatch, query):
+    monkeypatch.setattr(store_module, "CHANGES_PER_COMPACTION", 2)
+    monkeypatch.setattr(store_module, "BYTES_PER_BUCKET", 3_000)
+    messages, events, viewers = read_tables(spark, tiny_tables, "live_messages", "live_ratings", "viewers")
+    log, job = {
+        "stream_feed_health": (messages, FeedHealth(spark, store, viewers)),
+        "stream_sessions": (events, ViewingSessions(spark, store)),
+        "stream_trending_movies": (events, TrendingMovies(spark, store)),
+    }[query]
+    latest_first = F.expr("ntile(5) OVER (ORDER BY received_at DESC) - 1")
+    assert_matches_sql(job.consume(Replay(log, latest_first, 5)), statement_of(query), tiny_tables)
+
+
+def test_a_large_message_file_is_read_by_many_tasks_in_line_order(spark, tmp_path, store, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "1.csv").write_text("".join(f"1,{movie},3.5,9\r\n" for movie in range(2_000)) + "\n1,2000")
+    decoded = MessageDecoder(spark, store)
+    decoded.catch_up(open_messages(spark, f"text:{tmp_path}/inbox"))
+    rows = sorted(decoded.result().collect())
+    assert [row["movie_id"] for row in rows] == [*range(2_000), None, 2_000]
+    assert len({row["msg_id"] for row in rows}) == len(rows) and len(decoded.result().inputFiles()) > 5
+
+
+def test_a_delivery_repeated_after_compactions_counts_once_and_other_rules_are_refused(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "CHANGES_PER_COMPACTION", 1)
+    draw, rules = random.Random(5), SimilarityRules(3, 2)
+    rows = [(draw.randrange(12), draw.randrange(8)) for _ in range(70)]
+    events = [(number, *row, 1.0, 0, 0) for number, row in enumerate(rows)]
+    trainer = IncrementalTrainer(spark, store, rules)
+    trainer.build(ratings_of(spark, rows[:40]))
+    for start in (40, 50, 60, 40):
+        links = trainer.add(events_of(spark, events[start : start + 10]), f"from-{start}")
+    assert not any("from-40" in commit.label for commit in trainer.co_ratings.products.commits())
+    assert_same_rows(links, listed_neighbours(rows, rules))
+    with pytest.raises(ValueError, match="build them again"):
+        IncrementalTrainer(spark, store, SimilarityRules(4, 2)).add(events_of(spark, []), "other")
+
+
 @pytest.mark.parametrize("rules", [SimilarityRules(9, 2), SimilarityRules(7, 2, count_repeats=False, two_sided=True)])
 def test_deliveries_give_the_neighbours_of_training_from_scratch(spark, store, rules):
     draw = random.Random(5)
