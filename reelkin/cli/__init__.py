@@ -12,7 +12,9 @@ from reelkin.workspace import scratch_space
 
 COMMANDS = (
     offline.train,
+    offline.release,
     offline.update,
+    offline.erase,
     offline.backfill,
     offline.enrol,
     offline.refresh,

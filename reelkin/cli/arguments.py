@@ -9,6 +9,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.settings import DEFAULT_RULES, LIST_LENGTH, SimilarityRules
+from reelkin.sources.outside import ConnectorStore, FileStore, OutsideStore
 
 Argument = Callable[[ArgumentParser], Any]
 Action = Callable[[SparkSession, Namespace], None]
@@ -53,6 +54,13 @@ STORE = argument("--store", required=True, help="folder of the published tables
 LENGTH = argument("--list-length", type=int, default=LIST_LENGTH, help="recommendations per user")
 OPTION = argument("--option", type=_key_and_value, action="append", default=[], help="KEY=VALUE for the data source")
 OUTPUT = argument("--output", help="new folder for the result as Parquet; by default its first rows are shown")
+OUTSIDE = (
+    argument("--outside-format", help="Spark data source of a serving store that is to be kept current too"),
+    one_of(
+        argument("--outside-location", help="its folder, if it is files"),
+        argument("--outside-option", type=_key_and_value, action="append", help="KEY=VALUE for its connector"),
+    ),
+)
 RULES = (
     argument("--min-ratings", type=int, default=DEFAULT_RULES.min_ratings, help="ratings that make a movie popular"),
     argument("--min-common", type=int, default=DEFAULT_RULES.min_common, help="common ratings that a pair needs"),
@@ -67,6 +75,15 @@ def rules_of(args: Namespace) -> SimilarityRules:
     return SimilarityRules(args.min_ratings, args.min_common, args.neighbours, not args.distinct_raters, args.two_sided)
 
 
+def outside_of(spark: SparkSession, args: Namespace) -> OutsideStore | None:
+    """The store that the arguments ``OUTSIDE`` describe, if any."""
+    if args.outside_location:
+        return FileStore(spark, args.outside_format or "parquet", args.outside_location)
+    if args.outside_option and not args.outside_format:
+        raise SystemExit("--outside-option needs --outside-format")
+    return ConnectorStore(args.outside_format, dict(args.outside_option or [])) if args.outside_format else None
+
+
 def viewers_of(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """The users named by a table or by their number, if by either."""
     if args.viewers is not None:

@@ -6,7 +6,19 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from reelkin.cli.arguments import LENGTH, OPTION, OUTPUT, STORE, argument, command, deliver, one_of, viewers_of
+from reelkin.cli.arguments import (
+    LENGTH,
+    OPTION,
+    OUTPUT,
+    OUTSIDE,
+    STORE,
+    argument,
+    command,
+    deliver,
+    one_of,
+    outside_of,
+    viewers_of,
+)
 from reelkin.settings import BATCH_SECONDS, SHOWN_USERS
 from reelkin.sources.csv_files import RATINGS_CSV
 from reelkin.sources.messages import as_events, open_messages
@@ -43,6 +55,7 @@ PACE = one_of(
         argument("--seed-viewers", dest="viewers", help="wipe all state and start with this Parquet table's user_id"),
         argument("--seed-users", dest="users", type=int, help="likewise, with the ids from 0 to USERS - 1"),
     ),
+    *OUTSIDE,
 )
 def serve(spark: SparkSession, args: Namespace) -> None:
     """Keep the table recommend current from a stream of rating messages."""
@@ -54,6 +67,7 @@ def serve(spark: SparkSession, args: Namespace) -> None:
         k=args.list_length,
         shown_users=args.show,
         admit_unknown=args.admit_unknown,
+        outside=outside_of(spark, args),
     )
     with running:
         running.wait()

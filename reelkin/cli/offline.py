@@ -6,11 +6,24 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from reelkin.cli.arguments import LENGTH, RULES, STORE, argument, command, one_of, rules_of, viewers_of
+from reelkin.cli.arguments import (
+    LENGTH,
+    OUTSIDE,
+    RULES,
+    STORE,
+    argument,
+    command,
+    one_of,
+    outside_of,
+    rules_of,
+    viewers_of,
+)
 from reelkin.jobs import maintenance, training
+from reelkin.jobs.erasure import erase_users
 from reelkin.jobs.incremental import IncrementalTrainer
+from reelkin.jobs.release import release_if_no_worse
 from reelkin.operators.ratings import PAIR
-from reelkin.sources.csv_files import MOVIES_HEADER, RATINGS_CSV, RATINGS_HEADER, catalog_layout, read_lines
+from reelkin.sources.csv_files import MOVIES_CSV, MOVIES_HEADER, RATINGS_CSV, RATINGS_HEADER, catalog_layout, read_lines
 from reelkin.sources.models import ModelStore
 from reelkin.sources.tables import LIVE_RATINGS
 from reelkin.sources.users import UserStore
@@ -18,17 +31,20 @@ from reelkin.streaming.landing import MessageArchiver
 from reelkin.workspace import materialize
 
 RATINGS = argument("--ratings", required=True, help=f"CSV files with {RATINGS_HEADER}")
+MOVIES = argument("--movies", required=True, help=f"CSV files with {MOVIES_HEADER}")
+NAME = argument("--name", help="name of the model; by default the time of publishing")
 
 
 @command(
     STORE,
     RATINGS,
-    argument("--movies", required=True, help=f"CSV files with {MOVIES_HEADER}"),
+    MOVIES,
     argument("--more-movie-columns", nargs="+", default=[], help="columns that follow the title, such as genres"),
     argument("--with-archive", action="store_true", help="also train on the live ratings in the store's archive"),
     argument("--quarantine", action="store_true", help="keep the dropped lines, with reasons"),
-    argument("--name", help="name of the model; by default the time of publishing"),
+    NAME,
     *RULES,
+    *OUTSIDE,
 )
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train on CSV files and publish the tables movies and similar."""
@@ -39,9 +55,30 @@ def train(spark: SparkSession, args: Namespace) -> None:
     )
     if args.quarantine:
         training.quarantine_lines(read_lines(spark, args.ratings), read_lines(spark, args.movies), args.store, catalog)
+    if outside := outside_of(spark, args):
+        outside.replace_model(model)
     print(f"published model {model.name} to {args.store}")
 
 
+@command(
+    STORE,
+    RATINGS,
+    MOVIES,
+    argument("--later", required=True, help="Parquet files with the user_id and movie_id of later viewings"),
+    NAME,
+    LENGTH,
+    *RULES,
+    *OUTSIDE,
+)
+def release(spark: SparkSession, args: Namespace) -> None:
+    """Train a new model, and publish it only if it foresees later viewings no worse than the published one."""
+    ratings, movies = materialize(RATINGS_CSV.read(spark, args.ratings)), MOVIES_CSV.read(spark, args.movies)
+    later = spark.read.parquet(args.later)
+    release_if_no_worse(ratings, movies, later, args.store, rules_of(args), args.list_length, args.name).show()
+    if outside := outside_of(spark, args):
+        outside.replace_model(ModelStore(spark, args.store).current())
+
+
 @command(
     STORE,
     one_of(
@@ -62,6 +99,21 @@ def update(spark: SparkSession, args: Namespace) -> None:
     print(f"published {links.count()} neighbours to {args.store}")
 
 
+@command(
+    argument("name", help="name of this delivery of requests"),
+    argument("requests", help="Parquet files with a user_id column"),
+    STORE,
+    *RULES,
+)
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase users from the state and from the counts that update keeps. Stop serving first."""
+    trainer, users = IncrementalTrainer(spark, args.store, rules_of(args)), UserStore(spark, args.store)
+    erased = erase_users(spark.read.parquet(args.requests), args.name, trainer, users)
+    print(f"published {erased.links.count()} neighbours to {args.store}")
+    if erased.left_behind:
+        print("to complete the erasure, delete these versions from earlier runs:", *erased.left_behind, sep="\n")
+
+
 @command(STORE, RATINGS, LENGTH)
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Replace all user state by the rating history and its recommendations. Stop serving first."""

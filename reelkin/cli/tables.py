@@ -6,7 +6,7 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelkin.cli.arguments import OPTION, OUTPUT, STORE, argument, command, deliver
+from reelkin.cli.arguments import OPTION, OUTPUT, STORE, argument, command, deliver, one_of
 from reelkin.plans.registry import QUERIES
 from reelkin.sources import published
 
@@ -25,11 +25,14 @@ def sql(spark: SparkSession, args: Namespace) -> None:
     STORE,
     FORMAT,
     OPTION,
-    argument("--append", action="store_true", help="add to a target that exists already"),
+    one_of(
+        argument("--append", dest="mode", action="store_const", const="append", help="add to what the target holds"),
+        argument("--overwrite", dest="mode", action="store_const", const="overwrite", help="replace an earlier export"),
+    ),
 )
 def export(spark: SparkSession, args: Namespace) -> None:
     """Copy the table movies, similar or recommend to another Spark data source."""
-    published.export_table(spark, args.store, args.table, args.format, dict(args.option), args.append)
+    published.export_table(spark, args.store, args.table, args.format, dict(args.option), args.mode or "error")
 
 
 @command(argument("part", choices=("model", "state")), STORE, FORMAT, OPTION)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators import deliveries, state
-from reelkin.operators.recommend import recommend, recommendation_lists
+from reelkin.operators.recommend import first_titles, recommend, recommendation_lists
 from reelkin.settings import LIST_LENGTH
 from reelkin.sources.models import Model
 from reelkin.sources.store import Table
@@ -30,9 +30,7 @@ def merge_catalog_delivery(stored: DataFrame, delivered: DataFrame, store: str)
 
 def enrol_viewers(stored: DataFrame, viewers: DataFrame, users: UserStore) -> DataFrame:
     """Give empty state to the viewers who have none, so that the live job stops ignoring them."""
-    enrolled = state.enrol(stored, viewers)
-    users.overwrite(enrolled.drop("seeded"))
-    return enrolled
+    return users.overwrite(state.enrol(stored, viewers))
 
 
 def merge_backlog(stored: DataFrame, events: DataFrame, users: UserStore) -> DataFrame:
@@ -43,7 +41,7 @@ def merge_backlog(stored: DataFrame, events: DataFrame, users: UserStore) -> Dat
 def refresh_recommendations(stored: DataFrame, model: Model, users: UserStore, k: int = LIST_LENGTH) -> DataFrame:
     """Make every stored recommendation list anew with a retrained model."""
     stored = spread_by(stored, "user_id")
-    fresh = recommendation_lists(state.watched_movies(stored), model.links, model.movies, k)
+    fresh = recommendation_lists(state.watched_movies(stored), model.links, first_titles(model.movies, k), k)
     return users.overwrite(state.refresh_lists(stored, fresh, model.name).drop("recommendations"))
 
 

@@ -16,11 +16,11 @@ from reelkin.operators.ranking import top_k
 from reelkin.operators.ratings import PAIR, rating_counts, valid
 from reelkin.operators.similarity import scored_pairs
 from reelkin.settings import DEFAULT_RULES, RATING_STEP, SimilarityRules
-from reelkin.workspace import materialize
+from reelkin.workspace import lookup_table, materialize
 
 
 def _flag_listed(rows: DataFrame, movies: DataFrame) -> DataFrame:
-    listed = listed_ids(movies).withColumn("listed", F.lit(True))
+    listed = lookup_table(listed_ids(movies)).withColumn("listed", F.lit(True))
     return rows.join(listed, "movie_id", "left").fillna({"listed": False})
 
 
@@ -107,7 +107,7 @@ def audit_state(state: DataFrame, viewers: DataFrame, movies: DataFrame) -> Data
     )
     unlisted = (
         state.select("user_id", F.explode(offered).alias("movie_id"))
-        .join(listed_ids(movies), "movie_id", "left_anti")
+        .join(lookup_table(listed_ids(movies)), "movie_id", "left_anti")
         .groupBy("user_id")
         .agg(F.lit("recommends_unlisted").alias("fault"), F.count("*").alias("n"))
     )

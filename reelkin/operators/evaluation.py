@@ -14,7 +14,7 @@ from reelkin.operators.ratings import PAIR, identified, rating_counts, valid, wa
 from reelkin.operators.recommend import first_unseen, follow_links, recommend
 from reelkin.operators.similarity import neighbours
 from reelkin.settings import DEFAULT_RULES, LIST_LENGTH, SimilarityRules
-from reelkin.workspace import materialize, materialize_measured, side_by_side
+from reelkin.workspace import lookup_table, materialize, materialize_measured, side_by_side
 
 PREDICTION_RULES = replace(DEFAULT_RULES, neighbours=20, count_repeats=False, two_sided=True)
 
@@ -106,7 +106,7 @@ def predict_from_neighbours(
         .groupBy("user_id", F.col("popular_id").alias("movie_id"))
         .agg(F.count("*").alias("n_used"), weighted.alias("personal"))
     )
-    general = valid(ratings).groupBy("movie_id").agg(F.avg("rating").alias("general"))
+    general = lookup_table(valid(ratings).groupBy("movie_id").agg(F.avg("rating").alias("general")))
     return (
         asked.join(personal, PAIR, "left")
         .join(general, "movie_id", "left")

@@ -52,31 +52,33 @@ def candidates(watched: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def with_titles(movies: DataFrame, means: DataFrame, k: int) -> DataFrame:
-    """Join rows to the means: an unlisted movie drops out, and one with two titles stands twice.
+def first_titles(means: DataFrame, k: int) -> DataFrame:
+    """The rows of the means that can reach a list of ``k``: a movie's first ``k`` titles, numbered in ``title_no``.
 
-    Only a movie's first ``k`` titles can reach a list of ``k``, so the others are left out early.
+    Joined to them, an unlisted movie drops out and one with two titles stands twice. They are stored, so that Spark
+    can broadcast them if they are small, and otherwise split the join for a movie that is everyone's candidate.
     """
-    return movies.join(top_k(means, ["movie_id"], best_rated_first(), k).drop("rank"), "movie_id")
+    return materialize(top_k(means, ["movie_id"], best_rated_first(), k, rank="title_no"))
 
 
-def _best_unseen(watched: DataFrame, links: DataFrame, means: DataFrame, k: int) -> DataFrame:
+def _best_unseen(watched: DataFrame, links: DataFrame, titles: DataFrame, k: int) -> DataFrame:
     unseen = candidates(watched, links).where(~F.col("watched"))
-    return top_k(with_titles(unseen, means, k), ["user_id"], best_rated_first(), k)
+    return top_k(unseen.join(titles, "movie_id"), ["user_id"], best_rated_first(), k)
 
 
 def recommend(watched: DataFrame, links: DataFrame, means: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """``(user_id, rank, movie_id, title, rating_avg)``: each user's ``k`` best-rated unseen candidates."""
-    return _best_unseen(watched, links, means, k).select("user_id", "rank", "movie_id", "title", "rating_avg")
+    best = _best_unseen(watched, links, first_titles(means, k), k)
+    return best.select("user_id", "rank", "movie_id", "title", "rating_avg")
 
 
-def recommendation_lists(watched: DataFrame, links: DataFrame, means: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+def recommendation_lists(watched: DataFrame, links: DataFrame, titles: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """``(user_id, recommendations)``: :func:`recommend` as a list of ``(movie_id, title)`` per user.
 
-    The list is empty if all the user's listed candidates are watched. A user with no listed candidate
-    has no row, which tells a caller to leave their stored list alone.
+    ``titles`` are the means or, better, their :func:`first_titles`. The list is empty if all the user's listed
+    candidates are watched. A user with no listed candidate has no row, which tells a caller to keep their list.
     """
-    listed = with_titles(candidates(watched, links), means, k)
+    listed = candidates(watched, links).join(titles, "movie_id")
     best = top_k(listed, ["user_id"], ["watched", *best_rated_first()], k)
     entry = F.when(~F.col("watched"), F.struct("movie_id", "title"))
     return best.groupBy("user_id").agg(F.array_compact(collect_in_order(entry, "rank")).alias("recommendations"))
@@ -101,12 +103,13 @@ def prospects(watched: DataFrame, links: DataFrame, k: int = 100) -> DataFrame:
 
 def reasons(watched: DataFrame, links: DataFrame, means: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """For each recommended movie, the watched movie most similar to it: "because you watched ..."."""
-    titles = one_title_each(means).select(F.col("movie_id").alias("because_id"), F.col("title").alias("because_title"))
+    titles = first_titles(means, k)
     return (
-        _best_unseen(watched, links, means, k)
+        _best_unseen(watched, links, titles, k)
         .select(*PAIR, "because_id", "jaccard", "n_sources")
         .distinct()
-        .join(titles, "because_id", "left")
+        .join(titles.where("title_no = 1").selectExpr("movie_id AS because_id", "title"), "because_id", "left")
+        .withColumnRenamed("title", "because_title")
         .select(*PAIR, "because_id", "because_title", "jaccard", "n_sources")
     )
 

@@ -108,6 +108,12 @@ def to_wide(links: DataFrame, k: int = DEFAULT_RULES.neighbours) -> DataFrame:
     return links.groupBy("popular_id").agg(*places)
 
 
+def wide_schema(k: int) -> str:
+    """The columns of :func:`to_wide`."""
+    items = (f"{ITEM_PREFIX}{rank} struct<movie_id: bigint, jaccard: double>" for rank in range(1, k + 1))
+    return ", ".join(["popular_id bigint", *items])
+
+
 def from_wide(similar: DataFrame) -> DataFrame:
     """``(popular_id, rank, movie_id, jaccard)`` of the non-null items; other columns are ignored."""
     k = sum(name.startswith(ITEM_PREFIX) for name in similar.columns)

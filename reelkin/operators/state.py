@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelkin.functions.lists import collect_in_order, empty_list, or_empty, ordered_set
 from reelkin.operators.ranking import top_k
 from reelkin.operators.ratings import PAIR, first_ratings, identified
-from reelkin.operators.recommend import best_rated_first
+from reelkin.operators.recommend import first_titles
 from reelkin.settings import LIST_LENGTH
 
 STATE_COLUMNS = ["user_id", "movie_list", "recommend_list"]
@@ -96,6 +96,6 @@ def titled_recommendations(state: DataFrame, means: DataFrame, k: int = LIST_LEN
     title_no = F.size(F.filter(F.slice("recommend_list", 1, rank), lambda earlier: earlier == F.col("movie_id")))
     return (
         entries.withColumn("title_no", title_no)
-        .join(top_k(means, ["movie_id"], best_rated_first(), k, rank="title_no"), ["movie_id", "title_no"])
+        .join(first_titles(means, k), ["movie_id", "title_no"])
         .select("user_id", rank.alias("rank"), "movie_id", "title", "rating_avg")
     )

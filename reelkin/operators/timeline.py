@@ -9,7 +9,7 @@ from reelkin.functions.clock import interval_start
 from reelkin.functions.lists import collect_in_order
 from reelkin.operators.ranking import top_k
 from reelkin.operators.ratings import PAIR
-from reelkin.operators.recommend import best_rated_first, follow_links, with_titles
+from reelkin.operators.recommend import best_rated_first, first_titles, follow_links
 from reelkin.settings import BATCH_SECONDS, LIST_LENGTH
 from reelkin.workspace import materialize
 
@@ -27,7 +27,7 @@ def recommendation_timeline(
     1, 2, 4, ... steps, a span keeps its best ``k``, and a step consults the few spans that hold it.
     """
     steps = materialize(_steps(events, batch_seconds))
-    offers = materialize(with_titles(_offers(steps, links), means, k))
+    offers = materialize(_offers(steps, links).join(first_titles(means, k), "movie_id"))
     batches = steps.where(F.isnull("movie_id")).drop("movie_id")
     first_offers = offers.groupBy("user_id").agg(F.min("since").alias("since"))
     served = batches.join(first_offers, "user_id").where(F.col("step") >= F.col("since"))

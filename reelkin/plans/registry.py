@@ -7,11 +7,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelkin.plans import estimates, feeds, graphs, ingest, learned, live, offline, recommendations, similarity, users
+from reelkin.plans import (
+    estimates,
+    feeds,
+    graphs,
+    ingest,
+    learned,
+    live,
+    offline,
+    operations,
+    recommendations,
+    similarity,
+    users,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (ingest, offline, similarity, users, recommendations, live, feeds, graphs, estimates, learned)
+MODULES = (ingest, offline, similarity, users, recommendations, live, operations, feeds, graphs, estimates, learned)
 
 QUERIES: dict[str, Query] = {
     name: member

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from contextvars import Context
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import cached_property
@@ -11,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.operators.similarity import from_wide
 from reelkin.sources.store import Commit, Table
-from reelkin.workspace import side_by_side
+from reelkin.workspace import release, side_by_side
 
 MOVIE_MEANS = "movie_id bigint, rating_avg double, title string"
 FIRST_MODEL = "first"
@@ -31,6 +33,21 @@ class Model:
         return from_wide(self.similar)
 
 
+class PerModel:
+    """A table that a stream materializes once for each model that it serves, instead of in every batch."""
+
+    def __init__(self, derive: Callable[[Model], DataFrame]) -> None:
+        self._derive = derive
+        self._derived: dict[Model, DataFrame] = {}
+
+    def of(self, model: Model) -> DataFrame:
+        if model not in self._derived:
+            release(*self._derived.values())
+            # A context of its own keeps the table out of the scratch space of the batch that happens to ask first.
+            self._derived = {model: Context().run(self._derive, model)}
+        return self._derived[model]
+
+
 class ModelStore:
     """Publishes models to a folder, and finds the newest one there."""
 

@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from reelkin.operators.similarity import ITEM_PREFIX
 from reelkin.sources.models import MOVIE_MEANS, Model, ModelStore
+from reelkin.sources.outside import ConnectorStore
+from reelkin.sources.store import Table
 from reelkin.sources.tables import WATCH_STATE
 from reelkin.sources.users import UserStore
 
@@ -29,14 +31,22 @@ def register_views(spark: SparkSession, store: str) -> None:
 
 
 def export_table(
-    spark: SparkSession, store: str, table: str, data_source: str, options: Mapping[str, str], append: bool = False
+    spark: SparkSession, store: str, table: str, data_source: str, options: Mapping[str, str], mode: str = "error"
 ) -> None:
     """Copy a table to any Spark data source, such as ``json`` or a document store's connector.
 
-    What the target holds is never removed: unless ``append`` is set, an existing target is an error.
+    An existing target is an ``error``, unless ``mode`` is ``append`` or ``overwrite``. A connector overwrites its
+    table. No files are ever deleted: under a ``path``, each overwrite is a new numbered folder, and the highest counts.
     """
-    mode = "append" if append else "error"
-    published_tables(spark, store)[table].write.format(data_source).options(**options).mode(mode).save()
+    rows = published_tables(spark, store)[table]
+    if mode in ("error", "append"):
+        rows.write.format(data_source).options(**options).mode(mode).save()
+    elif mode != "overwrite":
+        raise ValueError(f"the mode is error, append or overwrite, got {mode!r}")
+    elif options.keys() == {"path"}:
+        Table(spark, options["path"], file_format=data_source).overwrite(rows)
+    else:
+        ConnectorStore(data_source, options).replace(table, rows)
 
 
 def import_model(movies: DataFrame, similar: DataFrame, store: str, name: str | None = None) -> Model:

@@ -11,6 +11,7 @@ LIVE_MESSAGES = "msg_id bigint, received_at timestamp, payload string"
 LIVE_RATINGS = f"event_id bigint, {RATINGS}, received_at timestamp"
 VIEWERS = "user_id bigint, joined_at timestamp"
 WATCH_STATE = "user_id bigint, movie_list array<bigint>, recommend_list array<bigint>"
+ERASURE_REQUESTS = "request_id bigint, user_id bigint, requested_at timestamp"
 
 SCHEMAS = {
     "ratings": RATINGS,  # the rating history
@@ -21,6 +22,7 @@ SCHEMAS = {
     "live_ratings": LIVE_RATINGS,  # the decoded live feed
     "viewers": VIEWERS,  # registered users
     "watch_state": WATCH_STATE,  # each user's stored lists
+    "erasure_requests": ERASURE_REQUESTS,  # users who want their data erased
 }
 
 

@@ -13,7 +13,7 @@ from reelkin.functions.clock import utc_date
 from reelkin.operators.catalog import presentable_links
 from reelkin.operators.ratings import PAIR, identified
 from reelkin.sources.messages import accepted_messages, parse_messages, rejected
-from reelkin.sources.models import Model, ModelStore
+from reelkin.sources.models import Model, ModelStore, PerModel
 from reelkin.sources.store import BatchFolders
 from reelkin.sources.tables import LIVE_MESSAGES, LIVE_RATINGS, RATINGS
 from reelkin.streaming.job import BatchWritingJob, StreamJob
@@ -104,22 +104,18 @@ class InstantSimilar(BatchWritingJob):
         super().__init__(spark, store)
         self.models = ModelStore(spark, store)
         self.answers = BatchFolders(spark, f"{store}/{self.name}", self.schema)
-        self._links_of: dict[Model, DataFrame] = {}
+        self._links = PerModel(_titled_links)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return accepted_messages(stream).select("msg_id", *PAIR)
 
     def write(self, batch: DataFrame, label: str) -> None:
-        answers = batch.join(self._links(), F.col("movie_id") == F.col("popular_id"))
+        answers = batch.join(self._links.of(self.models.current()), F.col("movie_id") == F.col("popular_id"))
         self.answers.write(answers.select(*StructType.fromDDL(self.schema).names), label)
 
     def result(self) -> DataFrame:
         return self.answers.read()
 
-    def _links(self) -> DataFrame:
-        """The current model's links with their titles, joined once per model."""
-        model = self.models.current()
-        if model not in self._links_of:
-            links = presentable_links(model.links, model.movies).withColumnRenamed("movie_id", "neighbour_id")
-            self._links_of = {model: materialize(links)}
-        return self._links_of[model]
+
+def _titled_links(model: Model) -> DataFrame:
+    return materialize(presentable_links(model.links, model.movies).withColumnRenamed("movie_id", "neighbour_id"))

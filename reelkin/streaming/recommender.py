@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.lists import ordered_set
 from reelkin.operators.ratings import PAIR, identified
-from reelkin.operators.recommend import recommendation_lists
-from reelkin.operators.state import arrivals, empty_state, extend_lists, refresh_lists, watched_movies
+from reelkin.operators.recommend import first_titles, recommendation_lists
+from reelkin.operators.state import STATE_COLUMNS, arrivals, empty_state, extend_lists, refresh_lists, watched_movies
 from reelkin.settings import BATCH_SECONDS, LIST_LENGTH, SHOWN_USERS
 from reelkin.sources.messages import parse_messages, rejected
-from reelkin.sources.models import ModelStore
+from reelkin.sources.models import ModelStore, PerModel
+from reelkin.sources.outside import OutsideStore
 from reelkin.sources.store import BatchFolders, KeyedTable
 from reelkin.sources.tables import LIVE_MESSAGES
 from reelkin.sources.users import UserStore
@@ -30,7 +31,8 @@ class LiveRecommender(TableUpdatingJob):
     Every accepted message means that its user watched its movie, whatever the rating. The batch's users
     then get recommendations from their whole watch list and the newest published model, so retraining
     takes effect without a restart. Only their rows are written. Users without state are ignored unless
-    ``admit_unknown`` is set, and rejected messages are kept in ``quarantine/messages``.
+    ``admit_unknown`` is set, and rejected messages are kept in ``quarantine/messages``. An ``outside``
+    store gets the seed and then each batch's users.
     """
 
     name = "recommender"
@@ -42,18 +44,23 @@ class LiveRecommender(TableUpdatingJob):
         k: int = LIST_LENGTH,
         shown_users: int = SHOWN_USERS,
         admit_unknown: bool = False,
+        outside: OutsideStore | None = None,
     ) -> None:
         super().__init__(spark, store)
         self.k = k
         self.shown_users = shown_users
         self.admit_unknown = admit_unknown
+        self.outside = outside
         self.models = ModelStore(spark, store)
+        self._titles = PerModel(lambda model: first_titles(model.movies, k))
         self.users = UserStore(spark, store)
         self.quarantine = BatchFolders(spark, f"{store}/quarantine/messages", LIVE_MESSAGES)
 
     def seed(self, viewers: DataFrame) -> None:
         """Wipe all state and give every viewer two empty lists. Consumed messages stay consumed."""
-        self.users.overwrite(empty_state(viewers), "seed")
+        seeded = self.users.overwrite(empty_state(viewers), "seed")
+        if self.outside:
+            self.outside.replace("recommend", seeded)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         payload = F.when(~F.col("accepted"), F.col("payload")).alias("payload")
@@ -61,13 +68,16 @@ class LiveRecommender(TableUpdatingJob):
 
     def update(self, batch: DataFrame, label: str) -> None:
         model = self.models.current()
-        lists, _ = side_by_side(
+        lists, titles, _ = side_by_side(
             self.spark,
             lambda: self._extended_lists(batch, label),
+            lambda: self._titles.of(model),
             lambda: self._set_aside(rejected(batch), label),
         )
-        fresh = recommendation_lists(watched_movies(lists), model.links, model.movies, self.k)
+        fresh = recommendation_lists(watched_movies(lists), model.links, titles, self.k)
         served = self.users.apply(refresh_lists(lists, fresh, model.name).drop("outcome"), label)
+        if self.outside:
+            self.outside.pass_on(served.select(*STATE_COLUMNS), label)
         if self.shown_users:
             shown = served.where("recommendations IS NOT NULL").select("user_id", "recommendations")
             shown.show(self.shown_users, truncate=False)
@@ -92,7 +102,7 @@ def serve(
     store: str,
     batch_seconds: float | None = BATCH_SECONDS,
     seed_viewers: DataFrame | None = None,
-    **options: int | bool,
+    **options: int | bool | OutsideStore | None,
 ) -> Running:
     """Start the live job on a message stream; ``options`` are those of :class:`LiveRecommender`.
 
