@@ -31,6 +31,7 @@ FRAME_WORDS = frozenset(
     "cookies footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
     "recommended related replies share sharing sidebar signup social sponsor sponsored subscribe toolbar".split()
 )
+ARTICLE_TAGS = frozenset("article main".split())
 ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)-\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -88,7 +89,7 @@ def main_text(html: str) -> str:
 
 
 def _name_words(element: Element) -> set[str]:
-    names = " ".join(element.attributes.get(name) or "" for name in ("class", "id", "itemprop"))
+    names = " ".join(element.attributes.get(name, "") for name in ("class", "id", "itemprop"))
     return {word.lower() for word in NAME_WORD.findall(DESCRIBING_CLASS.sub("", names))}
 
 
@@ -110,7 +111,7 @@ def _drop_frames(page: Page) -> None:
         wraps_content = element.has_landmark and element.plain_chars > most_text
         is_header = (element.tag == "header" or "header" in words) and not wraps_content
         element.in_header = is_header or element.parent.in_header
-        element.named_article = element.tag in ("article", "main") or not words.isdisjoint(ARTICLE_WORDS)
+        element.named_article = element.tag in ARTICLE_TAGS or not words.isdisjoint(ARTICLE_WORDS)
         element.dropped = (
             element.parent.dropped
             or element.tag in UNSEEN_TAGS
@@ -121,8 +122,8 @@ def _drop_frames(page: Page) -> None:
         )
 
 
-def _is_hidden_or_frame(attributes: dict[str, str | None]) -> bool:
-    style = (attributes.get("style") or "").replace(" ", "").lower()
+def _is_hidden_or_frame(attributes: dict[str, str]) -> bool:
+    style = attributes.get("style", "").replace(" ", "").lower()
     hidden = "hidden" in attributes or "display:none" in style or "visibility:hidden" in style
     return hidden or attributes.get("aria-hidden") == "true" or attributes.get("role") in FRAME_ROLES
 
@@ -192,13 +193,13 @@ def _best_container(elements: list[Element]) -> Element | None:
     for element in reversed(elements[1:]):
         if element.parent.chars == element.chars:
             element.parent.points = max(element.parent.points, element.points)
-            best = element.parent if element is best else best
+            best = element.parent if element is best and best.tag not in ARTICLE_TAGS else best
     return best
 
 
 def _continues(sibling: Element, best: Element) -> bool:
-    """Whether a sibling of the best container is part of the article. An ``article`` element is whole by itself."""
-    if best.tag == "article" and sibling.tag != "article":
+    """Whether a sibling of the best container is part of the article. ``article`` and ``main`` are whole alone."""
+    if best.tag in ARTICLE_TAGS and sibling.tag != best.tag:
         return False
     if sibling.tag in PROSE_TAGS:
         return _link_density(sibling) <= PROSE_LINK_DENSITY

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # Kinds of elements in the HTML standard.
@@ -16,6 +17,19 @@ BLOCK_TAGS = HEADINGS | frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 FORMATTING_TAGS = frozenset("b big code em font i s small span strike strong tt u".split())
 PAGE_TAGS = frozenset("html head body".split())
+RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in "iframe script style textarea title".split()
+}
+
+# Markup that is never closed runs to the end of the page, as in a browser, so no stretch is scanned twice.
+MARKUP = re.compile(
+    r"""<(?: (?P<end>/?) (?P<tag>[A-Za-z][^\s/>]*+) (?P<rest>(?: [^>=]++ | =\s*+(?:"[^"]*+"?|'[^']*+'?)? )*+) >?
+           | !--(?: -?> | .*?(?:--!?>|\Z) )
+           | [!?/][^>]*+>? )""",
+    re.VERBOSE | re.DOTALL,
+)
+ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # The open elements that a start tag ends. Every block also ends a paragraph.
 ENDED_BY = {
@@ -37,7 +51,7 @@ class Element:
     points = 0.0
     dropped = kept = in_header = named_article = False
 
-    def __init__(self, tag: str, attributes: dict[str, str | None], parent: Element | None, number: int) -> None:
+    def __init__(self, tag: str, attributes: dict[str, str], parent: Element | None, number: int) -> None:
         self.tag, self.attributes, self.parent = tag, attributes, parent
         self.number, self.end = number, math.inf
         self.block = self if tag in BLOCK_TAGS or not parent else parent.block
@@ -58,22 +72,30 @@ class Page(NamedTuple):
 
 def parse_page(html: str) -> Page:
     """Read any text as HTML. Missing end tags are implied and stray ones ignored; nesting may be of any depth."""
-    reader = _Reader()
-    # Browsers take marked sections for comments, but some versions of the standard parser refuse them.
-    reader.feed(html.removeprefix("﻿").replace("<![", "<! ["))
-    reader.close()
-    return reader.page
-
-
-class _Reader(HTMLParser):
+    builder, place = _Builder(), int(html.startswith("\ufeff"))
+    while markup := MARKUP.search(html, place):
+        builder.add_text(html[place : markup.start()])
+        place, tag, rest = markup.end(), (markup["tag"] or "").lower(), markup["rest"]
+        if markup["end"]:
+            builder.end(tag)
+        elif tag:
+            builder.start(tag, {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(rest)})
+            if rest[-2:] in ("/", " /", '"/', "'/"):
+                builder.end(tag)
+            elif tag in RAW_TEXT_ENDS:
+                place = RAW_TEXT_ENDS[tag].search(html, place).start()
+    builder.add_text(html[place:])
+    return builder.page
+
+
+class _Builder:
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self._current = Element("body", {}, None, 0)
         self._open: dict[str, list[Element]] = defaultdict(list)
         self._after_break = False
         self.page = Page([self._current], [[]])
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag == "br":
             self._break_line()
         elif tag in BLOCK_TAGS:
@@ -81,27 +103,28 @@ class _Reader(HTMLParser):
                 self._close(self._current.block)
             self._end_block()
         elif tag == "a":
-            self.handle_endtag(tag)
+            self.end(tag)
         if tag not in VOID_TAGS and tag not in PAGE_TAGS:
-            self._current = Element(tag, dict(attrs), self._current, len(self.page.elements))
+            self._current = Element(tag, attributes, self._current, len(self.page.elements))
             self._open[tag].append(self._current)
             self.page.elements.append(self._current)
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if self._open[tag] and (tag not in FORMATTING_TAGS or self._open[tag][-1].block is self._current.block):
             self._close(self._open[tag][-1])
         elif tag == "p":
             self._end_block()
 
-    def handle_data(self, data: str) -> None:
-        self.page.blocks[-1].append((self._current, data))
-        self._after_break &= data.isspace()
+    def add_text(self, raw: str) -> None:
+        if text := unescape(LONG_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw:
+            self.page.blocks[-1].append((self._current, text))
+            self._after_break &= text.isspace()
 
     def _break_line(self) -> None:
         """One line break is white space, and two in a row part paragraphs."""
         if self._after_break:
             self._end_block()
-        self.handle_data(" ")
+        self.add_text(" ")
         self._after_break = True
 
     def _close(self, element: Element) -> None:

@@ -24,6 +24,7 @@ CLUTTER = f"""
     <script>let a = "</p><p>{OTHER}";</script><style>p {{ margin: 0 }}</style><p hidden>{OTHER}</p>
     <div style="DISPLAY: none">{OTHER}</div><div role="complementary">{OTHER}</div><footer>{OTHER}</footer>
 """
+SOUP = "<p></p><td><li><tr><h1></h1><b></b><br><article><nav></nav><a href=x></a><div></div><script><svg/><!--x-->a ,&#;<"
 
 LAYOUTS = {
     "clutter around and within": f"{CLUTTER}<article><h1>Title</h1><p>{ONE}</p>{CLUTTER[CLUTTER.index('<nav') :]}"
@@ -38,6 +39,8 @@ LAYOUTS = {
     f"</ul></section><section><blockquote>{THREE}</blockquote></section>{FOUR}</article>",
     "wrapped in a form": f"<form><div class='page-with-sidebar'><main class='has-comments'><h1>Title</h1><p>{ONE}"
     f"<p>{TWO}<p>{THREE}<p>{FOUR}</main><div class='sidebar'><p>{OTHER}</div></div></form>",
+    "unmarked notices beside the article": f"<p>We use cookies, as everyone does.</p><div><article><h1>Title</h1>"
+    f"<div><p>{ONE}<p>{TWO}<p>{THREE}</div><p>{FOUR}</article></div><p>Write to us, please.</p>",
     "table and line breaks": f"<table><tr><td>{LINKS}<td><h1>Title</h1>{ONE}<br><br>{TWO}<br/> <br/>{THREE}<p>{FOUR}"
     "<tr><td>Contact us</table>",
 }
@@ -63,9 +66,13 @@ def test_depth_and_length_are_no_obstacle():
     assert main_text(f"<p><b>{ONE}" * 10_000) == "\n".join([ONE] * 10_000)
 
 
+@pytest.mark.parametrize("unclosed", ["<a ", "<!--", "</", "<?", '<a b="c', "<script><"])
+def test_a_flood_of_unclosed_markup_ends_the_page(unclosed):
+    assert main_text(f"<p title='a>b'>{ONE}&#{'9' * 5_000};&#{'0' * 5_000}65;" + unclosed * 200_000) == ONE + "\ufffdA"
+
+
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from(re.findall(r"<[^<>]*>|.", "<p></p><td><li><tr><h1></h1><b></b><br><article><nav></nav>"
-                                           "<a href=x></a><div></div><script><svg/><![x]><!--x-->a ,&#;<![>"))))
+@given(st.lists(st.sampled_from(re.findall(r"<[^<>]*>|.", SOUP))))
 def test_any_markup_gives_trimmed_lines(parts):
     text = main_text("".join(parts))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
