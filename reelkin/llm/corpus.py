@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import TypeVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.workspace import lookup_table
+from reelkin.llm.words import text_chunks
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -37,10 +39,14 @@ def texts_of(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     return rows.select(F.col(key).cast("long").alias(key), readable("text").alias("text"))
 
 
-def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose ``doc_id`` isn't in ``unwanted``. Null counts as one id."""
-    ids = lookup_table(unwanted.select("doc_id").distinct())
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")
+def where_text(docs: DataFrame, test: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows of ``docs``, unchanged and unmoved, whose :func:`readable` text passes a test on many texts at once."""
+
+    def passes(texts: pa.Array) -> pa.Array:
+        chunks = text_chunks([pa.record_batch({"text": texts})])
+        return pa.array(np.concatenate([np.empty(0, bool), *(test(chunk["text"]) for chunk in chunks)]))
+
+    return docs.where(F.arrow_udf(passes, "boolean")(readable("text")))
 
 
 def chance(key: Column | str, seed: int) -> Column:

@@ -10,17 +10,18 @@ functions the partition needs. Every candidate is then verified on the shingles
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.runs import ranges, run_bounds
-from reelkin.llm.corpus import once_per_worker, texts_of, without
+from reelkin.functions.runs import ranges, run_bounds, unpacked
+from reelkin.llm.corpus import once_per_worker, texts_of, where_text
 from reelkin.llm.words import SHINGLE_WORDS, bounds_of, distinct, owners, plain, shingle_sets, shingles, text_chunks
 from reelkin.workspace import lookup_table, materialize, materialize_measured, release
 
@@ -67,14 +68,7 @@ def contained_items(docs: DataFrame, items: DataFrame, rules: ContainmentRules =
     nor is contained. An item shorter than a shingle is found only in a document of just those words. Repeated
     items count once, repeated documents each get their rows, and null ids are passed on.
     """
-    items, measured = materialize_measured(
-        texts_of(items, "item_id").distinct(),
-        n_bytes=F.zeroifnull(F.sum(2 * F.octet_length("text").cast("long") + INDEX_BYTES_PER_ITEM)),
-    )
-    n_indexes = measured["n_bytes"] // rules.index_bytes + 1
-    index = F.pmod(F.xxhash64("item_id", "text"), n_indexes)
-    found = [_search(texts_of(docs), items.where(index == number).toArrow(), rules) for number in range(n_indexes)]
-    release(items)
+    found = [_search(texts_of(docs), index) for index in _indexes(items, rules)]
     return reduce(DataFrame.union, found).withColumn("containment", F.expr("n_shared / n_shingles"))
 
 
@@ -104,17 +98,31 @@ def contamination_report(docs: DataFrame, items: DataFrame, rules: ContainmentRu
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rules: ContainmentRules = ContainmentRules()) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that contain no item."""
-    return without(docs, contained_items(docs, items, rules))
+    """The rows of ``docs``, with all their columns, that contain no item. They are filtered where they lie."""
+    for number, index in enumerate(_indexes(items, rules)):
+        docs = where_text(materialize(docs) if number else docs, lambda texts, index=index: index().are_clean(texts))
+    return docs
+
 
+def _indexes(items: DataFrame, rules: ContainmentRules) -> Iterator[Callable[[], _ItemIndex]]:
+    """For each share of the items that fits ``index_bytes``, a function that gives tasks its index."""
+    items, measured = materialize_measured(
+        texts_of(items, "item_id").distinct(),
+        n_bytes=F.zeroifnull(F.sum(2 * F.octet_length("text").cast("long") + INDEX_BYTES_PER_ITEM)),
+    )
+    n_indexes = measured["n_bytes"] // rules.index_bytes + 1
+    for number in range(n_indexes):
+        share = items.where(F.pmod(F.xxhash64("item_id", "text"), n_indexes) == number).toArrow()
+        yield once_per_worker(items.sparkSession, partial(_ItemIndex, share, rules))
+    release(items)
 
-def _search(texts: DataFrame, items: pa.Table, rules: ContainmentRules) -> DataFrame:
-    index = once_per_worker(texts.sparkSession, lambda: _ItemIndex(items, rules))
 
+def _search(texts: DataFrame, index: Callable[[], _ItemIndex]) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            if found := list(index().matches(chunk)):
-                yield pa.concat_batches(found)
+            text, item, n_shared, n_shingles = index().matches(chunk["text"])
+            ids = {"doc_id": chunk["doc_id"].take(text), "item_id": index().item_ids.take(item)}
+            yield pa.record_batch({**ids, "n_shared": n_shared, "n_shingles": n_shingles})
 
     return materialize(texts.mapInArrow(search, MATCHES))
 
@@ -154,7 +162,7 @@ class _ItemIndex:
     """Items partitioned by the power of two below their number of shingles, which is their window."""
 
     def __init__(self, items: pa.Table, rules: ContainmentRules) -> None:
-        self._rules, self._item_ids = rules, items["item_id"].combine_chunks()
+        self._rules, self.item_ids = rules, items["item_id"].combine_chunks()
         texts = (plain(chunk["text"]) for chunk in text_chunks(items.to_batches()))
         sets = [one for some in texts for one in shingle_sets(some, rules.shingle_words)]
         self._sizes = np.array([len(one) for one in sets], np.int64)
@@ -165,21 +173,21 @@ class _ItemIndex:
             for level in distinct(bits[bits >= 0]).tolist()
         }
 
-    def matches(self, chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """Verify each document's candidates on all its shingles."""
-        hashes, bounds = shingles(plain(chunk["text"]), self._rules.shingle_words)
-        candidates = self._candidates(hashes, bounds) if self._partitions else []
-        if not len(candidates):
-            return
-        for of_one_text in np.split(candidates, run_bounds(candidates >> 32)[1:-1]):
-            text, items = of_one_text[0] >> 32, of_one_text & 0xFFFFFFFF
-            present, sizes = np.sort(hashes[bounds[text] : bounds[text + 1]]), self._sizes[items]
-            sought = self._hashes[ranges(self._starts[items], sizes)]
+    def are_clean(self, texts: pa.Array) -> np.ndarray:
+        return np.bincount(self.matches(texts)[0], minlength=len(texts)) == 0
+
+    def matches(self, texts: pa.Array) -> np.ndarray:
+        """Verify each text's candidates on all its shingles. Four rows: text, item, shared shingles, item's size."""
+        hashes, bounds = shingles(plain(texts), self._rules.shingle_words)
+        candidates = self._candidates(hashes, bounds) if self._partitions else np.empty(0, np.int64)
+        text, item = unpacked(candidates, 32)
+        sizes, shared = self._sizes[item], np.zeros(len(candidates), np.int64)
+        for start, end in pairwise(run_bounds(text) if len(text) else []):
+            present = np.sort(hashes[bounds[text[start]] : bounds[text[start] + 1]])
+            sought = self._hashes[ranges(self._starts[item[start:end]], sizes[start:end])]
             is_present = present[np.searchsorted(present, sought) % len(present)] == sought
-            shared = np.diff(bounds_of(is_present)[bounds_of(sizes)])
-            enough = 100 * shared >= self._rules.min_percent * sizes
-            ids = {"doc_id": chunk["doc_id"].take(of_one_text >> 32), "item_id": self._item_ids.take(items)}
-            yield pa.record_batch({**ids, "n_shared": shared, "n_shingles": sizes}).filter(enough)
+            shared[start:end] = np.diff(bounds_of(is_present)[bounds_of(sizes[start:end])])
+        return np.stack([text, item, shared, sizes])[:, 100 * shared >= self._rules.min_percent * sizes]
 
     def _candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The distinct collisions of all windows. A text's last shingle is repeated to fill its widest window."""

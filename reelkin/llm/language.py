@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.llm.corpus import bounded_sample, chance, readable, texts_of, without
+from reelkin.llm.corpus import bounded_sample, chance, readable, texts_of, where_text
 from reelkin.llm.logistic import fit_logistic, softmax
 from reelkin.llm.words import CHUNK_BYTES, bounds_of, plain, text_chunks, utf8_bytes
 from reelkin.workspace import materialize, scratch_space
@@ -55,6 +55,17 @@ class LanguageModel:
         ones, zeros = self.trust * (self.codewords > 0), self.trust * (self.codewords < 0)
         return softmax(-(np.logaddexp(0, -margins) @ ones.T + np.logaddexp(0, margins) @ zeros.T))
 
+    def identify(self, texts: pa.Array, min_lead: float) -> dict[str, pa.Array | np.ndarray]:
+        """The columns of :func:`identify_languages` for some texts."""
+        names = pa.array([UNDETERMINED, *self.languages])
+        margins, chances = _margins(texts, self.weights), np.zeros((len(texts), max(len(names), 2)))
+        if self.languages:
+            has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL"))
+            chances[:, 1:] = self.decode(margins[:, :-1]) * has_letter[:, None]
+        second, first = np.sort(chances, axis=1)[:, -2:].T
+        ambiguous = (first - second <= min_lead) | (margins[:, -1] < 0)
+        return {"lang_pred": names.take(chances.argmax(axis=1)), "score": first, "ambiguous": ambiguous}
+
 
 def codewords(n_languages: int) -> np.ndarray:
     """A row of -1 and 1 for each language: a bit for every way to part a few languages, or random halves of many."""
@@ -109,23 +120,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
     """
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = pa.array([UNDETERMINED, *model.languages])
         for chunk in text_chunks(batches):
-            margins, chances = _margins(chunk["text"], model.weights), np.zeros((len(chunk), max(len(names), 2)))
-            if model.languages:
-                has_letter = np.asarray(pc.match_substring_regex(chunk["text"], r"\pL"))
-                chances[:, 1:] = model.decode(margins[:, :-1]) * has_letter[:, None]
-            second, first = np.sort(chances, axis=1)[:, -2:].T
-            ambiguous = (first - second <= min_lead) | (margins[:, -1] < 0)
-            found = {"lang_pred": names.take(chances.argmax(axis=1)), "score": first, "ambiguous": ambiguous}
-            yield pa.record_batch({"doc_id": chunk["doc_id"], **found})
+            yield pa.record_batch({"doc_id": chunk["doc_id"], **model.identify(chunk["text"], min_lead)})
 
     return texts_of(docs).mapInArrow(identify, PREDICTIONS)
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_lead: float = 0.1) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose language is neither undetermined nor ambiguous."""
-    return without(docs, identify_languages(docs, model, min_lead).where("ambiguous"))
+    return where_text(docs, lambda texts: ~model.identify(texts, min_lead)["ambiguous"])
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -16,11 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.llm.corpus import texts_of, without
+from reelkin.llm.corpus import texts_of
 from reelkin.llm.sketches import LINKS, SKETCHES, DuplicateRules, link_tile, sketched
 from reelkin.llm.words import text_chunks
 from reelkin.operators.graph import lowest_reachable
-from reelkin.workspace import lookup_table, materialize, materialize_alone, materialize_measured, spread_by
+from reelkin.workspace import lookup_table, materialize, materialize_alone, materialize_measured, release, spread_by
 
 # A longer document takes the room of several in a block, up to a quarter of it.
 USUAL_SHINGLES = 2_000
@@ -38,7 +38,10 @@ def duplicate_groups(docs: DataFrame, rules: DuplicateRules = DuplicateRules())
 
 def drop_near_duplicates(docs: DataFrame, rules: DuplicateRules = DuplicateRules()) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose id is the lowest of its group."""
-    return without(docs, duplicate_groups(docs, rules).where("NOT kept"))
+    groups = duplicate_groups(docs, rules)
+    dropped = lookup_table(groups.where("NOT kept").select("doc_id").distinct())
+    release(groups)
+    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
 def _groups(texts: DataFrame, rules: DuplicateRules) -> DataFrame:

@@ -14,7 +14,6 @@ documents' ids run end to end through a shard's rows, which all have the same le
 
 from __future__ import annotations
 
-import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
@@ -25,7 +24,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +33,7 @@ from reelkin.llm.pieces import CHUNK_BYTES, PieceMemo, load_tokenizer, read_defi
 from reelkin.llm.words import bounds_of, owners, text_chunks
 from reelkin.operators.ranking import with_running_totals
 from reelkin.sources.folders import Folders
+from reelkin.sources.point_reads import file_system
 from reelkin.workspace import materialize, scratch_space, tasks_for
 
 MANIFEST = "manifest"
@@ -89,7 +88,7 @@ def read_digests(spark: SparkSession, folder: str) -> DataFrame:
     uri, manifest = Folders(spark, folder).uri(), spark.read.parquet(f"{folder}/{MANIFEST}")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = _file_system(uri)
+        files, path = file_system(uri)
         for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
             with files.open_input_stream(f"{path}/{shard['file']}") as stream:
                 yield from _digests(pa.ipc.open_stream(stream), shard["first_id"])
@@ -126,10 +125,6 @@ def _schema(id_type: pa.DataType, length: int) -> pa.Schema:
     return pa.schema({**sequences, "doc_ids": pa.list_(pa.int64()), "doc_ends": pa.list_(pa.int32())})
 
 
-def _file_system(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-
-
 def _encoding_memo(definition: str, id_type: pa.DataType) -> PieceMemo:
     tokenizer = load_tokenizer(definition)
 
@@ -179,7 +174,7 @@ def _rows(ids: np.ndarray, doc_ids: pa.Array, ends: np.ndarray, schema: pa.Schem
 
 def _write_shard(uri: str, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
     """Write this task's shard and return its row of the manifest."""
-    task, (files, path) = TaskContext.get(), _file_system(uri)
+    task, (files, path) = TaskContext.get(), file_system(uri)
     name = f"part-{task.partitionId():07d}.arrows"
     unfinished = f"{path}/.{name}.{task.taskAttemptId()}"
     totals = np.zeros(3, np.int64)
