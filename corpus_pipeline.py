@@ -2,11 +2,14 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the corpus tables, and works on all that the stage
 before it kept. All but the last return rows of ``docs`` with their columns unchanged, extra ones included. No rows
-give no rows. Rows that share a ``doc_id`` share their fate.
+give no rows, and repeated rows share their fate.
+
+Run it as ``spark-submit corpus_pipeline.py TABLES TOKENS``.
 """
 
 from __future__ import annotations
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +22,8 @@ from reelkin.llm.near_duplicates import drop_near_duplicates
 from reelkin.llm.pieces import tokenizer_file
 from reelkin.llm.queries import END_ID, SOURCE_WEIGHTS, TRAINING_TOKENIZER
 from reelkin.llm.token_files import read_digests, write_token_files
-from reelkin.workspace import materialize_alone, release, work_folder
+from reelkin.session import build_session
+from reelkin.workspace import materialize_alone, release, scratch_space, work_folder
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,9 +46,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return take_copies(docs, plan_mix(docs, repeating_weights(SOURCE_WEIGHTS)))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row, repeats included, to token files in the shared folder, and return their digests as read back."""
-    folder = work_folder(spark, "tokens")
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Write every row, repeats included, to token files, and return their digests as read back."""
+    folder = folder or work_folder(spark, "tokens")
     write_token_files(docs, folder, tokenizer_file(TRAINING_TOKENIZER), END_ID)
     return read_digests(spark, folder)
 
@@ -58,10 +62,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written as Parquet and read again by the next."""
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+    """Apply the stages to the table ``documents``. Each result is written as Parquet and read again by the next.
+
+    The token files go to ``token_folder``, by default a new one on the shared storage.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        earlier, docs = docs, materialize_alone(spark, partial(stage, spark, docs, sf_dir))
+        options = {"folder": token_folder} if stage is write_tokens else {}
+        earlier, docs = docs, materialize_alone(spark, partial(stage, spark, docs, sf_dir, **options))
         release(earlier)
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("tokens", help="new folder for the token files")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
+    with scratch_space(spark):
+        totals = run(spark, args.tables, args.tokens).selectExpr("count(*)", "zeroifnull(sum(n_tokens))").first()
+    print(f"wrote {totals[0]} documents with {totals[1]} tokens to {args.tokens}")
+
+
+if __name__ == "__main__":
+    main()
