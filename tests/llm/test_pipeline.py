@@ -7,6 +7,7 @@ from collections import Counter
 import corpus_pipeline
 from reelkin.llm.corpus import read_table
 from reelkin.llm.queries_sql import BENCHMARK_CONTAMINATION
+from reelkin.llm.token_files import read_digests
 from reelkin.workspace import materialize
 from tests.llm.helpers import documents_of, groups_by_brute_force, sql_rows, table_rows, with_clashes
 
@@ -32,8 +33,10 @@ def test_every_stage_takes_effect_on_odd_rows_too(spark, small_tables):
     assert written == mixed
 
 
-def test_a_run_writes_its_documents_end_to_end(spark, tiny_tables):
-    rows = corpus_pipeline.run(spark, tiny_tables).orderBy("start").collect()
+def test_a_run_writes_its_documents_end_to_end(spark, tiny_tables, store, capsys):
+    corpus_pipeline.main([tiny_tables, store])
+    rows = read_digests(spark, store).orderBy("start").collect()
+    assert f"wrote {len(rows)} documents" in capsys.readouterr().out and rows
     assert [row["start"] for row in rows] == [0, *(row["start"] + row["n_tokens"] for row in rows[:-1])]
     assert [row["doc_id"] for row in rows] == sorted(row["doc_id"] for row in rows)
 
