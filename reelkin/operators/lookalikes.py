@@ -76,7 +76,8 @@ def account_rings(ratings: DataFrame, min_movies: int = 10, threshold: float = 0
 def _across_rings(buckets: DataFrame, rings: DataFrame) -> DataFrame:
     """``(item_a, item_b)`` that share a bucket but no ring. Pairs within a bucket's largest ring are never formed."""
     placed = materialize(buckets.join(rings, "set_id", "left").withColumn("ring", F.coalesce("ring", "set_id")))
-    largest = placed.groupBy("bucket", "ring").count().groupBy("bucket").agg(F.max(F.struct("count", "ring")).alias("top"))
+    ring_sizes = placed.groupBy("bucket", "ring").count()
+    largest = ring_sizes.groupBy("bucket").agg(F.max(F.struct("count", "ring")).alias("top"))
     entries = placed.join(lookup_table(largest.selectExpr("bucket", "top.ring AS largest")), "bucket")
     leads = {"n": ((F.col("ring") != F.col("largest")).cast("int"), F.lit(1))}
     pairs = pair_sums(entries, measure_baskets(placed, ["bucket"]), "set_id", leads, F.lit(1), two_sided=True)

@@ -15,7 +15,7 @@ from reelkin.sources.tables import WATCH_STATE
 
 
 class OutsideStore(ABC):
-    """Takes the tables ``movies``, ``similar`` and ``recommend``. Delivering the same twice in a row changes nothing."""
+    """Takes the tables ``movies``, ``similar`` and ``recommend``. A delivery repeated at once changes nothing."""
 
     @abstractmethod
     def replace(self, table: str, rows: DataFrame) -> None:

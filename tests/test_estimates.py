@@ -63,7 +63,8 @@ def test_a_ring_holds_copies_and_chains_of_near_copies(spark):
 def test_a_farm_of_near_copies_is_one_ring_after_linear_work(spark, monkeypatch):
     verified, verify = [], lookalikes._verify
     monkeypatch.setattr(lookalikes, "_verify", lambda some, *rest: verified.append(some.count()) or verify(some, *rest))
-    farm = spark.range(5_000).selectExpr("id AS user_id", "explode(array_append(sequence(1L, 20L), id + 99)) AS movie_id")
+    movies = "explode(array_append(sequence(1L, 20L), id + 99)) AS movie_id"
+    farm = spark.range(5_000).selectExpr("id AS user_id", movies)
     assert_same_rows(account_rings(farm).groupBy("ring_id", "n_accounts").count(), [(0, 5_000, 5_000)])
     assert sum(verified) <= 6 * 5_000
 

@@ -78,7 +78,8 @@ def test_an_export_replaces_the_last_one_and_deletes_nothing(spark, store, tmp_p
         publish(spark, store, {10: [neighbour]}, name)
         export_table(spark, store, "similar", "json", {"path": str(target)}, "overwrite")
         (target / f"notes on {name}").touch()
-    assert_same_rows(FileStore(spark, "json", str(target.parent)).tables["similar"].read(), [(10, (30, 0.5), None, None)])
+    exported = FileStore(spark, "json", str(target.parent)).tables["similar"]
+    assert_same_rows(exported.read(), [(10, (30, 0.5), None, None)])
     assert (target / "notes on old").exists()
     with pytest.raises(ValueError, match="would delete"):
         ConnectorStore("json", {"path": str(target)})

@@ -83,7 +83,8 @@ def test_a_look_up_in_a_large_table_reads_only_the_row_groups_it_needs(spark, tm
     table.apply(spark.range(0, 5_000, 1, 1).withColumn("n", 2 * F.col("id")), "many")
     table.compact()
     table.apply(rows_of(spark, (5, -5), (6, -6)), "few")
-    assert_same_rows(table.read().agg(F.count("*"), F.sum("n")), [(20_000, sum(range(20_000)) + sum(range(5_000)) - 33)])
+    total = sum(range(20_000)) + sum(range(5_000)) - 33
+    assert_same_rows(table.read().agg(F.count("*"), F.sum("n")), [(20_000, total)])
     assert table.look_up(rows_of(spark)).isEmpty()
 
     wanted, spared = {5: -5, 7: 14, **{key: key for key in range(9_000, 19_000, 500)}}, []
