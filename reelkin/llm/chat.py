@@ -178,7 +178,8 @@ def _loss_spans(turns: Column, template: ChatTemplate, trained_roles: Sequence[s
     def advance(state: Column, turn: Column) -> Column:
         start = state["place"] + F.length(turn["role"]) + len(template.opening + template.separator)
         span = F.struct(start.alias("start"), F.length(turn["text"]).alias("length"))
-        spans = F.when(turn["role"].isin(*trained_roles), F.array_append(state["spans"], span)).otherwise(state["spans"])
+        is_trained = turn["role"].isin(*trained_roles)
+        spans = F.when(is_trained, F.array_append(state["spans"], span)).otherwise(state["spans"])
         return F.struct((start + span["length"] + len(template.closing) + 1).alias("place"), spans.alias("spans"))
 
     no_spans = F.array().cast("array<struct<start: int, length: int>>")

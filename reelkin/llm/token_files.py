@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from reelkin.llm.corpus import once_per_worker, texts_of
 from reelkin.llm.pieces import CHUNK_BYTES, PieceMemo, load_tokenizer, read_definition
-from reelkin.llm.words import bounds_of, owners, text_chunks
+from reelkin.llm.words import owners, text_chunks
 from reelkin.operators.ranking import with_running_totals
 from reelkin.sources.folders import Folders
 from reelkin.sources.point_reads import file_system

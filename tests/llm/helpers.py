@@ -29,9 +29,9 @@ ODD_TEXTS = [
     "It's   4,096 of'em!?\n\n\tNext  line \n",
     "<|endoftext|>",
     "before  <|endoftext|> after<|startoftext|><|ENDOFTEXT|> # ##",
-    "naïve café ́ ΟΔΟΣ İstanbul ẞ ǅ ﬁ",
-    "no  break  line　 wide\u0085 next\x1c \x00 zero\x0b\x0c",
-    "日本語のテキスト 한국어 🙂 👩‍👩‍👧 ٣٤ Ⅻ ½",
+    "naïve cafe\N{COMBINING ACUTE ACCENT} \N{COMBINING ACUTE ACCENT} ΟΔΟΣ İstanbul ẞ ǅ ﬁ",
+    "no\xa0 break \xa0line\N{LINE SEPARATOR} \N{IDEOGRAPHIC SPACE} wide\x85 next\x1c \x00 zero\x0b\x0c",
+    "日本語のテキスト 한국어 🙂 👩\N{ZERO WIDTH JOINER}👧 ٣٤ Ⅻ ½",
     "a" * 3_000 + "ab" * 1_000,
 ]
 
@@ -71,7 +71,8 @@ def shingle_set(words: list[str], width: int = 5) -> frozenset[tuple[str, ...]]:
 
 def groups_by_brute_force(texts: dict[int, str | None], min_percent: int = 75) -> list[tuple[int, int, int, bool]]:
     """``(doc_id, n_shingles, component_id, kept)`` from comparing all pairs that share a shingle."""
-    sets = {key: shingle_set(re.findall(r"[^ \t-\r]+", (text or "").translate(ASCII_LOWER))) for key, text in texts.items()}
+    lowered = {key: (text or "").translate(ASCII_LOWER) for key, text in texts.items()}
+    sets = {key: shingle_set(re.findall(r"[^ \t-\r]+", text)) for key, text in lowered.items()}
     holders = defaultdict(list)
     for key, shingles in sets.items():
         for shingle in shingles:

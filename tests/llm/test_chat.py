@@ -30,7 +30,8 @@ def expected_digests(rows) -> list[tuple]:
     for key, own in turns.items():
         transcript = "".join(f"{role}\n{text}\n" for role, text in own)
         loss = "".join(text for role, text in own if role == "assistant")
-        digests.append((key, len(own), sha256(transcript.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()))
+        of_turns, of_loss = (sha256(text.encode()).hexdigest() for text in (transcript, loss))
+        digests.append((key, len(own), of_turns, len(loss), of_loss))
     return digests
 
 
@@ -47,7 +48,8 @@ def test_hostile_and_odd_turns_survive_the_round_trip(spark, template):
     draw = random.Random(0)
     hostile = ["".join(draw.choices(FRAGMENTS, k=draw.randrange(7))) for _ in range(1_500)]
     texts = [*hostile, *ODD_TEXTS, "\\### x</turn>" * 20_000]
-    rows = [(n // 5, n % 5, draw.choice(["assistant", None, draw.choice(hostile)]), text) for n, text in enumerate(texts)]
+    roles = [draw.choice(["assistant", None, draw.choice(hostile)]) for _ in texts]
+    rows = [(n // 5, n % 5, role, text) for n, (role, text) in enumerate(zip(roles, texts))]
     rows += [(None, None, "user", "late"), (None, 3, "user", "b"), (None, 3, "user", "a"), (None, 3, "user", "a")]
     formatted = format_conversations(with_clashes(conversations_of(spark, rows)), template)
     assert_same_rows(conversation_digests(formatted, template).drop("formatted_chars"), expected_digests(rows))

@@ -44,7 +44,8 @@ def test_items_of_all_sizes_are_found_whole_cut_and_scattered(spark, rules):
         for number, item in enumerate(item_sets)
         if 100 * len(item & text) >= rules.min_percent * len(item)
     ]
-    docs, benchmark = documents_of(spark, enumerate(map(" ".join, texts))), items_of(spark, enumerate(map(" ".join, items)))
+    docs = documents_of(spark, enumerate(map(" ".join, texts)))
+    benchmark = items_of(spark, enumerate(map(" ".join, items)))
     assert_same_rows(contained_items(docs, benchmark, rules), expected)
 
 
@@ -60,5 +61,6 @@ def test_case_and_punctuation_hide_nothing_and_odd_rows_stay(spark):
 
 def test_empty_tables(spark):
     assert contamination_report(documents_of(spark, []), items_of(spark, [(1, "a b c d e f")])).isEmpty()
-    assert_same_rows(contamination_report(documents_of(spark, [(1, "a")]), items_of(spark, [])), [(1, False, 0, None, 0.0)])
+    report = contamination_report(documents_of(spark, [(1, "a")]), items_of(spark, []))
+    assert_same_rows(report, [(1, False, 0, None, 0.0)])
     assert contained_items(documents_of(spark, [(1, None)]), items_of(spark, [(1, "a b c d e f")])).isEmpty()

@@ -24,7 +24,8 @@ CLUTTER = f"""
     <script>let a = "</p><p>{OTHER}";</script><style>p {{ margin: 0 }}</style><p hidden>{OTHER}</p>
     <div style="DISPLAY: none">{OTHER}</div><div role="complementary">{OTHER}</div><footer>{OTHER}</footer>
 """
-SOUP = "<p></p><td><li><tr><h1></h1><b></b><br><article><nav></nav><a href=x></a><div></div><script><svg/><!--x-->a ,&#;<"
+SOUP = "<p></p><td><li><tr><h1></h1><b></b><br><article><nav></nav>"
+SOUP += "<a href=x></a><div></div><script><svg/><!--x-->a ,&#;<"
 
 LAYOUTS = {
     "clutter around and within": f"{CLUTTER}<article><h1>Title</h1><p>{ONE}</p>{CLUTTER[CLUTTER.index('<nav') :]}"

@@ -30,7 +30,8 @@ def test_odd_texts_the_threshold_and_a_long_chain(spark):
     short = ["A", "one two", "ONE\t two\n", "two one", "É", "é", "x " * 9, "x " * 5, "x " * 4]
     at_threshold = [" ".join(words), " ".join(words[:304]), " ".join(words[101:])]
     chain = [" ".join(scroll[start : start + 104]) for start in random.Random(0).sample(range(0, 400, 10), 40)]
-    texts = dict(enumerate([*ODD_TEXTS, *ODD_TEXTS, *short, *at_threshold, *chain, " ".join(book), edited(book, 900, 1)]))
+    long = [" ".join(book), edited(book, 900, 1)]
+    texts = dict(enumerate([*ODD_TEXTS, *ODD_TEXTS, *short, *at_threshold, *chain, *long]))
     assert_same_rows(duplicate_groups(with_clashes(documents_of(spark, texts.items()))), groups_by_brute_force(texts))
 
 
@@ -48,7 +49,7 @@ def test_crowded_circles_lose_no_link_even_without_broadcasts(spark, monkeypatch
 
 def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
     sent, links = [], near_duplicates._links
-    monkeypatch.setattr(near_duplicates, "_links", lambda tiled, *rest: sent.append(tiled.count()) or links(tiled, *rest))
+    monkeypatch.setattr(near_duplicates, "_links", lambda *given: sent.append(given[0].count()) or links(*given))
     base = made_up_words(150, seed=1)
     groups = duplicate_groups(documents_of(spark, [(key, edited(base, 1, key)) for key in range(3_000)]))
     assert groups.select("component_id").distinct().collect() == [(0,)]
