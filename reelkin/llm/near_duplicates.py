@@ -52,11 +52,10 @@ def _groups(texts: DataFrame, rules: DuplicateRules) -> DataFrame:
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_rows"), F.any_value("sketch").alias("sketch"))
     )
     components = _components(_postings(originals, rules), texts, rules)
-    grouped = lookup_table(
+    grouped = materialize(
         originals.join(components, "doc_id", "left")
         .where("n_rows > 1 OR component < doc_id")
-        .selectExpr("fingerprint", "coalesce(component, doc_id) AS component"),
-        width=4,
+        .selectExpr("fingerprint", "coalesce(component, doc_id) AS component")
     )
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return sketches.join(grouped, "fingerprint", "left").select(
@@ -73,9 +72,9 @@ def _postings(originals: DataFrame, rules: DuplicateRules) -> DataFrame:
     frequencies = retained.groupBy("value").agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("lowest"))
     rarest_first = F.sort_array(F.collect_list(F.struct("n_docs", "value", "lowest"))).alias("shared")
     n_needed = F.ceil(F.least("n_shingles", F.lit(rules.sketch_size)) * rules.min_shared / rules.sketch_size)
-    room = F.greatest(F.least(F.ceil(F.col("n_shingles") / USUAL_SHINGLES), F.lit(rules.block_documents // 4)), F.lit(1))
+    room = F.expr(f"greatest(least(ceil(n_shingles / {USUAL_SHINGLES}), {rules.block_documents // 4}), 1)")
     return materialize(
-        retained.join(lookup_table(frequencies.where("n_docs > 1")), "value")
+        retained.join(materialize(frequencies.where("n_docs > 1")), "value")
         .groupBy("doc_id", "n_shingles")
         .agg(rarest_first)
         .where(F.size("shared") >= n_needed)
@@ -106,7 +105,7 @@ def _open_lists(postings: DataFrame) -> DataFrame:
     """``(value, circle)`` for the lists that span several components."""
     spans_several = (F.min("component") < F.max("component")).alias("open")
     lists = postings.groupBy("value").agg(F.min("lowest").alias("circle"), spans_several)
-    return lookup_table(lists.where("open").drop("open"))
+    return materialize(lists.where("open").drop("open"))
 
 
 def _members(postings: DataFrame, lists: DataFrame) -> DataFrame:
