@@ -31,6 +31,7 @@ FRAME_WORDS = frozenset(
     "cookies footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
     "recommended related replies share sharing sidebar signup social sponsor sponsored subscribe toolbar".split()
 )
+OTHER_ARTICLE_WORDS = frozenset("comment comments recommended related replies".split())
 ARTICLE_TAGS = frozenset("article main".split())
 ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)-\S*")
@@ -104,11 +105,13 @@ def _drop_frames(page: Page) -> None:
     for element in reversed(page.elements[1:]):
         element.parent.plain_chars += element.plain_chars
         element.parent.has_landmark |= element.has_landmark
+        element.parent.has_article |= element.has_article
 
     most_text = max(page.elements[0].plain_chars / 2, WRAPPER_CHARS)
     for element in page.elements[1:]:
         words = _name_words(element) if element.attributes else set()
-        wraps_content = element.has_landmark and element.plain_chars > most_text
+        has_own_article = element.has_article and words.isdisjoint(OTHER_ARTICLE_WORDS)
+        wraps_content = (element.has_landmark or has_own_article) and element.plain_chars > most_text
         is_header = (element.tag == "header" or "header" in words) and not wraps_content
         element.in_header = is_header or element.parent.in_header
         element.named_article = element.tag in ARTICLE_TAGS or not words.isdisjoint(ARTICLE_WORDS)

@@ -57,7 +57,7 @@ class Element:
         self.block = self if tag in BLOCK_TAGS or not parent else parent.block
         self.article = self if tag == "article" else parent and parent.article
         self.in_link = (tag == "a" and "href" in attributes) or bool(parent and parent.in_link)
-        self.has_landmark = tag in ("h1", "main")
+        self.has_landmark, self.has_article = tag in ("h1", "main"), tag == "article"
 
     def holds(self, other: Element) -> bool:
         return self.number <= other.number < self.end

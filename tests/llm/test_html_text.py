@@ -42,6 +42,8 @@ LAYOUTS = {
     f"<p>{TWO}<p>{THREE}<p>{FOUR}</main><div class='sidebar'><p>{OTHER}</div></div></form>",
     "unmarked notices beside the article": f"<p>We use cookies, as everyone does.</p><div><article><h1>Title</h1>"
     f"<div><p>{ONE}<p>{TWO}<p>{THREE}</div><p>{FOUR}</article></div><p>Write to us, please.</p>",
+    "wrapper named after its sidebar": f"<div class='content-sidebar-wrap'><article><h2>Title</h2><p>{ONE}<p>{TWO}"
+    f"<p>{THREE}<p>{FOUR}</article><div id='sidebar'><p>{OTHER}</div></div>",
     "table and line breaks": f"<table><tr><td>{LINKS}<td><h1>Title</h1>{ONE}<br><br>{TWO}<br/> <br/>{THREE}<p>{FOUR}"
     "<tr><td>Contact us</table>",
 }
