@@ -18,8 +18,12 @@ CHUNK_BYTES = 8 << 20
 MEMO_BYTES = 32 << 20
 CALL_BYTES = 32 << 10
 
-# Every kind of character before every kind of white space.
-PROBE = "".join(f"{word}{gap}" for gap in (" ", "  ", "\n", "\r\n\n", "\t ") for word in ("It's", "of", "42", "?!", "é"))
+# Every kind of character before every kind of cut.
+PROBE = "".join(
+    word + gap
+    for gap in (" ", "  ", "\n", "\r\n\n", "\t ", ".", ",", ". ", ",\n", "...")
+    for word in ("It's", "of", "42", "?!", "é")
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -41,16 +45,18 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def cut_at_white_space(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts wherever ASCII white space follows something else. Returns the pieces and each text's bounds.
+def cut_into_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts where ASCII white space follows something else, and where a stop or comma follows ``a`` to ``z``.
 
-    Characters that begin like the white space beyond ASCII, with byte C2 or E1 to E3, get no cut after them.
+    Returns the pieces and each text's bounds. Characters that begin like the white space beyond ASCII, with byte C2
+    or E1 to E3, get no cut after them.
     """
     data, bounds = utf8_bytes(texts)
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = ((data[1:] == ord(" ")) | (data[1:] - ord("\t") < 5)) & (data[:-1] > ord(" "))
+    before, after, cuts = data[:-1], data[1:], np.zeros(len(data) + 1, bool)
+    cuts[1:-1] = ((after == ord(" ")) | (after - ord("\t") < 5)) & (before > ord(" "))
     cuts[2:-1] &= data[:-2] != 0xC2
     cuts[3:-1] &= data[:-3] - 0xE1 > 2
+    cuts[1:-1] |= ((after == ord(".")) | (after == ord(","))) & (before - ord("a") < 26)
     cuts[bounds] = True
     places = np.flatnonzero(cuts)
     return as_texts(data, places), np.searchsorted(places, bounds)
@@ -59,10 +65,11 @@ def cut_at_white_space(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def allows_cuts(tokenizer: Tokenizer) -> bool:
     """Whether the tokenizer gives a text the tokens of its pieces: none spans a cut, and none marks a text's start."""
     added = tokenizer.get_added_tokens_decoder().values()
-    if any(token.rstrip or token.content.split() != [token.content] for token in added) or not tokenizer.pre_tokenizer:
+    parts, _ = cut_into_pieces(pa.array([f"a{token.content}" for token in added], pa.string()))
+    if len(parts) > len(added) or any(token.rstrip for token in added) or not tokenizer.pre_tokenizer:
         return False
     split = word_splitter(tokenizer)
-    pieces, _ = cut_at_white_space(pa.array([PROBE]))
+    pieces, _ = cut_into_pieces(pa.array([PROBE]))
     return split(PROBE) == [word for piece in pieces.to_pylist() for word in split(piece)]
 
 
@@ -90,7 +97,7 @@ class PieceMemo:
 
     def apply(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The results for the pieces of all texts end to end, and the bounds of each text."""
-        pieces, bounds = cut_at_white_space(texts) if self._cuts else (texts, np.arange(len(texts) + 1))
+        pieces, bounds = cut_into_pieces(texts) if self._cuts else (texts, np.arange(len(texts) + 1))
         encoded = pieces.cast(pa.large_string()).dictionary_encode()
         met_again = pc.index_in(self._pieces, encoded.dictionary).fill_null(-1).to_numpy()
         places = np.full(len(encoded.dictionary), -1, np.int32)

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
 from reelkin.llm import pieces, queries, token_files
-from reelkin.llm.pieces import PieceMemo, allows_cuts, cut_at_white_space, read_definition, tokenizer_file
+from reelkin.llm.pieces import PieceMemo, allows_cuts, cut_into_pieces, read_definition, tokenizer_file
 from reelkin.llm.token_counts import count_merges, count_tokens
 from reelkin.llm.token_files import TokenSequences, read_digests, write_token_files
 from tests.comparison import assert_same_rows
@@ -24,7 +24,7 @@ from tests.llm.helpers import ODD_TEXTS, documents_of, made_up_words, table_rows
 BYTE_LEVEL, WORD_LEVEL = map(tokenizer_file, (queries.TRAINING_TOKENIZER, queries.COUNTING_TOKENIZER))
 TOKENIZERS = {path: Tokenizer.from_file(path) for path in (BYTE_LEVEL, WORD_LEVEL)}
 ODD_ROWS = [*enumerate(ODD_TEXTS), (3, "a"), (3, "A"), (None, "no id"), (99, " ".join(made_up_words(60_000, seed=1)))]
-FRAGMENTS = [*"ab'sdé1.# \n\t\r\x85\xa0́ 　語🙂", "  ", "<|endoftext|>"]
+FRAGMENTS = [*"ab'sdé1.,# \n\t\r\x85\xa0\N{COMBINING ACUTE ACCENT}\N{EM SPACE}語🙂", "  ", "<|endoftext|>"]
 
 
 def ids_of(text: str | None, path: str = BYTE_LEVEL) -> list[int]:
@@ -42,7 +42,7 @@ def expected_digests(rows: list[tuple], end_id: int = 2) -> list[tuple]:
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=4))
 def test_pieces_have_the_tokens_of_their_text(path, texts):
-    cut, bounds = cut_at_white_space(pa.array(texts))
+    cut, bounds = cut_into_pieces(pa.array(texts))
     for text, (start, end) in zip(texts, pairwise(bounds)):
         assert [token for piece in cut[start:end].to_pylist() for token in ids_of(piece, path)] == ids_of(text, path)
 
