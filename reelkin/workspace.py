@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from reelkin.sources.folders import Folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-SKEW_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 BROADCAST_NUMBERS = 2_000_000
 
 _scratch: ContextVar[tuple[SparkSession, str] | None] = ContextVar("scratch", default=None)
@@ -55,7 +54,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     whether it may be broadcast.
     """
     spark, folder = _scratch.get() or (frame.sparkSession, None)
-    _split_hot_joins(frame.sparkSession)
+    # Steps are stored to be joined, often on hot keys. Split those joins even where that costs another shuffle.
+    set_default(frame.sparkSession, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     path = f"{folder}/{uuid.uuid4().hex}" if folder else work_folder(spark, "step")
     frame.write.parquet(path)
     stored = spark.read.schema(frame.schema).parquet(path)
@@ -63,10 +63,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     return stored
 
 
-def _split_hot_joins(spark: SparkSession) -> None:
-    """Unless the session says otherwise, let it split a skewed join even where that costs another shuffle."""
-    if spark.conf.get(SKEW_SETTING, None) is None:
-        spark.conf.set(SKEW_SETTING, "true")
+def set_default(spark: SparkSession, setting: str, value: str) -> None:
+    """Fill in a setting that an operator relies on, unless the session has made its own choice."""
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, value)
 
 
 def release(*frames: DataFrame) -> None:
