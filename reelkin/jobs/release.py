@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.jobs.training import train
+from reelkin.operators.lookups import distinct_values
 from reelkin.operators.ratings import PAIR, watched_pairs
 from reelkin.operators.recommend import recommend
 from reelkin.settings import DEFAULT_RULES, LIST_LENGTH, SimilarityRules
@@ -51,13 +52,9 @@ def release_if_no_worse(
 def _trial(ratings: DataFrame, later: DataFrame) -> tuple[DataFrame, DataFrame]:
     """What the users who were active later had watched before, and their targets."""
     viewed = materialize(watched_pairs(later))
-    watched = materialize(watched_pairs(ratings.join(_users(viewed), "user_id", "left_semi")))
-    targets = materialize(viewed.join(_users(watched), "user_id", "left_semi").join(watched, PAIR, "left_anti"))
-    return watched, targets
-
-
-def _users(pairs: DataFrame) -> DataFrame:
-    return lookup_table(pairs.select("user_id").distinct())
+    watched = materialize(watched_pairs(ratings.join(distinct_values(viewed, "user_id"), "user_id", "left_semi")))
+    of_known_users = viewed.join(distinct_values(watched, "user_id"), "user_id", "left_semi")
+    return watched, materialize(of_known_users.join(watched, PAIR, "left_anti"))
 
 
 def _measure(model: Model, watched: DataFrame, targets: DataFrame, k: int) -> dict[str, int]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelkin.functions.lists import collect_in_order
 from reelkin.functions.scores import comparable, within_scale
 from reelkin.operators.ranking import with_rank
-from reelkin.workspace import materialize_measured
+from reelkin.workspace import materialize, materialize_measured
 
 
 def listed_ids(movies: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def one_title_each(means: DataFrame) -> DataFrame:
 
 def presentable_links(links: DataFrame, means: DataFrame) -> DataFrame:
     """The links to other, listed movies, with the neighbour's ``rating_avg`` and ``title``."""
-    return links.where(F.col("movie_id") != F.col("popular_id")).join(one_title_each(means), "movie_id")
+    return links.where(F.col("movie_id") != F.col("popular_id")).join(materialize(one_title_each(means)), "movie_id")
 
 
 def shelves(links: DataFrame, means: DataFrame) -> DataFrame:

@@ -121,10 +121,10 @@ def recommend_by_hops(watched: DataFrame, links: DataFrame, means: DataFrame, k:
     One breadth-first search runs for all users. A user leaves it once they have ``k`` movies or reach
     nothing new, so each pass is smaller than the one before.
     """
-    listed = one_title_each(means).select("movie_id", "rating_avg", F.lit(True).alias("listed"))
+    listed = lookup_table(one_title_each(means).select("movie_id", "rating_avg", F.lit(True).alias("listed")))
     links = materialize(links.select("popular_id", "movie_id").join(listed, "movie_id", "left"))
     reached = watched.withColumn("hops", F.lit(0))
-    found, passes = [], Passes()
+    found, passes, user_passes = [], Passes(), Passes()
     for hops in count(1):
         frontier = reached.where(F.col("hops") == hops - 1).select(*PAIR)
         reached, progress = passes.advance(
@@ -140,7 +140,7 @@ def recommend_by_hops(watched: DataFrame, links: DataFrame, means: DataFrame, k:
             break
         unfinished = (F.max("hops") == hops) & (F.count_if((F.col("hops") > 0) & F.col("listed")) < k)
         searching = reached.groupBy("user_id").agg(unfinished.alias("unfinished")).where("unfinished")
-        reached = reached.join(searching, "user_id", "left_semi")
+        reached = reached.join(user_passes.advance(searching, n=F.count("*"))[0], "user_id", "left_semi")
 
     nearest_first = ["hops", F.desc_nulls_last("rating_avg"), "movie_id"]
     best = top_k(reduce(DataFrame.unionByName, found), ["user_id"], nearest_first, k)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from reelkin.functions.scores import jaccard
 from reelkin.operators.cooccurrence import measure_baskets, pair_counts, pair_sums
 from reelkin.operators.graph import components, lowest_reachable
+from reelkin.operators.lookups import distinct_values
 from reelkin.operators.ratings import watched_pairs
 from reelkin.workspace import lookup_table, materialize, materialize_measured, tasks_for
 
@@ -181,7 +182,7 @@ def _verify(candidates: DataFrame, search: _Search, threshold: float) -> DataFra
         .toDF("item_a", "n_a", "item_b", "n_b")
         .where(F.col("n_a") / F.col("n_b") >= threshold)
     )
-    in_large = members.toDF("item_b", "element").join(pairs.select("item_b").distinct(), "item_b", "left_semi")
+    in_large = members.toDF("item_b", "element").join(distinct_values(pairs, "item_b"), "item_b", "left_semi")
     return (
         pairs.join(members.toDF("item_a", "element"), "item_a")
         .join(in_large, ["item_b", "element"], "left_semi")

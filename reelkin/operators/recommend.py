@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.lists import collect_in_order, or_empty
 from reelkin.functions.scores import comparable
-from reelkin.operators.catalog import listed_ids, one_title_each
+from reelkin.operators.catalog import one_title_each
+from reelkin.operators.lookups import distinct_values
 from reelkin.operators.ranking import top_k, with_rank
 from reelkin.operators.ratings import PAIR
 from reelkin.settings import LIST_LENGTH
@@ -86,7 +87,8 @@ def recommendation_lists(watched: DataFrame, links: DataFrame, titles: DataFrame
 
 def recommend_by_similarity(watched: DataFrame, links: DataFrame, movies: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Rank the unseen, listed candidates by their summed similarity instead of their mean rating."""
-    unseen = candidates(watched, links.join(listed_ids(movies), "movie_id", "left_semi")).where(~F.col("watched"))
+    listed = links.join(distinct_values(movies, "movie_id"), "movie_id", "left_semi")
+    unseen = candidates(watched, listed).where(~F.col("watched"))
     best = top_k(unseen, ["user_id"], [comparable("score").desc(), "movie_id"], k)
     return best.select("user_id", "rank", "movie_id", "score", "n_sources")
 

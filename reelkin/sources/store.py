@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelkin.operators.lookups import distinct_values
 from reelkin.operators.ranking import top_k
 from reelkin.sources.folders import Folders
 from reelkin.sources.point_reads import fetch_rows
@@ -223,7 +224,7 @@ class _MergedTable(Table, ABC):
     def _parts(self, wanted: DataFrame | None, before: str | None) -> tuple[DataFrame, DataFrame | None]:
         live = self._live(before)
         self._files = {commit: files for commit, files in self._files.items() if commit in live}
-        return self._rows_of(live, None if wanted is None else wanted.select(self.key[0]).distinct())
+        return self._rows_of(live, None if wanted is None else distinct_values(wanted, self.key[0]))
 
     def _rows_of(self, commits: list[Commit], values: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
         """The rows with these values in the first write, and in any later ones with a ``_file`` that sorts by age."""

@@ -18,7 +18,7 @@ from reelkin.sources.store import BatchFolders
 from reelkin.sources.tables import LIVE_MESSAGES, LIVE_RATINGS, RATINGS
 from reelkin.streaming.job import BatchWritingJob, StreamJob
 from reelkin.streaming.novelty import first_seen
-from reelkin.workspace import materialize
+from reelkin.workspace import materialize_alone
 
 
 class _FolderJob(StreamJob):
@@ -118,4 +118,7 @@ class InstantSimilar(BatchWritingJob):
 
 
 def _titled_links(model: Model) -> DataFrame:
-    return materialize(presentable_links(model.links, model.movies).withColumnRenamed("movie_id", "neighbour_id"))
+    def links() -> DataFrame:
+        return presentable_links(model.links, model.movies).withColumnRenamed("movie_id", "neighbour_id")
+
+    return materialize_alone(model.movies.sparkSession, links)

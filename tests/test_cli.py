@@ -9,7 +9,9 @@ import pytest
 from reelkin import cli
 from reelkin.plans.registry import QUERIES
 from reelkin.sources.models import ModelStore
+from reelkin.sources.outside import FileStore
 from reelkin.sources.users import UserStore
+from tests.builders import watched_of
 from tests.comparison import assert_same_rows
 
 # Made up for the test, as is the damaged last line.
@@ -97,6 +99,24 @@ def test_streamed_ratings_reach_the_model_by_retraining_or_by_an_update(spark, t
     assert_same_rows(UserStore(spark, store).read().where("user_id = 3").drop("model"), [(3, [10, 20, 40], [50, 30])])
 
 
+def test_release_feed_an_outside_store_and_erase(spark, tmp_path, store, run, inbox):
+    files = f"--ratings {tmp_path}/ratings.csv --movies {tmp_path}/movies.csv"
+    rules, outside = "--min-ratings 3 --min-common 2", f"--outside-format json --outside-location {tmp_path}/outside"
+    watched_of(spark, {3: [30]}).write.parquet(f"{tmp_path}/later")
+    run(f"train {files} --name first {outside}")
+    run(f"release {files} --name second --later {tmp_path}/later {rules} {outside}")
+    (inbox / "1.csv").write_text("3,20\n")
+    run(f"serve --source text:{inbox} --once --seed-users 4 {outside}")
+    tables = FileStore(spark, "json", f"{tmp_path}/outside").tables
+    assert_same_rows(tables["similar"].read().select("popular_id"), [(10,), (20,)])
+    assert_same_rows(tables["recommend"].read().where("user_id > 1"), [(2, [], []), (3, [20], [30, 40])])
+
+    run(f"update --build-from {tmp_path}/ratings.csv {rules}")
+    assert f"{store}/recommend/0000000001-full-seed" in run(f"erase monday {tmp_path}/later {rules}")
+    run(f"export recommend --format json --option path={tmp_path}/outside/recommend --overwrite")
+    assert_same_rows(tables["recommend"].read().select("user_id"), [(0,), (1,), (2,)])
+
+
 def test_a_streaming_job_starts_from_a_history_only_if_it_takes_one(spark, tmp_path, run, inbox):
     (inbox / "1.csv").write_text("1,50,2,9\n")
     seeded = f"--source text:{inbox} --once --seed-ratings {tmp_path}/ratings.csv"
