@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.llm.words import text_chunks
+from reelkin.llm.words import BATCH_BYTES, text_chunks
+from reelkin.workspace import set_default
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -34,9 +35,15 @@ def readable(column: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Rows on their way to Python. Spark holds several copies of a batch, and by default one takes up to 64 MB."""
+    set_default(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return rows
+
+
 def texts_of(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """The id and the :func:`readable` text of each row."""
-    return rows.select(F.col(key).cast("long").alias(key), readable("text").alias("text"))
+    return in_small_batches(rows).select(F.col(key).cast("long").alias(key), readable("text").alias("text"))
 
 
 def where_text(docs: DataFrame, test: Callable[[pa.Array], np.ndarray]) -> DataFrame:
@@ -46,7 +53,7 @@ def where_text(docs: DataFrame, test: Callable[[pa.Array], np.ndarray]) -> DataF
         chunks = text_chunks([pa.record_batch({"text": texts})])
         return pa.array(np.concatenate([np.empty(0, bool), *(test(chunk["text"]) for chunk in chunks)]))
 
-    return docs.where(F.arrow_udf(passes, "boolean")(readable("text")))
+    return in_small_batches(docs).where(F.arrow_udf(passes, "boolean")(readable("text")))
 
 
 def chance(key: Column | str, seed: int) -> Column:

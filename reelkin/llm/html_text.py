@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.llm.corpus import readable
+from reelkin.llm.corpus import in_small_batches, readable
 from reelkin.llm.html_tree import HEADINGS, Element, Page, parse_page
 from reelkin.llm.words import text_chunks
 
@@ -68,7 +68,7 @@ def extract_articles(pages: DataFrame) -> DataFrame:
             texts = pa.array(map(main_text, chunk["text"].to_pylist()), chunk["text"].type)
             yield chunk.drop_columns("text").append_column("text", texts)
 
-    raw = pages.select("page_id", "url", readable("html").alias("text"))
+    raw = in_small_batches(pages).select("page_id", "url", readable("html").alias("text"))
     return raw.mapInArrow(extract, raw.schema).withColumn("n_chars", F.length("text").cast("long"))
 
 

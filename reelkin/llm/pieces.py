@@ -15,7 +15,7 @@ from reelkin.functions.runs import slices_of_total
 from reelkin.llm.words import as_texts, utf8_bytes
 
 CHUNK_BYTES = 8 << 20
-MEMO_BYTES = 32 << 20
+MEMO_BYTES = 24 << 20
 CALL_BYTES = 32 << 10
 
 # Every kind of character before every kind of cut.
@@ -92,22 +92,24 @@ class PieceMemo:
     def __init__(self, tokenizer: Tokenizer, compute: Callable[[list[str]], list], kind: pa.DataType) -> None:
         self._cuts = allows_cuts(tokenizer)
         self._compute = compute
-        self._pieces = pa.array([], pa.large_string())
-        self._results = pa.array([], kind)
+        self._pieces = pa.chunked_array([], pa.string())
+        self._results = pa.chunked_array([], kind)
 
     def apply(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The results for the pieces of all texts end to end, and the bounds of each text."""
         pieces, bounds = cut_into_pieces(texts) if self._cuts else (texts, np.arange(len(texts) + 1))
-        encoded = pieces.cast(pa.large_string()).dictionary_encode()
-        met_again = pc.index_in(self._pieces, encoded.dictionary).fill_null(-1).to_numpy()
-        places = np.full(len(encoded.dictionary), -1, np.int32)
-        places[met_again[met_again >= 0]] = np.flatnonzero(met_again >= 0)
-
-        fresh = encoded.dictionary.filter(places < 0)
-        places[places < 0] = len(self._pieces) + np.arange(len(fresh))
+        pieces = pieces.cast(pa.string()).dictionary_encode()
+        met_again = pc.index_in(self._pieces, pieces.dictionary)
+        known = self._results.filter(met_again.is_valid())
+        places = np.full(len(pieces.dictionary), -1, np.int32)
+        places[met_again.drop_null().to_numpy()] = np.arange(len(known))
+
+        fresh = pieces.dictionary.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(fresh))
         calls = slices_of_total(pc.binary_length(fresh).to_numpy() + 1, CALL_BYTES)
-        computed = [pa.array(self._compute(fresh[call].to_pylist()), self._results.type) for call in calls]
-        results = pa.concat_arrays([self._results, *computed])
-        if self._pieces.nbytes + self._results.nbytes < MEMO_BYTES:
-            self._pieces, self._results = pa.concat_arrays([self._pieces, fresh]), results
-        return results.take(places[encoded.indices.to_numpy()]), bounds
+        answers = [pa.array(self._compute(fresh[call].to_pylist()), known.type) for call in calls]
+        computed = pa.chunked_array(answers, known.type).combine_chunks()
+        if len(fresh) and self._pieces.nbytes + self._results.nbytes < MEMO_BYTES:
+            self._pieces = pa.chunked_array([*self._pieces.chunks, fresh])
+            self._results = pa.chunked_array([*self._results.chunks, computed])
+        return pa.concat_arrays([*known.chunks, computed]).take(places[pieces.indices.to_numpy()]), bounds

@@ -47,7 +47,7 @@ def write_token_files(
     tokenizer_path: str,
     end_id: int,
     sequence_length: int = 2048,
-    shard_bytes: int = 64 << 20,
+    shard_bytes: int = 32 << 20,
 ) -> None:
     """Encode every whole text, follow it with ``end_id``, and write the ids to a new folder in order of ``doc_id``.
 

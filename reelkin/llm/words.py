@@ -13,6 +13,7 @@ import xxhash
 from reelkin.functions.runs import ranges, slices_of_total
 
 SHINGLE_WORDS = 5
+BATCH_BYTES = 4 << 20
 CHUNK_BYTES = 1 << 20
 ROW_BYTES = 64
 
