@@ -31,9 +31,9 @@ class CountedMovies:
         return ratings.join(most_rated, "movie_id").unionByName(others)
 
 
-def distinct_values(rows: DataFrame, key: str) -> DataFrame:
-    """The distinct values of a column, for a semi-join or anti-join whose other side may have hot keys.
+def distinct_values(rows: DataFrame, *key: str) -> DataFrame:
+    """The distinct values of some columns, for a semi-join or anti-join whose other side may have hot keys.
 
     Spark can't split a join that reuses the shuffle of a ``distinct``. Grouped as structs, the values get their own.
     """
-    return rows.select(F.struct(key).alias("wrapped")).distinct().select(f"wrapped.{key}")
+    return rows.select(F.struct(*key).alias("wrapped")).distinct().select("wrapped.*")

@@ -23,16 +23,17 @@ from reelkin.workspace import spread_by
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def fetch_rows(wanted: DataFrame, key: str, schema: StructType) -> DataFrame:
-    """The rows whose ``key`` is in ``wanted``, which names each one's ``file`` by its URI."""
+def fetch_rows(wanted: DataFrame, key: list[str], schema: StructType) -> DataFrame:
+    """The rows whose ``key`` is in ``wanted``, which names the URI of each one's ``file``, sorted by that key."""
     columns = to_arrow_schema(schema)
 
     def fetch(keys: pa.Table) -> pa.Table:
         files, path = file_system(keys["file"][0].as_py())
-        rows = ds.dataset(path, columns, "parquet", files)
-        return rows.to_table(filter=ds.field(key).isin(keys[key].combine_chunks()), use_threads=False)
+        starts_alike = ds.field(key[0]).isin(keys[key[0]].unique())
+        rows = ds.dataset(path, columns, "parquet", files).to_table(filter=starts_alike, use_threads=False)
+        return (rows.join(keys, key, join_type="left semi", use_threads=False) if key[1:] else rows).combine_chunks()
 
-    return spread_by(wanted.select("file", key), "file").groupBy("file").applyInArrow(fetch, schema)
+    return spread_by(wanted.select("file", *key), "file").groupBy("file").applyInArrow(fetch, schema)
 
 
 def file_system(uri: str) -> tuple[FileSystem, str]:

@@ -168,7 +168,7 @@ class _MergedTable(Table, ABC):
 
     def look_up(self, wanted: DataFrame | None, before: str | None = None) -> DataFrame:
         """The rows of :meth:`read` whose first key column has a value in ``wanted``."""
-        oldest, later = self._parts(wanted, before)
+        oldest, later = self._parts(wanted, before, self.key[:1])
         return oldest if later is None else self._merged(oldest, later)
 
     def overwrite(self, rows: DataFrame, label: str = "overwrite") -> DataFrame:
@@ -221,10 +221,10 @@ class _MergedTable(Table, ABC):
     def _bucket(self, n_buckets: int) -> Column:
         return F.pmod(F.xxhash64(self.key[0]), F.lit(n_buckets))
 
-    def _parts(self, wanted: DataFrame | None, before: str | None) -> tuple[DataFrame, DataFrame | None]:
+    def _parts(self, wanted: DataFrame | None, before: str | None, by: list[str]) -> tuple[DataFrame, DataFrame | None]:
         live = self._live(before)
         self._files = {commit: files for commit, files in self._files.items() if commit in live}
-        return self._rows_of(live, None if wanted is None else distinct_values(wanted, self.key[0]))
+        return self._rows_of(live, None if wanted is None else distinct_values(wanted, *by))
 
     def _rows_of(self, commits: list[Commit], values: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
         """The rows with these values in the first write, and in any later ones with a ``_file`` that sorts by age."""
@@ -233,7 +233,7 @@ class _MergedTable(Table, ABC):
             if values is not None and some[0].n_buckets:
                 return self._fetched(some[0], values).withColumn("_file", F.lit(""))
             scanned = self.read_commits(*some).selectExpr("*", "_metadata.file_path AS _file").drop("_bucket")
-            return scanned if values is None else scanned.join(values, self.key[0], "left_semi")
+            return scanned if values is None else scanned.join(values, values.columns, "left_semi")
 
         if not commits:
             return self.read_commits(), None
@@ -248,9 +248,9 @@ class _MergedTable(Table, ABC):
             buckets = [int(re.search(r"_bucket=(\d+)/[^/]+$", path)[1]) for path in paths]
             files = self.spark.createDataFrame(pa.table({"_bucket": buckets, "file": paths}))
             opened = self._files[commit] = files, rows.drop("_bucket").schema
-        (files, schema), key = opened, self.key[0]
-        typed = values.select(F.col(key).cast(schema[key].dataType))
-        return fetch_rows(typed.join(files, self._bucket(commit.n_buckets) == F.col("_bucket")), key, schema)
+        files, schema = opened
+        typed = values.select(*(F.col(key).cast(schema[key].dataType) for key in values.columns))
+        return fetch_rows(typed.join(files, self._bucket(commit.n_buckets) == F.col("_bucket")), values.columns, schema)
 
     @abstractmethod
     def _merged(self, oldest: DataFrame, later: DataFrame) -> DataFrame:
@@ -268,9 +268,9 @@ class KeyedTable(_MergedTable):
 class CounterTable(_MergedTable):
     """A table whose changes are increments: all columns outside the key add up."""
 
-    def increments(self, wanted: DataFrame | None = None, before: str | None = None) -> DataFrame:
-        """Like :meth:`look_up`, but not yet added up, which spares a caller who groups anyway a shuffle."""
-        oldest, later = self._parts(wanted, before)
+    def increments(self, wanted: DataFrame | None = None, before: str | None = None, exact: bool = False) -> DataFrame:
+        """Like :meth:`look_up`, or by the whole key if ``exact``, but not added up, which spares a shuffle."""
+        oldest, later = self._parts(wanted, before, self.key if exact else self.key[:1])
         return oldest if later is None else oldest.unionByName(later.drop("_file"))
 
     def _merged(self, oldest: DataFrame, later: DataFrame) -> DataFrame:

@@ -212,6 +212,16 @@ def test_a_delivery_repeated_after_compactions_counts_once_and_other_rules_are_r
         IncrementalTrainer(spark, store, SimilarityRules(4, 2)).add(events_of(spark, []), "other")
 
 
+def test_a_partner_that_only_gains_ratings_can_enter_a_list(spark, store):
+    rows, rules = [(1, 5)] * 3 + [(1, 6)] * 3 + [(2, 5), (2, 7), (1, 7)], SimilarityRules(3, 2, neighbours=1)
+    more = [(user, 6) for user in (3, 4, 5)]
+    trainer = IncrementalTrainer(spark, store, rules)
+    assert trainer.build(ratings_of(spark, rows)).where("popular_id = 5").first()["movie_id"] == 7
+    links = trainer.add(events_of(spark, [(n, *row, 1.0, 0, 0) for n, row in enumerate(more)]), "a")
+    assert_same_rows(links, listed_neighbours(rows + more, rules))
+    assert links.where("popular_id = 5").first()["movie_id"] == 6
+
+
 @pytest.mark.parametrize("rules", [SimilarityRules(9, 2), SimilarityRules(7, 2, count_repeats=False, two_sided=True)])
 def test_deliveries_give_the_neighbours_of_training_from_scratch(spark, store, rules):
     draw = random.Random(5)
