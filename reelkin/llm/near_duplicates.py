@@ -20,7 +20,7 @@ from reelkin.llm.corpus import texts_of
 from reelkin.llm.sketches import LINKS, SKETCHES, DuplicateRules, link_tile, sketched
 from reelkin.llm.words import text_chunks
 from reelkin.operators.graph import lowest_reachable
-from reelkin.workspace import lookup_table, materialize, materialize_alone, materialize_measured, release, spread_by
+from reelkin.workspace import lookup_table, materialize, materialize_alone, release, spread_by
 
 # A longer document takes the room of several in a block, up to a quarter of it.
 USUAL_SHINGLES = 2_000
@@ -51,7 +51,7 @@ def _groups(texts: DataFrame, rules: DuplicateRules) -> DataFrame:
         .groupBy("fingerprint", "n_shingles")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_rows"), F.any_value("sketch").alias("sketch"))
     )
-    components = _components(_postings(originals, rules), texts, rules)
+    components = _components(_listed(originals, rules), texts, rules)
     grouped = materialize(
         originals.join(components, "doc_id", "left")
         .where("n_rows > 1 OR component < doc_id")
@@ -63,8 +63,8 @@ def _groups(texts: DataFrame, rules: DuplicateRules) -> DataFrame:
     )
 
 
-def _postings(originals: DataFrame, rules: DuplicateRules) -> DataFrame:
-    """``(value, doc_id, room, lowest)``: the inverted lists, with the lowest id that each document meets in any.
+def _listed(originals: DataFrame, rules: DuplicateRules) -> DataFrame:
+    """``(doc_id, room, lowest, values)``: the inverted lists of each document, and the lowest id that it meets there.
 
     Two sketches that share ``n`` values still share one when both lose their ``n - 1`` most frequent.
     """
@@ -79,36 +79,33 @@ def _postings(originals: DataFrame, rules: DuplicateRules) -> DataFrame:
         .agg(rarest_first)
         .where(F.size("shared") >= n_needed)
         .select("doc_id", room.alias("room"), F.slice("shared", 1, F.size("shared") - n_needed + 1).alias("rare"))
-        .select("doc_id", "room", F.array_min("rare.lowest").alias("lowest"), F.explode("rare.value").alias("value"))
+        .selectExpr("doc_id", "room", "array_min(rare.lowest) AS lowest", "rare.value AS values")
     )
 
 
-def _components(postings: DataFrame, texts: DataFrame, rules: DuplicateRules) -> DataFrame:
+def _components(listed: DataFrame, texts: DataFrame, rules: DuplicateRules) -> DataFrame:
     """``(doc_id, component)`` for the listed documents that are linked with another."""
-    unlinked = postings.withColumn("component", F.col("doc_id"))
-    lists = _open_lists(unlinked)
-    members = materialize(_members(unlinked, lists))
+    members = materialize(_members(listed.withColumn("component", F.col("doc_id"))))
     texts = materialize(texts.join(lookup_table(members.select("doc_id").distinct()), "doc_id", "semi"))
     sizes = members.groupBy("circle").agg(_n_blocks(F.sum("room"), rules).alias("n_blocks"))
     crowded = lookup_table(sizes.where("n_blocks > 1"))
     components = _connected(_links(_in_overlapping_blocks(members, crowded), texts, rules))
+    if crowded.isEmpty():
+        return components
 
-    unfinished = postings.join(lookup_table(lists.join(crowded, "circle", "semi").select("value")), "value", "semi")
-    known = unfinished.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    members, measured = materialize_measured(_members(known, _open_lists(known)), n_rows=F.count("*"))
-    if not measured["n_rows"]:
+    crowd = lookup_table(members.join(crowded, "circle", "semi").select("doc_id").distinct())
+    unsettled = listed.join(crowd, "doc_id", "semi").join(components, "doc_id", "left")
+    members = materialize(_members(unsettled.withColumn("component", F.coalesce("component", "doc_id"))))
+    if members.isEmpty():
         return components
     return _connected(components.union(_links(_in_all_tiles(members, rules), texts, rules)))
 
 
-def _open_lists(postings: DataFrame) -> DataFrame:
-    """``(value, circle)`` for the lists that span several components."""
+def _members(listed: DataFrame) -> DataFrame:
+    """``(circle, doc_id, component, room)`` from the lists that span several components."""
+    postings = listed.withColumn("value", F.explode("values"))
     spans_several = (F.min("component") < F.max("component")).alias("open")
-    lists = postings.groupBy("value").agg(F.min("lowest").alias("circle"), spans_several)
-    return materialize(lists.where("open").drop("open"))
-
-
-def _members(postings: DataFrame, lists: DataFrame) -> DataFrame:
+    lists = materialize(postings.groupBy("value").agg(F.min("lowest").alias("circle"), spans_several).where("open"))
     return postings.join(lists, "value").select("circle", "doc_id", "component", "room").distinct()
 
 
