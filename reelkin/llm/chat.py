@@ -87,16 +87,14 @@ def format_conversations(
     Every row is a turn, also a repeated one. Turns are ordered by ``turn``, nulls last, and ties by role and text
     as written. A null role or text is empty. Rows without a ``conv_id`` form one conversation.
     """
-    turns = conversations.select(
-        "conv_id",
-        F.col("turn").isNull().alias("unnumbered"),
-        "turn",
-        F.inline(F.array(template.escape(readable("role"), readable("text")))),
-    )
     load = F.greatest(F.length("text"), F.lit(max(segment_chars // SEGMENT_TURNS, 1))).cast("long")
     loads = conversations.groupBy(F.col("conv_id").alias("long_id")).agg(F.sum(load).alias("load"))
     long_ones, measured = materialize_measured(loads.where(F.col("load") > segment_chars), n_rows=F.count("*"))
 
+    def escaped(rows: DataFrame) -> DataFrame:
+        role_and_text = F.inline(F.array(template.escape(readable("role"), readable("text"))))
+        return rows.select("conv_id", F.col("turn").isNull().alias("unnumbered"), "turn", role_and_text)
+
     def assembled(rows: DataFrame, segment: Column, whole: bool) -> DataFrame:
         ordered = F.sort_array(F.collect_list(F.struct(*TURN_ORDER))).alias("turns")
         segments = rows.groupBy("conv_id", segment.cast("long").alias("segment")).agg(ordered)
@@ -106,13 +104,15 @@ def format_conversations(
 
     if not measured["n_rows"]:
         release(long_ones)
-        return assembled(turns, F.lit(0), whole=True)
+        return assembled(escaped(conversations), F.lit(0), whole=True)
+    turns = conversations.select("conv_id", "turn", "role", "text")
     long_ones, is_long = broadcast_if_few(long_ones, measured["n_rows"]), F.expr("conv_id <=> long_id")
+    long_turns = escaped(turns.join(long_ones, is_long, "semi"))
     # Stored row numbers let the ranges cut through a run of equal rows.
-    long_turns = materialize(turns.join(long_ones, is_long, "semi").withColumn("row", F.monotonically_increasing_id()))
-    placed = with_running_totals(long_turns, [*TURN_ORDER, "row"], ["conv_id"], reached=load)
-    release(long_turns)
-    short = assembled(turns.join(long_ones, is_long, "anti"), F.lit(0), whole=True)
+    numbered = materialize(long_turns.withColumn("row", F.monotonically_increasing_id()))
+    placed = with_running_totals(numbered, [*TURN_ORDER, "row"], ["conv_id"], reached=load)
+    release(numbered)
+    short = assembled(escaped(turns.join(long_ones, is_long, "anti")), F.lit(0), whole=True)
     return short.union(assembled(placed, F.floor((F.col("reached") - load) / segment_chars), whole=False))
 
 
