@@ -7,8 +7,9 @@
 4. Within a task, the lists give overlaps, the union sketch estimates each pair's similarity, and the exact Jaccard
    index of the full sets decides. A crowded circle is dealt into overlapping blocks, which connects a large group
    of near copies with linear work.
-5. Lists of crowded circles that still span several components are finished exactly, in tiles of bounded size. The
-   members of a circle's largest component aren't compared with each other again.
+5. Crowded circles are then finished exactly, in tiles of bounded size. Members on the same ``side`` needn't meet:
+   those of one component, and those whose unshared shingles prove that no two of them are linked, such as pages
+   made from one template. A circle's largest side is never compared with itself.
 """
 
 from __future__ import annotations
@@ -17,13 +18,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.llm.corpus import texts_of
-from reelkin.llm.sketches import LINKS, SKETCHES, DuplicateRules, link_tile, sketched
+from reelkin.llm.sketches import (
+    HOLDERS,
+    LINKS,
+    SKETCHES,
+    DuplicateRules,
+    count_unshared,
+    holders_by_bucket,
+    link_tile,
+    sketched,
+)
 from reelkin.llm.words import text_chunks
 from reelkin.operators.graph import lowest_reachable
-from reelkin.workspace import lookup_table, materialize, materialize_alone, release, spread_by
+from reelkin.workspace import lookup_table, materialize, materialize_alone, materialize_measured, release, spread_by
 
 # A longer document takes the room of several in a block, up to a quarter of it.
 USUAL_SHINGLES = 2_000
+SHINGLES_PER_BUCKET = 200_000
 
 
 def duplicate_groups(docs: DataFrame, rules: DuplicateRules = DuplicateRules()) -> DataFrame:
@@ -64,7 +75,7 @@ def _groups(texts: DataFrame, rules: DuplicateRules) -> DataFrame:
 
 
 def _listed(originals: DataFrame, rules: DuplicateRules) -> DataFrame:
-    """``(doc_id, room, lowest, values)``: the inverted lists of each document, and the lowest id that it meets there.
+    """``(doc_id, n_shingles, room, lowest, values)``: each document's lists, and the lowest id that it meets there.
 
     Two sketches that share ``n`` values still share one when both lose their ``n - 1`` most frequent.
     """
@@ -78,14 +89,14 @@ def _listed(originals: DataFrame, rules: DuplicateRules) -> DataFrame:
         .groupBy("doc_id", "n_shingles")
         .agg(rarest_first)
         .where(F.size("shared") >= n_needed)
-        .select("doc_id", room.alias("room"), F.slice("shared", 1, F.size("shared") - n_needed + 1).alias("rare"))
-        .selectExpr("doc_id", "room", "array_min(rare.lowest) AS lowest", "rare.value AS values")
+        .withColumns({"room": room, "rare": F.slice("shared", 1, F.size("shared") - n_needed + 1)})
+        .selectExpr("doc_id", "n_shingles", "room", "array_min(rare.lowest) AS lowest", "rare.value AS values")
     )
 
 
 def _components(listed: DataFrame, texts: DataFrame, rules: DuplicateRules) -> DataFrame:
     """``(doc_id, component)`` for the listed documents that are linked with another."""
-    members = materialize(_members(listed.withColumn("component", F.col("doc_id"))))
+    members = materialize(_members(listed.selectExpr("*", "doc_id AS component", "doc_id AS side")))
     texts = materialize(texts.join(lookup_table(members.select("doc_id").distinct()), "doc_id", "semi"))
     sizes = members.groupBy("circle").agg(_n_blocks(F.sum("room"), rules).alias("n_blocks"))
     crowded = lookup_table(sizes.where("n_blocks > 1"))
@@ -93,20 +104,41 @@ def _components(listed: DataFrame, texts: DataFrame, rules: DuplicateRules) -> D
     if crowded.isEmpty():
         return components
 
-    crowd = lookup_table(members.join(crowded, "circle", "semi").select("doc_id").distinct())
-    unsettled = listed.join(crowd, "doc_id", "semi").join(components, "doc_id", "left")
-    members = materialize(_members(unsettled.withColumn("component", F.coalesce("component", "doc_id"))))
+    crowd = listed.join(members.join(crowded, "circle", "semi"), "doc_id", "semi").join(components, "doc_id", "left")
+    members = materialize(_members(_with_sides(crowd, texts, rules)))
     if members.isEmpty():
         return components
     return _connected(components.union(_links(_in_all_tiles(members, rules), texts, rules)))
 
 
+def _with_sides(crowd: DataFrame, texts: DataFrame, rules: DuplicateRules) -> DataFrame:
+    """The documents of a crowd that can still gain a link, with their ``component`` and ``side``.
+
+    The shingles that a document has to itself enlarge every union with it. They may rule out any link, or any link
+    with a document that has as large a share of its own. Unlinked documents of that kind have a null side.
+    """
+    crowd, measured = materialize_measured(crowd, n_shingles=F.sum("n_shingles"))
+    n_buckets = measured["n_shingles"] // SHINGLES_PER_BUCKET + 1
+    holders = texts.join(crowd, "doc_id", "semi").mapInArrow(
+        lambda batches: (holders_by_bucket(chunk, n_buckets, rules) for chunk in text_chunks(batches)), HOLDERS
+    )
+    counts = spread_by(holders, "bucket").groupBy("bucket").applyInArrow(count_unshared, "doc_id long, n_own long")
+    excess = rules.min_percent * F.zeroifnull("n_own")
+    allowed = (100 - rules.min_percent) * (F.col("n_shingles") - F.zeroifnull("n_own"))
+    return materialize(
+        crowd.join(counts.groupBy("doc_id").agg(F.sum("n_own").alias("n_own")), "doc_id", "left")
+        .where(excess <= allowed)
+        .withColumn("side", F.coalesce("component", F.when(2 * excess <= allowed, F.col("doc_id"))))
+        .withColumn("component", F.coalesce("component", "doc_id"))
+    )
+
+
 def _members(listed: DataFrame) -> DataFrame:
-    """``(circle, doc_id, component, room)`` from the lists that span several components."""
+    """``(circle, doc_id, component, side, room)`` from the lists that span several sides."""
     postings = listed.withColumn("value", F.explode("values"))
-    spans_several = (F.min("component") < F.max("component")).alias("open")
+    spans_several = F.expr("min(side) < max(side) OR count(side) BETWEEN 1 AND count(*) - 1 AS open")
     lists = materialize(postings.groupBy("value").agg(F.min("lowest").alias("circle"), spans_several).where("open"))
-    return postings.join(lists, "value").select("circle", "doc_id", "component", "room").distinct()
+    return postings.join(lists, "value").select("circle", "doc_id", "component", "side", "room").distinct()
 
 
 def _n_blocks(room: Column, rules: DuplicateRules) -> Column:
@@ -124,25 +156,25 @@ def _in_overlapping_blocks(members: DataFrame, crowded: DataFrame) -> DataFrame:
 
 
 def _in_all_tiles(members: DataFrame, rules: DuplicateRules) -> DataFrame:
-    """Every two members of a circle meet in one tile, unless both are in its core, the largest component.
+    """Every two members of a circle meet in one tile, unless both are in its core, the largest side.
 
     The blocks of the others, the fringe, come first. A tile pairs a fringe block with itself or a later block.
     """
     layouts = lookup_table(
-        members.groupBy("circle", "component")
+        members.groupBy("circle", "side")
         .agg(F.sum("room").alias("room"))
         .groupBy("circle")
         .agg(
-            F.max(F.struct("room", "component"))["component"].alias("core"),
+            F.max(F.struct("room", "side"))["side"].alias("core"),
             _n_blocks(F.max("room"), rules).alias("n_core"),
             _n_blocks(F.sum("room") - F.max("room"), rules).alias("n_fringe"),
         )
     )
-    block = "if(component = core, n_fringe + pmod(xxhash64(doc_id), n_core), pmod(xxhash64(doc_id), n_fringe))"
+    block = "if(side <=> core, n_fringe + pmod(xxhash64(doc_id), n_core), pmod(xxhash64(doc_id), n_fringe))"
     return (
         members.join(layouts, "circle")
         .withColumn("block", F.expr(block))
-        .withColumn("other", F.expr("explode(sequence(0, n_fringe + if(component = core, 0, n_core) - 1))"))
+        .withColumn("other", F.expr("explode(sequence(0, n_fringe + if(side <=> core, 0, n_core) - 1))"))
         .withColumn("tile", F.expr("greatest(block, other) * n_fringe + least(block, other)"))
         .selectExpr("circle", "tile", "doc_id", "component", "block <= other AS leads", "block >= other AS trails")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
@@ -12,10 +13,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from reelkin.functions.runs import ranges
+from reelkin.functions.runs import ranges, run_bounds
 from reelkin.llm.words import SHINGLE_WORDS, bounds_of, owners, shingle_sets
 
 SKETCHES = "doc_id long, n_shingles long, fingerprint binary, sketch array<long>"
+HOLDERS = "bucket long, holders array<struct<value: long, low: long, high: long>>"
 LINKS = "component long, joins long"
 
 
@@ -71,6 +73,32 @@ def sketched(chunk: pa.RecordBatch, rules: DuplicateRules) -> pa.RecordBatch:
     )
 
 
+def holders_by_bucket(chunk: pa.RecordBatch, n_buckets: int, rules: DuplicateRules) -> pa.RecordBatch:
+    """The :data:`HOLDERS` of some documents: each distinct shingle with the lowest and highest id that has it."""
+    sets = rules.sets_of(chunk["text"])
+    ids = np.repeat(chunk["doc_id"].to_numpy(), [len(one) for one in sets])
+    holders = _merged(pa.table({"value": np.concatenate(sets).view(np.int64), "low": ids, "high": ids}))
+    buckets = holders["value"].to_numpy() % n_buckets
+    order = np.argsort(buckets)
+    bounds = run_bounds(buckets[order])
+    lists = pa.ListArray.from_arrays(bounds.astype(np.int32), holders.take(order).to_struct_array().combine_chunks())
+    return pa.record_batch({"bucket": buckets[order[bounds[:-1]]], "holders": lists})
+
+
+def count_unshared(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(doc_id, n_own)``: how many shingles of one bucket of :data:`HOLDERS` a document has to itself."""
+    seen: list[pa.Table] = []
+    for batch in bucket:
+        seen = [_merged(pa.concat_tables([*seen, pa.Table.from_struct_array(batch["holders"].flatten())]))]
+    ids, counts = np.unique(seen[0].filter(pc.field("low") == pc.field("high"))["low"].to_numpy(), return_counts=True)
+    yield pa.record_batch({"doc_id": ids, "n_own": counts})
+
+
+def _merged(holders: pa.Table) -> pa.Table:
+    merged = holders.group_by("value", use_threads=False).aggregate([("low", "min"), ("high", "max")])
+    return merged.select(["value", "low_min", "high_max"]).rename_columns(holders.column_names)
+
+
 def link_tile(tile: pa.Table, rules: DuplicateRules) -> pa.Table:
     """Link the rows that lead with those that trail. Returns each ``component`` with the lowest one that it joins.
 

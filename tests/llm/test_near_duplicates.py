@@ -42,17 +42,20 @@ def test_crowded_circles_lose_no_link_even_without_broadcasts(spark, monkeypatch
     copies = [edited(base, seed % 7, seed) for seed in range(150)]
     tails = [made_up_words(14, seed) for seed in range(100, 160)]
     twins = [" ".join([*passage, *tail[: len(tail) - cut]]) for tail in tails for cut in (0, 1)]
-    texts = dict(enumerate(random.Random(0).sample(copies + twins, 270)))
+    form = made_up_words(70, seed=3)
+    filled = [" ".join(form + made_up_words(n, 200 + seed)) for seed, n in enumerate([8, 11, *range(12, 26)] * 5)]
+    texts = dict(enumerate(random.Random(0).sample(copies + twins + filled, 350)))
     found = duplicate_groups(documents_of(spark, texts.items()), DuplicateRules(block_documents=12))
     assert_same_rows(found, groups_by_brute_force(texts))
 
 
-def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
+@pytest.mark.parametrize(("n_own_words", "n_groups"), [(5, 1), (20, 3_000), (70, 3_000)])
+def test_near_copies_and_pages_of_one_template_take_linear_work(spark, monkeypatch, n_own_words, n_groups):
     sent, links = [], near_duplicates._links
     monkeypatch.setattr(near_duplicates, "_links", lambda *given: sent.append(given[0].count()) or links(*given))
-    base = made_up_words(150, seed=1)
-    groups = duplicate_groups(documents_of(spark, [(key, edited(base, 1, key)) for key in range(3_000)]))
-    assert groups.select("component_id").distinct().collect() == [(0,)]
+    template = made_up_words(104, seed=10**6)
+    docs = documents_of(spark, [(key, " ".join(template + made_up_words(n_own_words, key))) for key in range(3_000)])
+    assert duplicate_groups(docs).select("component_id").distinct().count() == n_groups
     assert sum(sent) <= 2 * 3_000
 
 
