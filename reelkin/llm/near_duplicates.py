@@ -7,9 +7,11 @@
 4. Within a task, the lists give overlaps, the union sketch estimates each pair's similarity, and the exact Jaccard
    index of the full sets decides. A crowded circle is dealt into overlapping blocks, which connects a large group
    of near copies with linear work.
-5. Crowded circles are then finished exactly, in tiles of bounded size. Members on the same ``side`` needn't meet:
-   those of one component, and those whose unshared shingles prove that no two of them are linked, such as pages
-   made from one template. A circle's largest side is never compared with itself.
+5. Where many members of a circle are still apart, each meets the circle's most typical one. That connects copies
+   which resemble their original but not each other, again with linear work.
+6. Crowded circles are then finished exactly, in tiles of bounded size. Members of one component needn't meet, and
+   neither need those whose unshared shingles and sizes prove that they aren't linked, such as pages made from one
+   template or near misses beside a large group.
 """
 
 from __future__ import annotations
@@ -108,14 +110,24 @@ def _components(listed: DataFrame, texts: DataFrame, rules: DuplicateRules) -> D
     members = materialize(_members(_with_sides(crowd, texts, rules)))
     if members.isEmpty():
         return components
-    return _connected(components.union(_links(_in_all_tiles(members, rules), texts, rules)))
+
+    def with_links_of(tiled: DataFrame) -> DataFrame:
+        return _connected(components.union(_links(tiled, texts, rules)))
+
+    parts, layouts = _open_parts(members, rules)
+    scattered = layouts.where("n_fringe > 1").select("circle")
+    if not scattered.isEmpty():
+        components = with_links_of(_around_hubs(members.join(lookup_table(scattered), "circle", "semi"), rules))
+        parts, layouts = _open_parts(_regrouped(members, components), rules)
+    return components if layouts.isEmpty() else with_links_of(_in_all_tiles(parts, layouts))
 
 
 def _with_sides(crowd: DataFrame, texts: DataFrame, rules: DuplicateRules) -> DataFrame:
-    """The documents of a crowd that can still gain a link, with their ``component`` and ``side``.
+    """The documents of a crowd that can still gain a link, with their ``component``, ``reach`` and ``side``.
 
-    The shingles that a document has to itself enlarge every union with it. They may rule out any link, or any link
-    with a document that has as large a share of its own. Unlinked documents of that kind have a null side.
+    A document has at most its shared shingles in common with another. That may rule out any link, and otherwise
+    limits the size of a partner to ``reach``. An unlinked document that reaches only smaller ones has a null side:
+    no two of that kind are linked.
     """
     crowd, measured = materialize_measured(crowd, n_shingles=F.sum("n_shingles"))
     n_buckets = measured["n_shingles"] // SHINGLES_PER_BUCKET + 1
@@ -123,22 +135,35 @@ def _with_sides(crowd: DataFrame, texts: DataFrame, rules: DuplicateRules) -> Da
         lambda batches: (holders_by_bucket(chunk, n_buckets, rules) for chunk in text_chunks(batches)), HOLDERS
     )
     counts = spread_by(holders, "bucket").groupBy("bucket").applyInArrow(count_unshared, "doc_id long, n_own long")
-    excess = rules.min_percent * F.zeroifnull("n_own")
-    allowed = (100 - rules.min_percent) * (F.col("n_shingles") - F.zeroifnull("n_own"))
+    # Shingles are counted by id, which says nothing about any one of several texts under the same id.
+    repeated = texts.groupBy("doc_id").count().where("count > 1")
+    unshared = counts.groupBy("doc_id").agg(F.sum("n_own").alias("n_own")).join(repeated, "doc_id", "anti")
+    percent = rules.min_percent
     return materialize(
-        crowd.join(counts.groupBy("doc_id").agg(F.sum("n_own").alias("n_own")), "doc_id", "left")
-        .where(excess <= allowed)
-        .withColumn("side", F.coalesce("component", F.when(2 * excess <= allowed, F.col("doc_id"))))
+        crowd.join(unshared, "doc_id", "left")
+        .withColumn("n_shared", F.col("n_shingles") - F.zeroifnull("n_own"))
+        .where(f"100 * n_shared >= {percent} * n_shingles")
+        .withColumn("reach", F.expr(f"{100 + percent} * n_shared div {percent} - n_shingles"))
+        .withColumn("side", F.coalesce("component", F.expr("if(reach >= n_shingles, doc_id, NULL)")))
         .withColumn("component", F.coalesce("component", "doc_id"))
+        .drop("n_own", "n_shared")
     )
 
 
 def _members(listed: DataFrame) -> DataFrame:
-    """``(circle, doc_id, component, side, room)`` from the lists that span several sides."""
-    postings = listed.withColumn("value", F.explode("values"))
+    """Each document once for every ``circle`` in which one of its lists spans several sides."""
+    postings = listed.withColumn("value", F.explode("values")).drop("values")
     spans_several = F.expr("min(side) < max(side) OR count(side) BETWEEN 1 AND count(*) - 1 AS open")
     lists = materialize(postings.groupBy("value").agg(F.min("lowest").alias("circle"), spans_several).where("open"))
-    return postings.join(lists, "value").select("circle", "doc_id", "component", "side", "room").distinct()
+    return postings.drop("lowest").join(lists, "value").drop("value", "open").distinct()
+
+
+def _regrouped(members: DataFrame, components: DataFrame) -> DataFrame:
+    return materialize(
+        members.drop("component")
+        .join(components, "doc_id", "left")
+        .withColumns({"side": F.coalesce("component", "side"), "component": F.coalesce("component", "doc_id")})
+    )
 
 
 def _n_blocks(room: Column, rules: DuplicateRules) -> Column:
@@ -155,27 +180,67 @@ def _in_overlapping_blocks(members: DataFrame, crowded: DataFrame) -> DataFrame:
     )
 
 
-def _in_all_tiles(members: DataFrame, rules: DuplicateRules) -> DataFrame:
-    """Every two members of a circle meet in one tile, unless both are in its core, the largest side.
+def _around_hubs(members: DataFrame, rules: DuplicateRules) -> DataFrame:
+    """Blocks of each circle, all led by its hub: the member that reaches farthest beyond its own size."""
+    hubs = lookup_table(
+        members.groupBy("circle").agg(
+            F.expr("max(struct(reach / n_shingles, doc_id, component)) AS hub"),
+            _n_blocks(F.sum("room"), rules).alias("n_blocks"),
+        ),
+        width=5,
+    )
+    others = members.join(hubs, "circle").where("component != hub.component")
+    others = others.withColumn("tile", F.expr("pmod(xxhash64(doc_id), n_blocks)"))
+    leading = others.selectExpr("circle", "tile", "hub.doc_id", "hub.component", "true AS leads", "false AS trails")
+    trailing = others.selectExpr("circle", "tile", "doc_id", "component", "false", "true")
+    return materialize(leading.distinct().union(trailing))
+
 
-    The blocks of the others, the fringe, come first. A tile pairs a fringe block with itself or a later block.
+def _open_parts(members: DataFrame, rules: DuplicateRules) -> tuple[DataFrame, DataFrame]:
+    """The members by ``part`` of their circle, and the layouts of the parts in which several sides meet.
+
+    Part 0 holds all that have a side. Any other holds some of them that are smaller than its number, and some
+    without a side that reach all sizes below it. A size is within a reach exactly if it has a 0 in the highest bit
+    that tells it from ``reach + 1``. That bit and those above it name the one part in which the two meet.
     """
-    layouts = lookup_table(
-        members.groupBy("circle", "side")
+    spans = members.groupBy("circle").agg(
+        F.expr("min(n_shingles) FILTER (WHERE side IS NOT NULL) AS smallest"),
+        F.expr("max(reach) FILTER (WHERE side IS NULL) AS farthest"),
+    )
+    bits = "filter(sequence(0, 31), bit -> getbit(bound, bit) = int(side IS NULL))"
+    numbers = f"transform({bits}, bit -> shiftleft(shiftright(bound, bit) | 1, bit))"
+    by_size = (
+        members.join(lookup_table(spans.where("smallest <= farthest")), "circle")
+        .withColumn("bound", F.expr("if(side IS NULL, reach + 1, n_shingles)"))
+        .withColumn("part", F.expr(f"explode(filter({numbers}, number -> number - 1 BETWEEN smallest AND farthest))"))
+        .withColumn("side", F.expr("nvl2(side, 0L, NULL)"))
+    )
+    parts = members.where("side IS NOT NULL").selectExpr("*", "0L AS part")
+    parts = parts.union(by_size.select(parts.columns))
+    layouts = (
+        parts.groupBy("circle", "part", "side")
         .agg(F.sum("room").alias("room"))
-        .groupBy("circle")
+        .groupBy("circle", "part")
         .agg(
             F.max(F.struct("room", "side"))["side"].alias("core"),
             _n_blocks(F.max("room"), rules).alias("n_core"),
             _n_blocks(F.sum("room") - F.max("room"), rules).alias("n_fringe"),
         )
     )
+    return parts, lookup_table(layouts.where("n_fringe > 0"))
+
+
+def _in_all_tiles(parts: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Every two members of a part meet in one tile, unless both are in its core, the largest side.
+
+    The blocks of the others, the fringe, come first. A tile pairs a fringe block with itself or a later block.
+    """
     block = "if(side <=> core, n_fringe + pmod(xxhash64(doc_id), n_core), pmod(xxhash64(doc_id), n_fringe))"
     return (
-        members.join(layouts, "circle")
+        parts.join(layouts, ["circle", "part"])
         .withColumn("block", F.expr(block))
         .withColumn("other", F.expr("explode(sequence(0, n_fringe + if(side <=> core, 0, n_core) - 1))"))
-        .withColumn("tile", F.expr("greatest(block, other) * n_fringe + least(block, other)"))
+        .withColumn("tile", F.expr("array(part, greatest(block, other), least(block, other))"))
         .selectExpr("circle", "tile", "doc_id", "component", "block <= other AS leads", "block >= other AS trails")
     )
 

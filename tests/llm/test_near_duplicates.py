@@ -59,6 +59,40 @@ def test_near_copies_and_pages_of_one_template_take_linear_work(spark, monkeypat
     assert sum(sent) <= 2 * 3_000
 
 
+@pytest.mark.parametrize("shape", ["edits of one original", "near misses beside a linked group"])
+def test_documents_that_link_with_few_of_a_large_group_take_linear_work(spark, monkeypatch, shape):
+    sent, links = [], near_duplicates._links
+    monkeypatch.setattr(near_duplicates, "_links", lambda *given: sent.append(given[0].count()) or links(*given))
+    words, keys = made_up_words(204, seed=10**6), range(1, 6_000)
+    if shape == "edits of one original":
+        texts, n_groups = [edited(words, 1 + key % 5, key) for key in keys], 1
+    else:
+        texts, n_groups = [" ".join(words + made_up_words(20 if key % 2 else 55, key)) for key in keys], 3_000
+        words = words + made_up_words(20, seed=0)
+    docs = documents_of(spark, enumerate([*texts, " ".join(words)]))
+    assert duplicate_groups(docs).select("component_id").distinct().count() == n_groups
+    assert sum(sent) <= 3 * 6_000
+
+
+def test_a_document_without_a_side_meets_each_size_in_its_reach_once(spark):
+    sizes, reaches = [*range(1, 70), 2**20, 2**31 - 2], [*range(3, 66), 2**20 - 1, 2**20]
+    rows = [(size, size, size, size) for size in sizes] + [(-reach, None, reach + 1, reach) for reach in reaches]
+    members = spark.createDataFrame(rows, "doc_id long, side long, n_shingles long, reach long")
+    parts, _ = near_duplicates._open_parts(members.selectExpr("*", "0L AS circle", "1L AS room"), DuplicateRules())
+    placed = parts.select("part", "doc_id").collect()
+    met = [(-one, other) for part, one in placed for same, other in placed if part == same and one < 0 < other]
+    assert sorted(met) == [(reach, size) for reach in reaches for size in sizes if size <= reach]
+
+
+def test_another_text_under_the_same_id_hides_no_link(spark):
+    form = made_up_words(104, seed=10**6)
+    filled = [(key, " ".join(form + made_up_words(30, key))) for key in range(1, 100)]
+    others = [(key, " ".join(made_up_words(200, -key - 1_000))) for key in range(1, 100)]
+    docs = documents_of(spark, [(0, " ".join(form)), *filled, *others])
+    found = duplicate_groups(docs, DuplicateRules(block_documents=8))
+    assert_same_rows(found.select("component_id").distinct(), [(0,)])
+
+
 def test_dropping_keeps_whole_rows_repeated_rows_and_rows_without_an_id(spark):
     text = " ".join(made_up_words(30, seed=1))
     docs = with_clashes(documents_of(spark, [(1, text), (1, text), (2, text), (None, text), (3, None), (4, None)]))
