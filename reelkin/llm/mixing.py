@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.llm.corpus import chance
@@ -52,24 +52,25 @@ def repeating_weights(weights: Sequence[float]) -> Weigh:
 def plan_mix(
     docs: DataFrame, weigh: Weigh, share: float = 1.0, max_epochs: float = MAX_EPOCHS, seed: int = 0
 ) -> DataFrame:
-    """``(doc_id, size, source_size, target, taken, copies, source)``: how often the mix takes each document.
+    """``(doc_id, size, source_size, target, taken, copies, source)``: how often the mix takes each row.
 
     Sizes are in words. ``weigh`` adds a ``weight`` to a frame of ``(source, source_size)``, and the sources divide
     ``share`` of all words by it. No target exceeds ``max_epochs`` times its source; the others share the excess,
     as far as they can. The same seed gives the same plan, however the rows are partitioned.
 
     Null is a source of its own. A null text or one without words has size 0 and is never taken. Documents of equal
-    size lie in order of their ids. Rows that share an id, null included, are one document in their first source.
+    size lie in order of their ids. Every row is a document of its own, also if its id is null or repeated.
     """
-    size = F.zeroifnull(F.regexp_count("text", F.lit(WORD)))
-    sized = docs.select("doc_id", "source", size.alias("size")).groupBy("doc_id")
-    sized = materialize(sized.agg(F.min("source").alias("source"), F.sum("size").alias("size")))
+    # Stored row numbers let the ranges of the prefix sums cut through a run of equal rows.
+    number = F.monotonically_increasing_id().alias("number")
+    sized = materialize(docs.select("doc_id", "source", _size("text"), number))
     sources = weigh(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
     targets = _targets(sources, share, max_epochs).withColumnRenamed("source", "named")
 
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0)
     expecting = sized.join(targets, F.expr("source <=> named")).withColumn("expected", rate.cast(COPIES))
-    lined_up = with_running_totals(expecting.drop("named"), ["size", "doc_id"], ["source"], reached="expected")
+    order = ["size", "doc_id", "number"]
+    lined_up = with_running_totals(expecting.drop("named"), order, ["source"], reached="expected")
     release(sized)
     end = F.col("reached") + chance("source", seed).cast(COPIES)
     copies = (F.floor(end) - F.floor(end - F.col("expected"))).cast("long")
@@ -78,11 +79,40 @@ def plan_mix(
 
 
 def take_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The mix itself: each row of ``docs``, with all its columns, as many times as the plan says."""
-    wanted = lookup_table(plan.where("copies > 0").select("doc_id", "copies"))
+    """The mix itself: each row of ``docs``, with all its columns, as many times as the plan says.
+
+    Rows of the same id, source and size share their copies evenly, and a hash of the row decides who gets the rest.
+    """
+    by_id = plan.groupBy("doc_id").agg(F.max("copies").alias("copies"), F.expr("min(copies) < max(copies) AS uneven"))
+    wanted, measured = materialize_measured(by_id.where("copies > 0"), n_ids=F.count("*"), uneven=F.bool_or("uneven"))
     rows = docs.select(F.struct("*").alias("row"))
-    counted = rows.join(wanted, F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
-    return counted.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    counted = rows.join(broadcast_if_few(wanted, measured["n_ids"], 3), F.expr("row.doc_id <=> doc_id"))
+    planned = counted.where("NOT uneven").select("row", "copies")
+    if measured["uneven"]:
+        uneven_ids = wanted.where("uneven").selectExpr("doc_id AS uneven_id")
+        planned = planned.union(_dealt(counted.where("uneven"), plan.join(uneven_ids, F.expr("doc_id <=> uneven_id"))))
+    return planned.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+
+
+def _size(text: str) -> Column:
+    return F.zeroifnull(F.regexp_count(text, F.lit(WORD))).cast("long").alias("size")
+
+
+def _dealt(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """``(row, copies)`` for the rows that are taken, where the id alone doesn't tell which row of the plan is whose."""
+    kinds = plan.groupBy(F.struct("doc_id", "source", "size").alias("kind"))
+    totals = materialize(kinds.agg(F.sum("copies").alias("total"), F.count("*").alias("n_rows")))
+    numbered = materialize(
+        rows.select(
+            "row",
+            F.struct("row.doc_id", "row.source", _size("row.text")).alias("kind"),
+            F.xxhash64(F.col("row").cast("string")).alias("mark"),
+            F.monotonically_increasing_id().alias("number"),
+        )
+    )
+    placed = with_running_totals(numbered.drop("row"), ["mark", "number"], ["kind"], place=F.lit(1))
+    dealt = placed.join(totals, "kind").selectExpr("number", "(total + n_rows - place) div n_rows AS copies")
+    return numbered.join(lookup_table(dealt.where("copies > 0")), "number").select("row", "copies")
 
 
 def _targets(sources: DataFrame, share: float, max_epochs: float) -> DataFrame:

@@ -57,5 +57,25 @@ def test_odd_rows_are_copied_whole_as_planned(spark):
     assert Counter(row["doc_id"] for row in mixed.collect()) == {1: 6, None: 3}
 
 
+def test_rows_that_share_an_id_are_each_mixed_in_their_own_source(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(7, "the same row", None, "a")] * 400 + [(key, "w " * 5, None, "b") for key in range(100, 200)]
+    rows += [(key, f"{n} " * (1 + n % 3), None, "ab"[n % 2]) for key in (7, None) for n in range(150)]
+    docs = with_clashes(documents_of(spark, [*rows, (None, "x y", None, None), (None, None, None, None)]))
+    plan = plan_mix(docs, repeating_weights([1, 2, 3]))
+    assert plan.count() == docs.count()
+    assert_same_rows(plan.select("source", "source_size").distinct(), [("a", 1_500), ("b", 800), (None, 2)])
+    assert_meets_targets(plan.collect())
+
+    mixed = take_copies(docs, plan)
+    assert runs_in_jvm(mixed) and mixed.dtypes == docs.dtypes
+    taken, given = Counter(mixed.collect()), Counter(docs.collect())
+    assert all(n_copies <= 3 * given[row] for row, n_copies in taken.items())
+    planned = [(row["doc_id"], row["source"], row["size"]) for row in plan.collect() for _ in range(row["copies"])]
+    found = [(row["doc_id"], row["source"], len(row["text"].split())) for row in taken.elements()]
+    assert Counter(found) == Counter(planned)
+    assert Counter(take_copies(docs.repartition(5), plan).collect()) == taken
+
+
 def test_no_documents_give_no_plan(spark):
     assert plan_mix(documents_of(spark, []), repeating_weights([1, 2, 3])).isEmpty()
