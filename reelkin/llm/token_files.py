@@ -39,6 +39,7 @@ from reelkin.workspace import materialize, scratch_space, tasks_for
 MANIFEST = "manifest"
 SHARDS = "shard int, file string, n_sequences long, n_ids long, n_documents long"
 DIGESTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
+SORTED_CHARS = 16
 
 
 def write_token_files(
@@ -52,7 +53,9 @@ def write_token_files(
     """Encode every whole text, follow it with ``end_id``, and write the ids to a new folder in order of ``doc_id``.
 
     A shard takes about ``shard_bytes`` of text. A null text is empty, so it is the end id alone. Repeated rows are
-    all written; rows that share an id are ordered by their texts, and null ids come first. No rows give no shards.
+    all written. Rows that share an id, in an order fixed by their texts, may fill many shards; null ids come first.
+    No rows give no shards.
+
     A shard gets its name only when it is complete and the manifest is written last, so a failed task does no harm.
     """
     spark, texts = docs.sparkSession, texts_of(docs)
@@ -71,9 +74,8 @@ def write_token_files(
             yield _write_shard(uri, schema, _packed(chain([first], encoded), schema))
 
     n_bytes = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    ordered = texts.repartitionByRange(tasks_for(spark, n_bytes / shard_bytes), "doc_id")
     with scratch_space(spark):
-        shards = materialize(ordered.sortWithinPartitions("doc_id", "text").mapInArrow(write, SHARDS))
+        shards = materialize(_in_shards(texts, tasks_for(spark, n_bytes / shard_bytes)).mapInArrow(write, SHARDS))
         placed = with_running_totals(shards, ["shard"], first_sequence="n_sequences", first_id="n_ids")
         starts = {"first_sequence": F.expr("first_sequence - n_sequences"), "first_id": F.expr("first_id - n_ids")}
         placed.withColumns(starts).write.parquet(f"{folder}/{MANIFEST}")
@@ -120,6 +122,17 @@ class TokenSequences:
         return rows["input_ids"][row].values, rows["attention_mask"][row].values
 
 
+def _in_shards(texts: DataFrame, n_shards: int) -> DataFrame:
+    """Sorted ranges of about equally many rows, however many of them share an id or are the same.
+
+    Spark samples the sort keys, so a text stands in them by its beginning and its hash. Equal rows are told apart
+    by the partition that they come from, which a retried task finds again.
+    """
+    order = ["doc_id", F.substring("text", 1, SORTED_CHARS), F.xxhash64("text")]
+    ranged = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(n_shards, *order, "origin")
+    return ranged.drop("origin").sortWithinPartitions(*order)
+
+
 def _schema(id_type: pa.DataType, length: int) -> pa.Schema:
     sequences = {"input_ids": pa.list_(id_type, length), "attention_mask": pa.list_(pa.bool_(), length)}
     return pa.schema({**sequences, "doc_ids": pa.list_(pa.int64()), "doc_ends": pa.list_(pa.int32())})

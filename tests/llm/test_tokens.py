@@ -98,6 +98,14 @@ def test_odd_rows_come_back_from_the_files(spark, store, monkeypatch, length, en
     assert_same_rows(read_digests(spark, store), expected_digests(ODD_ROWS, end_id))
 
 
+@pytest.mark.parametrize("n_texts", [1, 900])
+def test_rows_of_one_id_are_spread_over_shards(spark, store, n_texts):
+    rows = [(5, f"text {number % n_texts}") for number in range(900)]
+    write_token_files(documents_of(spark, rows), store, BYTE_LEVEL, 2)
+    assert_same_rows(read_digests(spark, store), expected_digests(rows))
+    assert spark.read.parquet(f"{store}/{token_files.MANIFEST}").where("n_documents > 450").isEmpty()
+
+
 def test_sequences_are_read_at_random_without_copying(spark, store):
     rows = [(key, " ".join(made_up_words(key, seed=key))) for key in range(120)]
     write_token_files(documents_of(spark, rows), store, BYTE_LEVEL, 2, sequence_length=32)
