@@ -10,7 +10,10 @@ import pyarrow as pa
 import pytest
 
 from reelkin import workspace
-from reelkin.learning.factorization import LeastSquares
+from reelkin.functions.vectors import vector_of
+from reelkin.learning.factorization import Factors, LeastSquares
+from reelkin.streaming.tastes import LiveTastes
+from tests.comparison import assert_same_rows
 
 
 @pytest.fixture
@@ -61,3 +64,12 @@ def test_fitting_shuffles_less_than_one_factor_a_cell(spark, as_if_large, shuffl
     model = LeastSquares(size=12, penalty=0.1, sweeps=1, confidence=30.0)
     assert [side.count() for side in model.fit(scattered(spark, 2_000, 20, 2_000))] == [2_000, 2_000]
     assert shuffled() < 40_000 * 12 * 8
+
+
+def test_the_stream_sums_a_movies_equations_without_shuffling_them(spark, store, as_if_large, shuffled):
+    members = spark.range(2_000).selectExpr("id", "20L").withColumn("factor", vector_of("sin(id * 12 + {i})", 12))
+    factors = Factors(*(members.toDF(key, "n_ratings", "factor") for key in ("user_id", "movie_id")))
+    job = LiveTastes(spark, store)
+    job.seed(scattered(spark, 2_000, 20, 2_000), factors)
+    assert shuffled() < 40_000 * 12 * 8
+    assert_same_rows(job.equations.read().selectExpr("count(*)", "sum(n_ratings)"), [(2_000, 40_000)])
