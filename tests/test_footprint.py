@@ -11,8 +11,11 @@ import pytest
 
 from reelkin import workspace
 from reelkin.functions.vectors import vector_of
+from reelkin.learning import embeddings, histories
 from reelkin.learning.factorization import Factors, LeastSquares
+from reelkin.operators import partners
 from reelkin.streaming.tastes import LiveTastes
+from tests.builders import ratings_of
 from tests.comparison import assert_same_rows
 
 
@@ -73,3 +76,28 @@ def test_the_stream_sums_a_movies_equations_without_shuffling_them(spark, store,
     job.seed(scattered(spark, 2_000, 20, 2_000), factors)
     assert shuffled() < 40_000 * 12 * 8
     assert_same_rows(job.equations.read().selectExpr("count(*)", "sum(n_ratings)"), [(2_000, 40_000)])
+
+
+def test_a_movie_is_not_copied_for_each_cell_that_it_searches(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(embeddings, "materialize", lambda rows: steps.append(workspace.materialize(rows)) or steps[-1])
+    vectors = np.random.default_rng(0).normal(size=(1_500, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    movies = spark.createDataFrame(list(enumerate(vectors.tolist())), "movie_id bigint, embedding array<double>")
+    found = embeddings.with_nearest(workspace.materialize(movies)).collect()
+    truth = np.argsort(-vectors @ vectors.T, axis=1)[:, 1:11]
+    assert np.mean([np.isin(row["nearest"], truth[row["movie_id"]]) for row in found]) >= 0.9
+    assert max(step.count() for step in steps) <= len(vectors)
+
+
+def test_movie_vectors_equal_dense_products_with_busy_users_and_rare_movies(spark, monkeypatch):
+    monkeypatch.setattr(histories, "ROWS_PER_USER", 10)
+    monkeypatch.setattr(partners, "FEWEST_CELLS_PER_BLOCK", 1)
+    watched = np.random.default_rng(0).random((40, 30)) < 0.3
+    kept, n_users = watched.sum(axis=0) >= 12, watched.sum(axis=0)
+    start = spark.range(30).select(vector_of("xxhash64(id, {i}) / pow(2, 63)", 4)).collect()
+    scaled = (watched / np.sqrt(n_users))[:, kept]
+    expected = scaled.T @ scaled @ np.array(start)[kept, 0]
+    found = embeddings.movie_vectors(ratings_of(spark, np.argwhere(watched).tolist()), 12, size=4, passes=1)
+    found = np.array([row["embedding"] for row in sorted(found.collect())])
+    assert found == pytest.approx(expected / np.linalg.norm(expected, axis=1, keepdims=True), abs=1e-5)
