@@ -2,7 +2,7 @@
 
 This is a sparse matrix product by the method of stripes (Lin and Dyer, "Data-Intensive Text
 Processing with MapReduce", chapter 3). No basket is expanded into rows of pairs: tasks add up the
-products of many baskets and shuffle one array of partial sums per item. Only pairs with enough
+products of many baskets and shuffle one packed array of partial sums per item. Only pairs with enough
 support ever become rows. All three kinds of hot key are split:
 
 * a flood of equal rows is added up before it is shuffled;
@@ -13,17 +13,19 @@ support ever become rows. All three kinds of hot key are split:
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators import stripes
+from reelkin.operators.parcels import PARCELS
 from reelkin.operators.tiles import Groups, Tiled, measure_groups, spread_over_tiles
 from reelkin.workspace import materialize, tasks_for
 
 TILE_SIDE = 2048
 PRODUCTS_PER_TASK = 50_000_000
+PRODUCTS_PER_BUCKET = 1_500_000
 PARTNERS_PER_PART = 1_000_000
 
 
@@ -72,16 +74,9 @@ def pair_sums(
     tasks = tasks_for(entries.sparkSession, tiled.n_meetings / PRODUCTS_PER_TASK)
     fewest_parts = math.ceil(tiled.most_trailers / PARTNERS_PER_PART)
     of_partner = {"item_b": "bigint", **types, **({"size_b": "bigint"} if with_sizes else {})}
-    stripe_schema = "item_a bigint, size_a bigint, part bigint, " + _schema(of_partner, "array<{}>")
-    pair_schema = "item_a bigint, size_a bigint, " + _schema(of_partner)
-    pairs = (
-        tiled.rows.repartition(tasks, *tile)
-        .sortWithinPartitions(*tile)
-        .mapInArrow(stripes.Multiply(tile, names, two_sided, with_sizes, fewest_parts), stripe_schema)
-        .repartition(tasks, "item_a", "part")
-        .sortWithinPartitions("item_a", "part")
-        .mapInArrow(stripes.AddUp(names, at_least, most_similar), pair_schema)
-    )
+    rows = tiled.rows.repartition(tasks, *tile).sortWithinPartitions(*tile)
+    multiply = stripes.Multiply(tile, names, two_sided, with_sizes, fewest_parts)
+    pairs = _added_up(rows, multiply, of_partner, tiled.n_meetings, stripes.AddUp(names, at_least, most_similar))
     return pairs if with_sizes else pairs.drop("size_a")
 
 
@@ -94,6 +89,21 @@ def pair_counts(entries: DataFrame, basket: Sequence[str], item: str, size: Colu
     return pair_sums(entries, measure_baskets(entries, basket), item, ones, size, at_least).where("item_a != item_b")
 
 
+def _added_up(
+    rows: DataFrame, as_stripes: Callable, of_partner: Mapping[str, str], n_products: float, add_up: stripes.AddUp
+) -> DataFrame:
+    """Turn rows into stripes, and shuffle those to the tasks that add them up, a bucket at a time."""
+    tasks = tasks_for(rows.sparkSession, n_products / PRODUCTS_PER_TASK)
+    shipping = stripes.Shipping(of_partner, tasks * max(math.ceil(n_products / PRODUCTS_PER_BUCKET / tasks), 1))
+    schema = "item_a bigint, size_a bigint, " + _schema(of_partner)
+    return (
+        rows.mapInArrow(lambda batches: shipping.sent(as_stripes(batches)), PARCELS)
+        .repartitionById(tasks, (F.col("bucket") % tasks).cast("int"))
+        .sortWithinPartitions("bucket")
+        .mapInArrow(lambda parcels: add_up(shipping.received(parcels, add_up)), schema)
+    )
+
+
 def _in_tiles(weighted: DataFrame, baskets: Groups, names: Sequence[str]) -> Tiled:
     """The short baskets as they are, and the long ones added up per item and spread over tiles."""
     if not baskets.any_large:

@@ -7,13 +7,14 @@ Say one task has the baskets {1, 2} and {1, 2, 3}, and another has {1, 3}. For i
     Multiply, in the second task    item_b [1, 3], count [1, 1]
     AddUp, after the shuffle        the rows (1, 1, 3), (1, 2, 2) and (1, 3, 2)
 
-Within a task, items go by short codes, so that two of them pack into one sortable integer.
+Within a task, items go by short codes, so that two of them pack into one sortable integer. Between the steps,
+stripes travel in the parcels of :mod:`reelkin.operators.parcels`.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -30,6 +31,7 @@ from reelkin.functions.runs import (
     unpacked,
     whole_groups,
 )
+from reelkin.operators.parcels import pack, unpack
 
 # These two bound a task's memory, whatever the size of its partition.
 ENTRIES_PER_CHUNK = 1 << 20
@@ -84,14 +86,14 @@ class Multiply:
             raise OverflowError("a pair's count doesn't fit into 64 bits; count distinct raters instead")
         return items, _Cells(*unpacked(keys, items.bits), leads, trails)
 
-    def _meetings(self, cells: _Cells) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _meetings(self, cells: _Cells, turn: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The places of the leading and the trailing cell of every product, a bounded number at a time.
 
         A leader meets the trailers of its tile: all of them, or if one-sided, those from its own item on.
-        Leaders are taken item by item, so that the products of a pair come together and can be summed.
+        Leaders are taken by their item's ``turn``, so that the products of a pair come together and can be summed.
         """
         leaders, trailers = np.flatnonzero(cells.leads[0]), np.flatnonzero(cells.trails[0])
-        leaders = leaders[sorted_with_order(cells.code[leaders])[1]]
+        leaders = leaders[sorted_with_order(turn[leaders])[1]]
         trailers_before = np.concatenate(([0], np.cumsum(cells.trails[0] != 0)))
         tile_start, tile = run_bounds(cells.tile), cells.tile[leaders]
         first_met = trailers_before[tile_start[tile] if self.two_sided else leaders]
@@ -100,26 +102,33 @@ class Multiply:
             yield np.repeat(leaders[step], n_met[step]), trailers[ranges(first_met[step], n_met[step])]
 
     def _stripes(self, items: _Items, cells: _Cells) -> Iterator[pa.RecordBatch]:
-        """Partners are sorted by a hash, of which each part takes a range, so a stripe is a run of them."""
+        """Stripes are numbered by the hash of their item, so those of one bucket come together."""
         hashes = _hashed(items.ids)
         by_hash = np.argsort(hashes)
-        place_by_hash = np.argsort(by_hash)[cells.code]
         n_parts = np.maximum(items.sizes // BASKETS_PER_PART + 1, self.fewest_parts)
-        for leader, trailer in self._meetings(cells):
+        firsts = np.cumsum(n_parts[by_hash]) - n_parts[by_hash]
+        first, hashes, n_parts = (of_item[cells.code] for of_item in (firsts[np.argsort(by_hash)], hashes, n_parts))
+        for leader, trailer in self._meetings(cells, first):
             products = [lead[leader] * trail[trailer] for lead, trail in zip(cells.leads, cells.trails)]
-            pairs, totals = sum_by_key(cells.code[leader] << items.bits | place_by_hash[trailer], products)
-            code_a, place_b = unpacked(pairs, items.bits)
-            code_b = by_hash[place_b]
-            part = hashes[code_b] * n_parts[code_a] >> HASH_BITS
-            yield self._as_batch(items, code_a, part, code_b, totals)
+            stripe = first[leader] + (hashes[trailer] * n_parts[leader] >> HASH_BITS)
+            pairs, totals = sum_by_key(stripe << items.bits | cells.code[trailer], products)
+            stripe, code_b = unpacked(pairs, items.bits)
+            bounds = run_bounds(stripe)
+            numbers = stripe[bounds[:-1]]
+            owners = np.searchsorted(firsts, numbers, "right") - 1
+            yield self._as_batch(items, by_hash[owners], numbers - firsts[owners], bounds, code_b, totals)
 
     def _as_batch(
-        self, items: _Items, code_a: np.ndarray, part: np.ndarray, code_b: np.ndarray, totals: list[np.ndarray]
+        self,
+        items: _Items,
+        code_a: np.ndarray,
+        part: np.ndarray,
+        bounds: np.ndarray,
+        code_b: np.ndarray,
+        totals: list[np.ndarray],
     ) -> pa.RecordBatch:
-        """One row for each run of pairs with the same first item and part."""
-        bounds = run_bounds(code_a, part)
-        owners = code_a[bounds[:-1]]
-        heads = {"item_a": items.ids[owners], "size_a": items.sizes[owners], "part": part[bounds[:-1]]}
+        """One row for each first item and part, with the pairs between its ``bounds``."""
+        heads = {"item_a": items.ids[code_a], "size_a": items.sizes[code_a], "part": part}
         arrays = {"item_b": items.ids[code_b], **dict(zip(self.sums, totals))}
         if self.with_sizes:
             arrays["size_b"] = items.sizes[code_b]
@@ -135,14 +144,18 @@ class AddUp:
     most_similar: int | None
 
     def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(self._pairs, self.totals(batches))
+
+    def totals(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One stripe per item and part, with all of its pairs."""
         # The last stripe of a step may go on in the next one. It waits there, already added up.
         unfinished: list[pa.RecordBatch] = []
         for batch in batches:
             for step in slices_of_total(batch["item_b"].value_lengths().to_numpy(), PRODUCTS_PER_STEP):
                 stripes = self._added(pa.concat_batches([*unfinished, batch[step]]))
                 unfinished = [stripes[-1:]]
-                yield self._pairs(stripes[:-1])
-        yield from map(self._pairs, unfinished)
+                yield stripes[:-1]
+        yield from unfinished
 
     def _added(self, stripes: pa.RecordBatch) -> pa.RecordBatch:
         """One stripe per item and part."""
@@ -183,6 +196,30 @@ class AddUp:
         return rest == -np.inf
 
 
+@dataclass(frozen=True)
+class Shipping:
+    """Packs stripes with these ``arrays`` into parcels, and unpacks them. An item and part has one bucket."""
+
+    arrays: Mapping[str, str]
+    n_buckets: int
+
+    def sent(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stripes in batches:
+            first = _hashed(stripes["item_a"].to_numpy()) * self.n_buckets >> HASH_BITS
+            yield pack(stripes, (first + stripes["part"].to_numpy()) % self.n_buckets, list(self.arrays))
+
+    def received(self, parcels: Iterable[pa.RecordBatch], add_up: AddUp) -> Iterator[pa.RecordBatch]:
+        """From parcels sorted by bucket, each one's stripes by item and part. A large one is added up as it comes."""
+        current, waiting = None, []
+        for bucket, load in unpack(parcels, self.arrays):
+            if bucket != current:
+                yield from waiting
+                current, waiting = bucket, []
+            stripes = pa.concat_batches([*add_up.totals(waiting), load]) if waiting else load
+            waiting = [stripes.sort_by([("item_a", "ascending"), ("part", "ascending")])]
+        yield from waiting
+
+
 def _flattened(stripes: pa.RecordBatch) -> dict[str, pa.Array]:
     return {field.name: stripes[field.name].flatten() for field in stripes.schema if pa.types.is_list(field.type)}
 

@@ -9,11 +9,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelkin import workspace
+from reelkin import SimilarityRules, workspace
 from reelkin.functions.vectors import vector_of
 from reelkin.learning import embeddings, histories
 from reelkin.learning.factorization import Factors, LeastSquares
-from reelkin.operators import partners
+from reelkin.operators import parcels, partners, stripes
+from reelkin.operators.similarity import rating_correlations
 from reelkin.streaming.tastes import LiveTastes
 from tests.builders import ratings_of
 from tests.comparison import assert_same_rows
@@ -101,3 +102,19 @@ def test_movie_vectors_equal_dense_products_with_busy_users_and_rare_movies(spar
     found = embeddings.movie_vectors(ratings_of(spark, np.argwhere(watched).tolist()), 12, size=4, passes=1)
     found = np.array([row["embedding"] for row in sorted(found.collect())])
     assert found == pytest.approx(expected / np.linalg.norm(expected, axis=1, keepdims=True), abs=1e-5)
+
+
+def test_the_six_sums_of_a_pair_are_shuffled_in_a_few_bytes(spark, as_if_large, shuffled):
+    assert rating_correlations(scattered(spark, 40, 300, 3_000), SimilarityRules(min_ratings=1)).count()
+    assert shuffled() < 9 * (40 * 300 * 299 // 2)
+
+
+def test_parcels_keep_extreme_ids_and_add_up_over_many_loads(monkeypatch):
+    monkeypatch.setattr(parcels, "PAIRS_PER_LOAD", 2)
+    ids = [-(2**63), -1, 2**63 - 1]
+    heads = {"item_a": [2**63 - 1], "size_a": [5], "part": [0]}
+    stripe = pa.record_batch(heads | {"item_b": [ids], "n": [[1, 2**40, 3]], "x": [[0.1, -1e300, 0.0]]})
+    shipping = stripes.Shipping({"item_b": "bigint", "n": "bigint", "x": "double"}, n_buckets=3)
+    add_up = stripes.AddUp(["n", "x"], 1, None)
+    found = pa.Table.from_batches(add_up(shipping.received(shipping.sent([stripe] * 4), add_up))).to_pydict()
+    assert (found["item_b"], found["n"], found["x"]) == (ids, [4, 2**42, 12], [0.4, -4e300, 0.0])
