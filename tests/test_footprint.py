@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import time
 from pathlib import Path
 
@@ -11,13 +12,16 @@ import pytest
 
 from reelkin import SimilarityRules, workspace
 from reelkin.functions.vectors import vector_of
+from reelkin.jobs.incremental import StoredCoRatings
 from reelkin.learning import embeddings, histories
 from reelkin.learning.factorization import Factors, LeastSquares
-from reelkin.operators import parcels, partners, stripes
+from reelkin.operators import cooccurrence, parcels, partners, stripes
 from reelkin.operators.similarity import rating_correlations
+from reelkin.sources import store as store_module
 from reelkin.streaming.tastes import LiveTastes
 from tests.builders import ratings_of
 from tests.comparison import assert_same_rows
+from tests.test_similarity import listed_pairs, odd_rows
 
 
 @pytest.fixture
@@ -118,3 +122,15 @@ def test_parcels_keep_extreme_ids_and_add_up_over_many_loads(monkeypatch):
     add_up = stripes.AddUp(["n", "x"], 1, None)
     found = pa.Table.from_batches(add_up(shipping.received(shipping.sent([stripe] * 4), add_up))).to_pydict()
     assert (found["item_b"], found["n"], found["x"]) == (ids, [4, 2**42, 12], [0.4, -4e300, 0.0])
+
+
+def test_rare_pairs_are_stored_in_lists_and_gain_support_from_sorted_files(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "BYTES_PER_BUCKET", 20_000)
+    rows, rules = random.Random(0).sample(odd_rows(seed=3), 700), SimilarityRules(min_ratings=4)
+    counts = StoredCoRatings(spark, store, rules)
+    counts.build(ratings_of(spark, rows[:500]))
+    assert counts.products.read().count() <= len({movie for _, movie in rows})
+    monkeypatch.setattr(cooccurrence, "PARTNERS_PER_PART", 20)
+    counts.add(ratings_of(spark, rows[500:]), "more")
+    assert any(commit.n_buckets for commit in counts.products.commits())
+    assert_same_rows(counts.scored_pairs(), listed_pairs(rows, rules))
