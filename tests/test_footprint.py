@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import time
+from itertools import combinations
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +16,7 @@ from reelkin.functions.vectors import vector_of
 from reelkin.jobs.incremental import StoredCoRatings
 from reelkin.learning import embeddings, histories
 from reelkin.learning.factorization import Factors, LeastSquares
-from reelkin.operators import cooccurrence, parcels, partners, stripes
+from reelkin.operators import communities, cooccurrence, parcels, partners, stripes
 from reelkin.operators.similarity import rating_correlations
 from reelkin.sources import store as store_module
 from reelkin.streaming.tastes import LiveTastes
@@ -134,3 +135,23 @@ def test_rare_pairs_are_stored_in_lists_and_gain_support_from_sorted_files(spark
     counts.add(ratings_of(spark, rows[500:]), "more")
     assert any(commit.n_buckets for commit in counts.products.commits())
     assert_same_rows(counts.scored_pairs(), listed_pairs(rows, rules))
+
+
+def test_a_sweep_returns_few_rows_a_node_and_places_hubs_too(spark, monkeypatch):
+    monkeypatch.setattr(communities, "EDGES_PER_NODE", 30)
+    monkeypatch.setattr(partners, "FEWEST_CELLS_PER_BLOCK", 1)
+    n_rows, meet = [], partners.Partners.meet
+
+    def counted(*given):
+        ties = meet(*given)
+        n_rows.append(ties.count())
+        return ties
+
+    monkeypatch.setattr(partners.Partners, "meet", counted)
+    draw, cliques = random.Random(0), [range(25), range(25, 50)]
+    edges = [(*pair, draw.uniform(0.5, 0.6)) for clique in cliques for pair in combinations(clique, 2)]
+    edges += [(0, movie, 0.01) for movie in cliques[1]]
+    links = spark.createDataFrame(edges, "popular_id bigint, movie_id bigint, jaccard double")
+    found = communities.find_communities(links).drop("cohesion")
+    assert_same_rows(found, [(movie, clique[0], 25) for clique in cliques for movie in clique])
+    assert n_rows[0] <= 3 * 50
