@@ -20,7 +20,7 @@ from reelkin.operators import communities, cooccurrence, parcels, partners, stri
 from reelkin.operators.similarity import rating_correlations
 from reelkin.sources import store as store_module
 from reelkin.streaming.tastes import LiveTastes
-from tests.builders import ratings_of
+from tests.builders import ratings_of, viewers_of
 from tests.comparison import assert_same_rows
 from tests.test_similarity import listed_pairs, odd_rows
 
@@ -155,3 +155,14 @@ def test_a_sweep_returns_few_rows_a_node_and_places_hubs_too(spark, monkeypatch)
     found = communities.find_communities(links).drop("cohesion")
     assert_same_rows(found, [(movie, clique[0], 25) for clique in cliques for movie in clique])
     assert n_rows[0] <= 3 * 50
+
+
+def test_a_removal_writes_each_table_once_and_takes_rare_pairs_out_of_the_lists(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "BYTES_PER_BUCKET", 500)
+    rows = [(user, movie) for user in range(5) for movie in (1, 2)] + [(0, 777)]
+    counts = StoredCoRatings(spark, store, SimilarityRules(min_ratings=3))
+    counts.build(ratings_of(spark, rows))
+    counts.remove(viewers_of(spark, [0]).select("user_id"), "gone")
+    assert [len(table.commits()) for table in counts.tables] == [2, 2, 2, 2]
+    pairs = counts.products.read().selectExpr("movie_a", "inline(arrays_zip(movie_b, product))")
+    assert_same_rows(pairs, [(1, 1, 4), (1, 2, 4), (2, 2, 4)])
