@@ -25,6 +25,7 @@ from reelkin.workspace import broadcast_if_few, materialize, materialize_measure
 
 TILE_SIDE = 2048
 PRODUCTS_PER_TASK = 50_000_000
+ENTRIES_PER_TASK = 1_000_000
 PRODUCTS_PER_BUCKET = 1_500_000
 PARTNERS_PER_PART = 1_000_000
 
@@ -74,7 +75,8 @@ def pair_sums(
     tiled = _in_tiles(weighted.select(*baskets.key, "item", "size", *weights), baskets, names)
 
     tile = [*baskets.key, "tile"] if baskets.any_large else baskets.key
-    tasks = tasks_for(entries.sparkSession, tiled.n_meetings / PRODUCTS_PER_TASK)
+    taskfuls = max(tiled.n_meetings / PRODUCTS_PER_TASK, baskets.n_rows / ENTRIES_PER_TASK)
+    tasks = tasks_for(entries.sparkSession, taskfuls)
     fewest_parts = math.ceil(tiled.most_trailers / PARTNERS_PER_PART)
     of_partner = {"item_b": "bigint", **types, **({"size_b": "bigint"} if with_sizes else {})}
     rows = tiled.rows.repartition(tasks, *tile).sortWithinPartitions(*tile)

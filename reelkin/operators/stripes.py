@@ -34,7 +34,7 @@ from reelkin.functions.runs import (
 from reelkin.operators.parcels import pack, unpack
 
 # These two bound a task's memory, whatever the size of its partition.
-ENTRIES_PER_CHUNK = 1 << 20
+ENTRIES_PER_CHUNK = 1 << 18
 PRODUCTS_PER_STEP = 1 << 18
 # An item's partners are cut into one part for every so many baskets that hold it.
 BASKETS_PER_PART = 8192

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import time
+import tracemalloc
 from itertools import combinations
 from pathlib import Path
 
@@ -166,3 +167,18 @@ def test_a_removal_writes_each_table_once_and_takes_rare_pairs_out_of_the_lists(
     assert [len(table.commits()) for table in counts.tables] == [2, 2, 2, 2]
     pairs = counts.products.read().selectExpr("movie_a", "inline(arrays_zip(movie_b, product))")
     assert_same_rows(pairs, [(1, 1, 4), (1, 2, 4), (2, 2, 4)])
+
+
+def test_multiplying_takes_no_more_memory_for_a_larger_partition():
+    def peak(n_entries: int) -> int:
+        items, ones = np.random.default_rng(0).integers(0, 50_000, n_entries), np.ones(n_entries, np.int64)
+        weights = dict.fromkeys(("size", "lead_n", "trail_n"), ones)
+        batches = pa.table({"basket": np.arange(n_entries) // 5, "item": items} | weights).to_batches(10_000)
+        tracemalloc.start()
+        try:
+            assert sum(map(len, stripes.Multiply(["basket"], ["n"], False, True, 1)(batches)))
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(3_000_000) < 1.25 * peak(300_000)
