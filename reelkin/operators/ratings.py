@@ -11,11 +11,13 @@ from reelkin.operators.lookups import CountedMovies
 from reelkin.operators.ranking import top_k, with_next, with_running_totals
 from reelkin.operators.tiles import measure_groups
 from reelkin.settings import DEFAULT_RULES
-from reelkin.workspace import materialize, side_by_side
+from reelkin.workspace import materialize, side_by_side, tasks_for
 
 PAIR = ["user_id", "movie_id"]
 # The most ratings of one user that a single task puts in order.
 ROWS_PER_SEQUENCE = 100_000
+# A task groups, sorts and counts its rows at once, which takes many times the bytes that Spark would judge them by.
+SEQUENCED_ROWS_PER_TASK = 500_000
 
 
 def identified(ratings: DataFrame) -> DataFrame:
@@ -133,7 +135,8 @@ def _with_next_movie(dated: DataFrame) -> DataFrame:
     users = measure_groups(dated, ["user_id"], ROWS_PER_SEQUENCE)
     order = ["first_at", "movie_id"]
     following = F.lead("movie_id").over(Window.partitionBy("user_id").orderBy(*order))
-    steps = first_ratings(users.small(dated).repartition("user_id")).withColumn("next_id", following)
+    tasks = tasks_for(dated.sparkSession, users.n_rows / SEQUENCED_ROWS_PER_TASK)
+    steps = first_ratings(users.small(dated).repartition(tasks, "user_id")).withColumn("next_id", following)
     if users.any_large:
         steps = steps.unionByName(with_next(first_ratings(users.large(dated)), "user_id", order, "movie_id", "next_id"))
     return steps

@@ -17,7 +17,7 @@ from reelkin.functions.vectors import vector_of
 from reelkin.jobs.incremental import StoredCoRatings
 from reelkin.learning import embeddings, histories
 from reelkin.learning.factorization import Factors, LeastSquares
-from reelkin.operators import communities, cooccurrence, parcels, partners, stripes
+from reelkin.operators import communities, cooccurrence, parcels, partners, ratings, stripes
 from reelkin.operators.similarity import rating_correlations
 from reelkin.sources import store as store_module
 from reelkin.streaming.tastes import LiveTastes
@@ -182,3 +182,10 @@ def test_multiplying_takes_no_more_memory_for_a_larger_partition():
             tracemalloc.stop()
 
     assert peak(3_000_000) < 1.25 * peak(300_000)
+
+
+def test_sequences_are_dealt_into_tasks_by_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(ratings, "SEQUENCED_ROWS_PER_TASK", 1_000)
+    steps = ratings._with_next_movie(scattered(spark, 2_000, 6, 500))
+    sizes = steps.selectExpr("spark_partition_id() AS task", "next_id").toPandas().groupby("task").size()
+    assert sizes.sum() == 12_000 and sizes.max() < 1_500
