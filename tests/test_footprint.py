@@ -20,6 +20,7 @@ from reelkin.learning.factorization import Factors, LeastSquares
 from reelkin.operators import communities, cooccurrence, parcels, partners, ratings, stripes
 from reelkin.operators.similarity import rating_correlations
 from reelkin.sources import store as store_module
+from reelkin.streaming.statistics import LivePairCounts
 from reelkin.streaming.tastes import LiveTastes
 from tests.builders import ratings_of, viewers_of
 from tests.comparison import assert_same_rows
@@ -189,3 +190,10 @@ def test_sequences_are_dealt_into_tasks_by_their_rows(spark, monkeypatch):
     steps = ratings._with_next_movie(scattered(spark, 2_000, 6, 500))
     sizes = steps.selectExpr("spark_partition_id() AS task", "next_id").toPandas().groupby("task").size()
     assert sizes.sum() == 12_000 and sizes.max() < 1_500
+
+
+def test_a_collector_in_the_stream_makes_a_row_a_movie_and_none_a_pair(spark, store):
+    job = LivePairCounts(spark, store)
+    job.update(ratings_of(spark, [(1, movie) for movie in range(200)]), "first")
+    assert job.co_ratings.products.read().count() == 200
+    assert job.result().isEmpty()
