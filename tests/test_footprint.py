@@ -10,12 +10,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from reelkin import SimilarityRules, workspace
 from reelkin.functions.vectors import vector_of
 from reelkin.jobs.incremental import StoredCoRatings
-from reelkin.learning import embeddings, histories
+from reelkin.learning import embeddings, factorization, histories, prediction
 from reelkin.learning.factorization import Factors, LeastSquares
 from reelkin.operators import communities, cooccurrence, parcels, partners, ratings, stripes
 from reelkin.operators.similarity import rating_correlations
@@ -197,3 +198,30 @@ def test_a_collector_in_the_stream_makes_a_row_a_movie_and_none_a_pair(spark, st
     job.update(ratings_of(spark, [(1, movie) for movie in range(200)]), "first")
     assert job.co_ratings.products.read().count() == 200
     assert job.result().isEmpty()
+
+
+def test_fitting_in_turns_gives_the_same_factors_in_smaller_steps(spark, monkeypatch):
+    model, cells = LeastSquares(size=4, penalty=0.1, sweeps=1, confidence=30.0), scattered(spark, 600, 20, 40)
+    movies = spark.range(400).selectExpr("id AS movie_id").withColumn("factor", vector_of("sin(movie_id * {i})", 4))
+    expected = sorted(model.fitted(cells, movies, "user_id").collect())
+    sizes = []
+
+    def measured(rows):
+        stored = workspace.materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(factorization, "materialize", measured)
+    monkeypatch.setattr(partners, "CELLS_PER_BLOCK", 1_000)
+    monkeypatch.setattr(partners, "FEWEST_CELLS_PER_BLOCK", 1)
+    found = sorted(model.fitted(cells, movies, "user_id").collect())
+    assert [row[:2] for row in found] == [row[:2] for row in expected]
+    assert np.array([row[2] for row in found]) == pytest.approx(np.array([row[2] for row in expected]))
+    assert max(sizes) < sum(sizes) / 2
+
+
+def test_the_rating_model_keeps_no_copy_of_the_ratings(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(prediction, "RESIDUALS", LeastSquares(prediction.FACTOR_SIZE, penalty=0.1, sweeps=1))
+    monkeypatch.setattr(workspace, "shared_root", lambda _: str(tmp_path))
+    assert prediction.fit_rating_model(scattered(spark, 50, 20, 40)).users.count() == 50
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) < 1_000
