@@ -9,6 +9,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,22 @@ PAIRS_PER_LOAD = 1 << 20
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+class Parcel(NamedTuple):
+    """One row of ``PARCELS``."""
+
+    bucket: int
+    n_stripes: int
+    n_pairs: int
+    packed: pa.Buffer
+
+
+def each_parcel(batches: Iterable[pa.RecordBatch]) -> Iterator[Parcel]:
+    """The parcels one by one. A batch may hold all that a task receives, so their bytes aren't copied."""
+    for batch in batches:
+        numbers = (batch[name].to_numpy().tolist() for name in Parcel._fields[:-1])
+        yield from map(Parcel, *numbers, (packed.as_buffer() for packed in batch["packed"]))
+
+
 def pack(stripes: pa.RecordBatch, buckets: np.ndarray, arrays: Sequence[str]) -> pa.RecordBatch:
     """One parcel for each run of stripes with the same bucket. The first of their ``arrays`` is ``item_b``."""
     lengths = stripes["item_b"].value_lengths().to_numpy().astype(np.int64)
@@ -45,23 +62,23 @@ def pack(stripes: pa.RecordBatch, buckets: np.ndarray, arrays: Sequence[str]) ->
 def unpack(batches: Iterable[pa.RecordBatch], arrays: Mapping[str, str]) -> Iterator[tuple[int, pa.RecordBatch]]:
     """The stripes in loads of bounded size, each with its one bucket. ``arrays`` gives their SQL types by name."""
     load, n_pairs = [], 0
-    for parcel in (parcel for batch in batches for parcel in batch.to_pylist()):
-        if load and (parcel["bucket"] != load[0]["bucket"] or n_pairs >= PAIRS_PER_LOAD):
-            yield load[0]["bucket"], _stripes(load, arrays)
+    for parcel in each_parcel(batches):
+        if load and (parcel.bucket != load[0].bucket or n_pairs >= PAIRS_PER_LOAD):
+            yield load[0].bucket, _stripes(load, arrays)
             load, n_pairs = [], 0
         load.append(parcel)
-        n_pairs += parcel["n_pairs"]
+        n_pairs += parcel.n_pairs
     if load:
-        yield load[0]["bucket"], _stripes(load, arrays)
+        yield load[0].bucket, _stripes(load, arrays)
 
 
-def _stripes(parcels: list[dict], arrays: Mapping[str, str]) -> pa.RecordBatch:
+def _stripes(parcels: list[Parcel], arrays: Mapping[str, str]) -> pa.RecordBatch:
     codec, heads, pairs = pa.Codec("zstd"), [], []
     for parcel in parcels:
-        cut = 8 * (len(HEADS) + 1) * parcel["n_stripes"]
-        data = np.frombuffer(codec.decompress(parcel["packed"], cut + 8 * len(arrays) * parcel["n_pairs"]), np.uint8)
-        heads.append(data[:cut].reshape(-1, parcel["n_stripes"]))
-        pairs.append(data[cut:].reshape(-1, parcel["n_pairs"]))
+        cut = 8 * (len(HEADS) + 1) * parcel.n_stripes
+        data = np.frombuffer(codec.decompress(parcel.packed, cut + 8 * len(arrays) * parcel.n_pairs), np.uint8)
+        heads.append(data[:cut].reshape(-1, parcel.n_stripes))
+        pairs.append(data[cut:].reshape(-1, parcel.n_pairs))
     (*head, lengths), (gaps, *others) = _numbers(np.hstack(heads)), _numbers(np.hstack(pairs))
     offsets, passed = np.concatenate(([0], np.cumsum(lengths))), np.cumsum(gaps)
     partners = passed + np.repeat(head[0] + gaps[offsets[:-1]] - passed[offsets[:-1]], lengths)

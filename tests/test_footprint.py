@@ -225,3 +225,24 @@ def test_the_rating_model_keeps_no_copy_of_the_ratings(spark, monkeypatch, tmp_p
     monkeypatch.setattr(workspace, "shared_root", lambda _: str(tmp_path))
     assert prediction.fit_rating_model(scattered(spark, 50, 20, 40)).users.count() == 50
     assert 0 < sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) < 1_000
+
+
+def parcel_of(n_pairs: int) -> pa.RecordBatch:
+    ids = np.sort(np.random.default_rng(0).integers(0, 2**60, n_pairs))
+    stripe = pa.record_batch({"item_a": [1], "size_a": [5], "part": [0], "item_b": [ids]})
+    return parcels.pack(stripe, np.zeros(1, np.int64), ["item_b"])
+
+
+def test_unpacking_takes_no_more_memory_for_a_larger_batch(monkeypatch):
+    monkeypatch.setattr(parcels, "PAIRS_PER_LOAD", 20_000)
+
+    def peak(n_parcels: int) -> int:
+        batch = pa.concat_batches([parcel_of(5_000)] * n_parcels)
+        tracemalloc.start()
+        try:
+            assert sum(len(load) for _, load in parcels.unpack([batch], {"item_b": "bigint"})) == n_parcels
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(200) < 1.25 * peak(20)
