@@ -56,6 +56,19 @@ def sum_by_key(keys: np.ndarray, terms: list[np.ndarray]) -> tuple[np.ndarray, l
     return keys[starts], [np.add.reduceat(term[order], starts) for term in terms]
 
 
+def rebatched(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """Join small batches into non-empty chunks of about ``n_rows``."""
+    waiting, n_waiting = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        n_waiting += len(batch)
+        if n_waiting >= n_rows:
+            chunk, waiting, n_waiting = pa.concat_batches(waiting), [], 0
+            yield chunk
+    if n_waiting:
+        yield pa.concat_batches(waiting)
+
+
 def whole_groups(
     batches: Iterable[pa.RecordBatch], key: Sequence[str], n_rows: int
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -12,7 +12,7 @@ from reelkin.operators.recommend import recommend
 from reelkin.settings import DEFAULT_RULES, LIST_LENGTH, SimilarityRules
 from reelkin.sources.models import Model, ModelStore
 from reelkin.sources.store import Table
-from reelkin.workspace import lookup_table, materialize, scratch_space, side_by_side
+from reelkin.workspace import lookup_table, materialize, scratch_space, side_by_side, spread_by
 
 COMPARISON = "model string, n_sources bigint, n_users bigint, n_served bigint, n_hits bigint, published boolean"
 
@@ -58,7 +58,7 @@ def _trial(ratings: DataFrame, later: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _measure(model: Model, watched: DataFrame, targets: DataFrame, k: int) -> dict[str, int]:
-    recommended = recommend(watched, model.links, model.movies, k)
+    recommended = recommend(spread_by(watched, "user_id"), model.links, model.movies, k)
     lists = lookup_table(recommended.groupBy("user_id").agg(F.collect_set("movie_id").alias("offered")), k + 1)
     counts = (
         targets.join(lists, "user_id", "left")

@@ -6,32 +6,44 @@ products of many baskets and shuffle one packed array of partial sums per item.
 support ever become rows. All three kinds of hot key are split:
 
 * a flood of equal rows is added up before it is shuffled;
-* a long basket is cut into tiles of bounded size, which different tasks multiply;
+* a long basket is multiplied in pieces by the tasks that add up, so its products are never shuffled;
 * a frequent item's partners are cut into parts, which different tasks add up.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators import stripes
+from reelkin.operators.pair_grid import Grid
 from reelkin.operators.parcels import PARCELS
-from reelkin.operators.tiles import Groups, Tiled, measure_groups, spread_over_tiles
+from reelkin.operators.tiles import Groups, measure_groups
 from reelkin.workspace import broadcast_if_few, materialize, materialize_measured, tasks_for
 
-TILE_SIDE = 2048
+# The longest basket that one task multiplies whole, and so the most products that are shuffled for one entry.
+TILE_SIDE = 256
 PRODUCTS_PER_TASK = 50_000_000
+UNSHUFFLED_PRODUCTS_PER_TASK = 500_000_000
 ENTRIES_PER_TASK = 1_000_000
 PRODUCTS_PER_BUCKET = 1_500_000
 PARTNERS_PER_PART = 1_000_000
 
 
+class _Long(NamedTuple):
+    """The entries of all long baskets on either side, and how often two of them meet."""
+
+    n_leaders: int = 0
+    n_trailers: int = 0
+    n_meetings: float = 0.0
+
+
 def measure_baskets(entries: DataFrame, key: Sequence[str]) -> Groups:
-    """Count each basket's rows, so that only the few that don't fit a tile need the extra shuffles of tiling."""
+    """Count each basket's rows, to find the few that are too long for their products to be shuffled."""
     return measure_groups(entries, key, TILE_SIDE)
 
 
@@ -71,18 +83,20 @@ def pair_sums(
         for name in names
         for side, weight in zip(("lead", "trail"), sums[name])
     }
-    weighted = entries.withColumns({"item": F.col(item).cast("bigint"), "size": size.cast("bigint"), **weights})
-    tiled = _in_tiles(weighted.select(*baskets.key, "item", "size", *weights), baskets, names)
+    key = baskets.key
+    ids = {name: F.col(name) for name in key} | {"item": F.col(item), "size": size}
+    weighted = entries.withColumns({name: column.cast("bigint") for name, column in ids.items()} | weights)
+    weighted = weighted.select(*ids, *weights)
+    cells, long = _long_baskets(weighted, baskets, list(weights)) if baskets.any_large else (None, _Long())
 
-    tile = [*baskets.key, "tile"] if baskets.any_large else baskets.key
-    taskfuls = max(tiled.n_meetings / PRODUCTS_PER_TASK, baskets.n_rows / ENTRIES_PER_TASK)
-    tasks = tasks_for(entries.sparkSession, taskfuls)
-    fewest_parts = math.ceil(tiled.most_trailers / PARTNERS_PER_PART)
     of_partner = {"item_b": "bigint", **types, **({"size_b": "bigint"} if with_sizes else {})}
-    rows = tiled.rows.repartition(tasks, *tile).sortWithinPartitions(*tile)
-    multiply = stripes.Multiply(tile, names, two_sided, with_sizes, fewest_parts)
-    add_up = stripes.AddUp(names, at_least, most_similar, as_lists)
-    pairs = _added_up(rows, multiply, of_partner, tiled.n_meetings, add_up)
+    shipping, height = _laid_out(entries, of_partner, baskets.n_meetings, long)
+    grid = Grid(shipping, stripes.AddUp(names, at_least, most_similar, as_lists), height, key, two_sided)
+    multiply = stripes.Multiply(key, names, two_sided, "size_b" in of_partner, shipping.width)
+    parcels = _multiplied(baskets.small(weighted), baskets, multiply, shipping)
+    if cells is not None:
+        parcels = parcels.union(cells.mapInArrow(lambda batches: grid.sent_entries(batches), PARCELS))
+    pairs = _added_up(parcels, grid)
     return pairs if with_sizes else pairs.drop("size_a")
 
 
@@ -106,9 +120,11 @@ def list_sums(lists: DataFrame, sums: Mapping[str, Column], at_least: int = 1, a
         F.coalesce("n_parts", F.lit(1)).alias("n_parts"),
         *(weight.cast("bigint").alias(name) for name, weight in sums.items()),
     )
-    names, of_partner = list(sums), dict.fromkeys(["item_b", *sums], "bigint")
-    add_up = stripes.AddUp(names, at_least, None, as_lists)
-    return _added_up(rows, stripes.Recut(names), of_partner, 2 * measured["n_pairs"], add_up).drop("size_a")
+    names = list(sums)
+    shipping, height = _laid_out(lists, dict.fromkeys(["item_b", *names], "bigint"), 2 * measured["n_pairs"], _Long())
+    recut = stripes.Recut(names)
+    parcels = rows.mapInArrow(lambda batches: shipping.sent(recut(batches)), PARCELS)
+    return _added_up(parcels, Grid(shipping, stripes.AddUp(names, at_least, None, as_lists), height)).drop("size_a")
 
 
 def pair_counts(entries: DataFrame, basket: Sequence[str], item: str, size: Column, at_least: int = 1) -> DataFrame:
@@ -120,41 +136,47 @@ def pair_counts(entries: DataFrame, basket: Sequence[str], item: str, size: Colu
     return pair_sums(entries, measure_baskets(entries, basket), item, ones, size, at_least).where("item_a != item_b")
 
 
-def _added_up(
-    rows: DataFrame, as_stripes: Callable, of_partner: Mapping[str, str], n_products: float, add_up: stripes.AddUp
-) -> DataFrame:
-    """Turn rows into stripes, and shuffle those to the tasks that add them up, a bucket at a time.
+def _long_baskets(weighted: DataFrame, baskets: Groups, weights: Sequence[str]) -> tuple[DataFrame, _Long]:
+    """The long baskets, added up per item, and their measures. The first two ``weights`` are those of the count."""
+    cells = baskets.large(weighted).groupBy(*baskets.key, "item", "size")
+    cells = materialize(cells.agg(*(F.sum(weight).alias(weight) for weight in weights)))
+    sides = (F.count_if(F.col(weight) != 0).alias(side) for weight, side in zip(weights, ("leaders", "trailers")))
+    totals = (f"zeroifnull(sum({term}))" for term in ("leaders", "trailers", "double(leaders) * trailers"))
+    return cells, _Long(*cells.groupBy(*baskets.key).agg(*sides).selectExpr(*totals).first())
+
+
+def _laid_out(
+    rows: DataFrame, of_partner: Mapping[str, str], n_products: float, long: _Long
+) -> tuple[stripes.Shipping, int]:
+    """The buckets, and the height of a grid of tasks that each get a bounded share of the work.
 
-    ``n_products`` is the work to expect, with each pair counted from both of its sides.
+    ``n_products`` is how many will be shuffled, with each pair counted from both of its sides.
     """
-    tasks = tasks_for(rows.sparkSession, n_products / PRODUCTS_PER_TASK)
-    shipping = stripes.Shipping(of_partner, tasks * max(math.ceil(n_products / PRODUCTS_PER_BUCKET / tasks), 1))
-    head, form = ("n_pairs", "array<{}>") if add_up.as_lists else ("size_a", "{}")
-    schema = f"item_a bigint, {head} bigint, {_schema(of_partner, form)}"
-    return (
-        rows.mapInArrow(lambda batches: shipping.sent(as_stripes(batches)), PARCELS)
-        .repartitionById(tasks, (F.col("bucket") % tasks).cast("int"))
-        .sortWithinPartitions("bucket")
-        .mapInArrow(lambda parcels: add_up(shipping.received(parcels, add_up)), schema)
-    )
+    width = max(math.ceil(long.n_trailers / PARTNERS_PER_PART), 1)
+    taskfuls = n_products / PRODUCTS_PER_TASK + long.n_meetings / UNSHUFFLED_PRODUCTS_PER_TASK
+    height = math.ceil(max(tasks_for(rows.sparkSession, taskfuls) / width, long.n_leaders / ENTRIES_PER_TASK))
+    tasks = height * width
+    n_buckets = tasks * max(math.ceil(n_products / PRODUCTS_PER_BUCKET / tasks), 1)
+    return stripes.Shipping(of_partner, n_buckets, width), height
 
 
-def _in_tiles(weighted: DataFrame, baskets: Groups, names: Sequence[str]) -> Tiled:
-    """The short baskets as they are, and the long ones added up per item and spread over tiles."""
-    if not baskets.any_large:
-        return Tiled(weighted, baskets.n_meetings, TILE_SIDE)
-    roles = {f"{side}_{name}": f"{side}s" for name in names for side in ("lead", "trail")}
-    cells = materialize(
-        baskets.large(weighted)
-        .groupBy(*baskets.key, "item", "size")
-        .agg(*(F.sum(weight).alias(weight) for weight in roles))
-    )
-    leads, trails = F.col(f"lead_{names[0]}") != 0, F.col(f"trail_{names[0]}") != 0
-    long = spread_over_tiles(cells, baskets.key, leads, trails, TILE_SIDE)
-    masked = [f"if({role}, {weight}, 0) AS {weight}" for weight, role in roles.items()]
-    short = baskets.small(weighted).withColumn("tile", F.lit(0))
-    rows = short.unionByName(long.rows.selectExpr(*baskets.key, "tile", "item", "size", *masked))
-    return Tiled(rows, baskets.n_meetings + long.n_meetings, long.most_trailers)
+def _multiplied(short: DataFrame, baskets: Groups, multiply: stripes.Multiply, shipping: stripes.Shipping) -> DataFrame:
+    """Bring the entries of each short basket together, and return parcels of their stripes."""
+    taskfuls = max(baskets.n_meetings / PRODUCTS_PER_TASK, baskets.n_rows / ENTRIES_PER_TASK)
+    tasks = tasks_for(short.sparkSession, taskfuls)
+    rows = short.repartition(tasks, *baskets.key).sortWithinPartitions(*baskets.key)
+    return rows.mapInArrow(lambda batches: shipping.sent(multiply(batches)), PARCELS)
+
+
+def _added_up(parcels: DataFrame, grid: Grid) -> DataFrame:
+    head, form = ("n_pairs", "array<{}>") if grid.add_up.as_lists else ("size_a", "{}")
+    schema = f"item_a bigint, {head} bigint, {_schema(grid.shipping.arrays, form)}"
+    return _delivered(parcels, grid.n_tasks).mapInArrow(lambda batches: grid.added_up(batches), schema)
+
+
+def _delivered(parcels: DataFrame, tasks: int) -> DataFrame:
+    """Shuffle parcels to so many tasks, which get them a bucket at a time."""
+    return parcels.repartitionById(tasks, F.pmod("bucket", F.lit(tasks)).cast("int")).sortWithinPartitions("bucket")
 
 
 def _schema(types: Mapping[str, str], form: str = "{}") -> str:

@@ -2,6 +2,7 @@
 
 A parcel holds stripes of one ``bucket``. Partners' ids become the gaps between them, and all numbers are laid out
 byte plane by byte plane, where most planes are zero, before they are compressed. Nothing is rounded.
+Plain rows of numbers travel the same way, in parcels without stripes whose ``n_pairs`` counts the rows.
 """
 
 from __future__ import annotations
@@ -72,6 +73,46 @@ def unpack(batches: Iterable[pa.RecordBatch], arrays: Mapping[str, str]) -> Iter
         yield load[0].bucket, _stripes(load, arrays)
 
 
+def pack_rows(rows: pa.RecordBatch, buckets: np.ndarray) -> pa.RecordBatch:
+    """One parcel for the rows of each bucket. They hold 64-bit numbers, of which the first is an id."""
+    order = np.lexsort((rows.column(0).to_numpy(), buckets))
+    ids, *others = (column.to_numpy()[order] for column in rows.columns)
+    bounds, gaps = run_bounds(buckets[order]), np.diff(ids, prepend=0)
+    starts = bounds[:-1]
+    gaps[starts] = ids[starts]
+    planes, codec = _planes([gaps, *others]), pa.Codec("zstd")
+    packed = [codec.compress(planes[:, start:end].tobytes(), asbytes=True) for start, end in pairwise(bounds)]
+    counts = {"n_stripes": np.zeros_like(starts), "n_pairs": np.diff(bounds)}
+    return pa.record_batch({"bucket": buckets[order[starts]], **counts, "packed": pa.array(packed, pa.binary())})
+
+
+def unpack_rows(parcels: Sequence[Parcel], columns: Mapping[str, str]) -> pa.RecordBatch:
+    """The rows in parcels of :func:`pack_rows`. ``columns`` gives their SQL types by name."""
+    _, numbers = _contents(parcels, len(columns))
+    _close_gaps(numbers[0], np.cumsum([0, *(parcel.n_pairs for parcel in parcels[:-1])]))
+    return pa.record_batch({name: flat.view(KINDS[kind]) for (name, kind), flat in zip(columns.items(), numbers)})
+
+
+def _contents(parcels: Sequence[Parcel], n_arrays: int) -> tuple[np.ndarray, np.ndarray]:
+    """The columns of all stripes' heads, and those of their pairs. Only one parcel at a time lies decompressed."""
+    heads = np.empty((8 * (len(HEADS) + 1), sum(parcel.n_stripes for parcel in parcels)), np.uint8)
+    pairs = np.empty((8 * n_arrays, sum(parcel.n_pairs for parcel in parcels)), np.uint8)
+    codec, stripe, pair = pa.Codec("zstd"), 0, 0
+    for _, n_stripes, n_pairs, packed in parcels:
+        cut = len(heads) * n_stripes
+        data = np.frombuffer(codec.decompress(packed, cut + len(pairs) * n_pairs), np.uint8)
+        heads[:, stripe : stripe + n_stripes] = data[:cut].reshape(len(heads), n_stripes)
+        pairs[:, pair : pair + n_pairs] = data[cut:].reshape(len(pairs), n_pairs)
+        stripe, pair = stripe + n_stripes, pair + n_pairs
+    return _numbers(heads), _numbers(pairs)
+
+
+def _close_gaps(gaps: np.ndarray, starts: np.ndarray) -> None:
+    """Turn runs of an id and the gaps after it, which have these ``starts``, into ids in place."""
+    gaps[starts[1:]] -= np.add.reduceat(gaps, starts)[:-1]
+    np.cumsum(gaps, out=gaps)
+
+
 def _stripes(parcels: list[Parcel], arrays: Mapping[str, str]) -> pa.RecordBatch:
     codec, heads, pairs = pa.Codec("zstd"), [], []
     for parcel in parcels:
@@ -100,6 +141,6 @@ def _planes(columns: Sequence[np.ndarray]) -> np.ndarray:
 def _numbers(planes: np.ndarray) -> np.ndarray:
     """The columns of :func:`_planes`, as whole numbers."""
     numbers = np.zeros((len(planes) // 8, planes.shape[1], 8), np.uint8)
-    for place in np.flatnonzero(planes.max(axis=1)):
+    for place in np.flatnonzero(planes.max(axis=1, initial=0)):
         numbers[place // 8, :, place % 8] = planes[place]
     return numbers.view(np.int64)[:, :, 0]

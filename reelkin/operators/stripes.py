@@ -63,13 +63,16 @@ class _Cells(NamedTuple):
 
 @dataclass(frozen=True)
 class Multiply:
-    """Turns entries, sorted by the columns ``tile``, into stripes that are summed across the task's tiles."""
+    """Turns entries, sorted by the columns ``tile``, into stripes that are summed across the task's tiles.
+
+    An item's parts lie in layers of ``width`` columns. A partner has the same column whichever item it meets.
+    """
 
     tile: Sequence[str]
     sums: Sequence[str]
     two_sided: bool
     with_sizes: bool
-    fewest_parts: int
+    width: int
 
     def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, tile_bounds in whole_groups(batches, self.tile, ENTRIES_PER_CHUNK):
@@ -82,8 +85,7 @@ class Multiply:
         weights = [chunk[f"{side}_{name}"].to_numpy() for side in ("lead", "trail") for name in self.sums]
         keys, weights = sum_by_key(tile << items.bits | code, weights)
         leads, trails = weights[: len(self.sums)], weights[len(self.sums) :]
-        if int(leads[0].max()) * int(trails[0].max()) >= 1 << 62:
-            raise OverflowError("a pair's count doesn't fit into 64 bits; count distinct raters instead")
+        check_counts(leads[0], trails[0])
         return items, _Cells(*unpacked(keys, items.bits), leads, trails)
 
     def _meetings(self, cells: _Cells, turn: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -103,14 +105,15 @@ class Multiply:
 
     def _stripes(self, items: _Items, cells: _Cells) -> Iterator[pa.RecordBatch]:
         """Stripes are numbered by the hash of their item, so those of one bucket come together."""
-        hashes = _hashed(items.ids)
+        hashes = hashed(items.ids)
         by_hash = np.argsort(hashes)
-        n_parts = np.maximum(items.sizes // BASKETS_PER_PART + 1, self.fewest_parts)
-        firsts = np.cumsum(n_parts[by_hash]) - n_parts[by_hash]
-        first, hashes, n_parts = (of_item[cells.code] for of_item in (firsts[np.argsort(by_hash)], hashes, n_parts))
+        n_layers = layers_for(items.sizes, self.width)
+        firsts = self.width * (np.cumsum(n_layers[by_hash]) - n_layers[by_hash])
+        first, hashes, n_layers = (of_item[cells.code] for of_item in (firsts[np.argsort(by_hash)], hashes, n_layers))
+        column = hashes % self.width
         for leader, trailer in self._meetings(cells, first):
             products = [lead[leader] * trail[trailer] for lead, trail in zip(cells.leads, cells.trails)]
-            stripe = first[leader] + (hashes[trailer] * n_parts[leader] >> HASH_BITS)
+            stripe = first[leader] + (hashes[trailer] * n_layers[leader] >> HASH_BITS) * self.width + column[trailer]
             pairs, totals = sum_by_key(stripe << items.bits | cells.code[trailer], products)
             stripe, code_b = unpacked(pairs, items.bits)
             bounds = run_bounds(stripe)
@@ -151,7 +154,7 @@ class Recut:
         partners, counts = (lists[name].flatten().to_numpy() for name in ("item_b", "counts"))
         n_parts = lists["n_parts"].to_numpy()
         bits = int(n_parts.max()).bit_length()
-        keys, order = sorted_with_order(row << bits | _hashed(partners) * n_parts[row] >> HASH_BITS)
+        keys, order = sorted_with_order(row << bits | hashed(partners) * n_parts[row] >> HASH_BITS)
         bounds = run_bounds(keys)
         owners, part = unpacked(keys[bounds[:-1]], bits)
         heads = {"item_a": lists["item_a"].take(owners), "size_a": np.zeros_like(part), "part": part}
@@ -227,15 +230,21 @@ class AddUp:
 
 @dataclass(frozen=True)
 class Shipping:
-    """Packs stripes with these ``arrays`` into parcels, and unpacks them. An item and part has one bucket."""
+    """Packs stripes with these ``arrays`` into parcels, and unpacks them. ``width`` divides ``n_buckets``."""
 
     arrays: Mapping[str, str]
     n_buckets: int
+    width: int = 1
+
+    def bucket(self, items: np.ndarray, parts: np.ndarray) -> np.ndarray:
+        """The one bucket of each item and part. It lies in the part's column."""
+        first = (hashed(items) * (self.n_buckets // self.width) >> HASH_BITS) * self.width
+        return (first + parts) % self.n_buckets
 
     def sent(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stripes in batches:
-            first = _hashed(stripes["item_a"].to_numpy()) * self.n_buckets >> HASH_BITS
-            yield pack(stripes, (first + stripes["part"].to_numpy()) % self.n_buckets, list(self.arrays))
+            buckets, order = sorted_with_order(self.bucket(stripes["item_a"].to_numpy(), stripes["part"].to_numpy()))
+            yield pack(stripes.take(order), buckets, list(self.arrays))
 
     def received(self, parcels: Iterable[pa.RecordBatch], add_up: AddUp) -> Iterator[pa.RecordBatch]:
         """From parcels sorted by bucket, each one's stripes by item and part. A large one is added up as it comes."""
@@ -249,6 +258,17 @@ class Shipping:
         yield from waiting
 
 
+def layers_for(sizes: np.ndarray, width: int) -> np.ndarray:
+    """Into how many layers of ``width`` parts the partners of items with these sizes are cut."""
+    return sizes // (BASKETS_PER_PART * width) + 1
+
+
+def check_counts(leads: np.ndarray, trails: np.ndarray) -> None:
+    """Refuse weights whose products could overflow."""
+    if int(leads.max()) * int(trails.max()) >= 1 << 62:
+        raise OverflowError("a pair's count doesn't fit into 64 bits; count distinct raters instead")
+
+
 def _listed(pairs: pa.RecordBatch) -> pa.RecordBatch:
     bounds = run_bounds(pairs["item_a"].to_numpy())
     arrays = {name: pa.ListArray.from_arrays(bounds, pairs[name]) for name in pairs.schema.names[2:]}
@@ -270,6 +290,6 @@ def _coded(ids: pa.Array, sizes: pa.Array | None) -> tuple[_Items, np.ndarray]:
     return _Items(distinct, size_of, len(distinct).bit_length()), code
 
 
-def _hashed(ids: np.ndarray) -> np.ndarray:
+def hashed(ids: np.ndarray) -> np.ndarray:
     """``HASH_BITS`` well-mixed bits per id, by Fibonacci hashing."""
     return (ids.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - HASH_BITS)).astype(np.int64)

@@ -41,11 +41,10 @@ def measure_groups(rows: DataFrame, key: Sequence[str], limit: int) -> Groups:
 
 
 class Tiled(NamedTuple):
-    """Rows spread over tiles; how often a leader meets a trailer in all; and the most trailers of any group."""
+    """Rows spread over tiles, and how often a leader meets a trailer in all."""
 
     rows: DataFrame
     n_meetings: float
-    most_trailers: int
 
 
 def spread_over_tiles(rows: DataFrame, group: Sequence[str], leads: Column, trails: Column, side: int) -> Tiled:
@@ -61,7 +60,6 @@ def spread_over_tiles(rows: DataFrame, group: Sequence[str], leads: Column, trai
         sizes,
         where=F.expr(f"greatest(n_leaders, n_trailers) > {side}"),
         n_meetings=F.expr("zeroifnull(sum(double(n_leaders) * n_trailers))"),
-        most_trailers=F.expr("zeroifnull(max(n_trailers))"),
     )
     # Positive moves go along the row's grid row, negative ones along its grid column.
     tiled = (

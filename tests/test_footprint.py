@@ -12,13 +12,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from reelkin import SimilarityRules, workspace
 from reelkin.functions.vectors import vector_of
 from reelkin.jobs.incremental import StoredCoRatings
 from reelkin.learning import embeddings, factorization, histories, prediction
 from reelkin.learning.factorization import Factors, LeastSquares
-from reelkin.operators import communities, cooccurrence, parcels, partners, ratings, stripes
+from reelkin.operators import communities, cooccurrence, pair_grid, parcels, partners, ratings, stripes
 from reelkin.operators.similarity import rating_correlations
 from reelkin.sources import store as store_module
 from reelkin.streaming.statistics import LivePairCounts
@@ -246,3 +247,32 @@ def test_unpacking_takes_no_more_memory_for_a_larger_batch(monkeypatch):
             tracemalloc.stop()
 
     assert peak(200) < 1.25 * peak(20)
+
+
+def test_long_histories_are_shuffled_as_ratings_and_not_as_pairs(spark, as_if_large, shuffled):
+    rows = scattered(spark, 30, 400, 2_000)
+    pairs = cooccurrence.pair_counts(rows, ["user_id"], "movie_id", F.lit(1), at_least=7).collect()
+    assert shuffled() < 40 * 30 * 400
+    watched, cells = np.zeros((30, 2_000)), rows.toPandas()
+    watched[cells["user_id"], cells["movie_id"]] = 1
+    common = np.triu(watched.T @ watched, 1)
+    assert pairs and sorted(map(tuple, pairs)) == [(a, b, common[a, b]) for a, b in np.argwhere(common >= 7)]
+
+
+@pytest.mark.parametrize("two_sided", [False, True])
+def test_long_and_short_baskets_add_up_over_many_layers_and_buckets(spark, monkeypatch, two_sided):
+    for name, tiny in {"TILE_SIDE": 12, "PARTNERS_PER_PART": 150, "PRODUCTS_PER_BUCKET": 100}.items():
+        monkeypatch.setattr(cooccurrence, name, tiny)
+    monkeypatch.setattr(stripes, "BASKETS_PER_PART", 2)
+    monkeypatch.setattr(pair_grid, "PRODUCTS_PER_STEP", 30)
+    draw = np.random.default_rng(0)
+    held = draw.random((50, 40)) < np.repeat([0.6, 0.15], [10, 40])[:, None]
+    lead, trail = held * draw.integers(0, 3, held.shape), held * draw.integers(1, 3, held.shape)
+    basket, item = np.nonzero(held)
+    ids = {"user_id": basket // 2, "term": basket % 2, "movie_id": item, "n": held.sum(axis=0)[item]}
+    entries = spark.createDataFrame(pa.table(ids | {"a": lead[held], "b": trail[held]}))
+    baskets = cooccurrence.measure_baskets(entries, ["user_id", "term"])
+    sums = {"product": (F.col("a"), F.col("b")), "half": (F.col("a") / 2, F.col("b"))}
+    found = cooccurrence.pair_sums(entries, baskets, "movie_id", sums, F.col("n"), two_sided=two_sided).collect()
+    products = lead.T @ trail if two_sided else np.triu(lead.T @ trail)
+    assert sorted(map(tuple, found)) == [(a, b, products[a, b], products[a, b] / 2) for a, b in np.argwhere(products)]
