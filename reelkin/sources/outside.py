@@ -67,6 +67,8 @@ class FileStore(OutsideStore):
             "similar": Table(spark, f"{location}/similar", wide_schema(neighbours), file_format),
             "recommend": KeyedTable(spark, f"{location}/recommend", WATCH_STATE, ["user_id"], file_format),
         }
+        # Nothing is looked up here, so a sorted second copy would be of no use.
+        self.tables["recommend"].sorts_at_once = False
 
     def replace(self, table: str, rows: DataFrame) -> None:
         self.tables[table].overwrite(rows)

@@ -22,9 +22,10 @@ from reelkin.learning.factorization import Factors, LeastSquares
 from reelkin.operators import communities, cooccurrence, pair_grid, parcels, partners, ratings, stripes
 from reelkin.operators.similarity import rating_correlations
 from reelkin.sources import store as store_module
+from reelkin.sources.outside import FileStore
 from reelkin.streaming.statistics import LivePairCounts
 from reelkin.streaming.tastes import LiveTastes
-from tests.builders import ratings_of, viewers_of
+from tests.builders import ratings_of, state_of, viewers_of
 from tests.comparison import assert_same_rows
 from tests.test_similarity import listed_pairs, odd_rows
 
@@ -276,3 +277,11 @@ def test_long_and_short_baskets_add_up_over_many_layers_and_buckets(spark, monke
     found = cooccurrence.pair_sums(entries, baskets, "movie_id", sums, F.col("n"), two_sided=two_sided).collect()
     products = lead.T @ trail if two_sided else np.triu(lead.T @ trail)
     assert sorted(map(tuple, found)) == [(a, b, products[a, b], products[a, b] / 2) for a, b in np.argwhere(products)]
+
+
+def test_an_outside_store_gets_a_large_seed_once(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "BYTES_PER_BUCKET", 500)
+    outside, seed = FileStore(spark, "json", store), [(user, [], []) for user in range(30)]
+    outside.replace("recommend", state_of(spark, seed))
+    assert len(outside.tables["recommend"].commits()) == 1
+    assert_same_rows(outside.tables["recommend"].read(), seed)
