@@ -111,6 +111,16 @@ def first_ratings(ratings: DataFrame) -> DataFrame:
     return identified(ratings).groupBy(*PAIR).agg(F.min("rated_at").alias("first_at"))
 
 
+def first_ratings_by_user(ratings: DataFrame) -> DataFrame:
+    """:func:`first_ratings` partitioned by user, in one shuffle. Only very busy users lose their repeats before it."""
+    rows = identified(ratings).select(*PAIR, "rated_at")
+    users = measure_groups(rows, ["user_id"], ROWS_PER_SEQUENCE)
+    if users.any_large:
+        rows = users.small(rows).union(first_ratings(users.large(rows)))
+    tasks = tasks_for(ratings.sparkSession, users.n_rows / SEQUENCED_ROWS_PER_TASK)
+    return first_ratings(rows.repartition(tasks, "user_id"))
+
+
 def next_movies(ratings: DataFrame, min_users: int = 3, k: int = 3) -> DataFrame:
     """``(movie_id, rank, next_id, n_users, share)``: what users most often rate right after a movie.
 

@@ -17,7 +17,7 @@ from reelkin.operators.lookups import distinct_values
 from reelkin.operators.ranking import top_k, with_rank
 from reelkin.operators.ratings import PAIR
 from reelkin.settings import LIST_LENGTH
-from reelkin.workspace import materialize
+from reelkin.workspace import lookup_table, materialize
 
 
 def best_rated_first() -> list[Column]:
@@ -62,6 +62,25 @@ def first_titles(means: DataFrame, k: int) -> DataFrame:
     return materialize(top_k(means, ["movie_id"], best_rated_first(), k, rank="title_no"))
 
 
+def link_lookup(links: DataFrame) -> DataFrame:
+    """The links as a :func:`lookup_table`. Lists ranked by rating read only their two ids."""
+    return lookup_table(links.select("popular_id", "movie_id", "jaccard"), 2)
+
+
+def linked_titles(means: DataFrame, links: DataFrame, k: int) -> DataFrame:
+    """The :func:`first_titles` of those movies alone that a link leads to, as a :func:`title_lookup`.
+
+    They are a small part of the catalog, so candidates can often stay with their users where the whole wouldn't fit.
+    """
+    linked = means.join(distinct_values(links, "movie_id"), "movie_id", "left_semi")
+    return title_lookup(top_k(linked, ["movie_id"], best_rated_first(), k, rank="title_no"))
+
+
+def title_lookup(rows: DataFrame) -> DataFrame:
+    """A :func:`lookup_table` whose rows count by the length of their ``title``."""
+    return lookup_table(rows, len(rows.columns) + F.expr("zeroifnull(octet_length(title)) div 8"))
+
+
 def _best_unseen(watched: DataFrame, links: DataFrame, titles: DataFrame, k: int) -> DataFrame:
     unseen = candidates(watched, links).where(~F.col("watched"))
     return top_k(unseen.join(titles, "movie_id"), ["user_id"], best_rated_first(), k)
@@ -69,7 +88,8 @@ def _best_unseen(watched: DataFrame, links: DataFrame, titles: DataFrame, k: int
 
 def recommend(watched: DataFrame, links: DataFrame, means: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """``(user_id, rank, movie_id, title, rating_avg)``: each user's ``k`` best-rated unseen candidates."""
-    best = _best_unseen(watched, links, first_titles(means, k), k)
+    links = link_lookup(links)
+    best = _best_unseen(watched, links, linked_titles(means, links, k), k)
     return best.select("user_id", "rank", "movie_id", "title", "rating_avg")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.lists import collect_in_order, empty_list, or_empty, ordered_set
 from reelkin.operators.ranking import top_k
-from reelkin.operators.ratings import PAIR, first_ratings, identified
+from reelkin.operators.ratings import PAIR, first_ratings_by_user, identified
 from reelkin.operators.recommend import first_titles
 from reelkin.settings import LIST_LENGTH
 
@@ -77,7 +77,7 @@ def refresh_lists(state: DataFrame, fresh: DataFrame, model: str) -> DataFrame:
 def lists_from_history(ratings: DataFrame) -> DataFrame:
     """``(user_id, movie_list)``: each user's distinct movies, in the order of their earliest ratings."""
     movies = collect_in_order(F.col("movie_id"), "first_at")
-    return first_ratings(ratings).groupBy("user_id").agg(movies.alias("movie_list"))
+    return first_ratings_by_user(ratings).groupBy("user_id").agg(movies.alias("movie_list"))
 
 
 def with_recommend_lists(lists: DataFrame, recommended: DataFrame) -> DataFrame:

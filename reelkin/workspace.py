@@ -162,14 +162,16 @@ def broadcast_if_few(frame: DataFrame, n_rows: int, width: int = 2) -> DataFrame
     return F.broadcast(frame) if fits_broadcast(n_rows, width) else frame
 
 
-def lookup_table(frame: DataFrame, width: int | None = None) -> DataFrame:
-    """Store the narrow side of a join whose other side may have hot keys. ``width`` defaults to its columns.
+def lookup_table(frame: DataFrame, width: Column | int | None = None) -> DataFrame:
+    """Store the narrow side of a join whose other side may have hot keys.
 
+    ``width`` is how many numbers a row counts as, by default one for each column.
     If its counted rows are few, it is broadcast. Otherwise both sides come straight from a shuffle, which
     Spark requires for splitting a skewed join: an aggregate or a window in between prevents it.
     """
-    stored, measured = materialize_measured(frame, n_rows=F.count("*"))
-    table = broadcast_if_few(stored, measured["n_rows"], width or len(frame.columns))
+    width = F.lit(len(frame.columns) if width is None else width)
+    stored, measured = materialize_measured(frame, n_numbers=F.zeroifnull(F.sum(width)))
+    table = broadcast_if_few(stored, measured["n_numbers"], 1)
     _written[table] = _written.pop(stored)
     return table
 

@@ -20,13 +20,16 @@ from reelkin.jobs.incremental import StoredCoRatings
 from reelkin.learning import embeddings, factorization, histories, prediction
 from reelkin.learning.factorization import Factors, LeastSquares
 from reelkin.operators import communities, cooccurrence, pair_grid, parcels, partners, ratings, stripes
+from reelkin.operators.recommend import recommend
 from reelkin.operators.similarity import rating_correlations
+from reelkin.operators.state import lists_from_history
 from reelkin.sources import store as store_module
 from reelkin.sources.outside import FileStore
 from reelkin.streaming.statistics import LivePairCounts
 from reelkin.streaming.tastes import LiveTastes
-from tests.builders import ratings_of, state_of, viewers_of
+from tests.builders import links_of, means_of, ratings_of, state_of, viewers_of, watched_of
 from tests.comparison import assert_same_rows
+from tests.test_hot_joins import final_plan
 from tests.test_similarity import listed_pairs, odd_rows
 
 
@@ -285,3 +288,21 @@ def test_an_outside_store_gets_a_large_seed_once(spark, store, monkeypatch):
     outside.replace("recommend", state_of(spark, seed))
     assert len(outside.tables["recommend"].commits()) == 1
     assert_same_rows(outside.tables["recommend"].read(), seed)
+
+
+def test_histories_become_lists_in_one_shuffle_unless_a_user_floods(spark, monkeypatch):
+    rows = ratings_of(spark, [(1, 7, 3.0, 5), (1, 8, 3.0, 2), (2, 9, 3.0, None), (2, 6, 3.0, 4)] + [(2, 7)] * 9)
+    expected = [(1, [8, 7]), (2, [9, 7, 6])]
+    assert final_plan(lists_from_history(rows)).count("Exchange hashpartitioning") == 1
+    assert_same_rows(lists_from_history(rows), expected)
+    monkeypatch.setattr(ratings, "ROWS_PER_SEQUENCE", 5)
+    assert_same_rows(lists_from_history(rows), expected)
+
+
+def test_candidates_stay_with_their_users_though_the_catalog_is_large(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(workspace, "BROADCAST_NUMBERS", 20)
+    means = means_of(spark, [(movie, movie / 100, "x") for movie in range(100)])
+    watched = workspace.spread_by(watched_of(spark, {1: [1], 2: [1, 3]}), "user_id")
+    found = recommend(watched, links_of(spark, {1: [2, 3]}), means)
+    assert "ENSURE_REQUIREMENTS" not in final_plan(found)
+    assert_same_rows(found, [(1, 1, 3, "x", 0.03), (1, 2, 2, "x", 0.02), (2, 1, 2, "x", 0.02)])
