@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.lists import ordered_set
 from reelkin.operators.ratings import PAIR, identified
-from reelkin.operators.recommend import first_titles, recommendation_lists
+from reelkin.operators.recommend import link_lookup, linked_titles, recommendation_lists
 from reelkin.operators.state import STATE_COLUMNS, arrivals, empty_state, extend_lists, refresh_lists, watched_movies
 from reelkin.settings import BATCH_SECONDS, LIST_LENGTH, SHOWN_USERS
 from reelkin.sources.messages import parse_messages, rejected
@@ -52,7 +52,8 @@ class LiveRecommender(TableUpdatingJob):
         self.admit_unknown = admit_unknown
         self.outside = outside
         self.models = ModelStore(spark, store)
-        self._titles = PerModel(lambda model: first_titles(model.movies, k))
+        self._links = PerModel(lambda model: link_lookup(model.links))
+        self._titles = PerModel(lambda model: linked_titles(model.movies, self._links.of(model), k))
         self.users = UserStore(spark, store)
         self.quarantine = BatchFolders(spark, f"{store}/quarantine/messages", LIVE_MESSAGES)
 
@@ -74,7 +75,7 @@ class LiveRecommender(TableUpdatingJob):
             lambda: self._titles.of(model),
             lambda: self._set_aside(rejected(batch), label),
         )
-        fresh = recommendation_lists(watched_movies(lists), model.links, titles, self.k)
+        fresh = recommendation_lists(watched_movies(lists), self._links.of(model), titles, self.k)
         served = self.users.apply(refresh_lists(lists, fresh, model.name).drop("outcome"), label)
         if self.outside:
             self.outside.pass_on(served.select(*STATE_COLUMNS), label)

@@ -21,13 +21,14 @@ from reelkin.learning import embeddings, factorization, histories, prediction
 from reelkin.learning.factorization import Factors, LeastSquares
 from reelkin.operators import communities, cooccurrence, pair_grid, parcels, partners, ratings, stripes
 from reelkin.operators.recommend import recommend
-from reelkin.operators.similarity import rating_correlations
+from reelkin.operators.similarity import rating_correlations, to_wide
 from reelkin.operators.state import lists_from_history
 from reelkin.sources import store as store_module
 from reelkin.sources.outside import FileStore
+from reelkin.streaming import recommender
 from reelkin.streaming.statistics import LivePairCounts
 from reelkin.streaming.tastes import LiveTastes
-from tests.builders import links_of, means_of, ratings_of, state_of, viewers_of, watched_of
+from tests.builders import links_of, means_of, messages_of, ratings_of, state_of, viewers_of, watched_of
 from tests.comparison import assert_same_rows
 from tests.test_hot_joins import final_plan
 from tests.test_similarity import listed_pairs, odd_rows
@@ -306,3 +307,21 @@ def test_candidates_stay_with_their_users_though_the_catalog_is_large(spark, mon
     found = recommend(watched, links_of(spark, {1: [2, 3]}), means)
     assert "ENSURE_REQUIREMENTS" not in final_plan(found)
     assert_same_rows(found, [(1, 1, 3, "x", 0.03), (1, 2, 2, "x", 0.02), (2, 1, 2, "x", 0.02)])
+
+
+def test_the_live_job_shuffles_no_candidates_under_either_model(spark, store, monkeypatch, as_if_large):
+    monkeypatch.setattr(workspace, "BROADCAST_NUMBERS", 20)
+    plans, make_lists = [], recommender.recommendation_lists
+
+    def planned(*given):
+        plans.append(final_plan(make_lists(*given)))
+        return make_lists(*given)
+
+    monkeypatch.setattr(recommender, "recommendation_lists", planned)
+    job = recommender.LiveRecommender(spark, store, shown_users=0, admit_unknown=True)
+    means = means_of(spark, [(movie, 3.0, "x") for movie in range(100)])
+    for user, name in enumerate(["old", "new"], 1):
+        job.models.publish(means, to_wide(links_of(spark, {9: [user]})), name)
+        job.update(job.transform(messages_of(spark, [(0, f"{user},9")])), name)
+    assert len(plans) == 2 and not any("SortMergeJoin" in plan for plan in plans)
+    assert_same_rows(job.result(), [(1, [9], [1], "old"), (2, [9], [2], "new")])
