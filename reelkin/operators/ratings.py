@@ -46,8 +46,8 @@ def popular_movies(ratings: DataFrame, min_ratings: int = DEFAULT_RULES.min_rati
 
 
 def with_live_events(ratings: DataFrame, events: DataFrame) -> DataFrame:
-    """The history plus one row per distinct live event."""
-    return ratings.unionByName(events.select("event_id", *ratings.columns).distinct().drop("event_id"))
+    """The history plus one row per distinct live event. Those are stored, since training reads its rows many times."""
+    return ratings.unionByName(materialize(events.select("event_id", *ratings.columns).distinct().drop("event_id")))
 
 
 def latest_per_user(ratings: DataFrame, limit: int) -> DataFrame:

@@ -28,7 +28,7 @@ from reelkin.sources.outside import FileStore
 from reelkin.streaming import recommender
 from reelkin.streaming.statistics import LivePairCounts
 from reelkin.streaming.tastes import LiveTastes
-from tests.builders import links_of, means_of, messages_of, ratings_of, state_of, viewers_of, watched_of
+from tests.builders import events_of, links_of, means_of, messages_of, ratings_of, state_of, viewers_of, watched_of
 from tests.comparison import assert_same_rows
 from tests.test_hot_joins import final_plan
 from tests.test_similarity import listed_pairs, odd_rows
@@ -325,3 +325,10 @@ def test_the_live_job_shuffles_no_candidates_under_either_model(spark, store, mo
         job.update(job.transform(messages_of(spark, [(0, f"{user},9")])), name)
     assert len(plans) == 2 and not any("SortMergeJoin" in plan for plan in plans)
     assert_same_rows(job.result(), [(1, [9], [1], "old"), (2, [9], [2], "new")])
+
+
+def test_reading_the_grown_history_does_not_shuffle_the_events_again(spark):
+    events = events_of(spark, [(1, 2, 7, 4.0, None, 0), (1, 2, 7, 4.0, None, 0), (2, 2, 7, 4.0, None, 0)])
+    grown = ratings.with_live_events(ratings_of(spark, [(1, 7)]), events)
+    assert "Exchange" not in final_plan(grown)
+    assert_same_rows(grown, [(1, 7, 3.0, 1), (2, 7, 4.0, None), (2, 7, 4.0, None)])
