@@ -114,15 +114,10 @@ def _close_gaps(gaps: np.ndarray, starts: np.ndarray) -> None:
 
 
 def _stripes(parcels: list[Parcel], arrays: Mapping[str, str]) -> pa.RecordBatch:
-    codec, heads, pairs = pa.Codec("zstd"), [], []
-    for parcel in parcels:
-        cut = 8 * (len(HEADS) + 1) * parcel.n_stripes
-        data = np.frombuffer(codec.decompress(parcel.packed, cut + 8 * len(arrays) * parcel.n_pairs), np.uint8)
-        heads.append(data[:cut].reshape(-1, parcel.n_stripes))
-        pairs.append(data[cut:].reshape(-1, parcel.n_pairs))
-    (*head, lengths), (gaps, *others) = _numbers(np.hstack(heads)), _numbers(np.hstack(pairs))
-    offsets, passed = np.concatenate(([0], np.cumsum(lengths))), np.cumsum(gaps)
-    partners = passed + np.repeat(head[0] + gaps[offsets[:-1]] - passed[offsets[:-1]], lengths)
+    (*head, lengths), (partners, *others) = _contents(parcels, len(arrays))
+    offsets = np.concatenate(([0], np.cumsum(lengths)))
+    partners[offsets[:-1]] += head[0]
+    _close_gaps(partners, offsets[:-1])
     lists = {
         name: pa.ListArray.from_arrays(offsets, flat.view(KINDS[kind]))
         for (name, kind), flat in zip(arrays.items(), (partners, *others))

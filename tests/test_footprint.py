@@ -332,3 +332,13 @@ def test_reading_the_grown_history_does_not_shuffle_the_events_again(spark):
     grown = ratings.with_live_events(ratings_of(spark, [(1, 7)]), events)
     assert "Exchange" not in final_plan(grown)
     assert_same_rows(grown, [(1, 7, 3.0, 1), (2, 7, 4.0, None), (2, 7, 4.0, None)])
+
+
+def test_a_load_is_unpacked_in_little_more_than_twice_its_size():
+    batches = [parcel_of(5_000)] * 100
+    tracemalloc.start()
+    try:
+        ((_, load),) = parcels.unpack(batches, {"item_b": "bigint"})
+        assert tracemalloc.get_traced_memory()[1] < 2.5 * 8 * len(load["item_b"].flatten())
+    finally:
+        tracemalloc.stop()
