@@ -58,6 +58,7 @@ def pair_sums(
     with_sizes: bool = False,
     most_similar: int | None = None,
     as_lists: bool = False,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """For items ``item_a <= item_b``, sum ``lead(item_a) * trail(item_b)`` over the baskets with both.
 
@@ -75,6 +76,8 @@ def pair_sums(
             similarity to ``item_a``. The caller makes the final cut. Needs ``with_sizes``.
         as_lists: return ``item_a`` and ``n_pairs``, and the other columns as arrays of that length. An item with
             many pairs has several such rows.
+        sizes: one row ``(item, size)`` for every item, if a task can hold them. Then ``size_b`` is looked up
+            there, and isn't shuffled with each product. Needs ``with_sizes``.
     """
     names = list(sums)
     types = {name: "double" if place else "bigint" for place, name in enumerate(names)}
@@ -89,14 +92,17 @@ def pair_sums(
     weighted = weighted.select(*ids, *weights)
     cells, long = _long_baskets(weighted, baskets, list(weights)) if baskets.any_large else (None, _Long())
 
-    of_partner = {"item_b": "bigint", **types, **({"size_b": "bigint"} if with_sizes else {})}
+    of_partner = {"item_b": "bigint", **types, **({"size_b": "bigint"} if with_sizes and sizes is None else {})}
     shipping, height = _laid_out(entries, of_partner, baskets.n_meetings, long)
     grid = Grid(shipping, stripes.AddUp(names, at_least, most_similar, as_lists), height, key, two_sided)
     multiply = stripes.Multiply(key, names, two_sided, "size_b" in of_partner, shipping.width)
     parcels = _multiplied(baskets.small(weighted), baskets, multiply, shipping)
     if cells is not None:
         parcels = parcels.union(cells.mapInArrow(lambda batches: grid.sent_entries(batches), PARCELS))
-    pairs = _added_up(parcels, grid)
+    if sizes is not None:
+        sizes = sizes.toDF("item", "size").selectExpr("bigint(item) AS item", "bigint(size) AS size")
+        parcels = parcels.union(sizes.mapInArrow(lambda batches: grid.sent_sizes(batches), PARCELS))
+    pairs = _added_up(parcels, grid, with_sizes)
     return pairs if with_sizes else pairs.drop("size_a")
 
 
@@ -168,9 +174,10 @@ def _multiplied(short: DataFrame, baskets: Groups, multiply: stripes.Multiply, s
     return rows.mapInArrow(lambda batches: shipping.sent(multiply(batches)), PARCELS)
 
 
-def _added_up(parcels: DataFrame, grid: Grid) -> DataFrame:
+def _added_up(parcels: DataFrame, grid: Grid, with_sizes: bool = False) -> DataFrame:
+    of_partner = {**grid.shipping.arrays, **({"size_b": "bigint"} if with_sizes else {})}
     head, form = ("n_pairs", "array<{}>") if grid.add_up.as_lists else ("size_a", "{}")
-    schema = f"item_a bigint, {head} bigint, {_schema(grid.shipping.arrays, form)}"
+    schema = f"item_a bigint, {head} bigint, {_schema(of_partner, form)}"
     return _delivered(parcels, grid.n_tasks).mapInArrow(lambda batches: grid.added_up(batches), schema)
 
 

@@ -16,7 +16,8 @@ class CountedMovies:
 
     def __init__(self, counts: DataFrame) -> None:
         self.table, measured = materialize_measured(counts, n_movies=F.count("*"))
-        self._is_small = fits_broadcast(measured["n_movies"])
+        self.n_movies = measured["n_movies"]
+        self._is_small = fits_broadcast(self.n_movies)
 
     def attach_to(self, ratings: DataFrame) -> DataFrame:
         """The ratings of these movies, with ``n_ratings``.

@@ -3,6 +3,7 @@
 The tasks that add up pairs form a grid, in which a pair's first item chooses the row and its second the column. An
 entry is sent along its row as a leader, and down its column as a trailer. So a task holds a bounded share of each,
 multiplies them itself, and adds the products at once to the stripes that it receives from the short baskets.
+The items' sizes can go down the columns too, once for a task instead of once for every product.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from reelkin.operators.stripes import (
 )
 
 # What a task holds throughout comes in negative buckets, ahead of its stripes.
-LEADERS, TRAILERS = -1, -2
+LEADERS, TRAILERS, SIZES = -1, -2, -3
 
 # The functions travel with the job, so executors needn't have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -66,13 +67,18 @@ class Grid:
                 row_starts = self.shipping.bucket(copies["item"].to_numpy(), layer * width) % self.n_tasks
                 yield from self._addressed(LEADERS, pack_rows(copies, row_starts), range(width))
 
+    def sent_sizes(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Parcels of rows ``(item, size)``, for all tasks in which the item can be a partner."""
+        for chunk in rebatched(batches, ENTRIES_PER_CHUNK):
+            yield from self._down_columns(SIZES, chunk)
+
     def added_up(self, parcels: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The pairs of one task, from its parcels sorted by bucket."""
         held, parcels = self._held(iter(parcels))
         stripes = self.shipping.received(parcels, self.add_up)
         if LEADERS in held and TRAILERS in held:
             stripes = self._interleaved(stripes, self._multiplied(held[LEADERS], held[TRAILERS]))
-        yield from self.add_up(stripes)
+        yield from self.add_up(stripes, held.pop(SIZES).sort_by("item") if SIZES in held else None)
 
     def _side(self, entries: pa.RecordBatch, side: str) -> pa.RecordBatch:
         weights = [f"{side}_{name}" for name in self.add_up.sums]
@@ -97,9 +103,10 @@ class Grid:
             if cut < len(batch):
                 rest.append(batch[cut:])
                 break
-        entry = dict.fromkeys(["item", "size", *self.key], "bigint")
+        sized = {"item": "bigint", "size": "bigint"}
+        entry = sized | dict.fromkeys(self.key, "bigint")
         entry |= {name: self.shipping.arrays[name] for name in self.add_up.sums}
-        columns = {LEADERS: entry | {"layer": "bigint"}, TRAILERS: entry}
+        columns = {LEADERS: entry | {"layer": "bigint"}, TRAILERS: entry, SIZES: sized}
         kinds = groupby(each_parcel(ahead), lambda parcel: parcel.bucket // self.n_tasks)
         return {kind: unpack_rows(list(parcels), columns[kind]) for kind, parcels in kinds}, chain(rest, batches)
 

@@ -16,6 +16,8 @@ from reelkin.settings import DEFAULT_RULES, SimilarityRules
 from reelkin.workspace import materialize, side_by_side
 
 ITEM_PREFIX = "item_"
+# The most rating counts that a task holds, at 16 bytes each. Those of more movies travel with their pairs.
+COUNTS_PER_TASK = 5_000_000
 
 
 def co_ratings(
@@ -45,6 +47,7 @@ def co_ratings(
         with_sizes=not as_lists,
         most_similar=most_similar,
         as_lists=as_lists,
+        sizes=None if as_lists or counts.n_movies > COUNTS_PER_TASK else counts.table,
     )
     return products.withColumnsRenamed({"item_a": "movie_a", "item_b": "movie_b", "size_a": "n_a", "size_b": "n_b"})
 

@@ -174,8 +174,11 @@ class AddUp:
     most_similar: int | None
     as_lists: bool = False
 
-    def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = map(self._pairs, self.totals(batches))
+    def __call__(
+        self, batches: Iterable[pa.RecordBatch], sizes: pa.RecordBatch | None = None
+    ) -> Iterator[pa.RecordBatch]:
+        """Stripes without ``size_b`` get it from any ``sizes``: rows ``(item, size)``, sorted by item."""
+        pairs = (self._pairs(stripes, sizes) for stripes in self.totals(batches))
         return map(_listed, filter(len, pairs)) if self.as_lists else pairs
 
     def totals(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,7 +209,7 @@ class AddUp:
         ]
         return pa.record_batch(columns, schema=stripes.schema)
 
-    def _pairs(self, stripes: pa.RecordBatch) -> pa.RecordBatch:
+    def _pairs(self, stripes: pa.RecordBatch, sizes: pa.RecordBatch | None) -> pa.RecordBatch:
         """The supported pairs of finished stripes, as rows."""
         flat = _flattened(stripes)
         supported = np.flatnonzero(flat[self.sums[0]].to_numpy() >= self.at_least)
@@ -215,6 +218,9 @@ class AddUp:
             {name: stripes[name].take(stripe) for name in ("item_a", "size_a")}
             | {name: values.take(supported) for name, values in flat.items()}
         )
+        if sizes is not None:
+            places = np.searchsorted(sizes["item"].to_numpy(), pairs["item_b"].to_numpy())
+            pairs = pairs.append_column("size_b", sizes["size"].take(places))
         return pairs.filter(self._may_rank(pairs)) if self.most_similar and len(pairs) else pairs
 
     def _may_rank(self, pairs: pa.RecordBatch) -> np.ndarray:

@@ -19,7 +19,7 @@ from reelkin.functions.vectors import vector_of
 from reelkin.jobs.incremental import StoredCoRatings
 from reelkin.learning import embeddings, factorization, histories, prediction
 from reelkin.learning.factorization import Factors, LeastSquares
-from reelkin.operators import communities, cooccurrence, pair_grid, parcels, partners, ratings, stripes
+from reelkin.operators import communities, cooccurrence, pair_grid, parcels, partners, ratings, similarity, stripes
 from reelkin.operators.recommend import recommend
 from reelkin.operators.similarity import rating_correlations, to_wide
 from reelkin.operators.state import lists_from_history
@@ -342,3 +342,13 @@ def test_a_load_is_unpacked_in_little_more_than_twice_its_size():
         assert tracemalloc.get_traced_memory()[1] < 2.5 * 8 * len(load["item_b"].flatten())
     finally:
         tracemalloc.stop()
+
+
+def test_rating_counts_travel_with_the_pairs_only_if_there_are_too_many(spark, monkeypatch, as_if_large, shuffled):
+    rows, rules = scattered(spark, 100, 200, 3_000), SimilarityRules(min_ratings=1, min_common=5)
+    looked_up = similarity.scored_pairs(rows, rules)
+    pairs, fewer = sorted(looked_up.collect()), shuffled()
+    monkeypatch.setattr(similarity, "COUNTS_PER_TASK", 0)
+    carried = similarity.scored_pairs(rows, rules)
+    assert pairs and pairs == sorted(carried.collect())
+    assert fewer < 0.8 * (shuffled() - fewer)
