@@ -1,15 +1,19 @@
 """Fetching a few keys from large sorted Parquet files.
 
 Spark's reader skips row groups only for a handful of keys that are known in advance, so a join with a batch's keys
-scans everything. Here each task opens one file that has wanted keys, and reads only the row groups that span one.
+scans everything. Here a task opens the files that have wanted keys, and reads only the row groups that span one.
+It takes the keys in order and a batch at a time, so its memory doesn't grow with their number.
 """
 
 from __future__ import annotations
 
 import re
 import sys
+from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.dataset as ds
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
@@ -24,16 +28,24 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def fetch_rows(wanted: DataFrame, key: list[str], schema: StructType) -> DataFrame:
-    """The rows whose ``key`` is in ``wanted``, which names the URI of each one's ``file``, sorted by that key."""
+    """The rows with the distinct ``wanted`` keys, which name the URI of each one's ``file``, sorted by that ``key``."""
     columns = to_arrow_schema(schema)
 
-    def fetch(keys: pa.Table) -> pa.Table:
-        files, path = file_system(keys["file"][0].as_py())
-        starts_alike = ds.field(key[0]).isin(keys[key[0]].unique())
-        rows = ds.dataset(path, columns, "parquet", files).to_table(filter=starts_alike, use_threads=False)
-        return (rows.join(keys, key, join_type="left semi", use_threads=False) if key[1:] else rows).combine_chunks()
-
-    return spread_by(wanted.select("file", *key), "file").groupBy("file").applyInArrow(fetch, schema)
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @lru_cache(maxsize=1)
+        def opened(uri: str) -> ds.Dataset:
+            files, path = file_system(uri)
+            return ds.dataset(path, columns, "parquet", files)
+
+        for batch in batches:
+            for uri in batch["file"].unique():
+                keys = pa.table(batch.select(key).filter(pc.equal(batch["file"], uri)))
+                starts_alike = ds.field(key[0]).isin(keys[key[0]].unique())
+                rows = opened(uri.as_py()).to_table(filter=starts_alike, use_threads=False)
+                rows = rows.join(keys, key, join_type="left semi", use_threads=False) if key[1:] else rows
+                yield from rows.combine_chunks().to_batches()
+
+    return spread_by(wanted.select("file", *key), "file").sortWithinPartitions("file", *key).mapInArrow(fetch, schema)
 
 
 def file_system(uri: str) -> tuple[FileSystem, str]:

@@ -352,3 +352,13 @@ def test_rating_counts_travel_with_the_pairs_only_if_there_are_too_many(spark, m
     carried = similarity.scored_pairs(rows, rules)
     assert pairs and pairs == sorted(carried.collect())
     assert fewer < 0.8 * (shuffled() - fewer)
+
+
+def test_many_users_are_looked_up_a_batch_at_a_time(spark, store, monkeypatch, configure):
+    monkeypatch.setattr(store_module, "BYTES_PER_BUCKET", 3_000)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    users = store_module.KeyedTable(spark, store, "user_id bigint, n bigint", ["user_id"])
+    users.overwrite(spark.range(1_000).selectExpr("id AS user_id", "id * 3 AS n"))
+    found = users.look_up(spark.range(900, 1_100).selectExpr("id - id % 2 AS user_id"))
+    assert "MapInArrow" in final_plan(found)
+    assert_same_rows(found, [(user, user * 3) for user in range(900, 1_000, 2)])
