@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reelkin import SimilarityRules, workspace
 from reelkin.functions.vectors import vector_of
+from reelkin.jobs import incremental
 from reelkin.jobs.incremental import StoredCoRatings
 from reelkin.learning import embeddings, factorization, histories, prediction
 from reelkin.learning.factorization import Factors, LeastSquares
@@ -362,3 +363,18 @@ def test_many_users_are_looked_up_a_batch_at_a_time(spark, store, monkeypatch, c
     found = users.look_up(spark.range(900, 1_100).selectExpr("id - id % 2 AS user_id"))
     assert "MapInArrow" in final_plan(found)
     assert_same_rows(found, [(user, user * 3) for user in range(900, 1_000, 2)])
+
+
+def test_a_batch_does_not_sort_the_stored_lists(spark, store, monkeypatch, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    job, plans = LivePairCounts(spark, store, min_common=2), []
+    job.update(ratings_of(spark, [(1, 7), (1, 8), (2, 7)]), "first")
+
+    def planned(lists, *given):
+        plans.append(final_plan(lists))
+        return cooccurrence.list_sums(lists, *given)
+
+    monkeypatch.setattr(incremental, "list_sums", planned)
+    job.update(ratings_of(spark, [(2, 8)]), "second")
+    assert plans and not any("Sort" in plan for plan in plans)
+    assert_same_rows(job.result(), [(7, 8, 2, 2, 2, 1.0)])
