@@ -100,9 +100,11 @@ def predict_from_neighbours(
     links = materialize(neighbours(ratings, rules).select("popular_id", "movie_id", "jaccard"))
     opinions = valid(ratings).groupBy(*PAIR).agg(F.avg("rating").alias("opinion"))
     weighted = F.try_divide(F.sum(F.col("opinion") * F.col("jaccard")), F.sum("jaccard"))
+    # Users have rated few of a movie's neighbours, so the similarities join only after those are found.
     personal = (
-        follow_links(asked, links)
+        follow_links(asked, links.drop("jaccard"))
         .join(opinions, PAIR)
+        .join(links, ["popular_id", "movie_id"])
         .groupBy("user_id", F.col("popular_id").alias("movie_id"))
         .agg(F.count("*").alias("n_used"), weighted.alias("personal"))
     )

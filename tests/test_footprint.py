@@ -20,7 +20,17 @@ from reelkin.jobs import incremental
 from reelkin.jobs.incremental import StoredCoRatings
 from reelkin.learning import embeddings, factorization, histories, prediction
 from reelkin.learning.factorization import Factors, LeastSquares
-from reelkin.operators import communities, cooccurrence, pair_grid, parcels, partners, ratings, similarity, stripes
+from reelkin.operators import (
+    communities,
+    cooccurrence,
+    evaluation,
+    pair_grid,
+    parcels,
+    partners,
+    ratings,
+    similarity,
+    stripes,
+)
 from reelkin.operators.recommend import recommend
 from reelkin.operators.similarity import rating_correlations, to_wide
 from reelkin.operators.state import lists_from_history
@@ -378,3 +388,13 @@ def test_a_batch_does_not_sort_the_stored_lists(spark, store, monkeypatch, confi
     job.update(ratings_of(spark, [(2, 8)]), "second")
     assert plans and not any("Sort" in plan for plan in plans)
     assert_same_rows(job.result(), [(7, 8, 2, 2, 2, 1.0)])
+
+
+def test_neighbours_are_matched_with_opinions_by_their_ids_alone(spark, monkeypatch, configure, as_if_large, shuffled):
+    configure({"spark.sql.shuffle.partitions": "32"})
+    links = spark.range(10_000).selectExpr("id div 20 AS popular_id", "id + 500 AS movie_id", "rand(0) AS jaccard")
+    monkeypatch.setattr(evaluation, "neighbours", lambda *_: links)
+    asked = spark.range(10_000).selectExpr("id AS user_id", "id % 500 AS movie_id")
+    found = evaluation.predict_from_neighbours(ratings_of(spark, [(0, 500, 4.0), (0, 520, 1.0)]), asked).collect()
+    assert [tuple(row) for row in found if row["n_used"]] == [(0, 0, 1, 4.0)]
+    assert shuffled() < 17 * 20 * 10_000
