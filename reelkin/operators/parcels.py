@@ -60,17 +60,17 @@ def pack(stripes: pa.RecordBatch, buckets: np.ndarray, arrays: Sequence[str]) ->
     return pa.record_batch({"bucket": buckets[bounds[:-1]], **counts, "packed": pa.array(packed, pa.binary())})
 
 
-def unpack(batches: Iterable[pa.RecordBatch], arrays: Mapping[str, str]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """The stripes in loads of bounded size, each with its one bucket. ``arrays`` gives their SQL types by name."""
+def unpack(parcels: Iterable[Parcel], arrays: Mapping[str, str]) -> Iterator[pa.RecordBatch]:
+    """The stripes in loads of bounded size. ``arrays`` gives their SQL types by name."""
     load, n_pairs = [], 0
-    for parcel in each_parcel(batches):
-        if load and (parcel.bucket != load[0].bucket or n_pairs >= PAIRS_PER_LOAD):
-            yield load[0].bucket, _stripes(load, arrays)
+    for parcel in parcels:
+        if n_pairs >= PAIRS_PER_LOAD:
+            yield _stripes(load, arrays)
             load, n_pairs = [], 0
         load.append(parcel)
         n_pairs += parcel.n_pairs
     if load:
-        yield load[0].bucket, _stripes(load, arrays)
+        yield _stripes(load, arrays)
 
 
 def pack_rows(rows: pa.RecordBatch, buckets: np.ndarray) -> pa.RecordBatch:

@@ -16,6 +16,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -31,7 +32,7 @@ from reelkin.functions.runs import (
     unpacked,
     whole_groups,
 )
-from reelkin.operators.parcels import pack, unpack
+from reelkin.operators.parcels import each_parcel, pack, unpack
 
 # These two bound a task's memory, whatever the size of its partition.
 ENTRIES_PER_CHUNK = 1 << 18
@@ -254,14 +255,13 @@ class Shipping:
 
     def received(self, parcels: Iterable[pa.RecordBatch], add_up: AddUp) -> Iterator[pa.RecordBatch]:
         """From parcels sorted by bucket, each one's stripes by item and part. A large one is added up as it comes."""
-        current, waiting = None, []
-        for bucket, load in unpack(parcels, self.arrays):
-            if bucket != current:
-                yield from waiting
-                current, waiting = bucket, []
-            stripes = pa.concat_batches([*add_up.totals(waiting), load]) if waiting else load
-            waiting = [stripes.sort_by([("item_a", "ascending"), ("part", "ascending")])]
-        yield from waiting
+        for _, of_bucket in groupby(each_parcel(parcels), lambda parcel: parcel.bucket):
+            waiting = []
+            for load in unpack(of_bucket, self.arrays):
+                load = pa.concat_batches([*add_up.totals(waiting), load]) if waiting else load
+                load = load.sort_by([("item_a", "ascending"), ("part", "ascending")])
+                waiting = [load]
+            yield from waiting
 
 
 def layers_for(sizes: np.ndarray, width: int) -> np.ndarray:

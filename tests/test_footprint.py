@@ -257,7 +257,7 @@ def test_unpacking_takes_no_more_memory_for_a_larger_batch(monkeypatch):
         batch = pa.concat_batches([parcel_of(5_000)] * n_parcels)
         tracemalloc.start()
         try:
-            assert sum(len(load) for _, load in parcels.unpack([batch], {"item_b": "bigint"})) == n_parcels
+            assert sum(map(len, parcels.unpack(parcels.each_parcel([batch]), {"item_b": "bigint"}))) == n_parcels
             return tracemalloc.get_traced_memory()[1]
         finally:
             tracemalloc.stop()
@@ -349,7 +349,7 @@ def test_a_load_is_unpacked_in_little_more_than_twice_its_size():
     batches = [parcel_of(5_000)] * 100
     tracemalloc.start()
     try:
-        ((_, load),) = parcels.unpack(batches, {"item_b": "bigint"})
+        (load,) = parcels.unpack(parcels.each_parcel(batches), {"item_b": "bigint"})
         assert tracemalloc.get_traced_memory()[1] < 2.5 * 8 * len(load["item_b"].flatten())
     finally:
         tracemalloc.stop()
@@ -398,3 +398,15 @@ def test_neighbours_are_matched_with_opinions_by_their_ids_alone(spark, monkeypa
     found = evaluation.predict_from_neighbours(ratings_of(spark, [(0, 500, 4.0), (0, 520, 1.0)]), asked).collect()
     assert [tuple(row) for row in found if row["n_used"]] == [(0, 0, 1, 4.0)]
     assert shuffled() < 17 * 20 * 10_000
+
+
+def test_a_bucket_is_added_up_before_the_next_is_unpacked():
+    batches = [parcel_of(100_000).set_column(0, "bucket", pa.array([bucket])) for bucket in range(2)]
+    received = stripes.Shipping({"item_b": "bigint"}, n_buckets=2).received(batches, stripes.AddUp([], 1, None))
+    tracemalloc.start()
+    try:
+        assert len(next(received)["item_b"].flatten()) == 100_000
+        assert tracemalloc.get_traced_memory()[0] < 8 * 100_000
+    finally:
+        tracemalloc.stop()
+    assert len(list(received)) == 1
