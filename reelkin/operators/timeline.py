@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.clock import interval_start
 from reelkin.functions.lists import collect_in_order
-from reelkin.operators.ranking import top_k
+from reelkin.operators.ranking import top_k, with_rank
 from reelkin.operators.ratings import PAIR
-from reelkin.operators.recommend import best_rated_first, first_titles, follow_links
+from reelkin.operators.recommend import best_rated_first, follow_links, link_lookup, linked_titles, title_lookup
 from reelkin.settings import BATCH_SECONDS, LIST_LENGTH
 from reelkin.workspace import materialize
 
@@ -25,9 +25,13 @@ def recommendation_timeline(
     it until the step in which it is watched. Matching every step with every candidate would be
     quadratic for a busy user, so offers are laid on a segment tree: each covers a few aligned spans of
     1, 2, 4, ... steps, a span keeps its best ``k``, and a step consults the few spans that hold it.
+    Offers travel as their ``place`` in a chart of all titles that can be recommended, and get the title last.
     """
     steps = materialize(_steps(events, batch_seconds))
-    offers = materialize(_offers(steps, links).join(first_titles(means, k), "movie_id"))
+    links = link_lookup(links)
+    chart = with_rank(linked_titles(means, links, k), best_rated_first(), "place")
+    chart = title_lookup(chart.select("place", "movie_id", "title"))
+    offers = materialize(_offers(steps, links).join(chart, "movie_id").drop("movie_id", "title"))
     batches = steps.where(F.isnull("movie_id")).drop("movie_id")
     first_offers = offers.groupBy("user_id").agg(F.min("since").alias("since"))
     served = batches.join(first_offers, "user_id").where(F.col("step") >= F.col("since"))
@@ -35,12 +39,13 @@ def recommendation_timeline(
     consulted = (
         served.withColumn("width", _widths_up_to(F.col("n_steps")))
         .withColumn("span", F.floor(F.col("step") / F.col("width")))
-        .join(top_k(_covered_spans(offers), SPAN, best_rated_first(), k).drop("rank"), SPAN, "left")
+        .join(top_k(_covered_spans(offers), SPAN, ["place"], k).drop("rank"), SPAN, "left")
     )
     row = ["batch_start", "user_id", "n_watched"]
     entry = F.when(F.isnotnull("movie_id"), F.struct("movie_id", "title"))
     return (
-        top_k(consulted, row, [F.isnull("movie_id"), *best_rated_first()], k)
+        top_k(consulted, row, [F.asc_nulls_last("place")], k)
+        .join(chart, "place", "left")
         .groupBy(*row)
         .agg(F.array_compact(collect_in_order(entry, "rank")).alias("recommendations"))
     )
@@ -91,7 +96,7 @@ def _covered_spans(offers: DataFrame) -> DataFrame:
         .where(first < end)
         .withColumn("span", F.explode(edges))
         .where(F.isnotnull("span"))
-        .select(*SPAN, "movie_id", "rating_avg", "title")
+        .select(*SPAN, "place")
     )
 
 

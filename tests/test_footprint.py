@@ -34,6 +34,7 @@ from reelkin.operators import (
 from reelkin.operators.recommend import recommend
 from reelkin.operators.similarity import rating_correlations, to_wide
 from reelkin.operators.state import lists_from_history
+from reelkin.operators.timeline import recommendation_timeline
 from reelkin.sources import store as store_module
 from reelkin.sources.outside import FileStore
 from reelkin.streaming import recommender
@@ -410,3 +411,13 @@ def test_a_bucket_is_added_up_before_the_next_is_unpacked():
     finally:
         tracemalloc.stop()
     assert len(list(received)) == 1
+
+
+def test_the_timeline_shuffles_no_title_for_each_offer(spark, configure, shuffled):
+    configure({workspace.SHUFFLE_CLEANUP_SETTING: "false"})
+    draw = random.Random(0)
+    means = means_of(spark, [(movie, 3.0, draw.randbytes(1_000).hex()) for movie in range(100)])
+    links = links_of(spark, {movie: draw.sample(range(100), 3) for movie in range(100)})
+    events = events_of(spark, [(n, n % 250, draw.randrange(100), 1.0, 0, n) for n in range(2_000)])
+    assert len(recommendation_timeline(events, links, means).collect()) == 2_000
+    assert shuffled() < 2_000 * 1_000
