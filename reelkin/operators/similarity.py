@@ -18,6 +18,8 @@ from reelkin.workspace import materialize, side_by_side
 ITEM_PREFIX = "item_"
 # The most rating counts that a task holds, at 16 bytes each. Those of more movies travel with their pairs.
 COUNTS_PER_TASK = 5_000_000
+# Parquet's second version stores ascending ids as their gaps.
+BY_USER = {"parquet.writer.version": "v2", "parquet.enable.dictionary#user_id": "false", "compression": "zstd"}
 
 
 def co_ratings(
@@ -90,7 +92,9 @@ def score_co_ratings(products: DataFrame, min_common: int) -> DataFrame:
 
 def counted_rows(ratings: DataFrame, rules: SimilarityRules) -> DataFrame:
     """The ``(user_id, movie_id)`` that count under ``rules``: all rows with both ids, or each pair once."""
-    return identified(ratings).select(*PAIR) if rules.count_repeats else materialize(watched_pairs(ratings))
+    if rules.count_repeats:
+        return identified(ratings).select(*PAIR)
+    return materialize(watched_pairs(ratings).sortWithinPartitions("user_id"), **BY_USER)
 
 
 def scored_pairs(ratings: DataFrame, rules: SimilarityRules = DEFAULT_RULES) -> DataFrame:

@@ -421,3 +421,9 @@ def test_the_timeline_shuffles_no_title_for_each_offer(spark, configure, shuffle
     events = events_of(spark, [(n, n % 250, draw.randrange(100), 1.0, 0, n) for n in range(2_000)])
     assert len(recommendation_timeline(events, links, means).collect()) == 2_000
     assert shuffled() < 2_000 * 1_000
+
+
+def test_distinct_ratings_are_stored_in_little_more_than_their_movie_ids(spark):
+    rows = similarity.counted_rows(scattered(spark, 8_000, 5, 200), SimilarityRules(count_repeats=False))
+    assert rows.count() == 40_000
+    assert sum(Path(file.removeprefix("file:")).stat().st_size for file in rows.inputFiles()) < 1.5 * 40_000
