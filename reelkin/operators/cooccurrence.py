@@ -170,8 +170,10 @@ def _multiplied(short: DataFrame, baskets: Groups, multiply: stripes.Multiply, s
     """Bring the entries of each short basket together, and return parcels of their stripes."""
     taskfuls = max(baskets.n_meetings / PRODUCTS_PER_TASK, baskets.n_rows / ENTRIES_PER_TASK)
     tasks = tasks_for(short.sparkSession, taskfuls)
-    rows = short.repartition(tasks, *baskets.key).sortWithinPartitions(*baskets.key)
-    return rows.mapInArrow(lambda batches: shipping.sent(multiply(batches)), PARCELS)
+    n_buckets = tasks * max(math.ceil(baskets.n_rows / stripes.ENTRIES_PER_CHUNK / tasks), 1)
+    gathering = stripes.Gathering(baskets.key, dict(short.dtypes), n_buckets)
+    entries = _delivered(short.mapInArrow(lambda batches: gathering.sent(batches), PARCELS), tasks)
+    return entries.mapInArrow(lambda batches: shipping.sent(gathering.received(batches, multiply)), PARCELS)
 
 
 def _added_up(parcels: DataFrame, grid: Grid, with_sizes: bool = False) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark import cloudpickle
 
 from reelkin.functions.runs import (
     ranges,
+    rebatched,
     run_bounds,
     slices_of_total,
     sorted_with_order,
@@ -32,7 +33,7 @@ from reelkin.functions.runs import (
     unpacked,
     whole_groups,
 )
-from reelkin.operators.parcels import each_parcel, pack, unpack
+from reelkin.operators.parcels import each_parcel, pack, pack_rows, unpack, unpack_rows
 
 # These two bound a task's memory, whatever the size of its partition.
 ENTRIES_PER_CHUNK = 1 << 18
@@ -62,6 +63,28 @@ class _Cells(NamedTuple):
     trails: list[np.ndarray]
 
 
+@dataclass(frozen=True)
+class Gathering:
+    """Brings the entries of each basket together, in parcels. The columns ``key`` come first among ``columns``."""
+
+    key: Sequence[str]
+    columns: Mapping[str, str]
+    n_buckets: int
+
+    def sent(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entries in rebatched(batches, ENTRIES_PER_CHUNK):
+            hashes = np.zeros(len(entries), np.int64)
+            for name in self.key:
+                hashes = hashed(entries[name].to_numpy() + hashes)
+            yield pack_rows(entries, hashes * self.n_buckets >> HASH_BITS)
+
+    def received(self, parcels: Iterable[pa.RecordBatch], multiply: Multiply) -> Iterator[pa.RecordBatch]:
+        """From parcels sorted by bucket, the stripes of each one's baskets."""
+        by_basket = [(name, "ascending") for name in self.key]
+        for _, of_bucket in groupby(each_parcel(parcels), lambda parcel: parcel.bucket):
+            yield from multiply([unpack_rows(list(of_bucket), self.columns).sort_by(by_basket)])
+
+
 @dataclass(frozen=True)
 class Multiply:
     """Turns entries, sorted by the columns ``tile``, into stripes that are summed across the task's tiles.

@@ -427,3 +427,9 @@ def test_distinct_ratings_are_stored_in_little_more_than_their_movie_ids(spark):
     rows = similarity.counted_rows(scattered(spark, 8_000, 5, 200), SimilarityRules(count_repeats=False))
     assert rows.count() == 40_000
     assert sum(Path(file.removeprefix("file:")).stat().st_size for file in rows.inputFiles()) < 1.5 * 40_000
+
+
+def test_ratings_reach_their_users_tasks_in_a_few_bytes(spark, as_if_large, shuffled):
+    pairs = cooccurrence.pair_counts(scattered(spark, 1_000, 50, 60), ["user_id"], "movie_id", F.lit(1)).collect()
+    assert sum(pair["n_common"] for pair in pairs) == 1_000 * (50 * 49 // 2)
+    assert shuffled() < 3 * 50_000
